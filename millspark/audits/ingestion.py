@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millspark.functions.cleaning import folded
-from millspark.functions.timestamps import HOUR, MINUTE, SECONDS, ceil_time, floor_time, seconds_between
+from millspark.functions.timestamps import DAY, HOUR, MINUTE, SECONDS, floor_time, seconds_between
 from millspark.operators.joins import null_safe_join
 from millspark.operators.percentiles import nearest_rank_percentile, rank_values
 from millspark.signals.manifest import DETECTED, FAILED, LOADED, PROCESSING, with_status
@@ -16,6 +16,7 @@ from millspark.signals.readings import (
     EVENT_MINUTE,
     EVENT_TIME,
     SERIES,
+    age_when_first_seen,
     in_minutes,
     is_complete,
     with_arrival,
@@ -45,6 +46,33 @@ def late_arrivals(
     )
 
 
+def device_clock_faults(
+    signals: DataFrame,
+    lake_files: DataFrame,
+    ahead: timedelta = 5 * MINUTE,
+    behind: timedelta = 7 * DAY,
+) -> DataFrame:
+    """The devices whose timestamps cannot be right, by `fault`.
+
+    A clock is 'ahead' if readings are dated well after they arrived, and 'behind' if they are older
+    than any upload delay explains. `offset_seconds` estimates its error from the reading that was
+    delayed least.
+    """
+    offset = F.col(EVENT_TIME) - F.col("arrived_at")
+    fault = F.when(offset > ahead, "ahead").when(offset < -behind, "behind")
+    return (
+        with_arrival(signals.where(is_complete()), lake_files)
+        .where(fault.isNotNull())
+        .groupBy("device_id", fault.alias("fault"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            F.max(offset).cast(SECONDS).alias("offset_seconds"),
+        )
+    )
+
+
 def lookback_tuning(
     signals: DataFrame, lake_files: DataFrame, lookbacks: Sequence[int] = (5, 15, 60, 240)
 ) -> DataFrame:
@@ -58,11 +86,10 @@ def lookback_tuning(
         return F.coalesce(F.sum(column), F.lit(0))
 
     parcels = in_minutes(signals).groupBy(*BUCKET, "batch_id").agg(F.count("*").alias("readings"))
-    age_when_seen = ceil_time("arrived_at", MINUTE) - F.col(EVENT_MINUTE)
     missed = {f"missed_{minutes}": minutes for minutes in lookbacks}
     buckets = (
         with_arrival(parcels, lake_files)
-        .withColumn("age", age_when_seen)
+        .withColumn("age", age_when_first_seen())
         .groupBy(*BUCKET)
         .agg(
             F.sum("readings").alias("readings"),
@@ -165,6 +192,12 @@ def run_late_arrivals(spark: SparkSession, source: str) -> DataFrame:
     return late_arrivals(plant.signals, plant.lake_files)
 
 
+def run_device_clock_faults(spark: SparkSession, source: str) -> DataFrame:
+    """List the devices whose clocks are wrong, which puts their readings in the wrong minutes."""
+    plant = Plant(spark, source)
+    return device_clock_faults(plant.signals, plant.lake_files)
+
+
 def run_lookback_tuning(spark: SparkSession, source: str) -> DataFrame:
     """Show what lookbacks of several lengths would lose to late data, to help choose one."""
     plant = Plant(spark, source)

@@ -1,6 +1,6 @@
 """The audits restated in plain DuckDB SQL, for the tests to compare with."""
 
-from millspark.signals.sql import READINGS
+from millspark.signals.sql import ARRIVED_READINGS, FIRST_RUN, READINGS
 from millspark.sources import schemas
 from millspark.warehouse.sql import EPOCH, known, seconds, station_visits
 
@@ -78,24 +78,25 @@ ROSTER_COVERAGE = f"""
     FROM stretches WHERE period_end IS NOT NULL AND shift_count <> 1
 """
 
-_ARRIVED_READINGS = f"""(
-    FROM {READINGS}
-    LEFT JOIN (SELECT batch_id, arrived_at: min(file_modified_at) FROM lake_files GROUP BY ALL)
-    USING (batch_id)
-)"""
-
 LATE_ARRIVALS = f"""
     SELECT device_id, signal_id, reading_count: count(*), unknown_count: count(*) - count(delay),
            late_count: count(*) FILTER (delay > 180),
            beyond_lookback_count: count(*) FILTER (delay > 900), max_delay_seconds: max(delay)
-    FROM (SELECT *, delay: {seconds("event_timestamp", "arrived_at")} FROM {_ARRIVED_READINGS})
+    FROM (SELECT *, delay: {seconds("event_timestamp", "arrived_at")} FROM {ARRIVED_READINGS})
     GROUP BY ALL
 """
 
+DEVICE_CLOCK_FAULTS = f"""
+    SELECT device_id, fault: if(error > 0, 'ahead', 'behind'), reading_count: count(*),
+           first_arrival: min(arrived_at), last_arrival: max(arrived_at), offset_seconds: max(error)
+    FROM (SELECT *, {seconds("arrived_at", "event_timestamp")} AS error FROM {ARRIVED_READINGS})
+    WHERE error NOT BETWEEN -7 * 86400 AND 300 GROUP BY ALL
+"""
+
 LOOKBACK_TUNING = f"""
     WITH seen AS MATERIALIZED (
-        SELECT *, run_at: date_trunc('minute', arrived_at - to_microseconds(1)) + to_minutes(1)
-        FROM {_ARRIVED_READINGS} WHERE arrived_at IS NOT NULL)
+        SELECT *, run_at: {FIRST_RUN}
+        FROM {ARRIVED_READINGS} WHERE arrived_at IS NOT NULL)
 """ + " UNION ALL ".join(
     f"""SELECT lookback_minutes: {minutes}, reading_count: coalesce(sum(readings), 0)::BIGINT,
                missed_readings: coalesce(sum(missed), 0)::BIGINT,

@@ -26,15 +26,18 @@ SECONDS = "decimal(18,6)"
 _ORIGIN = datetime(1, 1, 1)
 
 
+def naive_utc(moment: datetime) -> datetime:
+    """`moment` as a plant time. One without a zone is taken to be in UTC already."""
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
+
+
 def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+    return naive_utc(datetime.now(UTC))
 
 
 def instant(moment: datetime) -> Column:
-    """A literal plant time. A `moment` that carries a zone is converted to UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    """A literal plant time."""
+    return F.lit(naive_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_utc(zoned: ColumnOrName) -> Column:

@@ -38,6 +38,10 @@ HEATING_COLUMNS = ("c_lineid", "i_fceno", "i_reheattime")
 # A furnace-to-coiler time beyond this many seconds is a tracking error, not a slow coil.
 _LONGEST_PROCESS = 7200
 
+# Features come scaled, and rescaling them would lift the penalty from rare categories. Each
+# iteration is a pass over the training set; later ones no longer change the predictions.
+_SOLVER = {"standardization": False, "maxIter": 25}
+
 
 def verdict_quality(scored: DataFrame) -> dict[str, object]:
     """How well `risk` ranks and, on average, matches `is_rejected`."""
@@ -72,7 +76,7 @@ def predict_reject_risk(
     training = coils.where(is_past).withColumn("label", F.col("is_rejected").cast("double"))
 
     profile = TrainingProfile.of(training, PLAN_NUMBERS)
-    learner = LogisticRegression(regParam=profile.shrinkage(10), standardization=False, tol=1e-5)
+    learner = LogisticRegression(regParam=profile.shrinkage(10), **_SOLVER)
     model = run.fit(
         [*profile.feature_stages(PLAN_NUMBERS, PLAN_CATEGORIES), learner],
         with_prior(training, {"label": 0.0}, {"label": 1.0}),
@@ -102,7 +106,7 @@ def predict_process_duration(
     training = coils.where(is_past & not_null(actual)).withColumn("label", actual - standard)
 
     profile = TrainingProfile.of(training, [*PLAN_NUMBERS, "label"])
-    learner = LinearRegression(regParam=profile.shrinkage(300), standardization=False, tol=1e-5)
+    learner = LinearRegression(regParam=profile.shrinkage(300), **_SOLVER)
     model = run.fit(
         [*profile.feature_stages(PLAN_NUMBERS, PLAN_CATEGORIES), learner],
         with_prior(training.withColumn("label", profile.clipped("label")), {"label": 0.0}),
@@ -145,7 +149,7 @@ def predict_thickness_from_signals(
 
     numbers = [*SENSOR_LEVELS, "target_thickness", "target_width"]
     profile = TrainingProfile.of(training, [*numbers, "label"])
-    learner = LinearRegression(regParam=profile.shrinkage(0.05), standardization=False)
+    learner = LinearRegression(regParam=profile.shrinkage(0.05), **_SOLVER)
     model = run.fit(
         [*profile.feature_stages(numbers), learner],
         with_prior(training.withColumn("label", profile.clipped("label")), {"label": 0.0}),

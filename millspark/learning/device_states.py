@@ -62,7 +62,8 @@ def cluster_operating_states(
     model = run.fit(
         [
             VectorAssembler(inputCols=inputs, outputCol="features"),
-            KMeans(k=states, seed=0, tol=1e-2, predictionCol="state_no"),
+            # The block solver fails when there are fewer distinct points than states.
+            KMeans(k=states, seed=0, tol=1e-2, solver="row", predictionCol="state_no"),
         ],
         with_prior(scaled, dict.fromkeys(inputs, 0.0)),
     )

@@ -42,6 +42,9 @@ FACTOR_KINDS = {
 # A grade's reject rate is blended with that of this many average coils.
 _GRADE_PRIOR_COILS = 50
 
+# A factor that raises the odds by less than this ratio is not worth naming.
+_NOTABLE = 1.05
+
 
 def coil_factors(
     conversion: DataFrame, tracking: DataFrame, plans: DataFrame, coil_features: DataFrame
@@ -78,7 +81,7 @@ def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) ->
     names = profile.varying(list(FACTOR_KINDS))
     # About two standard errors of a factor's score, so that chance associations get no weight.
     penalty = 0.5 / max(profile.row_count, 1) ** 0.5
-    learner = LogisticRegression(regParam=penalty, elasticNetParam=0.9, tol=1e-5)
+    learner = LogisticRegression(regParam=penalty, elasticNetParam=0.9, maxIter=25)
     model = run.fit(
         [*profile.feature_stages(names), learner],
         with_prior(factors, {"label": 0.0}, {"label": 1.0}),
@@ -104,7 +107,7 @@ def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) ->
         for name, weight in weights.items()
         if weight
     ]
-    raising = F.filter(F.array(unexplained, *candidates), lambda one: one["odds_ratio"] > 1)
+    raising = F.filter(F.array(unexplained, *candidates), lambda one: one["odds_ratio"] >= _NOTABLE)
     strongest = F.slice(F.sort_array("raising", asc=False), 1, causes)
     listed = F.when(F.size("raising") > 0, strongest).otherwise(F.array(unexplained))
     coil = [F.col(COIL).alias("coil_id"), "reason_code", "grade", "risk"]

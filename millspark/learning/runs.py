@@ -34,6 +34,3 @@ class TrainingRun:
         """Note the learner's settings, further `parameters` and the `quality` beside the model."""
         run = {"parameters": self._parameters | parameters, "quality": dict(quality)}
         self.folder.write_marker(_RECORD, json.dumps(run, indent=2, default=str))
-
-    def recorded(self) -> dict:
-        return json.loads(self.folder.read_marker(_RECORD))

@@ -1,6 +1,35 @@
-"""The models that have a closed form, in plain DuckDB SQL, for the tests to compare with."""
+"""The rows that each model scores, and the one closed-form model, in DuckDB SQL for the tests."""
 
-from millspark.signals.sql import MINUTE_MEANS
+from millspark.signals.sql import COIL_SIGNAL_FEATURES, MINUTE_MEANS
+from millspark.warehouse.sql import LATEST_CONVERSION, LATEST_TRACKING, positive, seconds
+
+COILS_TO_SCORE_FOR_RISK = f"""
+    SELECT coil_id: c_coilid, is_rejected: b_isrejected = 1 FROM {LATEST_CONVERSION}
+    WHERE b_isrejected IN (0, 1) AND gt_historykeytm >= '2024-02-26'
+"""
+
+COILS_TO_SCORE_FOR_DURATION = f"""
+    SELECT coil_id: c_coilid, actual_seconds: if(duration > 0 AND duration <= 7200, duration, NULL)
+    FROM (SELECT *, duration: {seconds("gt_fceextracttm", "gt_dczdotm")} FROM {LATEST_TRACKING})
+    WHERE gt_fceextracttm >= '2024-02-26'
+"""
+
+COILS_TO_SCORE_FOR_THICKNESS = f"""
+    SELECT coil_id: c_coilid, target_thickness: {positive("f_fmdelthktarg")},
+           measured_thickness: {positive("f_fmdelthkave")}
+    FROM {LATEST_CONVERSION}
+    WHERE gt_historykeytm >= '2024-03-01' AND target_thickness IS NOT NULL
+      AND c_coilid IN (SELECT features.coil_id FROM ({COIL_SIGNAL_FEATURES}) features)
+"""
+
+MINUTES_TO_FORECAST = f"""
+    SELECT device_id, signal_id, event_time_minute, actual_value: avg_value,
+           previous_value: lag(avg_value) OVER series
+    FROM {MINUTE_MEANS}
+    WINDOW series AS (PARTITION BY device_id, signal_id ORDER BY event_time_minute)
+    QUALIFY event_time_minute >= '2024-03-01'
+        AND count(*) OVER (series RANGE INTERVAL 5 MINUTES PRECEDING) = 6
+"""
 
 _POINTS = f"""(
     SELECT device_id, event_time_minute, x: t.avg_value, y: p.avg_value

@@ -14,6 +14,8 @@ from millspark.sources.database import export_jdbc, read_jdbc
 from millspark.sources.files import scratch_folder
 from millspark.sources.plant import Plant
 
+URL_SETTING = "spark.millspark.export.url"
+
 _MIN_ID_LENGTH = 64
 
 
@@ -37,10 +39,10 @@ def run_export_minutes_to_database(
 ) -> DataFrame:
     """Bulk-load the minute statistics into a database buffer table, and read them back from it.
 
-    NaN and infinite readings count as missing, since not every database can store them. Without a
-    `url`, a local session uses an embedded database.
+    NaN and infinite readings count as missing, since not every database can store them. The
+    address is `url`, else the `URL_SETTING`; with neither, a local session uses an embedded database.
     """
-    url = url or embedded_database(spark, source)
+    url = url or spark.conf.get(URL_SETTING, None) or embedded_database(spark, source)
     signals = blank_non_finite(Plant(spark, source).signals)
     with scratch_folder(spark) as scratch:
         rows = scratch.keep(minute_statistics(signals, utc_now()).drop("updated_at", "value_count"))

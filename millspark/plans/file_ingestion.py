@@ -66,14 +66,24 @@ class SignalIngestion:
             if not folders:
                 return
             files = scratch.keep(lake.inspect(pending, folders))
-            suspects = files.where(~F.col("is_sound"))
+            sound, suspects = files.where("is_sound"), files.where(~F.col("is_sound"))
             if not suspects.isEmpty():
                 errors = lake.diagnose(suspects)
                 self.update_manifest(suspects.drop("error_message").join(errors, "source_file"))
-            sound = files.where("is_sound")
-            readings = self._read_undamaged(lake, folders)
-            self.fold_in(lake, readings.join(sound.select("source_file"), "source_file", "left_semi"))
-            self.update_manifest(sound)
+            readings = self._read_undamaged(lake, folders, sound)
+            self._fold_in(lake, sound, readings.join(sound, "source_file", "left_semi"), scratch)
+
+    def load_streamed(self, lake: SignalLake, readings: DataFrame) -> None:
+        """Load the files whose `readings`, with their `file_columns`, a stream has delivered."""
+        with scratch_folder(self.spark) as scratch:
+            seen = readings.groupBy(*file_columns()).agg(
+                F.count("*").alias("readings"),
+                F.max("batch_id").alias("batch_id"),
+                F.lit(None).cast("string").alias("file_hash"),
+                F.lit(None).cast("timestamp_ntz").alias("detected_at"),
+            )
+            files = scratch.keep(begin_files(seen, self.clock(), row_count=F.col("readings")))
+            self._fold_in(lake, files, readings, scratch)
 
     def load_listed(self, listing: DataFrame, signals: DataFrame) -> None:
         """Load the pending files of `listing`, whose readings are in `signals` by `batch_id`."""
@@ -88,51 +98,61 @@ class SignalIngestion:
                 .withColumn("error_message", F.when(unreadable, "unreadable"))
             )
 
-    def fold_in(self, lake: SignalLake, new_readings: DataFrame) -> None:
-        """Recompute the buckets of `new_readings` from the lake folders that can hold their hours.
-
-        The readings carry the `source_file` they were found in.
-        """
-        with scratch_folder(self.spark) as scratch:
-            found = in_minutes(new_readings).select(*BUCKET, "source_file").distinct()
-            keys = scratch.keep(found.select(*BUCKET, folder_of_file().alias("found_in")))
-            belongs_in = LAKE_LAYOUT.folder_of(EVENT_MINUTE).alias("belongs_in")
-            places = keys.select(belongs_in, "found_in").distinct()
-            visited = places.collect()
-            if not visited:
-                return
-            if any(place.belongs_in != place.found_in for place in visited):
-                strays = places.where(F.col("belongs_in") != F.col("found_in"))
-                self.misfiled.upsert(strays, strays.columns)
-
-            folders = {place.belongs_in for place in visited}
-            if self.misfiled.exists():
-                elsewhere = self.misfiled.read().where(F.col("belongs_in").isin(sorted(folders)))
-                folders |= {place.found_in for place in elsewhere.collect()}
-            self._recompute(self._read_undamaged(lake, folders), keys)
-
     def update_manifest(self, outcomes: DataFrame) -> None:
         """Record begun files as loaded, skipped or failed; see `finish_files`."""
         self.manifest.upsert(finish_files(outcomes, self.clock()), ["source_file"])
 
+    def failed_files(self) -> DataFrame:
+        """The manifest rows of the files that could not be read, with their errors."""
+        return with_status(self.manifest.read(), FAILED)
+
     def _register(self, listing: DataFrame, scratch: WorkFolder) -> DataFrame:
-        pending = scratch.keep(begin_files(detect_files(listing, self.manifest.read()), self.clock()))
+        detected = detect_files(listing, self.manifest.read())
+        pending = scratch.keep(begin_files(detected, self.clock()))
         self.manifest.upsert(pending, ["source_file"])
         return pending
 
+    def _fold_in(
+        self, lake: SignalLake, files: DataFrame, readings: DataFrame, scratch: WorkFolder
+    ) -> None:
+        """Recompute the buckets that the `readings` of `files` touch, then mark those loaded."""
+        found = in_minutes(readings).select(*BUCKET, "source_file").distinct()
+        keys = scratch.keep(found.select(*BUCKET, folder_of_file().alias("found_in")))
+        if folders := self._folders_holding(keys):
+            self._recompute(self._read_undamaged(lake, folders, files), keys)
+        self.update_manifest(files)
+
+    def _folders_holding(self, keys: DataFrame) -> set[str]:
+        """The folders of the buckets' own hours, and any others known to hold some of them."""
+        belongs_in = LAKE_LAYOUT.folder_of(EVENT_MINUTE).alias("belongs_in")
+        places = keys.select(belongs_in, "found_in").distinct()
+        visited = places.collect()
+        if any(place.belongs_in != place.found_in for place in visited):
+            strays = places.where(F.col("belongs_in") != F.col("found_in"))
+            self.misfiled.upsert(strays, strays.columns)
+
+        folders = {place.belongs_in for place in visited}
+        if self.misfiled.exists():
+            elsewhere = self.misfiled.read().where(F.col("belongs_in").isin(sorted(folders)))
+            folders |= {place.found_in for place in elsewhere.collect()}
+        return folders
+
     def _recompute(self, signals: DataFrame, keys: DataFrame) -> None:
-        self.minutes.upsert(affected_buckets(minute_statistics(signals, self.clock()), keys), BUCKET)
+        buckets = minute_statistics(signals, self.clock())
+        self.minutes.upsert(affected_buckets(buckets, keys), BUCKET)
 
-    def _read_undamaged(self, lake: SignalLake, folders: set[str]) -> DataFrame:
+    def _read_undamaged(self, lake: SignalLake, folders: set[str], sound: DataFrame) -> DataFrame:
         """Read strictly, so that a passing I/O error is retried rather than losing readings.
 
-        Failed files are struck from the listing of these folders, which Spark holds anyway, and
-        so are never opened.
+        Files that failed, and have not just proved `sound`, are struck from Spark's listing of
+        these folders and so are never opened.
         """
         rows = lake.scan(folders).withColumns(file_columns())
-        if not self.manifest.exists():
-            return rows
-        failed = with_status(self.manifest.read(), FAILED).where(folder_of_file().isin(sorted(folders)))
+        failed = (
+            self.failed_files()
+            .where(folder_of_file().isin(sorted(folders)))
+            .join(sound, "source_file", "left_anti")
+        )
         paths = [row.source_file for row in failed.select("source_file").collect()]
         return rows.where(~F.col("source_file").isin(paths)) if paths else rows
 

@@ -27,9 +27,12 @@ from millspark.signals.readings import (
     BUCKET,
     EVENT_MINUTE,
     EVENT_TIME,
+    age_when_first_seen,
     arrived_by,
     blank_non_finite,
+    in_minutes,
     of_batches,
+    with_arrival,
 )
 from millspark.sources.files import materialize, target_or_scratch
 from millspark.sources.partitions import TimeLayout
@@ -107,6 +110,21 @@ def refresh_lookback(
     table.upsert(minute_statistics(recent, now), BUCKET)
 
 
+def repair_minutes(table: StoredTable, signals: DataFrame, now: datetime) -> DataFrame:
+    """Upsert the buckets that are missing or were stored from another number of readings.
+
+    Returns them with their `stored_count` and `stored_avg` from before. Sound buckets keep their
+    `updated_at`, and hours without a fault are not rewritten.
+    """
+    stored = table.read().select(
+        *BUCKET, F.col("record_count").alias("stored_count"), F.col("avg_value").alias("stored_avg")
+    )
+    compared = minute_statistics(signals, now).join(stored, BUCKET, "left").fillna(0, "stored_count")
+    faulty = materialize(compared.where(F.col("stored_count") != F.col("record_count")))
+    table.upsert(faulty, BUCKET)
+    return faulty.select(*BUCKET, "stored_count", "record_count", "stored_avg", "avg_value")
+
+
 def publish_signal_fact(minutes: DataFrame, catalog: DataFrame, target: str) -> DataFrame:
     """Replace the signal fact, and raise if its key is not unique and complete."""
     name = "fact_signal_minute"
@@ -165,6 +183,22 @@ def run_refresh_lookback(
     return read_statistics(table)
 
 
+def run_repair_minutes(
+    spark: SparkSession, source: str, target: str | None = None, minutes: int = LOOKBACK_MINUTES
+) -> DataFrame:
+    """Find and fix the minute buckets that lack readings which came too late for the lookback.
+
+    A table that does not exist yet starts as runs with a lookback of `minutes` would have left it.
+    """
+    plant, now = Plant(spark, source), utc_now()
+    table = statistics_table(spark, target_or_scratch(spark, target))
+    if not table.exists():
+        arrived = with_arrival(in_minutes(plant.signals), plant.lake_files)
+        in_time = arrived.where(age_when_first_seen() <= minutes * MINUTE)
+        table.replace(minute_statistics(in_time, now))
+    return repair_minutes(table, plant.signals, now)
+
+
 def run_apply_corrections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Let corrections replace the readings they correct, and show the minute buckets that change."""
     signals, now = blank_non_finite(Plant(spark, source).signals), utc_now()

@@ -1,6 +1,14 @@
 """What the stored-table jobs must end up with, in plain DuckDB SQL, for the tests to compare with."""
 
-from millspark.signals.sql import BLANKED_READINGS, DETECT_FILES, IS_SURVIVOR, READINGS
+from millspark.signals.sql import (
+    ARRIVED_READINGS,
+    BLANKED_READINGS,
+    DETECT_FILES,
+    FIRST_RUN,
+    IS_SURVIVOR,
+    READINGS,
+    STATISTICS,
+)
 from millspark.warehouse.sql import (
     ATTRIBUTED_COILS,
     FIRST_SHIFT_DIMENSION,
@@ -97,12 +105,6 @@ _BUCKET = "device_id, signal_id, event_time_minute"
 
 _EXTREMES = f"{_BUCKET}, max_value: max(value), min_value: min(value), max(r.batch_id) AS batch_id"
 
-STATISTICS = f"""
-    {_BUCKET}, max_value: max(value), min_value: min(value), avg_value: avg(value),
-    record_count: count(*)::INT, first_event_timestamp: min(event_timestamp),
-    last_event_timestamp: max(event_timestamp), latest_batch_id: max(batch_id)
-"""
-
 MINUTE_EXTREMES = f"SELECT {_EXTREMES} FROM {READINGS} r GROUP BY ALL"
 
 MINUTE_EXTREMES_AFTER_RETRY = f"""
@@ -118,16 +120,22 @@ MINUTE_EXTREMES_AFTER_RETRY = f"""
 """
 
 MINUTE_STATISTICS_AFTER_LOOKBACK = f"""
-    WITH arrivals AS (SELECT batch_id, arrived_at: min(file_modified_at) FROM lake_files GROUP BY ALL)
     SELECT {STATISTICS}, updated_at
     FROM (
         SELECT *, updated_at: if(
             event_time_minute BETWEEN '2024-03-03 23:35:00' AND '2024-03-03 23:50:00',
             TIMESTAMP '2024-03-03 23:50:40', TIMESTAMP '2024-03-03 23:40:00')
-        FROM {READINGS} JOIN arrivals USING (batch_id))
+        FROM {ARRIVED_READINGS})
     WHERE arrived_at <= updated_at GROUP BY ALL
 """
 
+REPAIRED_MINUTES = f"""
+    SELECT {_BUCKET}, stored_count: (count(*) FILTER (seen))::INT, record_count: count(*)::INT,
+           stored_avg: avg(value) FILTER (seen), avg_value: avg(value)
+    FROM (SELECT *, seen: event_timestamp >= {FIRST_RUN} - to_minutes(15) FROM {ARRIVED_READINGS})
+    GROUP BY ALL HAVING stored_count < record_count
+"""
+
 CORRECTED_MINUTES = f"""
     SELECT {_BUCKET}, count_before: count(*), min_before: min(value), max_before: max(value),
            count_after: count(*) FILTER (survives), min_after: min(value) FILTER (survives),

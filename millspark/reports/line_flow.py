@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millspark.functions.cleaning import category, known_time
+from millspark.functions.cleaning import category, is_set, known_time
 from millspark.functions.columns import not_null
 from millspark.functions.timestamps import (
     DAY,
@@ -22,17 +22,24 @@ from millspark.functions.timestamps import (
     seconds_between,
     with_period,
 )
-from millspark.operators.intervals import split_intervals
-from millspark.operators.sequences import find_runs, scan_in_order, up_to_here
+from millspark.operators.intervals import join_intervals, split_intervals
+from millspark.operators.sequences import OverlappingSlices, find_runs, scan_in_order, up_to_here
 from millspark.sources.plant import Plant
 from millspark.warehouse.records import COIL, latest_records
+from millspark.warehouse.shifts import SHIFT_PERIOD, worked_shifts
 from millspark.warehouse.tracking import coiler_arrivals, station_visits
 
 # A piece that seems to stay longer than this has a wrong timestamp.
 LONGEST_STAY = DAY
 
+# A line that delivers no coil for longer than this has stopped.
+MIN_STOPPAGE = 10 * MINUTE
 
-def line_stoppages(tracking: DataFrame, min_gap: timedelta = 10 * MINUTE) -> DataFrame:
+# The time between two coils on a line at its best.
+IDEAL_CYCLE = timedelta(seconds=165)
+
+
+def line_stoppages(tracking: DataFrame, min_gap: timedelta = MIN_STOPPAGE) -> DataFrame:
     """Pauses longer than `min_gap` between two coils reaching a line's coiler.
 
     No such pause fits inside a slot of that length, so each slot is reduced to its first and last
@@ -162,6 +169,56 @@ def rolling_campaigns(tracking: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def line_effectiveness(
+    tracking: DataFrame,
+    conversion: DataFrame,
+    roster: DataFrame,
+    ideal_cycle: timedelta = IDEAL_CYCLE,
+    min_stoppage: timedelta = MIN_STOPPAGE,
+) -> DataFrame:
+    """Overall equipment effectiveness of each line in each shift in which it coiled something.
+
+    A line runs from one coil to the next, but for no longer than `min_stoppage` and not past the
+    shift's end. `availability` is the running share of the shift, `performance` the pace while
+    running against the `ideal_cycle`, `quality` the share of coils not rejected, and
+    `effectiveness` their product.
+    """
+    coils = coiler_arrivals(latest_records(tracking, "c_lineid", "gt_dczputm")).join(
+        latest_records(conversion, "b_isrejected"), COIL, "left"
+    )
+    instants = coils.groupBy("line_id", "coiled_at").agg(
+        F.count("*").alias("coil_count"), F.count_if(is_set("b_isrejected")).alias("rejected_count")
+    )
+    slices = OverlappingSlices(["line_id"], "coiled_at", HOUR, after=min_stoppage)
+    runs_until = F.least(F.lead("coiled_at").over(slices.window), F.col("coiled_at") + min_stoppage)
+    cycles = slices.trim(slices.spread(instants).withColumn("runs_until", runs_until))
+
+    made, rejected = F.sum("coil_count"), F.sum("rejected_count")
+    running = F.sum(micros_between("coiled_at", F.least("runs_until", "shift_end")))
+    availability = running / micros_between("shift_start", "shift_end")
+    performance = F.least(made / running * (ideal_cycle // MICROSECOND), F.lit(1.0))
+    quality = 1 - rejected / made
+    return (
+        join_intervals(cycles, worked_shifts(roster), "coiled_at", "shift_start", "shift_end")
+        .groupBy("line_id", *SHIFT_PERIOD)
+        .agg(
+            made.alias("coil_count"),
+            rejected.alias("rejected_count"),
+            micros_to_seconds(running).alias("running_seconds"),
+            availability.alias("availability"),
+            performance.alias("performance"),
+            quality.alias("quality"),
+            (availability * performance * quality).alias("effectiveness"),
+        )
+    )
+
+
+def run_line_effectiveness(spark: SparkSession, source: str) -> DataFrame:
+    """Show for each line and shift whether stoppages, slow running or rejects cost the most."""
+    plant = Plant(spark, source)
+    return line_effectiveness(plant.tracking, plant.conversion, plant.roster)
+
+
 def run_line_stoppages(spark: SparkSession, source: str) -> DataFrame:
     """List the pauses of more than ten minutes in each line's delivery of coils."""
     return line_stoppages(Plant(spark, source).tracking)

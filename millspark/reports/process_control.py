@@ -2,17 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millspark.functions.cleaning import category, finite, is_set, known_time, positive
 from millspark.functions.columns import not_null
 from millspark.functions.statistics import weighted_mean, weighted_squares
 from millspark.functions.timestamps import HOUR, MINUTE, period_number, seconds_between, week_start
+from millspark.operators.intervals import join_intervals
 from millspark.operators.percentiles import interpolated_percentile, rank_values
 from millspark.sources.plant import Plant
-from millspark.warehouse.coils import STANDARD_TIME
+from millspark.warehouse.coils import ATTRIBUTION_TIME, STANDARD_TIME, timed_coils
 from millspark.warehouse.records import COIL, RECORDED_AT, latest_records, usable_weight
+from millspark.warehouse.shifts import SHIFT_PERIOD, worked_shifts
 
 
 def grade_yield(conversion: DataFrame, plans: DataFrame) -> DataFrame:
@@ -100,24 +102,54 @@ def standard_time_check(
     )
 
 
+def proxy_attribution_risk(timed: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per shift, how many coils rest on the standard time and how many of those may be misplaced.
+
+    `timed` is the result of `attribution_timestamp`. The coils that have both an eject and a
+    furnace time serve as a check: `misplaced_count` of them would have left their shift had the
+    standard time been used, and `expected_misplaced` applies that rate to those where it was.
+    """
+    proxy = F.col("fce_extract_timestamp_utc") + STANDARD_TIME
+    by_proxy = F.count_if(F.col("eject_timestamp_utc").isNull())
+    checked = F.count_if(not_null("eject_timestamp_utc", proxy))
+    misplaced = F.count_if((proxy < F.col("shift_start")) | (proxy >= F.col("shift_end")))
+    return (
+        join_intervals(timed, worked_shifts(roster), ATTRIBUTION_TIME, "shift_start", "shift_end")
+        .groupBy(*SHIFT_PERIOD)
+        .agg(
+            F.count("*").alias("coil_count"),
+            by_proxy.alias("proxy_count"),
+            checked.alias("checked_count"),
+            misplaced.alias("misplaced_count"),
+            (by_proxy * F.try_divide(misplaced, checked)).alias("expected_misplaced"),
+        )
+    )
+
+
 def calibrate_coil_weights(conversion: DataFrame, tracking: DataFrame, min_coils: int = 5) -> DataFrame:
     """Per coiler, a least-squares line of weighed against calculated coil weight."""
     calculated, actual = finite("f_coilcalwt"), finite("f_coilactwt")
     coils = latest_records(conversion, "i_dcno", "f_coilcalwt", "f_coilactwt").where(
         not_null("i_dcno") & (calculated >= 1) & (actual >= 1)
     )
-    # Fitting the small difference of the weights keeps the residual from drowning in rounding.
+
+    def unexplained(outcome: Column) -> Column:
+        explained = F.regr_slope(outcome, calculated) * F.covar_pop(outcome, calculated)
+        return F.var_pop(outcome) - explained
+
+    # The weight and its excess leave the same residual. The one that varies less, usually the
+    # excess, loses fewer digits in the subtraction.
     excess = actual - calculated
-    tilt = F.regr_slope(excess, calculated)
-    residual = F.var_pop(excess) - tilt * F.covar_pop(excess, calculated)
+    steadier = F.var_pop(excess) < F.var_pop(actual)
+    residual = F.when(steadier, unexplained(excess)).otherwise(unexplained(actual))
     fitted = (F.count("*") >= min_coils) & (F.min(calculated) < F.max(calculated))
     return (
         _with_line(coils, tracking)
         .groupBy("line_id", F.col("i_dcno").alias("dc_no"))
         .agg(
             F.count("*").alias("coil_count"),
-            F.when(fitted, 1 + tilt).alias("slope"),
-            F.when(fitted, F.regr_intercept(excess, calculated)).alias("intercept"),
+            F.when(fitted, F.regr_slope(actual, calculated)).alias("slope"),
+            F.when(fitted, F.regr_intercept(actual, calculated)).alias("intercept"),
             F.when(fitted, F.sqrt(F.greatest(residual, F.lit(0.0)))).alias("rmse"),
             (F.sum(actual) / F.sum(calculated)).alias("weight_ratio"),
         )
@@ -142,6 +174,12 @@ def run_standard_time_check(spark: SparkSession, source: str) -> DataFrame:
     return standard_time_check(plant.tracking, plant.plans)
 
 
+def run_proxy_attribution_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate how many coils without an eject time are credited to the wrong shift."""
+    plant = Plant(spark, source)
+    return proxy_attribution_risk(timed_coils(plant), plant.roster)
+
+
 def run_calibrate_coil_weights(spark: SparkSession, source: str) -> DataFrame:
     """Check for each coiler whether the calculated weight is a fair stand-in for the weighed one."""
     plant = Plant(spark, source)

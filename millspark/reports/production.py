@@ -12,6 +12,7 @@ from millspark.sources.plant import Plant
 from millspark.warehouse.coils import STANDARD_TIME
 from millspark.warehouse.marts import (
     COMPLETED_AT,
+    base_shift,
     completion_hour,
     earliest_coil,
     total,
@@ -169,6 +170,12 @@ def run_hourly_trend(
     return hourly_trend(CoilModels.of(Plant(spark, source)).agg_hourly_coil_production, start, end)
 
 
+def run_base_shift(spark: SparkSession, source: str) -> DataFrame:
+    """Name the shift and crew to which each production hour is credited."""
+    models = CoilModels.of(Plant(spark, source))
+    return base_shift(models.fact_coil_completion, models.dim_shift)
+
+
 def run_base_shift_spillover(spark: SparkSession, source: str) -> DataFrame:
     """Show how much output the hourly report credits to a shift that did not make it."""
     models = CoilModels.of(Plant(spark, source))

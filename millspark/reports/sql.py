@@ -1,11 +1,13 @@
 """The reports restated in plain DuckDB SQL, for the tests to compare with."""
 
 from millspark.warehouse.sql import (
+    ATTRIBUTION_TIMESTAMP,
     COIL_FACTS,
     HOURLY_PRODUCTION,
     LATEST_CONVERSION,
     LATEST_PLANS,
     LATEST_TRACKING,
+    WORKED_SHIFTS,
     category,
     known,
     positive,
@@ -51,6 +53,8 @@ HOURLY_TREND = f"""
     FROM dense QUALIFY hour >= '2024-02-05'
 """
 
+BASE_SHIFT = f"SELECT hour, shift_id, group_name FROM ({HOURLY_PRODUCTION}) WHERE hour IS NOT NULL"
+
 BASE_SHIFT_SPILLOVER = f"""
     SELECT report.hour, base_shift_id: report.shift_id, actual_shift_id: c.shift_id,
            count(*) AS coil_count, sum(c.coil_weight)::DECIMAL(22, 4) AS coil_weight
@@ -150,6 +154,26 @@ ROLLING_CAMPAIGNS = f"""
     FROM campaigns WINDOW line AS (PARTITION BY line_id ORDER BY campaign_no)
 """
 
+LINE_EFFECTIVENESS = f"""
+    WITH cycles AS (
+        SELECT line_id: c_lineid, coiled_at: gt_dczputm, b_isrejected,
+               next_at: lead(gt_dczputm) OVER (PARTITION BY c_lineid ORDER BY gt_dczputm)
+        FROM {LATEST_TRACKING} LEFT JOIN {LATEST_CONVERSION} USING (c_coilid)
+        WHERE c_lineid IS NOT NULL AND {known("gt_dczputm")} IS NOT NULL
+    )
+    SELECT line_id, shift_id, shift_start, shift_end, coil_count: count(*),
+           rejected_count: count(*) FILTER (b_isrejected = 1),
+           running_seconds: sum(
+               {seconds("coiled_at", "least(next_at, coiled_at + to_minutes(10), shift_end)")}
+           )::DECIMAL(18, 6),
+           availability: running_seconds / {seconds("shift_start", "shift_end")},
+           performance: least(coil_count * 90 / running_seconds, 1),
+           quality: 1 - rejected_count / coil_count,
+           effectiveness: availability * performance * quality
+    FROM cycles JOIN {WORKED_SHIFTS} ON shift_start <= coiled_at AND coiled_at < shift_end
+    GROUP BY line_id, shift_id, shift_start, shift_end
+"""
+
 REJECT_PARETO = f"""
     WITH causes AS (
         SELECT reject_area: {category("c_rejectarea")}, reason_code: {category("c_rejectreasoncode")},
@@ -223,6 +247,18 @@ STANDARD_TIME_CHECK = f"""
     WHERE duration > 0 GROUP BY 1
 """
 
+PROXY_ATTRIBUTION_RISK = f"""
+    SELECT shift_id, shift_start, shift_end, coil_count: count(*),
+           proxy_count: count(*) - count(eject_timestamp_utc),
+           checked_count: count(proxy) FILTER (eject_timestamp_utc IS NOT NULL),
+           misplaced_count: count(*) FILTER (proxy < shift_start OR proxy >= shift_end),
+           expected_misplaced: proxy_count * misplaced_count / nullif(checked_count, 0)
+    FROM (SELECT *, proxy: fce_extract_timestamp_utc + to_minutes(35) FROM ({ATTRIBUTION_TIMESTAMP}))
+    JOIN {WORKED_SHIFTS} ON shift_start <= shift_attribution_timestamp_utc
+                        AND shift_attribution_timestamp_utc < shift_end
+    GROUP BY shift_id, shift_start, shift_end
+"""
+
 WEIGHT_CALIBRATION = f"""
     WITH coils AS (
         SELECT line_id: c_lineid, dc_no: c.i_dcno, x: f_coilcalwt, y: f_coilactwt

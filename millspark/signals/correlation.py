@@ -61,6 +61,8 @@ def signal_correlation(
     def varies(mean: str) -> Column:
         return F.max(mean) - F.min(mean) >= _MIN_RANGE
 
+    # `corr` itself raises on a constant series in ANSI mode, even inside `when`.
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     in_order = F.array("device_a", "signal_a") < F.array("device_b", "signal_b")
     overlap = F.col("mask_a").bitwiseAND(F.col("mask_b")) != 0
     pair = ["line_id", "device_a", "signal_a", "device_b", "signal_b"]
@@ -74,7 +76,7 @@ def signal_correlation(
         .groupBy(*pair)
         .agg(
             F.count("*").alias("shared_minutes"),
-            F.when(varies("a") & varies("b"), F.corr("a", "b")).alias("correlation"),
+            F.when(varies("a") & varies("b"), pearson).alias("correlation"),
         )
         .where(F.col("shared_minutes") >= min_shared_minutes)
     )

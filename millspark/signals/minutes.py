@@ -10,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millspark import defaults
 from millspark.functions.cleaning import folded
 from millspark.functions.timestamps import DAY, HOUR, instant, with_period
+from millspark.signals.manifest import FAILED, with_status
 from millspark.signals.readings import (
     BUCKET,
     EVENT_MINUTE,
@@ -22,6 +24,7 @@ from millspark.signals.readings import (
     is_complete,
     of_batches,
 )
+from millspark.sources.files import materialize
 from millspark.sources.plant import Plant
 
 Batches = DataFrame | Collection[int]
@@ -181,6 +184,22 @@ def device_minute_pivot(signals: DataFrame, names: Collection[str] = PIVOTED_SIG
     return pivot_signals(signals.withColumns({name: folded(name) for name in SERIES}), names)
 
 
+def run_minute_statistics(
+    spark: SparkSession, source: str, now: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Compute the one-minute statistics of all readings without storing them."""
+    return minute_statistics(Plant(spark, source).signals, now)
+
+
+def run_affected_readings(
+    spark: SparkSession, source: str, batches: Batches | None = None
+) -> DataFrame:
+    """List the readings that reprocessing some batches, by default the failed ones, would read."""
+    plant = Plant(spark, source)
+    batches = with_status(plant.manifest, FAILED) if batches is None else batches
+    return affected_readings(plant.signals, materialize(affected_keys(plant.signals, batches)))
+
+
 def run_device_minute_pivot(spark: SparkSession, source: str) -> DataFrame:
     """Lay each device's signals side by side, minute by minute, for exploration and models."""
     return device_minute_pivot(Plant(spark, source).signals)

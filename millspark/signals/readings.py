@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millspark.functions.cleaning import finite, is_finite
 from millspark.functions.columns import not_null
-from millspark.functions.timestamps import MINUTE, instant, with_period
+from millspark.functions.timestamps import MINUTE, ceil_time, instant, with_period
 from millspark.operators.keyed import greatest_per_key
 
 EVENT_TIME = "event_timestamp"
@@ -61,6 +61,11 @@ def arrived_by(signals: DataFrame, lake_files: DataFrame, moment: datetime) -> D
     return of_batches(signals, lake_files.where(F.col("file_modified_at") <= instant(moment)))
 
 
+def age_when_first_seen() -> Column:
+    """How old a row's minute is at the first whole-minute run at or after its `arrived_at`."""
+    return ceil_time("arrived_at", MINUTE) - F.col(EVENT_MINUTE)
+
+
 def limit_side() -> Column:
     """'high' or 'low' for a `value` beyond its catalog limits, else null.
 

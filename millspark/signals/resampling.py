@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millspark.functions.columns import not_null
 from millspark.functions.timestamps import DAY, MINUTE, SECOND, micros_between, micros_to_seconds
 from millspark.operators.intervals import join_intervals
 from millspark.operators.sequences import OverlappingSlices, up_to_here
@@ -19,6 +18,7 @@ from millspark.signals.readings import (
     series_points,
 )
 from millspark.sources.plant import Plant
+from millspark.warehouse.shifts import SHIFT_PERIOD, worked_shifts
 
 
 def signal_gap_fill(signals: DataFrame, max_missing_minutes: int = 5) -> DataFrame:
@@ -96,20 +96,13 @@ def signal_shift_summary(
     held_until = F.least(F.lead(EVENT_TIME).over(slices.window), F.col(EVENT_TIME) + max_hold)
     holds = slices.trim(slices.spread(series_points(signals)).withColumn("held_until", held_until))
 
-    shift = ["shift_id", "shift_start", "shift_end"]
-    shifts = (
-        roster.select("c_shiftcode", "gt_starttime", "gt_endtime")
-        .toDF(*shift)
-        .where(not_null(*shift))
-        .distinct()
-        .withColumn("reached_from", F.col("shift_start") - max_hold)
-    )
+    shifts = worked_shifts(roster).withColumn("reached_from", F.col("shift_start") - max_hold)
     inside = micros_between(F.greatest(EVENT_TIME, "shift_start"), F.least("held_until", "shift_end"))
     return (
         join_intervals(holds, shifts, EVENT_TIME, "reached_from", "shift_end")
         .withColumn("micros", inside)
         .where(F.col("micros") > 0)
-        .groupBy(*SERIES, *shift)
+        .groupBy(*SERIES, *SHIFT_PERIOD)
         .agg(
             micros_to_seconds(F.sum("micros")).alias("covered_seconds"),
             (F.sum(F.col("value") * F.col("micros")) / F.sum("micros")).alias("weighted_mean"),

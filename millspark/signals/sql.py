@@ -1,6 +1,12 @@
 """The signal analyses restated in plain DuckDB SQL, for the tests to compare with."""
 
-from millspark.warehouse.sql import LATEST_PLANS, LATEST_TRACKING, seconds, station_visits
+from millspark.warehouse.sql import (
+    LATEST_PLANS,
+    LATEST_TRACKING,
+    WORKED_SHIFTS,
+    seconds,
+    station_visits,
+)
 
 READINGS = """(
     SELECT *, event_time_minute: date_trunc('minute', event_timestamp) FROM signals
@@ -11,6 +17,14 @@ FINITE_READINGS = f"(FROM {READINGS} WHERE isfinite(value))"
 
 BLANKED_READINGS = f"(SELECT * REPLACE (if(isfinite(value), value, NULL) AS value) FROM {READINGS})"
 
+ARRIVED_READINGS = f"""(
+    FROM {READINGS}
+    LEFT JOIN (SELECT batch_id, arrived_at: min(file_modified_at) FROM lake_files GROUP BY ALL)
+    USING (batch_id)
+)"""
+
+FIRST_RUN = "date_trunc('minute', arrived_at - to_microseconds(1)) + to_minutes(1)"
+
 IS_SURVIVOR = """
     row_number() OVER (
         PARTITION BY device_id, signal_id, event_timestamp
@@ -31,6 +45,24 @@ LIMIT_SIDE = """
 
 _SERIES_IN_TIME = "(PARTITION BY device_id, signal_id ORDER BY event_timestamp)"
 
+STATISTICS = """
+    device_id, signal_id, event_time_minute,
+    max_value: max(value), min_value: min(value), avg_value: avg(value),
+    record_count: count(*)::INT, first_event_timestamp: min(event_timestamp),
+    last_event_timestamp: max(event_timestamp), latest_batch_id: max(batch_id)
+"""
+
+MINUTE_STATISTICS = f"""
+    SELECT {STATISTICS}, updated_at: TIMESTAMP '2024-03-05 00:00:00', value_count: count(value)
+    FROM {READINGS} GROUP BY ALL
+"""
+
+READINGS_BESIDE_FAILED_BATCHES = f"""
+    SELECT * EXCLUDE (event_time_minute) FROM {READINGS}
+    QUALIFY bool_or(batch_id IN (SELECT batch_id FROM file_manifest WHERE status = 'failed'))
+        OVER (PARTITION BY device_id, signal_id, event_time_minute)
+"""
+
 DETECT_FILES = """
     SELECT f.source_file, f.file_size, f.file_modified_at, f.batch_id,
            reason: CASE
@@ -84,12 +116,9 @@ SIGNAL_SHIFT_SUMMARY = f"""
         SELECT *, held_until: least(
             lead(event_timestamp) OVER {_SERIES_IN_TIME}, event_timestamp + to_seconds(60))
         FROM {POINTS}
-    ), shifts AS (
-        SELECT DISTINCT shift_id: c_shiftcode, shift_start: gt_starttime, shift_end: gt_endtime
-        FROM r_shift WHERE c_shiftcode IS NOT NULL AND gt_starttime < gt_endtime
     ), shares AS (
         SELECT *, held: {seconds("greatest(event_timestamp, shift_start)", "least(held_until, shift_end)")}
-        FROM holds JOIN shifts ON event_timestamp < shift_end AND held_until > shift_start
+        FROM holds JOIN {WORKED_SHIFTS} ON event_timestamp < shift_end AND held_until > shift_start
     )
     SELECT device_id, signal_id, shift_id, shift_start, shift_end,
            covered_seconds: sum(held)::DECIMAL(18, 6), weighted_mean: sum(value * held) / sum(held)

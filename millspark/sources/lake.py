@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
-from millspark.functions.timestamps import MICROSECOND, in_utc, instant
+from millspark.functions.timestamps import MICROSECOND, in_utc, instant, naive_utc
 from millspark.sources import schemas
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.tables import ParquetTable
@@ -16,6 +17,10 @@ LAKE_LAYOUT = TimeLayout("event_timestamp", hourly=True)
 # A file without rows is a few kilobytes. Larger ones are not loaded whole just to word an error.
 _LARGEST_DIAGNOSED_FILE = 64 * 1024 * 1024
 
+_BINARY_FILE = schemas.schema_of(
+    path=schemas.TEXT, modificationTime=TimestampType(), length=schemas.LONG, content=BinaryType()
+)
+
 
 def file_columns() -> dict[str, Column]:
     """The manifest's description of the file that a row of a file scan comes from."""
@@ -47,7 +52,7 @@ class SignalLake(ParquetTable):
         """The readings from `start` up to `end`, with their `dt` and `hour`."""
         first, last = (
             f"dt={moment.date().isoformat()}/hour={moment.hour:02}"
-            for moment in (start, end - MICROSECOND)
+            for moment in map(naive_utc, (start, end - MICROSECOND))
         )
         hours = (f"{day}/hour={hour:02}" for day in self.folder.names() for hour in range(24))
         time = F.col("event_timestamp")
@@ -93,7 +98,7 @@ class SignalLake(ParquetTable):
     def diagnose(self, suspects: DataFrame) -> DataFrame:
         """The `error_message` of each `source_file` that is not sound; null if it is just empty."""
 
-        @F.udf("string")
+        @F.udf("string", useArrow=True)
         def read_error(content: bytes) -> str | None:
             import pyarrow
             from pyarrow import parquet
@@ -118,7 +123,8 @@ class SignalLake(ParquetTable):
         return diagnosed.select("source_file", error.alias("error_message"))
 
     def _binary_files(self, folders: Collection[str] | None) -> DataFrame:
-        return self._load(self.spark.read.format("binaryFile"), folders)
+        schema = StructType([*_BINARY_FILE, *self.partition_fields])
+        return self._load(self.spark.read.format("binaryFile").schema(schema), folders)
 
 
 def read_signals(spark: SparkSession, lake: str, start: datetime, end: datetime) -> DataFrame:

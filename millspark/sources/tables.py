@@ -177,11 +177,12 @@ class StoredTable(ParquetTable):
                 replaced = replaced.unionByName(delete)
 
             folders, vacated = self._folders(rows), set()
-            if self.layout and (delete is not None or self.layout.column not in keys):
+            if self.layout and self.layout.column not in keys:
                 vacated = self._folders(matching(self.read(), replaced, keys)) - folders
-                folders |= vacated
+            elif self.layout and delete is not None:
+                vacated = self._folders(delete) - folders
 
-            before = self.read(folders)
+            before = self.read(folders | vacated if self.layout else None)
             kept = before if delete is None else not_matching(before, delete, keys)
             yield Change(before, staging.keep(upsert(kept, rows, keys), "rows"))
             self._commit(staging, whole=self.layout is None, vacated=vacated)

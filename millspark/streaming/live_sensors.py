@@ -190,7 +190,7 @@ def start_device_sessions(
                 F.collect_set("signal").alias("signals"),
                 F.lit(number).cast("long").alias("micro_batch"),
             )
-            table.upsert(merged, ["device_id", "session_start"], delete=changed.where(~is_new))
+            table.upsert(merged, ["device_id", "session_end"], delete=changed.where(~is_new))
 
     stream = file_stream(spark, signals, schemas.SIGNALS, pace)
     return start_stream(stream, apply, f"{target}/checkpoints/device_sessions", pace)

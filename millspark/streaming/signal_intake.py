@@ -1,5 +1,9 @@
 """Streams that take in raw signal files: into minute statistics, and into a cleaned lake."""
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from millspark.operators.joins import null_safe_join
 from millspark.plans.file_ingestion import SignalIngestion
 from millspark.plans.minute_tables import read_statistics
-from millspark.signals.manifest import begin_files
 from millspark.signals.readings import EVENT_TIME, SERIES, is_complete
 from millspark.sources import schemas
 from millspark.sources.files import scratch_folder, target_or_scratch
@@ -24,6 +27,8 @@ from millspark.streaming.runtime import (
     start_stream,
 )
 
+log = logging.getLogger(__name__)
+
 _READING = [*SERIES, EVENT_TIME, "value"]
 
 
@@ -37,21 +42,22 @@ def start_signal_ingestion(
     """Fold the files arriving in a signal lake into the minute table, and log them in the manifest.
 
     Touched buckets are recomputed from the lake, so the stream keeps no state and even a lost
-    checkpoint only costs time. A damaged file stops the stream rather than being skipped; a lake
-    that can hold such files is loaded with `load_signal_lake`, which shares both tables.
+    checkpoint only costs time. When a micro-batch meets a damaged file, the lake's pending files are
+    checked one by one instead, and the damaged ones marked failed. Those are tried again on every
+    such check and whenever the stream starts.
     """
     ingestion, files = SignalIngestion(spark, target), SignalLake(spark, lake)
+    if not ingestion.failed_files().isEmpty():
+        ingestion.load_lake(files)
 
-    def apply(readings: DataFrame, _number: int) -> None:
-        started_at = ingestion.clock()
-        ingestion.fold_in(files, readings)
-        seen = readings.groupBy(*file_columns()).agg(
-            F.count("*").alias("readings"),
-            F.max("batch_id").alias("batch_id"),
-            F.lit(None).cast("string").alias("file_hash"),
-            F.lit(None).cast("timestamp_ntz").alias("detected_at"),
-        )
-        ingestion.update_manifest(begin_files(seen, started_at, row_count=F.col("readings")))
+    def apply(readings: DataFrame, number: int) -> None:
+        try:
+            ingestion.load_streamed(files, readings)
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            log.warning("micro-batch %d met an unreadable file; checking each file", number)
+            ingestion.load_lake(files)
 
     stream = file_stream(spark, lake, schemas.SIGNALS, pace).withColumns(file_columns())
     return start_stream(stream, apply, checkpoint or f"{target}/checkpoints/signal_minutes", pace)

@@ -1,11 +1,10 @@
 """The streams' final results as batch queries in plain DuckDB SQL, for the tests to compare with."""
 
-from millspark.plans.sql import STATISTICS
-from millspark.signals.sql import FINITE_READINGS, LIMIT_SIDE, READINGS
+from millspark.signals.sql import FINITE_READINGS, LIMIT_SIDE, READINGS, STATISTICS
 from millspark.warehouse.sql import LATEST_CONVERSION, known, positive, seconds
 
 # Without `updated_at`, which is the wall clock.
-MINUTE_STATISTICS = f"SELECT {STATISTICS} FROM {READINGS} GROUP BY ALL"
+INGESTED_MINUTES = f"SELECT {STATISTICS} FROM {READINGS} GROUP BY ALL"
 
 # A replay in order of `batch_id` sees the copy of the earliest batch first.
 DISTINCT_READINGS = f"""

@@ -182,3 +182,11 @@ def run_attribution_timestamp(spark: SparkSession, source: str) -> DataFrame:
 def run_attribute_shift(spark: SparkSession, source: str) -> DataFrame:
     """Credit each coil to the shift that was at work when it was made."""
     return attributed_coils(Plant(spark, source)).select("coil_id", "shift_id")
+
+
+def run_enrich_coils(spark: SparkSession, source: str) -> DataFrame:
+    """Put each coil's measurements, tracking times, shift, length and duration in one wide row."""
+    plant = Plant(spark, source)
+    return enrich_coils(
+        stage_conversion(plant.conversion), stage_tracking(plant.tracking), stage_shift(plant.roster)
+    )

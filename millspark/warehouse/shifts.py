@@ -10,10 +10,17 @@ from millspark.functions.timestamps import instant, time_text
 from millspark.operators.history import current_versions, snapshot_scd2
 from millspark.warehouse.staging import SHIFT_COLUMNS, as_is, stage
 
+SHIFT_PERIOD = ["shift_id", "shift_start", "shift_end"]
 EXTRACTED_AT = "extracted_at"
 _SHIFT_IN_EXTRACT = [EXTRACTED_AT, "c_shiftcode"]
 
 
+def worked_shifts(roster: DataFrame) -> DataFrame:
+    """The raw roster's distinct `SHIFT_PERIOD`s that have a code and both bounds."""
+    periods = roster.select("c_shiftcode", "gt_starttime", "gt_endtime").toDF(*SHIFT_PERIOD)
+    return periods.dropna().distinct()
+
+
 def as_extract(roster: DataFrame, as_of: datetime) -> DataFrame:
     """The raw roster, stamped with the time at which it was read."""
     return roster.select(instant(as_of).alias(EXTRACTED_AT), "*")

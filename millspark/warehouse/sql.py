@@ -119,6 +119,11 @@ STAGED_SHIFT_COLUMNS = f"""
 
 STAGE_SHIFT = f"SELECT {STAGED_SHIFT_COLUMNS} FROM r_shift"
 
+WORKED_SHIFTS = """(
+    SELECT DISTINCT shift_id: c_shiftcode, shift_start: gt_starttime, shift_end: gt_endtime
+    FROM r_shift WHERE c_shiftcode IS NOT NULL AND gt_starttime < gt_endtime
+)"""
+
 STAGE_PRODUCTION_INPUT = f"""
     SELECT coil_id: c_coilid,
            piecename: c_piecename,
@@ -193,25 +198,36 @@ FIRST_SHIFT_DIMENSION = f"""(
     QUALIFY count(*) OVER (PARTITION BY c_shiftcode) = 1
 )"""
 
-# Both facts with their shift's attributes. DuckDB divides decimals as doubles, so the length is
-# rounded in whole ten-thousandths instead.
-COIL_FACTS = f"""(
-    SELECT coil_id, shifts.*,
-           rejected: is_rejected IS TRUE,
-           coil_completion_timestamp: made_at,
-           any_weight: coalesce(coil_weight_actual, coil_weight_calculated),
-           coil_weight: if(rejected, coil_weight_actual, any_weight),
-           coil_width: fm_del_width_average,
-           coil_thickness: fm_del_thickness_average,
-           dividend: (any_weight * 10000)::HUGEINT * 1000000000000,
-           divisor: nullif((coil_width * 10000)::HUGEINT * (coil_thickness * 10000)::HUGEINT * 27, 0),
+# DuckDB divides decimals as doubles, so the length is rounded in whole ten-thousandths instead.
+ENRICHED_COILS = f"""
+    SELECT * EXCLUDE (made_at, dividend, divisor, {", ".join(schemas.ROSTER.names)}),
+           shift_attribution_timestamp_utc: made_at,
+           shift_id: c_shiftcode,
+           in_roster: gt_starttime IS NOT NULL,
            coil_length: try_cast(
-               sign(dividend) * sign(divisor)
-               * ((2 * abs(dividend) + abs(divisor)) // (2 * abs(divisor)))::DECIMAL(30, 0) * 0.0001
-               AS DECIMAL(12, 4)),
+               ((2 * abs(dividend) + abs(divisor)) // (2 * abs(divisor)))::DECIMAL(30, 0)
+               * sign(dividend) * sign(divisor) * 0.0001 AS DECIMAL(12, 4)),
            coil_completion_duration:
                {seconds("fce_extract_timestamp_utc", "dc_z_off_timestamp_utc")}
-    FROM {ATTRIBUTED_COILS} LEFT JOIN {FIRST_SHIFT_DIMENSION} shifts ON shift_id = c_shiftcode
+    FROM (
+        SELECT *,
+               dividend: (coalesce(coil_weight_actual, coil_weight_calculated) * 10000)::HUGEINT
+                         * 1000000000000,
+               divisor: nullif((fm_del_width_average * 10000)::HUGEINT
+                               * (fm_del_thickness_average * 10000)::HUGEINT * 27, 0)
+        FROM {ATTRIBUTED_COILS})
+"""
+
+# Both facts with their shift's attributes.
+COIL_FACTS = f"""(
+    SELECT coil_id, shifts.*, coil_length, coil_completion_duration,
+           rejected: is_rejected IS TRUE,
+           coil_completion_timestamp: shift_attribution_timestamp_utc,
+           coil_weight: coalesce(coil_weight_actual, if(rejected, NULL, coil_weight_calculated)),
+           coil_width: fm_del_width_average,
+           coil_thickness: fm_del_thickness_average
+    FROM ({ENRICHED_COILS}) coils
+    LEFT JOIN {FIRST_SHIFT_DIMENSION} shifts ON shifts.shift_id = coils.shift_id
 )"""
 
 _FACT_COLUMNS = """

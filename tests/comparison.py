@@ -8,22 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-PLANT_TABLES = (
-    "r_cnvact",
-    "r_trkact",
-    "r_pdi",
-    "r_shift",
-    "shift_extracts",
-    "signals",
-    "signal_catalog",
-    "lake_files",
-    "file_manifest",
-)
+from tests.rows import PLANT_SCHEMAS
 
 
 def run_sql(statement: str, source: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in PLANT_TABLES:
+        for table in PLANT_SCHEMAS:
             connection.read_parquet(f"{source}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
 

@@ -43,6 +43,7 @@ STATED_JOBS = {
     coils.run_station_durations: warehouse_sql.STATION_DURATIONS,
     coils.run_attribution_timestamp: warehouse_sql.ATTRIBUTION_TIMESTAMP,
     coils.run_attribute_shift: warehouse_sql.ATTRIBUTE_SHIFT,
+    coils.run_enrich_coils: warehouse_sql.ENRICHED_COILS,
     quality.run_quality_report: warehouse_sql.QUALITY_REPORT,
     quality.run_duplicate_key_violations: warehouse_sql.DUPLICATE_KEY_VIOLATIONS,
     quality.run_row_rule_violations: warehouse_sql.ROW_RULE_VIOLATIONS,
@@ -61,6 +62,7 @@ STATED_JOBS = {
     minute_tables.run_refresh_minutes: plans_sql.MINUTE_EXTREMES,
     minute_tables.run_refresh_minutes_by_batch: plans_sql.MINUTE_EXTREMES_AFTER_RETRY,
     minute_tables.run_refresh_lookback: plans_sql.MINUTE_STATISTICS_AFTER_LOOKBACK,
+    minute_tables.run_repair_minutes: plans_sql.REPAIRED_MINUTES,
     minute_tables.run_apply_corrections: plans_sql.CORRECTED_MINUTES,
     minute_tables.run_map_signals: plans_sql.SIGNAL_FACT,
     minute_tables.run_signal_hour_day_rollup: plans_sql.SIGNAL_HOUR_DAY_ROLLUP,
@@ -77,28 +79,34 @@ STATED_JOBS = {
     production.run_shift_production: reports_sql.SHIFT_PRODUCTION,
     production.run_production_rollup: reports_sql.PRODUCTION_ROLLUP,
     production.run_hourly_trend: reports_sql.HOURLY_TREND,
+    production.run_base_shift: reports_sql.BASE_SHIFT,
     production.run_base_shift_spillover: reports_sql.BASE_SHIFT_SPILLOVER,
     production.run_slowest_coils: reports_sql.SLOWEST_COILS,
     line_flow.run_line_stoppages: reports_sql.LINE_STOPPAGES,
     line_flow.run_work_in_progress: reports_sql.WORK_IN_PROGRESS,
     line_flow.run_station_utilization: reports_sql.STATION_UTILIZATION,
     line_flow.run_rolling_campaigns: reports_sql.ROLLING_CAMPAIGNS,
+    line_flow.run_line_effectiveness: reports_sql.LINE_EFFECTIVENESS,
     rejects.run_reject_pareto: reports_sql.REJECT_PARETO,
     rejects.run_reject_neighbours: reports_sql.REJECT_NEIGHBOURS,
     process_control.run_grade_yield: reports_sql.GRADE_YIELD,
     process_control.run_gauge_control_chart: reports_sql.GAUGE_CONTROL_CHART,
     process_control.run_standard_time_check: reports_sql.STANDARD_TIME_CHECK,
+    process_control.run_proxy_attribution_risk: reports_sql.PROXY_ATTRIBUTION_RISK,
     process_control.run_calibrate_coil_weights: reports_sql.WEIGHT_CALIBRATION,
     plant_data.run_source_profile: audits_sql.SOURCE_PROFILE,
     plant_data.run_source_reconciliation: audits_sql.SOURCE_RECONCILIATION,
     plant_data.run_tracking_order_violations: audits_sql.TRACKING_ORDER_VIOLATIONS,
     plant_data.run_roster_coverage: audits_sql.ROSTER_COVERAGE,
     ingestion.run_late_arrivals: audits_sql.LATE_ARRIVALS,
+    ingestion.run_device_clock_faults: audits_sql.DEVICE_CLOCK_FAULTS,
     ingestion.run_lookback_tuning: audits_sql.LOOKBACK_TUNING,
     ingestion.run_unmapped_signals: audits_sql.UNMAPPED_SIGNALS,
     ingestion.run_manifest_reconciliation: audits_sql.MANIFEST_RECONCILIATION,
     ingestion.run_ingestion_metrics: audits_sql.INGESTION_METRICS,
     manifest.run_detect_files: signals_sql.DETECT_FILES,
+    minutes.run_minute_statistics: signals_sql.MINUTE_STATISTICS,
+    minutes.run_affected_readings: signals_sql.READINGS_BESIDE_FAILED_BATCHES,
     minutes.run_device_minute_pivot: signals_sql.DEVICE_MINUTE_PIVOT,
     resampling.run_signal_gap_fill: signals_sql.SIGNAL_GAP_FILL,
     resampling.run_align_signals_asof: signals_sql.ALIGN_SIGNALS_ASOF,
