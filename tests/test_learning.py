@@ -18,6 +18,7 @@ from millspark.learning.coil_outcomes import (
 from millspark.learning.device_states import run_cluster_operating_states
 from millspark.learning.forecast import run_forecast_signals
 from millspark.learning.reject_causes import run_explain_rejections
+from millspark.signals.sql import COIL_SIGNAL_FEATURES
 from millspark.warehouse.sql import LATEST_CONVERSION
 from tests.background import started_for_module
 from tests.comparison import assert_same_rows, run_sql
@@ -32,34 +33,47 @@ MODELS = {
     run_cluster_operating_states: ("state_no", sql.STANDARDIZED_POINTS),
 }
 PLANTS = ("sample_plant", "hostile_plant", "empty_plant")
-ALTERED_MINUTE = 30
+SPIKED_MINUTE = 30
 
 
 def case(job, *plants):
     return pytest.mark.parametrize(("job", "plant"), [(job, plant) for plant in plants])
 
 
-@pytest.fixture(scope="module")
-def altered_plant(sample_plant, tmp_path_factory):
-    """The sample plant with other outcomes for all that the models are scored on."""
-    tables = {n: pq.read_table(f"{sample_plant}/{n}.parquet").to_pylist() for n in PLANT_SCHEMAS}
-    coil_split, signal_split = defaults.COIL_MODELS_TRAINED_UNTIL, defaults.SIGNAL_MODELS_TRAINED_UNTIL
+def tables_of(plant):
+    return {name: pq.read_table(f"{plant}/{name}.parquet").to_pylist() for name in PLANT_SCHEMAS}
+
 
-    def since(table, column, split):
-        return [row for row in tables[table] if row[column] and row[column] >= split]
+def since(rows, column, split):
+    return [row for row in rows if row[column] and row[column] >= split]
 
-    for row in since("r_cnvact", "gt_historykeytm", coil_split):
+
+@pytest.fixture(scope="module")
+def altered_plant(sample_plant, tmp_path_factory):
+    """The sample plant with other outcomes for the coils that the models are scored on."""
+    tables = tables_of(sample_plant)
+    for row in since(tables["r_cnvact"], "gt_historykeytm", defaults.COIL_MODELS_TRAINED_UNTIL):
         row["b_isrejected"] = {0: 1, 1: 0}.get(row["b_isrejected"])
-    for row in since("r_cnvact", "gt_historykeytm", signal_split):
+    for row in since(tables["r_cnvact"], "gt_historykeytm", defaults.SIGNAL_MODELS_TRAINED_UNTIL):
         row["f_fmdelthkave"] = 99.0
-    for row in since("r_trkact", "gt_fceextracttm", coil_split):
-        row["gt_dczdotm"] = row["gt_dczdotm"] and row["gt_dczdotm"] - timedelta(microseconds=1)
-    for row in since("signals", "event_timestamp", signal_split):
-        if row["event_timestamp"].minute == ALTERED_MINUTE and row["value"]:
-            row["value"] += 1000
+    # Only coils rolled without sensor data, so that the inputs of the thickness model stay.
+    sensed = set(run_sql(COIL_SIGNAL_FEATURES, sample_plant)["coil_id"].to_pylist())
+    for row in since(tables["r_trkact"], "gt_fceextracttm", defaults.COIL_MODELS_TRAINED_UNTIL):
+        if row["c_coilid"] not in sensed:
+            row["gt_dczdotm"] = row["gt_fceextracttm"] + timedelta(minutes=1)
     return write_plant(tmp_path_factory.mktemp("altered"), **tables)
 
 
+@pytest.fixture(scope="module")
+def spiked_plant(sample_plant, tmp_path_factory):
+    """The sample plant with other values in one minute of every hour that is forecast."""
+    tables = tables_of(sample_plant)
+    for row in since(tables["signals"], "event_timestamp", defaults.SIGNAL_MODELS_TRAINED_UNTIL):
+        if row["event_timestamp"].minute == SPIKED_MINUTE and row["value"]:
+            row["value"] += 1000
+    return write_plant(tmp_path_factory.mktemp("spiked"), **tables)
+
+
 @pytest.fixture(scope="module")
 def stalled_plant(tmp_path_factory):
     """A plant whose coils are rejected exactly when they stall at the finishing entry."""
@@ -76,7 +90,8 @@ def stalled_plant(tmp_path_factory):
 @pytest.fixture(scope="module")
 def trained(request, spark, tmp_path_factory):
     """Gives the rows and the target folder of a job on a plant."""
-    sources = {n: request.getfixturevalue(n) for n in (*PLANTS, "altered_plant", "stalled_plant")}
+    names = (*PLANTS, "altered_plant", "spiked_plant", "stalled_plant")
+    sources = {name: request.getfixturevalue(name) for name in names}
     folder = tmp_path_factory.mktemp("models")
 
     def run(job, plant):
@@ -115,11 +130,11 @@ def test_the_outcomes_of_scored_coils_influence_no_prediction(trained, job, plan
     assert_same_rows(altered.select(columns), original.select(columns))
 
 
-@case(run_forecast_signals, "altered_plant")
+@case(run_forecast_signals, "spiked_plant")
 def test_a_minute_does_not_influence_its_own_forecast(trained, job, plant):
     def forecasts(rows):
         minutes = rows["event_time_minute"].to_pandas().dt.minute
-        return rows.filter((minutes == ALTERED_MINUTE).to_numpy()).drop_columns("actual_value")
+        return rows.filter((minutes == SPIKED_MINUTE).to_numpy()).drop_columns("actual_value")
 
     altered = forecasts(trained(job, plant)[0])
     assert len(altered)

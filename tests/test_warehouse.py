@@ -58,11 +58,12 @@ def test_each_hour_is_credited_to_the_shift_of_its_first_coil(build):
     )
 
 
-def test_the_build_fails_exactly_the_four_rules_that_its_coils_break(build):
+def test_the_build_fails_exactly_the_rules_that_its_coils_break(build):
     assert build.quality.report.count() == 26
     assert build.quality.failures == [
         "agg_hourly_coil_production not_null:hour (1)",
         "fact_coil_completion not_null:coil_completion_timestamp (1)",
+        "int_coil_process_duration not_null:process_duration_seconds (1)",
         "int_coil_shift_attribution not_null:shift_id (2)",
         "int_shift_attribution_timestamp not_null:shift_attribution_timestamp_utc (1)",
     ]
