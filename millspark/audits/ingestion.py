@@ -125,7 +125,9 @@ def unmapped_signals(minutes: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max(EVENT_MINUTE).alias("last_minute"),
     )
     plain_ids = {f"plain_{name}": folded(name) for name in SERIES}
-    spellings = catalog.withColumns(plain_ids).select(*plain_ids, F.lit("spelling").alias("misspelt"))
+    spellings = catalog.withColumns(plain_ids).select(
+        *plain_ids, F.lit("spelling").alias("misspelt")
+    )
     devices = catalog.select("device_id", F.lit("unknown_signal").alias("on_listed_device"))
     reason = F.coalesce("misspelt", "on_listed_device", F.lit("unknown_device"))
     return (
@@ -137,7 +139,9 @@ def unmapped_signals(minutes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def manifest_reconciliation(manifest: DataFrame, lake_files: DataFrame, signals: DataFrame) -> DataFrame:
+def manifest_reconciliation(
+    manifest: DataFrame, lake_files: DataFrame, signals: DataFrame
+) -> DataFrame:
     """Loaded files with a 'count_mismatch', a 'missing_file' or 'duplicate_content'.
 
     Of files with equal content, the one with the smallest path is taken as the original.
@@ -165,9 +169,10 @@ def manifest_reconciliation(manifest: DataFrame, lake_files: DataFrame, signals:
 
 
 def ingestion_metrics(manifest: DataFrame, schedule: timedelta = MINUTE) -> DataFrame:
-    """Per hour of detection: file outcomes, rows loaded, loads slower than `schedule`, and latency."""
+    """Per hour of detection: file outcomes, rows loaded, loads slower than `schedule`, latency."""
     status = F.col("status")
     loaded = status == LOADED
+    overran = F.col("loaded_at") - F.col("started_at") > schedule
     files = manifest.withColumn("hour", floor_time("detected_at", HOUR))
     volumes = files.groupBy("hour").agg(
         F.count("*").alias("file_count"),
@@ -175,7 +180,7 @@ def ingestion_metrics(manifest: DataFrame, schedule: timedelta = MINUTE) -> Data
         F.count_if(status == FAILED).alias("failed_count"),
         F.count_if(status.isin(DETECTED, PROCESSING)).alias("unfinished_count"),
         F.coalesce(F.sum(F.when(loaded, F.col("row_count"))), F.lit(0)).alias("rows_loaded"),
-        F.count_if(loaded & (F.col("loaded_at") - F.col("started_at") > schedule)).alias("overrun_count"),
+        F.count_if(loaded & overran).alias("overrun_count"),
     )
     timed = files.where(loaded).withColumn("latency", seconds_between("detected_at", "loaded_at"))
     latencies = (

@@ -66,7 +66,9 @@ def source_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return columns.join(counts, "position", "left").fillna(0).drop("position")
 
 
-def source_reconciliation(plans: DataFrame, tracking: DataFrame, conversion: DataFrame) -> DataFrame:
+def source_reconciliation(
+    plans: DataFrame, tracking: DataFrame, conversion: DataFrame
+) -> DataFrame:
     """Coil ids that lack a plan or do not have exactly one tracking and one measurement record.
 
     `similar_id` is another id that differs only in case or padding: the likely missing half.
@@ -79,13 +81,17 @@ def source_reconciliation(plans: DataFrame, tracking: DataFrame, conversion: Dat
             for position, table in enumerate(tables.values())
         ),
     )
-    counts = (F.count_if(F.col("table") == position).alias(name) for position, name in enumerate(tables))
+    counts = (
+        F.count_if(F.col("table") == position).alias(name) for position, name in enumerate(tables)
+    )
     coils = mentions.where(not_null("coil_id")).groupBy("coil_id").agg(*counts)
 
     spellings = Window.partitionBy(F.upper(F.trim("coil_id"))).orderBy("coil_id")
     smallest = F.first("coil_id").over(spellings)
-    similar = F.when(F.col("coil_id") != smallest, smallest).otherwise(F.lead("coil_id").over(spellings))
-    sound = (F.col("plan_rows") > 0) & (F.col("tracking_rows") == 1) & (F.col("conversion_rows") == 1)
+    following = F.lead("coil_id").over(spellings)
+    similar = F.when(F.col("coil_id") != smallest, smallest).otherwise(following)
+    planned, tracked, measured = map(F.col, tables)
+    sound = (planned > 0) & (tracked == 1) & (measured == 1)
     return coils.withColumn("similar_id", similar).where(~sound)
 
 
@@ -109,11 +115,12 @@ def tracking_order_violations(tracking: DataFrame) -> DataFrame:
 
     disordered = tracking.where(any_of(time < not_before for *_, time, not_before in comparisons))
     findings = F.inline(F.array(*(finding(*comparison) for comparison in comparisons)))
-    return disordered.distinct().select(F.col(COIL).alias("coil_id"), findings).where(not_null("seconds_early"))
+    compared = disordered.distinct().select(F.col(COIL).alias("coil_id"), findings)
+    return compared.where(not_null("seconds_early"))
 
 
 def roster_coverage(roster: DataFrame, conversion: DataFrame) -> DataFrame:
-    """The stretches of time that no shift or several shifts cover, with the coils ejected in each."""
+    """The stretches of time covered by no shift or by several, with the coils ejected in each."""
     bounds = F.create_map("gt_starttime", F.lit(1), "gt_endtime", F.lit(-1))
     changes = (
         roster.where(F.col("gt_starttime") < F.col("gt_endtime"))

@@ -11,7 +11,11 @@ _IS_PLACEHOLDER = {
     "b": "{} NOT IN (0, 1)",
     "i": "false",
 }
-_COIL_TABLES = {"r_cnvact": schemas.CONVERSION, "r_trkact": schemas.TRACKING, "r_pdi": schemas.PLANS}
+_COIL_TABLES = {
+    "r_cnvact": schemas.CONVERSION,
+    "r_trkact": schemas.TRACKING,
+    "r_pdi": schemas.PLANS,
+}
 
 SOURCE_PROFILE = " UNION ALL ".join(
     f"""SELECT table_name: '{table}', column_name: '{column}', row_count: count(*),
@@ -42,7 +46,9 @@ SOURCE_RECONCILIATION = """
     WHERE plan_rows = 0 OR tracking_rows <> 1 OR conversion_rows <> 1
 """
 
-_DISTINCT_TRACKING = "(SELECT *, record_no: row_number() OVER () FROM (SELECT DISTINCT * FROM r_trkact))"
+_DISTINCT_TRACKING = """(
+    SELECT *, record_no: row_number() OVER () FROM (SELECT DISTINCT * FROM r_trkact)
+)"""
 
 TRACKING_ORDER_VIOLATIONS = f"""
     WITH visits AS MATERIALIZED (
@@ -74,7 +80,8 @@ ROSTER_COVERAGE = f"""
     SELECT period_start, period_end, kind: if(shift_count = 0, 'gap', 'overlap'), shift_count,
            coil_count: (
                SELECT count(*) FROM r_cnvact
-               WHERE period_start <= gt_ejecttm AND gt_ejecttm < period_end AND gt_ejecttm <> {EPOCH})
+               WHERE period_start <= gt_ejecttm AND gt_ejecttm < period_end
+                 AND gt_ejecttm <> {EPOCH})
     FROM stretches WHERE period_end IS NOT NULL AND shift_count <> 1
 """
 
@@ -136,7 +143,8 @@ MANIFEST_RECONCILIATION = """
     FROM loaded ANTI JOIN lake_files USING (source_file)
     UNION ALL
     SELECT source_file, 'duplicate_content', recorded_rows, actual_rows FROM loaded own
-    SEMI JOIN loaded other ON other.file_hash = own.file_hash AND other.source_file < own.source_file
+    SEMI JOIN loaded other
+      ON other.file_hash = own.file_hash AND other.source_file < own.source_file
 """
 
 INGESTION_METRICS = f"""

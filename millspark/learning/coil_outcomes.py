@@ -82,7 +82,9 @@ def predict_reject_risk(
         with_prior(training, {"label": 0.0}, {"label": 1.0}),
     )
     scored = model.transform(coils.where(~is_past)).select(
-        F.col(COIL).alias("coil_id"), "is_rejected", vector_to_array(F.col("probability"))[1].alias("risk")
+        F.col(COIL).alias("coil_id"),
+        "is_rejected",
+        vector_to_array(F.col("probability"))[1].alias("risk"),
     )
     run.record(verdict_quality(scored), trained_until=trained_until, examples=profile.row_count)
     return scored
@@ -91,14 +93,16 @@ def predict_reject_risk(
 def predict_process_duration(
     tracking: DataFrame, plans: DataFrame, run: TrainingRun, trained_until: datetime
 ) -> DataFrame:
-    """Each later coil's expected seconds from furnace to coiler, as a correction to the standard."""
+    """Each later coil's expected seconds from furnace to coiler: the standard time, corrected."""
     standard = STANDARD_TIME // SECOND
     extracted = known_time("gt_fceextracttm")
     seconds = seconds_between(extracted, "gt_dczdotm")
     tracked = (
         latest_records(tracking, *HEATING_COLUMNS, "gt_fceextracttm", "gt_dczdotm")
         .where(not_null(extracted))
-        .withColumn("actual_seconds", F.when((seconds > 0) & (seconds <= _LONGEST_PROCESS), seconds))
+        .withColumn(
+            "actual_seconds", F.when((seconds > 0) & (seconds <= _LONGEST_PROCESS), seconds)
+        )
     )
     coils = materialize(with_plan_inputs(tracked, plans))
     is_past = extracted < instant(trained_until)

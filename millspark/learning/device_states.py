@@ -98,10 +98,13 @@ def score_device_anomalies(points: DataFrame, behaviour: DataFrame) -> DataFrame
 
     It also catches a temperature and a pressure that are each normal but do not go together.
     """
-    heat, load = (_offset(axis) / F.sqrt(f"{axis}_variance") for axis in AXES)
-    correlation = F.col("covariance") / F.sqrt(F.col("temperature_variance") * F.col("pressure_variance"))
+    deviations = {axis: F.sqrt(f"{axis}_variance") for axis in AXES}
+    heat, load = (_offset(axis) / deviations[axis] for axis in AXES)
+    correlation = F.col("covariance") / (deviations["temperature"] * deviations["pressure"])
     score = heat**2 + (load - correlation * heat) ** 2 / (1 - correlation**2)
-    scored = points.join(behaviour, "device_id").select("device_id", EVENT_MINUTE, score.alias("score"))
+    scored = points.join(behaviour, "device_id").select(
+        "device_id", EVENT_MINUTE, score.alias("score")
+    )
     return scored.withColumn("is_anomaly", F.col("score") > ANOMALY_SCORE)
 
 

@@ -36,7 +36,8 @@ _HASH_SLOTS = 1 << 13
 
 
 def with_plan_inputs(coils: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add what is known before rolling to coils that have `c_lineid`, `i_fceno` and `i_reheattime`."""
+    """Add what is known before rolling to coils with `c_lineid`, `i_fceno` and `i_reheattime`."""
+    reduction = F.log(positive("f_slabthkcold")) - F.log(positive("f_fmdelthktarg"))
     planned = latest_records(plans).select(
         COIL,
         positive("f_slabthkcold").alias("slab_thickness"),
@@ -45,7 +46,7 @@ def with_plan_inputs(coils: DataFrame, plans: DataFrame) -> DataFrame:
         positive("f_rmdeltemptarg").alias("temperature_target"),
         positive("f_fmdelthktarg").alias("thickness_target"),
         positive("f_fmdelwidtarg").alias("width_target"),
-        (F.log(positive("f_slabthkcold")) - F.log(positive("f_fmdelthktarg"))).alias("log_reduction"),
+        reduction.alias("log_reduction"),
         is_set("b_recharged").cast("double").alias("is_recharged"),
         (F.col("c_plancoilid") != F.col(COIL)).cast("double").alias("is_remake"),
         category("c_gradename").alias("grade"),
@@ -117,7 +118,9 @@ class TrainingProfile:
         """A penalty that weighs as much as `prior_rows` examples, and so fades as data grows."""
         return prior_rows / max(self.row_count, 1)
 
-    def feature_stages(self, numbers: Sequence[str], categories: Sequence[str] = ()) -> list[Transformer]:
+    def feature_stages(
+        self, numbers: Sequence[str], categories: Sequence[str] = ()
+    ) -> list[Transformer]:
         """Stages that build `features`, starting with `scaled_<name>` for each varying number.
 
         Being part of the pipeline, they are stored with the model and treat scored rows exactly as
@@ -131,7 +134,9 @@ class TrainingProfile:
         if categories:
             inputs.append("hashed_categories")
             stages.append(
-                FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=[*categories], outputCol=inputs[-1])
+                FeatureHasher(
+                    numFeatures=_HASH_SLOTS, inputCols=[*categories], outputCol=inputs[-1]
+                )
             )
         return [*stages, VectorAssembler(inputCols=inputs, outputCol="features")]
 

@@ -62,7 +62,10 @@ def forecast_examples(signals: DataFrame) -> DataFrame:
         {
             "previous_value": previous,
             "history_from": F.lag(EVENT_MINUTE, HISTORY_MINUTES).over(slices.window),
-            **{name: F.lag(*source).over(slices.window) - previous for name, source in _INPUTS.items()},
+            **{
+                name: F.lag(*source).over(slices.window) - previous
+                for name, source in _INPUTS.items()
+            },
         }
     )
     unbroken = slices.trim(lagged).where(F.col("history_from") + history == F.col(EVENT_MINUTE))

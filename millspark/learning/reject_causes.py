@@ -103,7 +103,13 @@ def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) ->
 
     unexplained = cause(F.lit(0.0), "none", "unexplained", None, None)
     candidates = [
-        cause(weight * F.col(f"scaled_{name}"), FACTOR_KINDS[name], name, F.col(name), profile.ranges[name].median)
+        cause(
+            weight * F.col(f"scaled_{name}"),
+            FACTOR_KINDS[name],
+            name,
+            F.col(name),
+            profile.ranges[name].median,
+        )
         for name, weight in weights.items()
         if weight
     ]
@@ -119,7 +125,9 @@ def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) ->
     )
 
 
-def run_explain_rejections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def run_explain_rejections(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Name the plan values, station times and sensor levels most likely behind each rejection."""
     plant = Plant(spark, source)
     features = coil_signal_features(plant.tracking, plant.signals, plant.catalog)

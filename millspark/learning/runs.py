@@ -22,7 +22,7 @@ class TrainingRun:
         self._parameters: dict[str, object] = {}
 
     def fit(self, stages: Sequence[Estimator | Transformer], training: DataFrame) -> PipelineModel:
-        """Fit and store a pipeline. The stored copy is returned, so scoring proves that it loads."""
+        """Fit and store a pipeline. Returns the stored copy, so scoring proves that it loads."""
         location = f"{self.folder.path}/pipeline"
         Pipeline(stages=list(stages)).fit(training).save(location)
         learner = stages[-1]

@@ -52,7 +52,7 @@ DEVICE_ANOMALY_SCORES = f"""
         SELECT device_id, mean_x: avg(x), mean_y: avg(y),
                xx: var_samp(x), yy: var_samp(y), xy: covar_samp(x, y)
         FROM {_POINTS} GROUP BY ALL
-        HAVING count(*) >= 20 AND sqrt(xx) >= 1e-6 AND sqrt(yy) >= 1e-6 AND pow(corr(x, y), 2) <= 0.999
+        HAVING count(*) >= 20 AND sqrt(least(xx, yy)) >= 1e-6 AND pow(corr(x, y), 2) <= 0.999
     )
     SELECT device_id, event_time_minute,
            score: (yy * pow(x - mean_x, 2) - 2 * xy * (x - mean_x) * (y - mean_y)

@@ -100,5 +100,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_set_of_stars(links: DataFrame) -> bool:
     """True once every node that links down has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("links_down", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("links_down").alias("down"))
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("links_down").alias("down")
+    )
     return nodes.where((F.col("down") == 1) & (F.col("degree") > 1)).isEmpty()

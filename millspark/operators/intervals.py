@@ -92,7 +92,9 @@ def split_intervals(
 
     Empty and inverted intervals give no piece.
     """
-    numbers = F.sequence(period_number(start, width), period_number(F.col(end) - MICROSECOND, width))
+    numbers = F.sequence(
+        period_number(start, width), period_number(F.col(end) - MICROSECOND, width)
+    )
     return (
         intervals.where(F.col(start) < F.col(end))
         .withColumn(period, F.explode(numbers))

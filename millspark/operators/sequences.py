@@ -129,48 +129,51 @@ def find_runs(
     two rows per slice meet in the task that joins a key's runs up.
     """
     keep = F.lit(True) if keep is None else keep
-    maxima = [F.max(column).alias(column) for column in greatest]
+    begins, ends, current = F.col("started_at"), F.col("ended_at"), F.struct(*state)
+    summary = [
+        F.min(begins).alias("started_at"),
+        F.max(ends).alias("ended_at"),
+        F.sum("row_count").alias("row_count"),
+        *(F.max(column).alias(column) for column in greatest),
+    ]
 
-    def continues(order: WindowSpec, starts: str, ends: str) -> Column:
-        same = F.lag(F.struct(*state)).over(order) == F.struct(*state)
-        if max_gap is not None:
-            same &= F.col(starts) <= F.lag(ends).over(order) + max_gap
-        return is_true(same)
+    def joins(other: Column, earlier_end: Column, later_start: Column) -> Column:
+        close = F.lit(True) if max_gap is None else later_start <= earlier_end + max_gap
+        return is_true((other == current) & close)
+
+    def joins_previous(order: WindowSpec) -> Column:
+        return joins(F.lag(current).over(order), F.lag(ends).over(order), begins)
 
     inside = Window.partitionBy(*keys, SLICE).orderBy(time, *tie_break)
+    next_begins = F.lead(begins).over(inside)
+    on_edge = F.col("_first") | F.col("_last")
     pieces = (
         with_period(rows, SLICE, time, slice_width)
+        .withColumns({"started_at": F.col(time), "ended_at": F.col(time), "row_count": F.lit(1)})
         .withColumns(
-            {"_opens": ~continues(inside, time, time), "_last": F.lead(time).over(inside).isNull()}
+            {
+                "_opens": ~joins_previous(inside),
+                "_closes": ~joins(F.lead(current).over(inside), ends, next_begins),
+                "_first": F.lag(ends).over(inside).isNull(),
+                "_last": next_begins.isNull(),
+            }
         )
+        # Where the state changes with nearly every row, this spares most rows the aggregation.
+        .where(~(F.col("_opens") & F.col("_closes")) | on_edge | keep)
         .withColumn("_piece", F.count_if("_opens").over(up_to_here(inside)))
         .groupBy(*keys, SLICE, "_piece", *state)
-        .agg(
-            F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
-            F.count("*").alias("row_count"),
-            F.max("_last").alias("_last"),
-            *maxima,
-        )
+        .agg(*summary, F.max("_first").alias("_first"), F.max("_last").alias("_last"))
     )
 
-    is_first = F.col("_piece") == 1
-    on_edge = is_first | F.col("_last")
     # Inner pieces are complete runs already, and stay apart in a lane of their slice.
     across = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_piece")
     return (
         pieces.where(on_edge | keep)
         .withColumn("_lane", F.when(~on_edge, F.col(SLICE)))
-        .withColumn("_opens", ~(is_first & continues(across, "started_at", "ended_at")))
+        .withColumn("_opens", ~(F.col("_first") & joins_previous(across)))
         .withColumn("_run", F.count_if("_opens").over(up_to_here(across)))
         .groupBy(*keys, "_lane", "_run", *state)
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("row_count").alias("row_count"),
-            F.max(F.when(F.col("_opens"), F.col("_piece"))).alias("start_order"),
-            *maxima,
-        )
+        .agg(*summary, F.max(F.when(F.col("_opens"), F.col("_piece"))).alias("start_order"))
         .where(keep)
         .drop("_lane", "_run")
     )

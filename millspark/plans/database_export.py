@@ -25,7 +25,7 @@ def embedded_database(spark: SparkSession, name: str) -> str:
     It lives inside one JVM, so executors in other processes would each see their own.
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError("on a cluster, pass the JDBC url of a database that all executors can reach")
+        raise ValueError("on a cluster, pass the JDBC url of a database that executors can reach")
     return f"jdbc:derby:memory:{uuid.uuid5(uuid.NAMESPACE_URL, name).hex};create=true"
 
 
@@ -40,7 +40,8 @@ def run_export_minutes_to_database(
     """Bulk-load the minute statistics into a database buffer table, and read them back from it.
 
     NaN and infinite readings count as missing, since not every database can store them. The
-    address is `url`, else the `URL_SETTING`; with neither, a local session uses an embedded database.
+    address is `url`, else the Spark setting `spark.millspark.export.url`. With neither, a local
+    session uses an embedded database.
     """
     url = url or spark.conf.get(URL_SETTING, None) or embedded_database(spark, source)
     signals = blank_non_finite(Plant(spark, source).signals)

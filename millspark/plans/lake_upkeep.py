@@ -121,10 +121,14 @@ class LakeCompaction:
         for name, table in (("files_before", self.uploads), ("files_after", self.compacted)):
             files = _files(table).groupBy(*hour).agg(F.count("*").alias(name))
             content = null_safe_join(content, files, hour, "left").fillna(0, name)
-        return content.withColumns({"dt": F.col("dt").cast("date"), "hour": F.col("hour").cast("int")})
+        return content.withColumns(
+            {"dt": F.col("dt").cast("date"), "hour": F.col("hour").cast("int")}
+        )
 
     def _verify(self, hours: DataFrame) -> None:
-        held = _files(self.compacted).groupBy("folder").agg(F.sum("row_count").alias("expected_rows"))
+        held = _files(self.compacted).groupBy("folder").agg(
+            F.sum("row_count").alias("expected_rows")
+        )
         wrong = hours.join(held, ["folder", "expected_rows"], "left_anti").collect()
         if wrong:
             raise CompactionError(f"wrong row count in {', '.join(row.folder for row in wrong)}")

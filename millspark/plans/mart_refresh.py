@@ -73,7 +73,9 @@ def label_changes(report: DataFrame, earlier: DataFrame) -> DataFrame:
         .when(F.col("earlier") == content, "same")
         .otherwise("changed")
     )
-    both = null_safe_join(report, earlier.select("hour", content.alias("earlier")), ["hour"], "left")
+    both = null_safe_join(
+        report, earlier.select("hour", content.alias("earlier")), ["hour"], "left"
+    )
     return both.select(*report.columns, kind.alias("change_kind"))
 
 
@@ -100,6 +102,8 @@ def run_refresh_marts_incrementally(
         marts.rebuild(replace(models, raw_conversion=conversion, raw_tracking=tracking))
     earlier = materialize(marts.report.read())
 
-    measured, tracked = (raw.where(~is_old).select(COIL) for raw in (plant.conversion, plant.tracking))
+    measured, tracked = (
+        raw.where(~is_old).select(COIL) for raw in (plant.conversion, plant.tracking)
+    )
     marts.refresh(models, measured.unionByName(tracked))
     return label_changes(marts.report.read(), earlier)

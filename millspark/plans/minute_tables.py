@@ -106,7 +106,9 @@ def refresh_lookback(
     For a lake, pass `read_signals` of the `lookback_range` to open only those hours.
     """
     start, end = lookback_range(now, minutes)
-    recent = signals.where((F.col(EVENT_TIME) >= instant(start)) & (F.col(EVENT_TIME) < instant(end)))
+    recent = signals.where(
+        (F.col(EVENT_TIME) >= instant(start)) & (F.col(EVENT_TIME) < instant(end))
+    )
     table.upsert(minute_statistics(recent, now), BUCKET)
 
 
@@ -119,7 +121,9 @@ def repair_minutes(table: StoredTable, signals: DataFrame, now: datetime) -> Dat
     stored = table.read().select(
         *BUCKET, F.col("record_count").alias("stored_count"), F.col("avg_value").alias("stored_avg")
     )
-    compared = minute_statistics(signals, now).join(stored, BUCKET, "left").fillna(0, "stored_count")
+    compared = minute_statistics(signals, now).join(
+        stored, BUCKET, "left"
+    ).fillna(0, "stored_count")
     faulty = materialize(compared.where(F.col("stored_count") != F.col("record_count")))
     table.upsert(faulty, BUCKET)
     return faulty.select(*BUCKET, "stored_count", "record_count", "stored_avg", "avg_value")
@@ -128,7 +132,9 @@ def repair_minutes(table: StoredTable, signals: DataFrame, now: datetime) -> Dat
 def publish_signal_fact(minutes: DataFrame, catalog: DataFrame, target: str) -> DataFrame:
     """Replace the signal fact, and raise if its key is not unique and complete."""
     name = "fact_signal_minute"
-    fact = publish_table(map_signals(minutes, catalog), target, "marts", name, TimeLayout(EVENT_MINUTE))
+    fact = publish_table(
+        map_signals(minutes, catalog), target, "marts", name, TimeLayout(EVENT_MINUTE)
+    )
     rules = {name: [*map(required, BUCKET), unique(*BUCKET)]}
     if failures := failed_rules(quality_report({name: fact}, rules)):
         raise DataTestError("; ".join(failures))

@@ -79,7 +79,9 @@ class ShiftSnapshot:
         return publish_view(self.history.read(), "snapshot", "snap_shift")
 
     def publish_dimension(self) -> DataFrame:
-        return publish_table(shift_dimension(self.history.read()), self.target, "marts", "dim_shift")
+        return publish_table(
+            shift_dimension(self.history.read()), self.target, "marts", "dim_shift"
+        )
 
 
 def _caught_up(plant: Plant, target: str | None) -> ShiftSnapshot:

@@ -1,4 +1,4 @@
-"""What the stored-table jobs must end up with, in plain DuckDB SQL, for the tests to compare with."""
+"""What the stored-table jobs must end up with, in DuckDB SQL, for the tests to compare with."""
 
 from millspark.signals.sql import (
     ARRIVED_READINGS,
@@ -172,7 +172,8 @@ MANIFEST_AFTER_RESUMING = f"""
     SELECT source_file, file_size, file_modified_at, file_hash,
            detected_at: coalesce(first_seen, run_at), started_at: run_at,
            loaded_at: if(failed, NULL, run_at), batch_id,
-           status: CASE WHEN failed THEN 'failed' WHEN readings = 0 THEN 'skipped' ELSE 'loaded' END,
+           status: CASE WHEN failed THEN 'failed'
+                        WHEN readings = 0 THEN 'skipped' ELSE 'loaded' END,
            row_count: if(failed, NULL, readings), error_message: if(failed, 'unreadable', NULL)
     FROM (SELECT *, failed: readings = 0 AND file_size < 12 FROM pending)
     UNION ALL FROM file_manifest ANTI JOIN pending USING (source_file)

@@ -73,7 +73,9 @@ def publish_report(completions: DataFrame, dimension: DataFrame) -> DataFrame:
     return publish_view(report, "aggregates", "agg_hourly_coil_production")
 
 
-def build_warehouse(spark: SparkSession, source: str, target: str, as_of: datetime) -> WarehouseBuild:
+def build_warehouse(
+    spark: SparkSession, source: str, target: str, as_of: datetime
+) -> WarehouseBuild:
     """Publish every layer under `target` and test it.
 
     The roster history is extended and the marts are replaced, so running the build again, after a

@@ -67,7 +67,7 @@ def line_stoppages(tracking: DataFrame, min_gap: timedelta = MIN_STOPPAGE) -> Da
 
 
 def work_in_progress(tracking: DataFrame) -> DataFrame:
-    """Per line and hour, how many coils were between furnace and coiler: in all, at most, on average.
+    """Per line and hour, the coils between furnace and coiler: in all, at most and on average.
 
     Entries and exits are summed in time order within each minute, and then over the hour's minutes.
     """
@@ -76,7 +76,9 @@ def work_in_progress(tracking: DataFrame) -> DataFrame:
         known_time("gt_fceextracttm").alias("entered"),
         known_time("gt_dczdotm").alias("left"),
     )
-    plausible = spans.where(not_null("line_id") & (F.col("left") - F.col("entered") <= LONGEST_STAY))
+    plausible = spans.where(
+        not_null("line_id") & (F.col("left") - F.col("entered") <= LONGEST_STAY)
+    )
     stay = micros_between("entered", "left").cast("double")
     moves = F.array(
         F.struct(F.col("entered").alias("time"), F.lit(1).alias("change"), stay.alias("stay")),

@@ -1,4 +1,4 @@
-"""How well the process keeps to its targets, and how far the warehouse's stand-ins can be trusted."""
+"""How well the process keeps to its targets, and how good the warehouse's stand-in values are."""
 
 from datetime import timedelta
 
@@ -25,7 +25,9 @@ def grade_yield(conversion: DataFrame, plans: DataFrame) -> DataFrame:
     return (
         coils.join(slabs, COIL)
         .where(not_null(positive("f_slabwt"), usable_weight()))
-        .groupBy(category("c_gradename").alias("grade"), week_start(RECORDED_AT).alias("week_start"))
+        .groupBy(
+            category("c_gradename").alias("grade"), week_start(RECORDED_AT).alias("week_start")
+        )
         .agg(
             F.count("*").alias("coil_count"),
             F.count_if(rejected).alias("rejected_count"),
@@ -41,7 +43,9 @@ def _with_line(coils: DataFrame, tracking: DataFrame) -> DataFrame:
     return coils.join(lines.where(not_null("line_id")), COIL)
 
 
-def gauge_control_chart(conversion: DataFrame, tracking: DataFrame, sigmas: float = 3.0) -> DataFrame:
+def gauge_control_chart(
+    conversion: DataFrame, tracking: DataFrame, sigmas: float = 3.0
+) -> DataFrame:
     """An X-bar chart of measured over target thickness, with one point per line and day.
 
     The line's overall spread is pooled from the daily moments, so the coils are aggregated once.
@@ -76,7 +80,7 @@ def standard_time_check(
     standard_time: timedelta = STANDARD_TIME,
     near: timedelta = 3 * MINUTE,
 ) -> DataFrame:
-    """Per grade, the real furnace-to-coiler times and how often the standard picks the wrong hour."""
+    """Per grade, the real furnace-to-coiler times and how often the standard misses the hour."""
     start, end = known_time("gt_fceextracttm"), known_time("gt_dczdotm")
     coils = (
         latest_records(tracking, "gt_fceextracttm", "gt_dczdotm")
@@ -126,7 +130,9 @@ def proxy_attribution_risk(timed: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def calibrate_coil_weights(conversion: DataFrame, tracking: DataFrame, min_coils: int = 5) -> DataFrame:
+def calibrate_coil_weights(
+    conversion: DataFrame, tracking: DataFrame, min_coils: int = 5
+) -> DataFrame:
     """Per coiler, a least-squares line of weighed against calculated coil weight."""
     calculated, actual = finite("f_coilcalwt"), finite("f_coilactwt")
     coils = latest_records(conversion, "i_dcno", "f_coilcalwt", "f_coilactwt").where(
@@ -181,6 +187,6 @@ def run_proxy_attribution_risk(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_calibrate_coil_weights(spark: SparkSession, source: str) -> DataFrame:
-    """Check for each coiler whether the calculated weight is a fair stand-in for the weighed one."""
+    """Check for each coiler whether the calculated weight can stand in for the weighed one."""
     plant = Plant(spark, source)
     return calibrate_coil_weights(plant.conversion, plant.tracking)

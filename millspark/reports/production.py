@@ -21,7 +21,9 @@ from millspark.warehouse.marts import (
 from millspark.warehouse.models import CoilModels
 
 
-def shift_production(completions: DataFrame, rejections: DataFrame, dimension: DataFrame) -> DataFrame:
+def shift_production(
+    completions: DataFrame, rejections: DataFrame, dimension: DataFrame
+) -> DataFrame:
     """Good and rejected output of each shift. Coils without a shift form one row of their own."""
     rejected, weight = F.col("rejected"), F.col("coil_weight")
     per_shift = (
@@ -65,7 +67,9 @@ def production_rollup(completions: DataFrame, dimension: DataFrame) -> DataFrame
         .agg(F.count("*").alias("coil_count"), *sums)
     )
     cube = finest.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), F.sum("coil_count").alias("coil_count"), *sums
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("coil_count").alias("coil_count"),
+        *sums,
     )
     return cube.select("rolled_up", *dimensions, "coil_count", "coil_weight", "coil_length")
 
@@ -142,7 +146,9 @@ def slowest_coils(
         with_shift_attributes(plausible, dimension)
         .groupBy("shift_id", "coil_id")
         .agg(F.max(duration).alias("duration_seconds"))
-        .select("shift_id", F.row_number().over(ranking).alias("place"), "coil_id", "duration_seconds")
+        .select(
+            "shift_id", F.row_number().over(ranking).alias("place"), "coil_id", "duration_seconds"
+        )
         .where(F.col("place") <= places)
         .withColumn("seconds_over_standard", excess.cast("decimal(18,6)"))
     )
@@ -151,7 +157,9 @@ def slowest_coils(
 def run_shift_production(spark: SparkSession, source: str) -> DataFrame:
     """Report each shift's good and rejected output, reject rate and tonnes per hour."""
     models = CoilModels.of(Plant(spark, source))
-    return shift_production(models.fact_coil_completion, models.fact_coil_rejection, models.dim_shift)
+    return shift_production(
+        models.fact_coil_completion, models.fact_coil_rejection, models.dim_shift
+    )
 
 
 def run_production_rollup(spark: SparkSession, source: str) -> DataFrame:

@@ -36,7 +36,9 @@ def reject_pareto(conversion: DataFrame) -> DataFrame:
         total={"all_coils": "coil_count"},
     )
     share = F.col("coils_so_far") / F.col("all_coils")
-    return ranked.select(*causes.columns, F.col("place").cast("int"), share.alias("cumulative_share"))
+    return ranked.select(
+        *causes.columns, F.col("place").cast("int"), share.alias("cumulative_share")
+    )
 
 
 def reject_neighbours(
@@ -53,7 +55,8 @@ def reject_neighbours(
     )
     involved = coils.where(rejected | ~is_set("b_inspectcomp"))
     instants = involved.groupBy("line_id", "coiled_at").agg(
-        F.count_if(rejected).alias("rejects"), F.min(F.when(rejected, F.col(COIL))).alias("reject_id")
+        F.count_if(rejected).alias("rejects"),
+        F.min(F.when(rejected, F.col(COIL))).alias("reject_id"),
     )
 
     slices = OverlappingSlices(["line_id"], "coiled_at", HOUR, before=reach, after=reach)
@@ -124,7 +127,12 @@ def coil_quality_rating(
 
     def measured(tolerances_used: Column) -> Column:
         used = F.round(tolerances_used, 6)
-        return F.when(used <= 1, "pass").when(used <= 2, "marginal").when(used > 2, "fail").otherwise("unknown")
+        return (
+            F.when(used <= 1, "pass")
+            .when(used <= 2, "marginal")
+            .when(used > 2, "fail")
+            .otherwise("unknown")
+        )
 
     columns = [
         *("f_fmdelthktarg", "f_fmdelwidtarg", "f_fmdelthkave", "f_fmdelwidave"),

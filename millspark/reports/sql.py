@@ -65,7 +65,8 @@ BASE_SHIFT_SPILLOVER = f"""
 
 SLOWEST_COILS = f"""
     WITH coils AS (
-        SELECT shift_id, coil_id, duration_seconds: max(coil_completion_duration) FROM {_COMPLETIONS}
+        SELECT shift_id, coil_id, duration_seconds: max(coil_completion_duration)
+        FROM {_COMPLETIONS}
         WHERE coil_id IS NOT NULL AND shift_key IS NOT NULL
           AND coil_completion_duration > 0 AND coil_completion_duration <= 86400
         GROUP BY ALL
@@ -73,7 +74,8 @@ SLOWEST_COILS = f"""
     SELECT shift_id,
            place: (row_number() OVER (
                PARTITION BY shift_id ORDER BY duration_seconds DESC, coil_id))::INT,
-           coil_id, duration_seconds, seconds_over_standard: (duration_seconds - 2100)::DECIMAL(18, 6)
+           coil_id, duration_seconds,
+           seconds_over_standard: (duration_seconds - 2100)::DECIMAL(18, 6)
     FROM coils QUALIFY place <= 5
 """
 
@@ -128,7 +130,8 @@ STATION_UTILIZATION = f"""
         FROM levels WHERE occupants > 0 GROUP BY ALL
     )
     SELECT *, utilization: busy_seconds / 86400,
-           is_bottleneck: busy_seconds = max(busy_seconds) OVER (PARTITION BY line_id, production_date)
+           is_bottleneck:
+               busy_seconds = max(busy_seconds) OVER (PARTITION BY line_id, production_date)
     FROM busy
 """
 
@@ -176,7 +179,8 @@ LINE_EFFECTIVENESS = f"""
 
 REJECT_PARETO = f"""
     WITH causes AS (
-        SELECT reject_area: {category("c_rejectarea")}, reason_code: {category("c_rejectreasoncode")},
+        SELECT reject_area: {category("c_rejectarea")},
+               reason_code: {category("c_rejectreasoncode")},
                coil_count: count(*), rejected_weight: coalesce(sum({positive("f_coilactwt")}), 0)
         FROM {LATEST_CONVERSION} WHERE b_isrejected = 1 GROUP BY ALL
     )
@@ -205,7 +209,8 @@ REJECT_NEIGHBOURS = f"""
 """
 
 GRADE_YIELD = f"""
-    SELECT grade: {category("c_gradename")}, week_start: date_trunc('week', c.gt_historykeytm)::DATE,
+    SELECT grade: {category("c_gradename")},
+           week_start: date_trunc('week', c.gt_historykeytm)::DATE,
            coil_count: count(*), rejected_count: count(*) FILTER (b_isrejected = 1),
            slab_weight: sum(f_slabwt), good_weight: sum(if(b_isrejected = 1, 0, weight)),
            yield_ratio: good_weight / slab_weight
@@ -240,7 +245,8 @@ STANDARD_TIME_CHECK = f"""
            p90_seconds: quantile_cont(duration, 0.9),
            share_near_standard: avg((duration BETWEEN 1920 AND 2280)::INT),
            wrong_hour_count: count(*) FILTER (
-               date_trunc('hour', gt_fceextracttm + to_minutes(35)) <> date_trunc('hour', gt_dczdotm))
+               date_trunc('hour', gt_fceextracttm + to_minutes(35))
+               <> date_trunc('hour', gt_dczdotm))
     FROM (SELECT *, duration: {seconds(known("gt_fceextracttm"), known("gt_dczdotm"))}::DOUBLE
           FROM {LATEST_TRACKING})
     LEFT JOIN {LATEST_PLANS} USING (c_coilid)
@@ -253,7 +259,8 @@ PROXY_ATTRIBUTION_RISK = f"""
            checked_count: count(proxy) FILTER (eject_timestamp_utc IS NOT NULL),
            misplaced_count: count(*) FILTER (proxy < shift_start OR proxy >= shift_end),
            expected_misplaced: proxy_count * misplaced_count / nullif(checked_count, 0)
-    FROM (SELECT *, proxy: fce_extract_timestamp_utc + to_minutes(35) FROM ({ATTRIBUTION_TIMESTAMP}))
+    FROM (SELECT *, proxy: fce_extract_timestamp_utc + to_minutes(35)
+          FROM ({ATTRIBUTION_TIMESTAMP}))
     JOIN {WORKED_SHIFTS} ON shift_start <= shift_attribution_timestamp_utc
                         AND shift_attribution_timestamp_utc < shift_end
     GROUP BY shift_id, shift_start, shift_end

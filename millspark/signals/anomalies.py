@@ -27,7 +27,9 @@ from millspark.sources.plant import Plant
 CANDIDATE_PERIODS = (45, 60, 80, 100, 120, 150, 200, 240, 300, 400, 600)
 
 
-def limit_excursions(signals: DataFrame, catalog: DataFrame, max_gap: timedelta = MINUTE) -> DataFrame:
+def limit_excursions(
+    signals: DataFrame, catalog: DataFrame, max_gap: timedelta = MINUTE
+) -> DataFrame:
     """Episodes of consecutive points beyond the same catalog limit, each with its worst value."""
     sign = F.when(F.col("side") == "low", -1).otherwise(1)
     points = (
@@ -120,14 +122,20 @@ def rolling_anomalies(
         deviation = F.sqrt(F.try_divide("squares", F.col("baseline_count") - 1))
         return F.try_divide(F.col(value) - F.col("baseline_mean"), deviation)
 
-    points = in_minutes(series_points(signals))
+    # One shuffle by bucket serves both the moments and the join back.
+    points = in_minutes(series_points(signals)).repartition(*BUCKET)
     suspicious = (
         _trailing_baselines(points, baseline_minutes)
         .where(F.col("varies") & (F.col("baseline_count") >= min_points))
         .where((z_score("highest") > threshold) | (z_score("lowest") < -threshold))
     )
     scored = points.join(suspicious, BUCKET).select(
-        *SERIES, EVENT_TIME, "value", "baseline_count", "baseline_mean", z_score("value").alias("z_score")
+        *SERIES,
+        EVENT_TIME,
+        "value",
+        "baseline_count",
+        "baseline_mean",
+        z_score("value").alias("z_score"),
     )
     return scored.where(F.abs("z_score") > threshold)
 

@@ -19,10 +19,11 @@ def _describe(histogram: DataFrame, deviations: float) -> DataFrame:
     value, copies = F.col("value"), F.col("copies")
     spread = F.sqrt(weighted_squares(value, copies) / F.sum(copies))
     constant = F.min(value) == F.max(value)
+    mean = F.when(constant, F.min(value)).otherwise(weighted_mean(value, copies))
     moments = histogram.groupBy(*SERIES).agg(
         F.coalesce(F.max("reading_count"), F.sum(copies)).alias("reading_count"),
         F.sum(copies).alias("kept_count"),
-        F.when(constant, F.min(value)).otherwise(weighted_mean(value, copies)).alias("baseline_mean"),
+        mean.alias("baseline_mean"),
         F.when(constant, 0.0).otherwise(spread).alias("baseline_stddev"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
@@ -31,11 +32,17 @@ def _describe(histogram: DataFrame, deviations: float) -> DataFrame:
     floor, ceiling = F.col("baseline_mean") - reach, F.col("baseline_mean") + reach
     clips = ~F.isnan(floor + ceiling) & ((F.col("lowest") < floor) | (F.col("highest") > ceiling))
     return moments.withColumns(
-        {"clips": clips, "lowest": F.greatest("lowest", floor), "highest": F.least("highest", ceiling)}
+        {
+            "clips": clips,
+            "lowest": F.greatest("lowest", floor),
+            "highest": F.least("highest", ceiling),
+        }
     )
 
 
-def clipped_baselines(signals: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
+def clipped_baselines(
+    signals: DataFrame, deviations: float = 3.0, max_passes: int = 10
+) -> DataFrame:
     """Mean and standard deviation of each series after repeatedly discarding its outliers.
 
     The readings are scanned once, into a count per series and value. What is kept is always a

@@ -81,7 +81,9 @@ def run_coil_signal_features(
     """Store what each sensor measured on each coil, for analysis and model training."""
     plant = Plant(spark, source)
     features = coil_signal_features(plant.tracking, plant.signals, plant.catalog)
-    return publish_table(features, target_or_scratch(spark, target), "marts", "coil_signal_features")
+    return publish_table(
+        features, target_or_scratch(spark, target), "marts", "coil_signal_features"
+    )
 
 
 def run_temperature_compliance(spark: SparkSession, source: str) -> DataFrame:

@@ -171,7 +171,9 @@ def hour_day_rollup(minutes: DataFrame) -> DataFrame:
 
 def pivot_signals(signals: DataFrame, names: Collection[str]) -> DataFrame:
     """One row per device and minute, with the mean of each named signal and a `reading_count`."""
-    means = (F.avg(F.when(F.col("signal_id") == name, F.col("value"))).alias(name) for name in names)
+    means = (
+        F.avg(F.when(F.col("signal_id") == name, F.col("value"))).alias(name) for name in names
+    )
     return (
         in_minutes(finite_readings(signals))
         .groupBy("device_id", EVENT_MINUTE)

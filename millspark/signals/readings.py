@@ -41,7 +41,9 @@ def in_minutes(signals: DataFrame) -> DataFrame:
 
 def series_points(signals: DataFrame) -> DataFrame:
     """One finite value per series and instant: that of the latest upload, then the largest."""
-    points = greatest_per_key(finite_readings(signals), [*SERIES, EVENT_TIME], ["batch_id", "value"])
+    points = greatest_per_key(
+        finite_readings(signals), [*SERIES, EVENT_TIME], ["batch_id", "value"]
+    )
     return points.drop("batch_id")
 
 

@@ -97,7 +97,9 @@ def signal_shift_summary(
     holds = slices.trim(slices.spread(series_points(signals)).withColumn("held_until", held_until))
 
     shifts = worked_shifts(roster).withColumn("reached_from", F.col("shift_start") - max_hold)
-    inside = micros_between(F.greatest(EVENT_TIME, "shift_start"), F.least("held_until", "shift_end"))
+    inside = micros_between(
+        F.greatest(EVENT_TIME, "shift_start"), F.least("held_until", "shift_end")
+    )
     return (
         join_intervals(holds, shifts, EVENT_TIME, "reached_from", "shift_end")
         .withColumn("micros", inside)

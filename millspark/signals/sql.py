@@ -117,7 +117,8 @@ SIGNAL_SHIFT_SUMMARY = f"""
             lead(event_timestamp) OVER {_SERIES_IN_TIME}, event_timestamp + to_seconds(60))
         FROM {POINTS}
     ), shares AS (
-        SELECT *, held: {seconds("greatest(event_timestamp, shift_start)", "least(held_until, shift_end)")}
+        SELECT *, since: greatest(event_timestamp, shift_start),
+               until: least(held_until, shift_end), held: {seconds("since", "until")}
         FROM holds JOIN {WORKED_SHIFTS} ON event_timestamp < shift_end AND held_until > shift_start
     )
     SELECT device_id, signal_id, shift_id, shift_start, shift_end,
@@ -211,11 +212,13 @@ CLIPPED_BASELINES = f"""
 """
 
 SIGNAL_CORRELATION = f"""
-    WITH means AS MATERIALIZED (FROM {MINUTE_MEANS} JOIN signal_catalog USING (device_id, signal_id))
+    WITH means AS MATERIALIZED (
+        FROM {MINUTE_MEANS} JOIN signal_catalog USING (device_id, signal_id))
     SELECT line_id, device_a: a.device_id, signal_a: a.signal_id,
            device_b: b.device_id, signal_b: b.signal_id, shared_minutes: count(*),
            correlation: if(
-               max(a.avg_value) - min(a.avg_value) < 1e-6 OR max(b.avg_value) - min(b.avg_value) < 1e-6,
+               max(a.avg_value) - min(a.avg_value) < 1e-6
+               OR max(b.avg_value) - min(b.avg_value) < 1e-6,
                NULL, corr(a.avg_value, b.avg_value))
     FROM means a JOIN means b USING (line_id, event_time_minute)
     WHERE (a.device_id, a.signal_id) < (b.device_id, b.signal_id)

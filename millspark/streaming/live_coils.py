@@ -46,7 +46,8 @@ def coil_events(raw_conversion: DataFrame, raw_tracking: DataFrame) -> DataFrame
     recorded = {"recorded_at": (RECORDED_AT, as_is)}
     ejection = {name: CONVERSION_COLUMNS[name] for name in ("coil_id", "eject_timestamp_utc")}
     measured = stage(raw_conversion, ejection | recorded).withColumn("side", F.lit("conversion"))
-    tracked = stage(raw_tracking, {**TRACKING_COLUMNS, **recorded}).withColumn("side", F.lit("tracking"))
+    passage = {**TRACKING_COLUMNS, **recorded}
+    tracked = stage(raw_tracking, passage).withColumn("side", F.lit("tracking"))
     events = measured.unionByName(tracked, allowMissingColumns=True)
     return events.where(not_null("coil_id", "recorded_at"))
 
@@ -145,7 +146,9 @@ def hourly_output(records: DataFrame) -> DataFrame:
 
 
 def hourly_totals(spark: SparkSession, target: str) -> StoredTable:
-    schema = schema_of(hour=TIME, completed_count=LONG, rejected_count=LONG, completed_weight=NUMBER)
+    schema = schema_of(
+        hour=TIME, completed_count=LONG, rejected_count=LONG, completed_weight=NUMBER
+    )
     return StoredTable(spark, f"{target}/live/hourly_output", schema)
 
 

@@ -167,8 +167,9 @@ def start_device_sessions(
     def apply(readings: DataFrame, number: int) -> None:
         with scratch_folder(spark) as scratch:
             slots = scratch.keep(_activity_slots(readings, max_gap))
-            reach = slots.groupBy("device_id").agg((F.min("session_start") - max_gap).alias("since"))
-            near = table.read().join(reach, "device_id").where(F.col("session_end") >= F.col("since"))
+            reach = slots.groupBy("device_id").agg(F.min("session_start").alias("since"))
+            in_reach = F.col("session_end") + max_gap >= F.col("since")
+            near = table.read().join(reach, "device_id").where(in_reach)
             pieces = near.drop("since").unionByName(slots, allowMissingColumns=True)
 
             session = Window.partitionBy("device_id", "session")
@@ -330,4 +331,5 @@ def run_stream_latest_values(
 def run_stream_limit_alarms(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings into alarms for the minutes in which a sensor kept breaking a limit."""
     catalog = Plant(spark, source).location("signal_catalog")
-    return limit_alarms(spark, _replay_signals(spark, source, start_limit_alarms, catalog=catalog)).read()
+    target = _replay_signals(spark, source, start_limit_alarms, catalog=catalog)
+    return limit_alarms(spark, target).read()

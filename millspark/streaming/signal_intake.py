@@ -42,9 +42,9 @@ def start_signal_ingestion(
     """Fold the files arriving in a signal lake into the minute table, and log them in the manifest.
 
     Touched buckets are recomputed from the lake, so the stream keeps no state and even a lost
-    checkpoint only costs time. When a micro-batch meets a damaged file, the lake's pending files are
-    checked one by one instead, and the damaged ones marked failed. Those are tried again on every
-    such check and whenever the stream starts.
+    checkpoint only costs time. When a micro-batch meets a damaged file, the lake's pending files
+    are checked one by one instead, and the damaged ones marked failed. Those are tried again on
+    every such check and whenever the stream starts.
     """
     ingestion, files = SignalIngestion(spark, target), SignalLake(spark, lake)
     if not ingestion.failed_files().isEmpty():

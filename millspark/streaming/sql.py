@@ -1,4 +1,4 @@
-"""The streams' final results as batch queries in plain DuckDB SQL, for the tests to compare with."""
+"""The streams' final results as batch queries in DuckDB SQL, for the tests to compare with."""
 
 from millspark.signals.sql import FINITE_READINGS, LIMIT_SIDE, READINGS, STATISTICS
 from millspark.warehouse.sql import LATEST_CONVERSION, known, positive, seconds
@@ -25,7 +25,8 @@ SLIDING_STATISTICS = f"""
 
 DEVICE_SESSIONS = """
     WITH marked AS (
-        SELECT *, opens: if(event_timestamp <= lag(event_timestamp) OVER device + to_seconds(120), 0, 1)
+        SELECT *,
+               opens: if(event_timestamp <= lag(event_timestamp) OVER device + to_minutes(2), 0, 1)
         FROM signals WHERE device_id IS NOT NULL AND event_timestamp IS NOT NULL
         WINDOW device AS (PARTITION BY device_id ORDER BY event_timestamp)
     )
@@ -61,7 +62,7 @@ MATCHED_COILS = f"""
            attribution_time: coalesce({known("gt_ejecttm")}, gt_fceextracttm + to_minutes(35)),
            duration_seconds: {seconds("gt_fceextracttm", known("gt_dczdotm"))}
     FROM r_cnvact c LEFT JOIN r_trkact t ON c.c_coilid = t.c_coilid
-     AND t.gt_historykeytm BETWEEN c.gt_historykeytm - to_hours(1) AND c.gt_historykeytm + to_hours(1)
+     AND abs(epoch_us(t.gt_historykeytm) - epoch_us(c.gt_historykeytm)) <= 3600000000
     WHERE c.c_coilid IS NOT NULL AND c.gt_historykeytm IS NOT NULL
 """
 

@@ -98,7 +98,9 @@ def attribution_timestamp(
     conversion: DataFrame, tracking: DataFrame, standard_time: timedelta = STANDARD_TIME
 ) -> DataFrame:
     """Each coil's attribution time beside the times it was chosen from."""
-    return with_tracking(conversion.select("coil_id", "eject_timestamp_utc"), tracking, standard_time)
+    return with_tracking(
+        conversion.select("coil_id", "eject_timestamp_utc"), tracking, standard_time
+    )
 
 
 def attribute_shift(coils: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -138,7 +140,9 @@ def split_rejected(coils: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_unmatched(attribution: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of `attribute_shift` that have a shift, and the others with the reason why not."""
     timed = F.col(ATTRIBUTION_TIME).isNotNull()
-    reason = F.when(~timed, "no_time").when(F.col("in_roster"), "unnamed_shift").otherwise("no_shift")
+    reason = (
+        F.when(~timed, "no_time").when(F.col("in_roster"), "unnamed_shift").otherwise("no_shift")
+    )
     matched = attribution.where(F.col("shift_id").isNotNull()).select("coil_id", "shift_id")
     unmatched = attribution.where(F.col("shift_id").isNull()).select(
         "coil_id",
@@ -188,5 +192,7 @@ def run_enrich_coils(spark: SparkSession, source: str) -> DataFrame:
     """Put each coil's measurements, tracking times, shift, length and duration in one wide row."""
     plant = Plant(spark, source)
     return enrich_coils(
-        stage_conversion(plant.conversion), stage_tracking(plant.tracking), stage_shift(plant.roster)
+        stage_conversion(plant.conversion),
+        stage_tracking(plant.tracking),
+        stage_shift(plant.roster),
     )

@@ -27,7 +27,7 @@ def _coil_fact(coils: DataFrame, dimension: DataFrame, weight: Column) -> DataFr
 
 
 def coil_completions(coils: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The fact of enriched coils that were not rejected; unweighed ones use the calculated weight."""
+    """The fact of enriched coils that were not rejected, at calculated weight if unweighed."""
     completed, _ = split_rejected(coils)
     return _coil_fact(completed, dimension, best_weight())
 

@@ -52,7 +52,9 @@ def shift_history(history: DataFrame | None, extracts: DataFrame) -> DataFrame:
 
 def shift_dimension(history: DataFrame) -> DataFrame:
     """Every version under a key that stays the same when it is closed or the table is rebuilt."""
-    return history.select(surrogate_key("shift_id", time_text("valid_from")).alias("shift_key"), "*")
+    return history.select(
+        surrogate_key("shift_id", time_text("valid_from")).alias("shift_key"), "*"
+    )
 
 
 def lookup_shift_key(coils: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -64,7 +66,9 @@ def lookup_shift_key(coils: DataFrame, dimension: DataFrame) -> DataFrame:
 def compare_shift_versions(coils: DataFrame, dimension: DataFrame, time: str) -> DataFrame:
     """Add the key and crew of each coil's shift as known now, and as known at the coil's `time`."""
     now = current_versions(dimension).select(
-        "shift_id", F.col("shift_key").alias("current_key"), F.col("group_name").alias("current_group")
+        "shift_id",
+        F.col("shift_key").alias("current_key"),
+        F.col("group_name").alias("current_group"),
     )
     then = dimension.select(
         F.col("shift_id").alias("versioned_shift"),

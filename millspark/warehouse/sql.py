@@ -307,7 +307,8 @@ def _findings(relation: str, rule: str) -> str:
 
 
 QUALITY_REPORT = f"WITH {TESTED_RELATIONS} " + " UNION ALL ".join(
-    f"""SELECT '{relation}' AS relation, '{rule}' AS rule, violations: count(*), passed: count(*) = 0
+    f"""SELECT '{relation}' AS relation, '{rule}' AS rule,
+               violations: count(*), passed: count(*) = 0
         FROM ({_findings(relation, rule)})"""
     for relation, rule in _RULES
 )

@@ -14,8 +14,10 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
-    """Expect the block to end at the first call of `owner.method` whose arguments satisfy `when`."""
+def stopping_at(
+    owner: object, method: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator:
+    """Expect the block to end at the first call of `owner.method` that satisfies `when`."""
     original = getattr(owner, method)
 
     def step(*arguments, **options):

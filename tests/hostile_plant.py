@@ -163,7 +163,9 @@ def _signal_tables(dice: _Dice) -> dict:
         file = {
             "source_file": f"upload-{number}",
             "file_size": dice.mostly(900, (0, 11, 12), 0.3),
-            "file_modified_at": arrived + timedelta(microseconds=dice.choice((0, 0, 1, 40_000_000))),
+            "file_modified_at": arrived + timedelta(
+                microseconds=dice.choice((0, 0, 1, 40_000_000))
+            ),
             "file_hash": dice.mostly(f"{number:x}", (None, "same"), 0.2),
             "batch_id": dice.mostly(batch, (None, -1)),
         }

@@ -28,7 +28,8 @@ def test_nulls_fail_only_the_null_check(rows):
     ],
 )
 def test_range_check(rows, bounds, outside):
-    assert sorted(row.size for row in checks.check_range(rows, "size", **bounds).collect()) == outside
+    failing = checks.check_range(rows, "size", **bounds).collect()
+    assert sorted(row.size for row in failing) == outside
 
 
 def test_nulls_repeat_only_as_part_of_a_longer_key(rows):

@@ -24,7 +24,8 @@ def test_options_reach_the_job_and_the_result_is_written(spark, tmp_path, target
 
 
 def test_a_strict_run_with_failed_data_tests_exits_with_an_error(spark, tmp_path):
-    assert cli.main(["quality_report", "--source", write_plant(tmp_path, **TABLES), "--strict"]) == 1
+    source = write_plant(tmp_path, **TABLES)
+    assert cli.main(["quality_report", "--source", source, "--strict"]) == 1
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path, target):

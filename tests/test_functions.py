@@ -57,7 +57,11 @@ def test_category_merges_spellings(check):
 
 def test_times_round_the_same_way_before_1970_and_in_skipped_hours(check):
     before_1970 = datetime(1969, 12, 31, 23, 59, 59)
-    floors = {SKIPPED: datetime(2024, 3, 10, 2), before_1970: datetime(1969, 12, 31, 23), None: None}
+    floors = {
+        SKIPPED: datetime(2024, 3, 10, 2),
+        before_1970: datetime(1969, 12, 31, 23),
+        None: None,
+    }
     check(lambda time: timestamps.floor_time(time, HOUR), "timestamp_ntz", floors)
     ceilings = {at("10:00"): at("10:00"), at("10:00:00.000001"): at("10:01"), before_1970: EPOCH}
     check(lambda time: timestamps.ceil_time(time, MINUTE), "timestamp_ntz", ceilings)
@@ -72,7 +76,10 @@ def test_with_period_agrees_with_floor_time(spark):
 
 def test_seconds_keep_fractions_and_ignore_daylight_saving(check):
     start = instant(datetime(2024, 3, 10, 1))
-    seconds = {datetime(2024, 3, 10, 4, 0, 0, 5): Decimal("10800.000005"), datetime(2024, 3, 10): -3600}
+    seconds = {
+        datetime(2024, 3, 10, 4, 0, 0, 5): Decimal("10800.000005"),
+        datetime(2024, 3, 10): -3600,
+    }
     check(lambda end: timestamps.seconds_between(start, end), "timestamp_ntz", seconds)
 
 

@@ -87,7 +87,8 @@ def test_damaged_files_fail_alone_and_load_once_repaired(spark, lake, target, st
     for name in ("hour=10/cut", "hour=11/rotten"):
         upload(lake, name, UPLOADS[name])
     load()
-    assert outcomes(ingestion, "status", "row_count", "error_message")["rotten"] == ("loaded", 40, None)
+    repaired = outcomes(ingestion, "status", "row_count", "error_message")["rotten"]
+    assert repaired == ("loaded", 40, None)
     assert outcomes(ingestion, "loaded_at")["good"] == first_loaded_at
     assert_minutes_hold(ingestion, [row for rows in UPLOADS.values() for row in rows])
 
@@ -109,7 +110,10 @@ def test_a_stream_stopped_before_the_manifest_counts_nothing_twice(spark, lake,
     start_signal_ingestion(spark, lake, target, pace=Pace(max_files=1)).awaitTermination()
 
     ingestion = SignalIngestion(spark, target)
-    assert outcomes(ingestion, "status", "batch_id") == {"good": ("loaded", 1), "cut": ("loaded", 2)}
+    assert outcomes(ingestion, "status", "batch_id") == {
+        "good": ("loaded", 1),
+        "cut": ("loaded", 2),
+    }
     assert_minutes_hold(ingestion, [row for name in names for row in UPLOADS[name]])
 
 

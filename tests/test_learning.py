@@ -83,7 +83,9 @@ def stalled_plant(tmp_path_factory):
         conversion.append({"c_coilid": coil, "b_isrejected": int(stalled)})
         off = {"gt_fetdotm": 60 + 90 * stalled + number % 7, "gt_t1dotm": 20 + number % 11}
         times = {name: at("10:00") + timedelta(seconds=stay) for name, stay in off.items()}
-        tracking.append({"c_coilid": coil, "gt_fetputm": at("10:00"), "gt_t1putm": at("10:00"), **times})
+        tracking.append(
+            {"c_coilid": coil, "gt_fetputm": at("10:00"), "gt_t1putm": at("10:00"), **times}
+        )
     return write_plant(tmp_path_factory.mktemp("stalled"), r_cnvact=conversion, r_trkact=tracking)
 
 
@@ -143,7 +145,9 @@ def test_a_minute_does_not_influence_its_own_forecast(trained, job, plant):
 
 @case(run_predict_reject_risk, "sample_plant")
 def test_risk_ranks_rejects_first_and_matches_their_rate(result):
-    rejected, good = (result.risk[result.is_rejected == verdict].to_numpy() for verdict in (True, False))
+    rejected, good = (
+        result.risk[result.is_rejected == verdict].to_numpy() for verdict in (True, False)
+    )
     assert np.mean(rejected[:, None] > good) >= 0.72
     assert result.risk.between(0, 1).all()
     assert result.risk.mean() == pytest.approx(result.is_rejected.mean(), abs=0.05)

@@ -41,7 +41,9 @@ def test_a_batch_recomputes_only_its_buckets_but_from_all_their_readings(spark,
 
 def test_the_lookback_recomputes_whole_buckets_and_a_repair_finds_older_ones(spark, target):
     table = minute_tables.statistics_table(spark, target)
-    signals = frame(spark, SIGNALS, [*READINGS[:2], reading(at("09:59:59"), 1), reading(at("10:16"), 1)])
+    signals = frame(
+        spark, SIGNALS, [*READINGS[:2], reading(at("09:59:59"), 1), reading(at("10:16"), 1)]
+    )
     minute_tables.refresh_lookback(table, signals, at("10:15:40"))
     stored = ("event_time_minute", "min_value", "updated_at")
     assert bag(table.read(), *stored) == bag([(at("10:00"), 80, at("10:15:40"))])
@@ -59,7 +61,9 @@ def test_a_failed_fact_build_leaves_the_minute_table(spark, tmp_path, target):
 
 
 def test_a_series_listed_twice_fails_the_key_test_of_the_fact(spark, target):
-    listed = [{"device_id": "pump", "signal_id": "pressure", "unit": unit} for unit in ("bar", "psi")]
+    listed = [
+        {"device_id": "pump", "signal_id": "pressure", "unit": unit} for unit in ("bar", "psi")
+    ]
     minutes = minute_statistics(frame(spark, SIGNALS, READINGS), at("12:00"))
     with pytest.raises(DataTestError, match="unique"):
         minute_tables.publish_signal_fact(minutes, frame(spark, SIGNAL_CATALOG, listed), target)

@@ -27,7 +27,9 @@ from tests.rows import EPOCH, at, bag, frame
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 NEAR_TIMES = st.integers(0, 12).map(lambda steps: at("00:00") + steps * 30 * MINUTE)
-FAR_TIMES = st.sampled_from([None, EPOCH, datetime(1960, 5, 1), datetime(2001, 1, 1), datetime(2200, 1, 1)])
+FAR_TIMES = st.sampled_from(
+    [None, EPOCH, datetime(1960, 5, 1), datetime(2001, 1, 1), datetime(2200, 1, 1)]
+)
 TIMES = st.one_of(NEAR_TIMES, NEAR_TIMES, FAR_TIMES)
 KEYS = st.sampled_from(["a", "a", "b", None])
 
@@ -60,13 +62,17 @@ def test_interval_join_equals_comparing_all_pairs(spark, points, intervals, how)
 
 def test_an_interval_of_millennia_is_joined_at_minute_bins(spark):
     points = frame(spark, "time timestamp_ntz", [(at("10:00"),), (datetime(5000, 1, 1),), (EPOCH,)])
-    forever = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("09:00"), datetime(9999, 1, 1))])
+    forever = frame(
+        spark, "a timestamp_ntz, b timestamp_ntz", [(at("09:00"), datetime(9999, 1, 1))]
+    )
     assert join_intervals(points, forever, "time", "a", "b", bin_width=MINUTE).count() == 2
 
 
 def test_intervals_are_split_at_period_boundaries(spark):
     spans = [(at("09:40"), at("11:00")), (at("12:00"), at("12:00")), (at("14:00"), at("13:00"))]
-    pieces = split_intervals(frame(spark, "a timestamp_ntz, b timestamp_ntz", spans), "a", "b", HOUR, "h")
+    pieces = split_intervals(
+        frame(spark, "a timestamp_ntz, b timestamp_ntz", spans), "a", "b", HOUR, "h"
+    )
     assert bag(pieces) == bag(
         [(at("09:40"), at("10:00"), at("09:00")), (at("10:00"), at("11:00"), at("10:00"))]
     )
@@ -158,7 +164,9 @@ def test_percentiles_are_exact(spark):
 
 
 def test_greatest_per_key_ranks_nulls_lowest(spark):
-    rows = frame(spark, "k int, a int, b int", [(1, None, 9), (1, 0, None), (1, 0, -1), (2, None, None)])
+    rows = frame(
+        spark, "k int, a int, b int", [(1, None, 9), (1, 0, None), (1, 0, -1), (2, None, None)]
+    )
     assert bag(greatest_per_key(rows, ["k"], ["a", "b"])) == bag([(1, 0, -1), (2, None, None)])
 
 

@@ -37,14 +37,21 @@ def test_quantiles_are_values_of_the_series_at_nearly_the_right_rank(request, sp
 @EVERY_PLANT
 def test_merged_sketches_estimate_distinct_counts(request, spark, plant):
     source = request.getfixturevalue(plant)
-    starts = {"day": "event_timestamp", "week": "date_trunc('week', event_timestamp)", "all": "NULL"}
+    starts = {
+        "day": "event_timestamp",
+        "week": "date_trunc('week', event_timestamp)",
+        "all": "NULL",
+    }
     counted = " UNION ALL ".join(
         f"""SELECT '{grain}', {start}::DATE, count(*), count(DISTINCT (device_id, signal_id)),
                    count(DISTINCT (device_id, signal_id, event_timestamp))
             FROM {sql.READINGS} GROUP BY 1, 2"""
         for grain, start in starts.items()
     )
-    exact = {row[:2]: row[2:] for row in (tuple(r.values()) for r in run_sql(counted, source).to_pylist())}
+    exact = {
+        row[:2]: row[2:]
+        for row in (tuple(r.values()) for r in run_sql(counted, source).to_pylist())
+    }
     found = volume.run_approx_distinct_activity(spark, source).collect()
     assert {row[:2]: row.row_count for row in found} == {key: row[0] for key, row in exact.items()}
     for row in found:
@@ -65,7 +72,9 @@ def test_a_constant_series_has_no_correlation(spark):
         for n in range(40, 60)
     ]
     listed = [{"device_id": "pump", "signal_id": name, "line_id": "L1"} for name in courses]
-    pairs = signal_correlation(frame(spark, SIGNALS, readings), frame(spark, SIGNAL_CATALOG, listed))
+    pairs = signal_correlation(
+        frame(spark, SIGNALS, readings), frame(spark, SIGNAL_CATALOG, listed)
+    )
     assert bag(pairs.selectExpr("signal_a", "signal_b", "round(correlation, 9)")) == bag(
         [("down", "flat", None), ("down", "up", -1), ("flat", "up", None)]
     )

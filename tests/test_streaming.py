@@ -75,7 +75,9 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, inbox, target):
 def test_a_replayed_micro_batch_is_not_added_to_windows_twice(spark, inbox, target):
     for row in (reading(at("10:05"), 1), reading(at("10:04:59"), 3)):
         inbox.land(row)
-        run_and_replay(lambda: live_sensors.start_sliding_statistics(spark, inbox.path, target), target)
+        run_and_replay(
+            lambda: live_sensors.start_sliding_statistics(spark, inbox.path, target), target
+        )
     windows = live_sensors.sliding_windows(spark, target).read()
     assert bag(windows, "window_start", "reading_count", "value_sum") == bag(
         [(at("09:50"), 1, 3), (at("09:55"), 2, 4), (at("10:00"), 2, 4), (at("10:05"), 1, 1)]
@@ -84,12 +86,18 @@ def test_a_replayed_micro_batch_is_not_added_to_windows_twice(spark, inbox, targ
 
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, inbox, target):
     def sessions():
-        run_and_replay(lambda: live_sensors.start_device_sessions(spark, inbox.path, target), target)
+        run_and_replay(
+            lambda: live_sensors.start_device_sessions(spark, inbox.path, target), target
+        )
         stored = live_sensors.device_sessions(spark, target).read()
-        return bag(stored.selectExpr("session_start", "session_end", "reading_count", "size(signals)"))
+        return bag(
+            stored.selectExpr("session_start", "session_end", "reading_count", "size(signals)")
+        )
 
     before, after = at("23:58"), at("00:02", day=2)
-    inbox.land(reading(before, 1), reading(before, 1, signal="flow"), reading(after, 1, signal=None))
+    inbox.land(
+        reading(before, 1), reading(before, 1, signal="flow"), reading(after, 1, signal=None)
+    )
     assert sessions() == bag([(before, before, 2, 2), (after, after, 1, 0)])
     inbox.land(reading(at("00:00", day=2), None))
     assert sessions() == bag([(before, after, 4, 2)])
@@ -125,7 +133,9 @@ def test_a_measurement_is_published_alone_and_again_with_its_tracking(spark, tmp
 
     def matches():
         run_and_replay(
-            lambda: live_coils.start_coil_join(spark, measurements.path, tracking.path, target), target
+            lambda: live_coils.start_coil_join(
+                spark, measurements.path, tracking.path, target
+            ), target
         )
         stored = live_coils.matched_coils(spark, target).read()
         return bag(stored, "coil_id", "attribution_time", "duration_seconds")

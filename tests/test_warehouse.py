@@ -102,7 +102,10 @@ def test_odd_coils_stay_in_the_facts(spark, tmp_path):
             coil("backwards", at("00:40"), 54, 0),
             coil("overlap", at("08:20"), 54, 0),
         ],
-        r_trkact=[tracked("backwards", at("00:05"), at("00:04")), tracked("flat", EPOCH, at("00:00"))],
+        r_trkact=[
+            tracked("backwards", at("00:05"), at("00:04")),
+            tracked("flat", EPOCH, at("00:00")),
+        ],
         r_shift=[*ROSTER, shift("S0", at("08:00"), at("09:00"), "Z")],
     )
     models = CoilModels.of(Plant(spark, source))
