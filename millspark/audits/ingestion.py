@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millspark.functions.cleaning import folded
 from millspark.functions.timestamps import DAY, HOUR, MINUTE, SECONDS, floor_time, seconds_between
-from millspark.operators.joins import null_safe_join
+from millspark.operators.joins import lookup, null_safe_join
 from millspark.operators.percentiles import nearest_rank_percentile, rank_values
 from millspark.signals.manifest import DETECTED, FAILED, LOADED, PROCESSING, with_status
 from millspark.signals.readings import (
@@ -130,13 +130,10 @@ def unmapped_signals(minutes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     devices = catalog.select("device_id", F.lit("unknown_signal").alias("on_listed_device"))
     reason = F.coalesce("misspelt", "on_listed_device", F.lit("unknown_device"))
-    return (
-        series.join(catalog, SERIES, "left_anti")
-        .withColumns(plain_ids)
-        .join(spellings.distinct(), list(plain_ids), "left")
-        .join(devices.distinct(), "device_id", "left")
-        .select(*series.columns, reason.alias("reason"))
-    )
+    unmapped = series.join(catalog, SERIES, "left_anti").withColumns(plain_ids)
+    unmapped = lookup(unmapped, spellings.distinct(), list(plain_ids))
+    unmapped = lookup(unmapped, devices.distinct(), ["device_id"])
+    return unmapped.select(*series.columns, reason.alias("reason"))
 
 
 def manifest_reconciliation(
@@ -154,17 +151,14 @@ def manifest_reconciliation(
         F.when(F.col("listed").isNull(), "missing_file"),
         F.when(F.col("original") < F.col("source_file"), "duplicate_content"),
     )
-    return (
-        loaded.join(actual, "batch_id", "left")
-        .fillna(0, "actual_rows")
-        .join(lake_files.select("source_file", F.lit(True).alias("listed")), "source_file", "left")
-        .join(originals, "file_hash", "left")
-        .select(
-            "source_file",
-            F.explode(F.array_compact(findings)).alias("finding"),
-            F.col("row_count").alias("recorded_rows"),
-            "actual_rows",
-        )
+    listed = lake_files.select("source_file", F.lit(True).alias("listed"))
+    counted = lookup(loaded, actual, ["batch_id"]).fillna(0, "actual_rows")
+    compared = lookup(counted, originals, ["file_hash"]).join(listed, "source_file", "left")
+    return compared.select(
+        "source_file",
+        F.explode(F.array_compact(findings)).alias("finding"),
+        F.col("row_count").alias("recorded_rows"),
+        "actual_rows",
     )
 
 

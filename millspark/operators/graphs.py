@@ -7,6 +7,7 @@ survive lost executors.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millspark.operators.joins import lookup
 from millspark.sources.files import materialize
 
 
@@ -80,7 +81,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own smallest neighbour."""
     below = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(below, "low", "left")
+    moved = lookup(links, below, ["low"])
     return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
@@ -88,7 +89,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node one link down, and attach its other lower neighbours to the same end."""
     is_smallest = F.col("low") == F.col("smallest")
     return (
-        links.join(_smallest_neighbours(links), "high")
+        lookup(links, _smallest_neighbours(links), ["high"])
         .select(
             F.when(is_smallest, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("smallest").alias("low"),

@@ -1,20 +1,36 @@
-"""Equi-joins in which null keys equal each other, as they do in a `groupBy`."""
+"""Equi-joins whose hot keys Spark can split over several tasks.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain
+join to an aggregate on the same keys reuses the aggregate's partitioning instead, and so sends all
+rows of a key to one task. The null-safe comparison used here gives each side a shuffle of its own.
+A side that Spark measures to be small is still broadcast.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millspark.functions.columns import all_of
+from millspark.functions.columns import all_of, is_true, not_null
+
+# Any key beyond this many holds less than a hundredth of the rows.
+_SALTED_KEYS = 100
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on `keys` that keeps one copy of them."""
+    """An inner or left join in which null keys equal each other, as they do in a `groupBy`."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `rows`, among which a key may be hot, to one row per key. Null keys match nothing."""
+    return null_safe_join(rows, per_key.where(not_null(*keys)), keys, how)
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`."""
     return null_safe_join(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -23,3 +39,28 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`."""
     return null_safe_join(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def salted_left_join(
+    left: DataFrame, right: DataFrame, key: str, hot_rows: int = 4096, salts: int = 256
+) -> DataFrame:
+    """A left join that also spreads a key which repeats on the right.
+
+    Spark can split only the left side of a left join. So the right rows of the most repeated keys
+    are dealt out over `salts` tasks, and each of those gets a copy of the key's left rows. All
+    other keys join as usual, and the result is that of the plain join.
+    """
+    counts = right.where(not_null(key)).groupBy(key).count().where(F.col("count") >= hot_rows)
+    hot_keys = counts.orderBy(F.desc("count"), key).limit(_SALTED_KEYS).agg(F.collect_set(key))
+    is_hot = is_true(F.array_contains(hot_keys.scalar(), F.col(key)))
+
+    # The task number spreads identical rows too, and is the same when a task is retried.
+    spread = F.pmod(F.hash(F.spark_partition_id(), *right.columns), F.lit(salts))
+    dealt = right.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+    last_salt = F.when(F.col("_hot"), salts - 1).otherwise(0)
+    copied = left.withColumn("_hot", is_hot).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), last_salt))
+    )
+    joined = copied.join(dealt.withColumn("_matched", F.lit(True)), [key, "_salt"], "left")
+    # A hot key has partners, so a copy that met none of them is not an unmatched row.
+    return joined.where(~F.col("_hot") | F.col("_matched")).drop("_hot", "_salt", "_matched")

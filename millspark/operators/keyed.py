@@ -18,6 +18,13 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranked: Sequence[str]
     return rows.groupBy(*keys).agg(greatest).select(*keys, "_greatest.*")
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`updates`, plus the rows of `target` whose keys they do not mention."""
-    return not_matching(target, updates, keys).unionByName(updates)
+def upsert(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], delete: DataFrame | None = None
+) -> DataFrame:
+    """`updates`, plus the rows of `target` whose keys neither they nor `delete` mention."""
+    return not_matching(target, mentioned_keys(keys, updates, delete), keys).unionByName(updates)
+
+
+def mentioned_keys(keys: Sequence[str], updates: DataFrame, delete: DataFrame | None) -> DataFrame:
+    mentioned = updates.select(*keys)
+    return mentioned if delete is None else mentioned.unionByName(delete.select(*keys))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millspark.functions.timestamps import utc_now
 from millspark.operators.percentiles import cut_points
+from millspark.session import is_local
 from millspark.signals.minutes import minute_statistics
 from millspark.signals.readings import SERIES, blank_non_finite
 from millspark.sources.database import export_jdbc, read_jdbc
@@ -24,7 +25,7 @@ def embedded_database(spark: SparkSession, name: str) -> str:
 
     It lives inside one JVM, so executors in other processes would each see their own.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark.sparkContext.master):
         raise ValueError("on a cluster, pass the JDBC url of a database that executors can reach")
     return f"jdbc:derby:memory:{uuid.uuid5(uuid.NAMESPACE_URL, name).hex};create=true"
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millspark import defaults
 from millspark.functions.timestamps import utc_now
+from millspark.operators.joins import lookup
 from millspark.plans.minute_tables import statistics_table
 from millspark.signals.manifest import (
     FAILED,
@@ -92,11 +93,9 @@ class SignalIngestion:
             self._recompute(signals, scratch.keep(affected_keys(signals, pending)))
             sizes = signals.groupBy("batch_id").agg(F.count("*").alias("row_count"))
             unreadable = F.col("row_count").isNull() & (F.col("file_size") < _SMALLEST_PARQUET_FILE)
-            self.update_manifest(
-                pending.drop("row_count")
-                .join(sizes, "batch_id", "left")
-                .withColumn("error_message", F.when(unreadable, "unreadable"))
-            )
+            counted = lookup(pending.drop("row_count"), sizes, ["batch_id"])
+            error = F.when(unreadable, "unreadable")
+            self.update_manifest(counted.withColumn("error_message", error))
 
     def update_manifest(self, outcomes: DataFrame) -> None:
         """Record begun files as loaded, skipped or failed; see `finish_files`."""

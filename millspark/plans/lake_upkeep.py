@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,8 +102,8 @@ class LakeCompaction:
             self.ledger.upsert(new.join(hours, "folder"), ["source_file"])
             rows = self.uploads.scan(self.compacted.file_counts).withColumns(file_columns())
             rows = rows.join(new, "source_file", "left_semi").select(*schemas.SIGNALS.names)
-            self.compacted.merge(rows, DataFrame.unionByName)
-            self._verify(hours)
+            self.compacted.merge(rows, DataFrame.unionByName, partial(self._verify, hours))
+            self._verify(hours, self.compacted.read(self.compacted.file_counts))
 
     def report(self) -> DataFrame:
         """Per hour of the compacted lake: its rows, devices and batches, and both file counts."""
@@ -125,10 +126,9 @@ class LakeCompaction:
             {"dt": F.col("dt").cast("date"), "hour": F.col("hour").cast("int")}
         )
 
-    def _verify(self, hours: DataFrame) -> None:
-        held = _files(self.compacted).groupBy("folder").agg(
-            F.sum("row_count").alias("expected_rows")
-        )
+    def _verify(self, hours: DataFrame, rows: DataFrame) -> None:
+        counts = rows.withColumns(LAKE_LAYOUT.values()).groupBy(*LAKE_LAYOUT.names).count()
+        held = counts.select(LAKE_LAYOUT.stored_folder(), "count").toDF("folder", "expected_rows")
         wrong = hours.join(held, ["folder", "expected_rows"], "left_anti").collect()
         if wrong:
             raise CompactionError(f"wrong row count in {', '.join(row.folder for row in wrong)}")

@@ -121,9 +121,8 @@ def repair_minutes(table: StoredTable, signals: DataFrame, now: datetime) -> Dat
     stored = table.read().select(
         *BUCKET, F.col("record_count").alias("stored_count"), F.col("avg_value").alias("stored_avg")
     )
-    compared = minute_statistics(signals, now).join(
-        stored, BUCKET, "left"
-    ).fillna(0, "stored_count")
+    recomputed = minute_statistics(signals, now)
+    compared = recomputed.join(stored, BUCKET, "left").fillna(0, "stored_count")
     faulty = materialize(compared.where(F.col("stored_count") != F.col("record_count")))
     table.upsert(faulty, BUCKET)
     return faulty.select(*BUCKET, "stored_count", "record_count", "stored_avg", "avg_value")
@@ -206,7 +205,7 @@ def run_repair_minutes(
 
 
 def run_apply_corrections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Let corrections replace the readings they correct, and show the minute buckets that change."""
+    """Let corrections replace the readings they correct, and show the buckets that change."""
     signals, now = blank_non_finite(Plant(spark, source).signals), utc_now()
     table = statistics_table(spark, target_or_scratch(spark, target), "corrected_signal_minutes")
     table.upsert(minute_statistics(signals, now), BUCKET)

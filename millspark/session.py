@@ -18,12 +18,27 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the inputs are small, so they are cut finer to reach every core.
+LOCAL_TUNING = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "2m",
+    # Lets a restarted stream reuse the code compiled for its predecessor.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(
     name: str = "millspark", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map=TUNING)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_TUNING if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

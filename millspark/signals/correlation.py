@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millspark.functions.timestamps import HOUR, with_period
 from millspark.operators.graphs import connected_components
+from millspark.operators.joins import lookup
 from millspark.signals.minutes import minute_means
 from millspark.signals.readings import EVENT_MINUTE, SERIES
 from millspark.sources.files import materialize
@@ -29,7 +30,7 @@ def _hourly_traces(signals: DataFrame, catalog: DataFrame, block_size: int) -> D
         )
     )
     lines = catalog.groupBy("line_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    members = catalog.join(lines, "line_id").select(
+    members = lookup(catalog, lines, ["line_id"], "inner").select(
         *SERIES, "line_id", "blocks", F.pmod(F.xxhash64(*SERIES), "blocks").alias("block")
     )
     return traces.join(members, SERIES)
@@ -99,7 +100,7 @@ def correlated_signal_groups(
     sizes = components.groupBy("component").agg(F.count("*").alias("group_size"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("link_count"))
-    linked = components.join(sizes, "component").join(degrees, "node").select("node.*", "*")
+    linked = lookup(components, sizes, ["component"]).join(degrees, "node").select("node.*", "*")
     return catalog.join(linked, SERIES, "left").select(
         *SERIES,
         F.coalesce("component.device_id", "device_id").alias("group_device_id"),

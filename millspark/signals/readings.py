@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millspark.functions.cleaning import finite, is_finite
 from millspark.functions.columns import not_null
 from millspark.functions.timestamps import MINUTE, ceil_time, instant, with_period
+from millspark.operators.joins import lookup
 from millspark.operators.keyed import greatest_per_key
 
 EVENT_TIME = "event_timestamp"
@@ -50,12 +51,12 @@ def series_points(signals: DataFrame) -> DataFrame:
 def with_arrival(rows: DataFrame, lake_files: DataFrame, how: str = "inner") -> DataFrame:
     """Add `arrived_at`: when the first file of each row's `batch_id` reached the lake."""
     arrivals = lake_files.groupBy("batch_id").agg(F.min("file_modified_at").alias("arrived_at"))
-    return rows.join(arrivals, "batch_id", how)
+    return lookup(rows, arrivals, ["batch_id"], how)
 
 
 def of_batches(signals: DataFrame, batches: DataFrame) -> DataFrame:
     """The readings whose `batch_id` occurs in `batches`."""
-    return signals.join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
+    return lookup(signals, batches.select("batch_id").distinct(), ["batch_id"], "left_semi")
 
 
 def arrived_by(signals: DataFrame, lake_files: DataFrame, moment: datetime) -> DataFrame:

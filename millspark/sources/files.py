@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millspark.session import is_local
+
 
 class Folder:
     """A folder on HDFS, an object store or a mounted disk, through Spark's own Hadoop client."""
@@ -84,7 +86,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.partition("[")[0] != "local":
+        if shared is None and not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="millspark-"))
     return context.getCheckpointDir()

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from millspark.operators.joins import matching, not_matching
-from millspark.operators.keyed import upsert
+from millspark.operators.joins import matching
+from millspark.operators.keyed import mentioned_keys, upsert
 from millspark.sources.files import Folder, WorkFolder
 from millspark.sources.partitions import TimeLayout, day_folders
 from millspark.sources.schemas import LONG, TEXT
@@ -80,8 +80,9 @@ class ParquetTable:
         names = []
         if self.layout:
             rows, names = rows.withColumns(self.layout.values()), self.layout.names
-        writer = self._distribute(rows, names).write.format("parquet")
-        return writer.partitionBy(*names, *extra_partitions)
+        if names or extra_partitions:
+            rows = self._distribute(rows, names)
+        return rows.write.format("parquet").partitionBy(*names, *extra_partitions)
 
     def _distribute(self, rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
         """Rebalancing gives a quiet hour one file and spreads a busy one over many tasks."""
@@ -138,15 +139,25 @@ class StoredTable(ParquetTable):
             staging.keep(rows.select(*self.schema.names), "rows")
             self._commit(staging, whole=True)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that `rows` fall into as `combine(stored rows, rows)`."""
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Rewrite the partitions that `rows` fall into as `combine(stored rows, rows)`.
+
+        Before any stored row is given up, `verify` sees the staged rows and may raise.
+        """
         if not self.exists():
             self._first_load(combine(self.read(), rows))
             return
         with self._staging() as staging:
             rows = staging.keep(rows)
             stored = self.read(self._folders(rows))
-            staging.keep(combine(stored, rows).select(*self.schema.names), "rows")
+            staged = staging.keep(combine(stored, rows).select(*self.schema.names), "rows")
+            if verify:
+                verify(staged)
             self._commit(staging, whole=self.layout is None)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
@@ -171,20 +182,18 @@ class StoredTable(ParquetTable):
         """
         with self._staging() as staging:
             rows = staging.keep(rows.select(*self.schema.names))
-            replaced = rows.select(*keys)
             if delete is not None:
                 delete = staging.keep(delete.select(*keys))
-                replaced = replaced.unionByName(delete)
 
             folders, vacated = self._folders(rows), set()
             if self.layout and self.layout.column not in keys:
-                vacated = self._folders(matching(self.read(), replaced, keys)) - folders
+                replaced = matching(self.read(), mentioned_keys(keys, rows, delete), keys)
+                vacated = self._folders(replaced) - folders
             elif self.layout and delete is not None:
                 vacated = self._folders(delete) - folders
 
             before = self.read(folders | vacated if self.layout else None)
-            kept = before if delete is None else not_matching(before, delete, keys)
-            yield Change(before, staging.keep(upsert(kept, rows, keys), "rows"))
+            yield Change(before, staging.keep(upsert(before, rows, keys, delete), "rows"))
             self._commit(staging, whole=self.layout is None, vacated=vacated)
 
     def _folders(self, rows: DataFrame) -> set[str] | None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from millspark.functions.cleaning import is_set, known_time
 from millspark.functions.columns import not_null
 from millspark.functions.timestamps import HOUR, floor_time, period_number, period_start
+from millspark.operators.joins import lookup
 from millspark.plans.coil_records import current_after
 from millspark.sources import schemas
 from millspark.sources.files import scratch_folder, target_or_scratch
@@ -72,7 +73,7 @@ def match_coil_events(
         .withColumn("slot", period_number("recorded_at", tolerance))
     )
     if only is not None:
-        measured = measured.join(only, ["coil_id", "slot"], "left_semi")
+        measured = lookup(measured, only, ["coil_id", "slot"], "left_semi")
     tracked = (
         _in_nearby_slots(events.where(F.col("side") == "tracking"), tolerance)
         .drop("eject_timestamp_utc")
@@ -85,7 +86,10 @@ def match_coil_events(
         & (F.col("slot") == F.col("tracked_slot"))
         & (F.abs(F.col("recorded_at") - F.col("tracked_at")) <= tolerance)
     )
-    return measured.join(tracked, partners, "left").select(
+    # Unlike a left join, an inner join can be split where the tracking side repeats.
+    alone = measured.join(tracked.distinct(), partners, "left_anti")
+    pairs = measured.join(tracked, partners).unionByName(alone, allowMissingColumns=True)
+    return pairs.select(
         "coil_id",
         "recorded_at",
         "tracked_at",

@@ -12,6 +12,7 @@ from millspark.functions.columns import is_true
 from millspark.functions.timestamps import seconds_between
 from millspark.operators.checks import RowRule, enforce
 from millspark.operators.intervals import join_intervals
+from millspark.operators.joins import salted_left_join
 from millspark.sources.plant import Plant
 from millspark.sources.schemas import STATION_TIMES
 from millspark.warehouse.staging import stage_conversion, stage_shift, stage_tracking
@@ -90,7 +91,7 @@ def with_tracking(
     conversion: DataFrame, tracking: DataFrame, standard_time: timedelta = STANDARD_TIME
 ) -> DataFrame:
     """Add tracking times and the attribution time. An untracked coil stays, with nulls."""
-    tracked = conversion.join(tracking, "coil_id", "left")
+    tracked = salted_left_join(conversion, tracking, "coil_id")
     return tracked.withColumn(ATTRIBUTION_TIME, attribution_time(standard_time))
 
 

@@ -7,6 +7,7 @@ from millspark.functions.cleaning import is_set
 from millspark.functions.columns import not_null
 from millspark.functions.timestamps import HOUR, period_number
 from millspark.operators.graphs import trace_roots
+from millspark.operators.joins import lookup
 from millspark.operators.keyed import greatest_per_key
 from millspark.operators.sequences import find_runs, scan_in_order
 from millspark.sources.files import target_or_scratch
@@ -60,7 +61,7 @@ def remake_lineage(plans: DataFrame) -> DataFrame:
     )
     traced = trace_roots(links)
     families = traced.groupBy("root").agg(F.count("*").alias("family_size"))
-    return traced.join(families, "root", "left").select(
+    return lookup(traced, families, ["root"]).select(
         F.col("node").alias("coil_id"),
         F.col("root").alias("root_coil_id"),
         F.col("depth").cast("int"),

@@ -4,6 +4,7 @@ Bad rows are reported and never dropped, because dropping a coil would falsify t
 figures without anyone noticing.
 """
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millspark.functions.timestamps import utc_now
 from millspark.operators.checks import (
     DataTestError,
     RowRule,
@@ -25,7 +27,7 @@ from millspark.operators.checks import (
     row_violations,
     unique,
 )
-from millspark.sources.files import target_or_scratch
+from millspark.sources.files import Folder, target_or_scratch
 from millspark.sources.plant import Plant
 from millspark.sources.publishing import publish_table
 from millspark.warehouse.coils import ATTRIBUTION_TIME, MASS_BALANCE
@@ -94,9 +96,12 @@ class QualityVerdict:
 def assess_quality(
     relations: Mapping[str, DataFrame], target: str, rules: Rules = WAREHOUSE_RULES
 ) -> QualityVerdict:
-    """Evaluate `rules`, store their counts under `target` and log whether the run passed."""
+    """Evaluate `rules`, and store their counts and whether the run passed under `target`."""
     report = publish_table(quality_report(relations, rules), target, "quality", "test_results")
     verdict = QualityVerdict(report, failed_rules(report))
+    status = {"status": "passed" if verdict.passed else "failed", "failures": verdict.failures}
+    runs = Folder(report.sparkSession, f"{target}/quality/runs")
+    runs.write_marker(f"{utc_now():%Y%m%dT%H%M%S.%f}.json", json.dumps(status, indent=2))
     if verdict.passed:
         log.info("data tests passed")
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millspark.functions.keys import surrogate_key
 from millspark.functions.timestamps import instant, time_text
 from millspark.operators.history import current_versions, snapshot_scd2
+from millspark.operators.joins import lookup
 from millspark.warehouse.staging import SHIFT_COLUMNS, as_is, stage
 
 SHIFT_PERIOD = ["shift_id", "shift_start", "shift_end"]
@@ -40,7 +41,7 @@ def split_ambiguous(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where(F.col("least") == F.col("greatest"))
         .select(*_SHIFT_IN_EXTRACT, "least.*")
     )
-    return clear, extracts.join(clear, _SHIFT_IN_EXTRACT, "left_anti")
+    return clear, lookup(extracts, clear, _SHIFT_IN_EXTRACT, "left_anti")
 
 
 def shift_history(history: DataFrame | None, extracts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millspark.functions.timestamps import HOUR, MINUTE
 from millspark.operators.graphs import connected_components, trace_roots
 from millspark.operators.intervals import join_intervals, split_intervals
+from millspark.operators.joins import salted_left_join
 from millspark.operators.keyed import greatest_per_key, upsert
 from millspark.operators.percentiles import (
     interpolated_percentile,
@@ -176,6 +177,14 @@ def test_upsert_replaces_whole_rows_and_matches_null_keys(spark):
     assert bag(upsert(stored, updates, ["k"])) == bag([(1, 1), (2, None), (None, 5), (3, 6)])
 
 
+def test_salting_does_not_change_a_left_join(spark):
+    left = frame(spark, "k int, a int", [(1, 1), (1, 1), (2, 2), (3, 3), (4, 4), (None, 5)])
+    repeats = [(1, 0)] * 9 + [(2, n) for n in range(5)] + [(3, None), (9, 9)] + [(None, 0)] * 9
+    right = frame(spark, "k int, b int", repeats).repartition(3)
+    salted = salted_left_join(left, right, "k", hot_rows=3, salts=16)
+    assert bag(salted) == bag(left.join(right, "k", "left"))
+
+
 def test_roots_are_found_through_long_chains_and_loops_are_not(spark):
     chain = [(node, node - 1 if node else None) for node in range(300)]
     loops = [(1000, 1001), (1001, 1002), (1002, 1000), (1003, 1000), (2000, 2001), (2001, 2000)]

@@ -21,7 +21,7 @@ EVERY_PLANT = pytest.mark.parametrize("plant", ["sample_plant", "hostile_plant",
 @EVERY_PLANT
 def test_quantiles_are_values_of_the_series_at_nearly_the_right_rank(request, spark, plant):
     source = request.getfixturevalue(plant)
-    listed = f"SELECT device_id, signal_id, list(value) AS v FROM {sql.FINITE_READINGS} GROUP BY ALL"
+    listed = f"SELECT device_id, signal_id, v: list(value) FROM {sql.FINITE_READINGS} GROUP BY ALL"
     series = {(r["device_id"], r["signal_id"]): r["v"] for r in run_sql(listed, source).to_pylist()}
     found = volume.run_approx_signal_quantiles(spark, source).collect()
     assert len(found) == len(series)

@@ -61,6 +61,15 @@ def test_a_change_that_fails_to_compute_leaves_the_table_as_it_was(table):
     assert bag(table.read()) == bag(ROWS)
 
 
+def test_a_merge_that_fails_its_verification_is_not_published(spark, table):
+    def refuse(staged):
+        raise ValueError(f"{staged.count()} rows")
+
+    with pytest.raises(ValueError, match="3 rows"):
+        table.merge(frame(spark, SCHEMA, ROWS[:1]), lambda old, new: old.unionByName(new), refuse)
+    assert bag(table.read()) == bag(ROWS)
+
+
 def test_a_change_cut_short_while_publishing_is_completed_once(spark, table):
     with stopping_before_writing("target"):
         table.upsert(frame(spark, SCHEMA, [("a", at("09:10"), 7)]), ["key"])

@@ -1,4 +1,5 @@
 import hashlib
+import json
 from decimal import Decimal
 from pathlib import Path
 
@@ -71,9 +72,11 @@ def test_the_build_fails_exactly_the_rules_that_its_coils_break(build):
         build.quality.raise_if_failed()
 
 
-def test_sound_coils_pass_a_strict_run(spark, tmp_path):
+def test_sound_coils_pass_a_strict_run(spark, tmp_path, target):
     source = write_plant(tmp_path, r_cnvact=CONVERSION[:2], r_trkact=TRACKING[:2], r_shift=ROSTER)
-    assert run_quality_report(spark, source, strict=True).where("passed").count() == 26
+    assert run_quality_report(spark, source, target, strict=True).where("passed").count() == 26
+    (status,) = Path(target).glob("quality/runs/*.json")
+    assert json.loads(status.read_text()) == {"status": "passed", "failures": []}
 
 
 def test_a_later_build_after_a_stop_completes_with_the_same_keys(spark, source, build, target):
