@@ -18,6 +18,7 @@ from millspark.functions.timestamps import naive_utc
 from millspark.operators.checks import DataTestError
 from millspark.plans.file_ingestion import load_signal_lake
 from millspark.plans.lake_upkeep import compact_signal_lake
+from millspark.plans.minute_tables import refresh_lake_lookback
 from millspark.plans.shift_snapshot import StaleRunError
 from millspark.session import build_session
 from millspark.sources.lake import read_signals
@@ -45,7 +46,8 @@ _OPTION_KINDS = {
 
 def find_jobs() -> dict[str, Job]:
     """The jobs on a lake, every `run_<name>` as `<name>`, and every stream's `start_<name>`."""
-    jobs = {job.__name__: job for job in (load_signal_lake, compact_signal_lake, read_signals)}
+    lake_jobs = (load_signal_lake, refresh_lake_lookback, compact_signal_lake, read_signals)
+    jobs = {job.__name__: job for job in lake_jobs}
     for found in pkgutil.walk_packages(millspark.__path__, "millspark."):
         module = importlib.import_module(found.name)
         for name, job in inspect.getmembers(module, inspect.isfunction):

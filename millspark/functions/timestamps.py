@@ -40,6 +40,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(naive_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def during(time: ColumnOrName, start: datetime, end: datetime) -> Column:
+    """Whether `start <= time < end`."""
+    return (as_column(time) >= instant(start)) & (as_column(time) < instant(end))
+
+
 def in_utc(zoned: ColumnOrName) -> Column:
     """A zoned timestamp, such as a file's modification time, as a plant time."""
     return instant(datetime(1970, 1, 1)) + F.lit(MICROSECOND) * F.unix_micros(zoned)

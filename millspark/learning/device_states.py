@@ -1,6 +1,6 @@
 """How devices behave in temperature and pressure together: usual states and unusual minutes."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ ANOMALY_SCORE = 9.21
 # A signal that deviates less than this is constant.
 _MIN_DEVIATION = 1e-6
 
+# Four clusters leave 36% of a round cloud's scatter within them, and three leave 46%.
+_GOOD_SHARE = 0.45
+_MAX_STARTS = 4
+
 
 def operating_points(signals: DataFrame) -> DataFrame:
     """The mean temperature and pressure of each device and minute that has both."""
@@ -34,6 +38,18 @@ def _offset(axis: str) -> Column:
     return F.col(axis) - F.col(f"{axis}_mean")
 
 
+def _fit_clusters(features: DataFrame, states: int, good_cost: float) -> KMeansModel:
+    """K-means can waste a centre on a few spikes, so a poor fit is tried again from other seeds."""
+    fits = []
+    for seed in range(_MAX_STARTS):
+        # The block solver fails when there are fewer distinct points than states.
+        learner = KMeans(k=states, seed=seed, tol=1e-2, solver="row", predictionCol="state_no")
+        fits.append(learner.fit(features))
+        if fits[-1].summary.trainingCost <= good_cost:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def cluster_operating_states(
     points: DataFrame, run: TrainingRun, states: int = 4, min_minutes: int = 10
 ) -> DataFrame:
@@ -59,22 +75,16 @@ def cluster_operating_states(
         )
     )
     inputs = [f"{axis}_z" for axis in AXES]
-    model = run.fit(
-        [
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            # The block solver fails when there are fewer distinct points than states.
-            KMeans(k=states, seed=0, tol=1e-2, solver="row", predictionCol="state_no"),
-        ],
-        with_prior(scaled, dict.fromkeys(inputs, 0.0)),
-    )
-    labelled = model.transform(scaled).drop("features")
-
-    scatter = F.count("*") * sum(F.var_pop(name) for name in inputs)
-    within = labelled.groupBy("state_no").agg(scatter.alias("scatter")).agg(F.sum("scatter"))
-    share = scaled.agg(scatter.alias("overall")).select(F.try_divide(within.scalar(), "overall"))
-    centres = [centre.tolist() for centre in model.stages[-1].clusterCenters()]
-    run.record({"share_of_scatter_within_states": share.first()[0]}, centres=centres)
-    return labelled
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    training = with_prior(scaled, dict.fromkeys(inputs, 0.0))
+    scatter = training.agg(F.count("*") * sum(map(F.var_pop, inputs))).first()[0]
+    clusters = _fit_clusters(assembler.transform(training), states, _GOOD_SHARE * scatter)
+    model = run.fit([assembler, clusters], training)
+
+    share = clusters.summary.trainingCost / scatter if scatter else None
+    centres = [centre.tolist() for centre in clusters.clusterCenters()]
+    run.record({"share_of_scatter_within_states": share}, centres=centres)
+    return model.transform(scaled).drop("features")
 
 
 def fit_device_behaviour(points: DataFrame, min_minutes: int = 20) -> DataFrame:

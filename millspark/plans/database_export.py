@@ -54,4 +54,4 @@ def run_export_minutes_to_database(
         types = {"createTableColumnTypes": ", ".join(f"{name} VARCHAR({size})" for name in SERIES)}
         export_jdbc(rows, url, table, {**types, **(properties or {})}, connections)
         cuts = cut_points(rows, "latest_batch_id", connections)
-    return read_jdbc(spark, url, table, properties, "latest_batch_id", cuts)
+    return read_jdbc(spark, url, table, properties, '"latest_batch_id"', cuts)

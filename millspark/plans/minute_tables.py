@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millspark import defaults
-from millspark.functions.timestamps import MINUTE, instant, utc_now
+from millspark.functions.timestamps import MINUTE, during, utc_now
 from millspark.operators.checks import DataTestError, failed_rules, quality_report, required, unique
 from millspark.signals.manifest import FAILED, LOADED, with_status
 from millspark.signals.minutes import (
@@ -35,6 +35,7 @@ from millspark.signals.readings import (
     with_arrival,
 )
 from millspark.sources.files import materialize, target_or_scratch
+from millspark.sources.lake import read_signals
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import Plant
 from millspark.sources.publishing import publish_table
@@ -101,15 +102,24 @@ def lookback_range(now: datetime, minutes: int = LOOKBACK_MINUTES) -> tuple[date
 def refresh_lookback(
     table: StoredTable, signals: DataFrame, now: datetime, minutes: int = LOOKBACK_MINUTES
 ) -> None:
-    """Recompute and upsert the statistics of the last `minutes`. Older readings are not seen.
+    """Recompute and upsert the statistics of the last `minutes`. Older readings are not seen."""
+    recent = signals.where(during(EVENT_TIME, *lookback_range(now, minutes)))
+    table.upsert(minute_statistics(recent, now), BUCKET)
 
-    For a lake, pass `read_signals` of the `lookback_range` to open only those hours.
-    """
+
+def refresh_lake_lookback(
+    spark: SparkSession,
+    lake: str,
+    target: str,
+    now: datetime | None = None,
+    minutes: int = LOOKBACK_MINUTES,
+) -> DataFrame:
+    """Recompute and return the latest minutes of a signal lake, opening only their hours."""
+    now = now or utc_now()
     start, end = lookback_range(now, minutes)
-    recent = signals.where(
-        (F.col(EVENT_TIME) >= instant(start)) & (F.col(EVENT_TIME) < instant(end))
-    )
-    table.upsert(minute_statistics(recent, now), BUCKET)
+    table = statistics_table(spark, target)
+    refresh_lookback(table, read_signals(spark, lake, start, end), now, minutes)
+    return read_statistics(table).where(during(EVENT_MINUTE, start, end))
 
 
 def repair_minutes(table: StoredTable, signals: DataFrame, now: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from millspark import defaults
 from millspark.plans.shift_snapshot import ShiftSnapshot
 from millspark.sources.files import scratch_folder, target_or_scratch
 from millspark.sources.plant import Plant
-from millspark.sources.publishing import publish_table, publish_view
+from millspark.sources.publishing import publish_table, publish_view, register_table
 from millspark.warehouse.coils import attributed_coils, split_unmatched
 from millspark.warehouse.marts import FACT_LAYOUT, hourly_production
 from millspark.warehouse.models import CoilModels
@@ -103,12 +103,19 @@ def run_build_warehouse(
     target: str | None = None,
     as_of: datetime = defaults.RUN_TIME,
     strict: bool = False,
+    register: bool = False,
 ) -> DataFrame:
     """Build and test the whole warehouse, and count the rows of each relation.
 
-    With `strict`, a failed data test raises after everything has been published.
+    With `strict`, a failed data test raises after everything has been published. With `register`,
+    the stored tables are also listed in the catalog, as in `marts.dim_shift`.
     """
-    build = build_warehouse(spark, source, target_or_scratch(spark, target), as_of)
+    target = target_or_scratch(spark, target)
+    build = build_warehouse(spark, source, target, as_of)
+    if register:
+        for layer in STORED_LAYERS:
+            for name in LAYERS[layer]:
+                register_table(spark, target, layer, name)
     if strict:
         build.quality.raise_if_failed()
     return build.inventory()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millspark import defaults
 from millspark.functions.columns import not_null
-from millspark.functions.timestamps import DAY, HOUR, SECOND, WEEK, instant, seconds_between
+from millspark.functions.timestamps import DAY, HOUR, SECOND, WEEK, during, instant, seconds_between
 from millspark.sources.plant import Plant
 from millspark.warehouse.coils import STANDARD_TIME
 from millspark.warehouse.marts import (
@@ -90,7 +90,7 @@ def hourly_trend(report: DataFrame, start: datetime, end: datetime) -> DataFrame
         report.select(F.col("hour").alias("made_in"), "coil_count", "coil_weight")
         .withColumn("lag", F.explode(F.lit([*range(day), week])))
         .withColumn("hour", F.col("made_in") + F.lit(HOUR) * lag)
-        .where((F.col("hour") >= instant(start)) & (F.col("hour") < instant(end)))
+        .where(during("hour", start, end))
     )
 
     def weight(counts: Column) -> Column:

@@ -170,7 +170,7 @@ LINE_EFFECTIVENESS = f"""
                {seconds("coiled_at", "least(next_at, coiled_at + to_minutes(10), shift_end)")}
            )::DECIMAL(18, 6),
            availability: running_seconds / {seconds("shift_start", "shift_end")},
-           performance: least(coil_count * 90 / running_seconds, 1),
+           performance: least(coil_count * 165 / running_seconds, 1),
            quality: 1 - rejected_count / coil_count,
            effectiveness: availability * performance * quality
     FROM cycles JOIN {WORKED_SHIFTS} ON shift_start <= coiled_at AND coiled_at < shift_end

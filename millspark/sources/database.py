@@ -1,6 +1,7 @@
 """Exchanging tables with a relational database over JDBC."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,43 @@ def read_jdbc(
     table: str,
     properties: Mapping[str, str] | None = None,
     split_by: str | None = None,
-    cuts: Sequence[int] = (),
+    cuts: Sequence[int | datetime] = (),
 ) -> DataFrame:
-    """Read a table, over one connection for each range between the rising `cuts` of `split_by`."""
+    """Read a table over one connection for each range between the rising `cuts`.
+
+    `split_by` is the column that they cut, written as the database's SQL expects it.
+    """
+    bounds = [_literal(cut) for cut in cuts]
     ranges = None
-    if cuts:
-        column = f'"{split_by}"'
+    if bounds:
         ranges = [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
+            f"{split_by} < {bounds[0]} OR {split_by} IS NULL",
+            *(f"{split_by} >= {low} AND {split_by} < {high}" for low, high in pairwise(bounds)),
+            f"{split_by} >= {bounds[-1]}",
         ]
     settings = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})}
     return spark.read.jdbc(url, table, predicates=ranges, properties=settings)
 
 
+def read_jdbc_by_time(
+    spark: SparkSession, url: str, table: str, time: str, connections: int = 8
+) -> DataFrame:
+    """Read a whole table over several connections, each taking an equal span of column `time`."""
+    # Clocks reset to 1970 would stretch the spans. Their rows go with the first, as nulls do.
+    extent = f"""(
+        SELECT MIN({time}) AS earliest, MAX({time}) AS latest FROM {table}
+        WHERE {time} >= {_literal(datetime(1971, 1, 1))}
+    ) extent"""
+    earliest, latest = read_jdbc(spark, url, extent).first()
+    parts = range(1, connections) if earliest else ()
+    cuts = [earliest + (latest - earliest) * part / connections for part in parts]
+    return read_jdbc(spark, url, table, split_by=time, cuts=cuts)
+
+
+def _literal(value: int | datetime) -> str:
+    return f"{{ts '{value:%Y-%m-%d %H:%M:%S}'}}" if isinstance(value, datetime) else str(value)
+
+
 def export_jdbc(
     rows: DataFrame,
     url: str,

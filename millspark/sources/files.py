@@ -84,11 +84,12 @@ def scratch_root(spark: SparkSession) -> str:
     executors could not see one another's files there.
     """
     context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{shared.rstrip('/')}/millspark-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not is_local(context.master):
+        if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="millspark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="millspark-"))
     return context.getCheckpointDir()
 
 

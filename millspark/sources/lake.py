@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
-from millspark.functions.timestamps import MICROSECOND, in_utc, instant, naive_utc
+from millspark.functions.timestamps import MICROSECOND, during, in_utc, naive_utc
 from millspark.sources import schemas
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.tables import ParquetTable
@@ -55,10 +55,9 @@ class SignalLake(ParquetTable):
             for moment in map(naive_utc, (start, end - MICROSECOND))
         )
         hours = (f"{day}/hour={hour:02}" for day in self.folder.names() for hour in range(24))
-        time = F.col("event_timestamp")
         return (
             self.scan([folder for folder in hours if first <= folder <= last])
-            .where((time >= instant(start)) & (time < instant(end)))
+            .where(during("event_timestamp", start, end))
             .withColumns({"dt": F.col("dt").cast("date"), "hour": F.col("hour").cast("int")})
         )
 

@@ -4,9 +4,20 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from millspark.sources import schemas
+from millspark.sources.database import read_jdbc, read_jdbc_by_time
+from millspark.sources.files import materialize
+
+# Where the plant's database keeps a table, and the time column that splits the reading of it.
+_DATABASE_TABLES = {
+    "r_cnvact": ("history.r_cnvact", "gt_historykeytm"),
+    "r_trkact": ("history.r_trkact", "gt_historykeytm"),
+    "r_pdi": ("history.r_pdi", "gt_historykeytm"),
+    "r_shift": ("operations.r_shift", None),
+    "signals": ("signals", "event_timestamp"),
+}
 
 
 class SchemaError(ValueError):
@@ -42,18 +53,39 @@ def read_catalog_source(spark: SparkSession, table: str, schema: StructType) ->
     return conform(spark.table(table), schema, table)
 
 
+def read_database_source(spark: SparkSession, url: str, name: str, schema: StructType) -> DataFrame:
+    """Copy a plant table from its database to scratch space, converting numeric types.
+
+    Jobs scan a table more than once. The copy spares the live database those scans and gives them
+    all the same rows.
+    """
+    table, time = _DATABASE_TABLES.get(name, (name, None))
+    rows = read_jdbc_by_time(spark, url, table, time) if time else read_jdbc(spark, url, table)
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    numbers = {
+        field.name: rows[field.name].cast(field.dataType)
+        for field in schema
+        if field.name in numeric and isinstance(field.dataType, NumericType)
+    }
+    return materialize(conform(rows.withColumns(numbers), schema, table))
+
+
 @dataclass(frozen=True)
 class Plant:
-    """A folder with one `NAME.parquet` file or directory per table; each is opened on first use."""
+    """The plant's tables, each opened on first use.
+
+    `source` is a folder with one `NAME.parquet` file or directory per table, or the `jdbc:` address
+    of the plant's database.
+    """
 
     spark: SparkSession
     source: str
 
-    def location(self, name: str) -> str:
-        return f"{self.source}/{name}.parquet"
-
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return read_source(self.spark, self.location(name), schema)
+        if str(self.source).startswith("jdbc:"):
+            return read_database_source(self.spark, self.source, name, schema)
+        return read_source(self.spark, f"{self.source}/{name}.parquet", schema)
 
     @cached_property
     def conversion(self) -> DataFrame:

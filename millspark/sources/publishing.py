@@ -1,6 +1,6 @@
 """Make models available by layer: to SQL in this session, and to everyone as stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.tables import StoredTable
@@ -20,3 +20,17 @@ def publish_table(
     table = StoredTable(rows.sparkSession, f"{target}/{layer}/{name}", rows.schema, layout)
     table.replace(rows)
     return publish_view(table.read(), layer, name)
+
+
+def register_table(spark: SparkSession, target: str, layer: str, name: str) -> None:
+    """List a published table in the catalog as `<layer>.<name>`, for clients in other sessions.
+
+    The entry only points at the files. Register again after a change, to update its partitions.
+    """
+    table = f"`{layer}`.`{name}`"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, f"{target}/{layer}/{name}", "parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)

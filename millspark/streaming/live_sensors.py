@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from millspark.signals.readings import (
 from millspark.sources import schemas
 from millspark.sources.files import scratch_folder, target_or_scratch
 from millspark.sources.partitions import TimeLayout
-from millspark.sources.plant import Plant, read_source
+from millspark.sources.plant import Plant
 from millspark.sources.schemas import LONG, NUMBER, TEXT, TIME, schema_of
 from millspark.sources.tables import LoadLog, StoredTable
 from millspark.streaming.runtime import (
@@ -258,21 +259,21 @@ def limit_alarms(spark: SparkSession, target: str) -> StoredTable:
 def start_limit_alarms(
     spark: SparkSession,
     signals: str,
-    catalog: str,
+    source: str,
     target: str,
     pace: Pace = UNTIL_CAUGHT_UP,
     min_breaches: int = 3,
 ) -> StreamingQuery:
     """Raise an alarm for each series and minute with limit breaches at `min_breaches` instants.
 
-    Counting instants keeps a resent spike from raising an alarm. The catalog at the path `catalog`
-    is read for every micro-batch, so new limits apply without a restart.
+    Counting instants keeps a resent spike from raising an alarm. The catalog of the plant at
+    `source` is read for every micro-batch, so new limits apply without a restart.
     """
     alarms, by_day = limit_alarms(spark, target), TimeLayout(EVENT_TIME)
     breaches = LoadLog(spark, f"{target}/live/limit_breaches", schemas.SIGNALS, by_day)
 
     def apply(readings: DataFrame, number: int) -> None:
-        limits = read_source(spark, catalog, schemas.SIGNAL_CATALOG)
+        limits = Plant(spark, source).catalog
         breaching = finite_readings(readings).join(limits, SERIES).where(limit_side().isNotNull())
         with scratch_folder(spark) as scratch:
             new = scratch.keep(breaching.select(*schemas.SIGNALS.names))
@@ -294,14 +295,12 @@ def start_limit_alarms(
     return start_stream(stream, apply, f"{target}/checkpoints/limit_alarms", pace)
 
 
-def _replay_signals(
-    spark: SparkSession, source: str, start: Callable[..., StreamingQuery], **options: object
-) -> str:
+def _replay_signals(spark: SparkSession, source: str, start: Callable[..., StreamingQuery]) -> str:
     """Stream the signals table through a job, and return the target that holds its tables."""
     target = target_or_scratch(spark, None)
     incoming = f"{target}/incoming"
     feed = Feed.into(incoming, deliveries(Plant(spark, source).signals, "batch_id"))
-    replay(lambda: start(spark, signals=incoming, target=target, **options), feed)
+    replay(lambda: start(spark, signals=incoming, target=target), feed)
     return target
 
 
@@ -324,12 +323,11 @@ def run_stream_latest_values(
     spark: SparkSession, source: str, as_of: datetime = defaults.PERIOD_END
 ) -> DataFrame:
     """Stream all readings into a board of latest values that shows which series went quiet."""
-    target = _replay_signals(spark, source, start_latest_values, as_of=as_of)
+    target = _replay_signals(spark, source, partial(start_latest_values, as_of=as_of))
     return value_board(latest_readings(spark, target).read(), Plant(spark, source).catalog, as_of)
 
 
 def run_stream_limit_alarms(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings into alarms for the minutes in which a sensor kept breaking a limit."""
-    catalog = Plant(spark, source).location("signal_catalog")
-    target = _replay_signals(spark, source, start_limit_alarms, catalog=catalog)
+    target = _replay_signals(spark, source, partial(start_limit_alarms, source=source))
     return limit_alarms(spark, target).read()

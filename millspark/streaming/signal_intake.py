@@ -71,6 +71,13 @@ def incomplete_readings(spark: SparkSession, target: str) -> LoadLog:
     return LoadLog(spark, f"{target}/quarantine/incomplete_readings", schemas.SIGNALS)
 
 
+def _first_copies(readings: DataFrame) -> DataFrame:
+    # The value is taken from a copy because, as a grouping key, -0.0 would come out as 0.0.
+    copies = readings.groupBy(*SERIES, EVENT_TIME, F.col("value").alias("compared"))
+    first = copies.agg(F.min("value").alias("value"), F.min("batch_id").alias("batch_id"))
+    return first.drop("compared")
+
+
 def start_reading_deduplication(
     spark: SparkSession, signals: str, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
@@ -84,8 +91,7 @@ def start_reading_deduplication(
     def apply(readings: DataFrame, number: int) -> None:
         quarantine.append(readings.where(~is_complete()), number)
         with scratch_folder(spark) as scratch:
-            copies = readings.where(is_complete()).groupBy(*_READING)
-            unseen = copies.agg(F.min("batch_id").alias("batch_id"))
+            unseen = _first_copies(readings.where(is_complete()))
             if cleaned.exists():
                 unseen = scratch.keep(unseen)
                 earlier = cleaned.scan(LAKE_LAYOUT.folders(unseen)).where(F.col("load") != number)

@@ -7,6 +7,7 @@ import pytest
 
 from millspark.plans.file_ingestion import SignalIngestion, run_ingest_pending_files
 from millspark.plans.lake_upkeep import LakeCompaction
+from millspark.plans.minute_tables import refresh_lake_lookback
 from millspark.signals.minutes import minute_statistics
 from millspark.sources.lake import SignalLake, read_signals
 from millspark.sources.schemas import SIGNALS
@@ -52,7 +53,7 @@ def assert_minutes_hold(ingestion, readings):
     assert bag(ingestion.minutes.read().drop("updated_at")) == bag(expected.drop("updated_at"))
 
 
-def test_a_range_read_opens_only_its_hours(spark, lake):
+def test_a_range_read_and_a_lookback_open_only_their_hours(spark, lake, target):
     times = [at("09:59:59"), at("10:29:59"), at("10:30"), at("11:59:59"), at("12:00"), None]
     SignalLake(spark, lake).append(frame(spark, SIGNALS, [reading(time, 1) for time in times]))
     # Unreadable bytes, made up for the test, prove that the neighbouring hours stay closed.
@@ -60,6 +61,8 @@ def test_a_range_read_opens_only_its_hours(spark, lake):
         Path(f"{lake}/dt=2024-01-01/hour={hour}/trap.parquet").write_text("not parquet")
     found = read_signals(spark, lake, at("10:30"), at("12:00"))
     assert bag(found, "event_timestamp", "hour") == bag([(at("10:30"), 10), (at("11:59:59"), 11)])
+    refreshed = refresh_lake_lookback(spark, lake, target, now=at("10:44:40"))
+    assert bag(refreshed, "event_time_minute") == bag([(at("10:29"),), (at("10:30"),)])
 
 
 @pytest.mark.parametrize("streamed", [False, True])

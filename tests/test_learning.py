@@ -18,7 +18,6 @@ from millspark.learning.coil_outcomes import (
 from millspark.learning.device_states import run_cluster_operating_states
 from millspark.learning.forecast import run_forecast_signals
 from millspark.learning.reject_causes import run_explain_rejections
-from millspark.signals.sql import COIL_SIGNAL_FEATURES
 from millspark.warehouse.sql import LATEST_CONVERSION
 from tests.background import started_for_module
 from tests.comparison import assert_same_rows, run_sql
@@ -56,14 +55,18 @@ def altered_plant(sample_plant, tmp_path_factory):
         row["b_isrejected"] = {0: 1, 1: 0}.get(row["b_isrejected"])
     for row in since(tables["r_cnvact"], "gt_historykeytm", defaults.SIGNAL_MODELS_TRAINED_UNTIL):
         row["f_fmdelthkave"] = 99.0
-    # Only coils rolled without sensor data, so that the inputs of the thickness model stay.
-    sensed = set(run_sql(COIL_SIGNAL_FEATURES, sample_plant)["coil_id"].to_pylist())
-    for row in since(tables["r_trkact"], "gt_fceextracttm", defaults.COIL_MODELS_TRAINED_UNTIL):
-        if row["c_coilid"] not in sensed:
-            row["gt_dczdotm"] = row["gt_fceextracttm"] + timedelta(minutes=1)
     return write_plant(tmp_path_factory.mktemp("altered"), **tables)
 
 
+@pytest.fixture(scope="module")
+def hurried_plant(sample_plant, tmp_path_factory):
+    """The sample plant with other process times for the coils that the models are scored on."""
+    tables = tables_of(sample_plant)
+    for row in since(tables["r_trkact"], "gt_fceextracttm", defaults.COIL_MODELS_TRAINED_UNTIL):
+        row["gt_dczdotm"] = row["gt_fceextracttm"] + timedelta(minutes=1)
+    return write_plant(tmp_path_factory.mktemp("hurried"), **tables)
+
+
 @pytest.fixture(scope="module")
 def spiked_plant(sample_plant, tmp_path_factory):
     """The sample plant with other values in one minute of every hour that is forecast."""
@@ -92,7 +95,7 @@ def stalled_plant(tmp_path_factory):
 @pytest.fixture(scope="module")
 def trained(request, spark, tmp_path_factory):
     """Gives the rows and the target folder of a job on a plant."""
-    names = (*PLANTS, "altered_plant", "spiked_plant", "stalled_plant")
+    names = (*PLANTS, "altered_plant", "hurried_plant", "spiked_plant", "stalled_plant")
     sources = {name: request.getfixturevalue(name) for name in names}
     folder = tmp_path_factory.mktemp("models")
 
@@ -122,8 +125,14 @@ def test_every_row_is_scored_and_the_run_is_recorded(request, trained, job, plan
     assert (record.parent / "pipeline" / "metadata").exists()
 
 
-@pytest.mark.parametrize("job", list(MODELS)[:3])
-@pytest.mark.parametrize("plant", ["altered_plant"])
+@pytest.mark.parametrize(
+    ("job", "plant"),
+    [
+        (run_predict_reject_risk, "altered_plant"),
+        (run_predict_thickness_from_signals, "altered_plant"),
+        (run_predict_process_duration, "hurried_plant"),
+    ],
+)
 def test_the_outcomes_of_scored_coils_influence_no_prediction(trained, job, plant):
     altered, original = trained(job, plant)[0], trained(job, "sample_plant")[0]
     with pytest.raises(AssertionError):

@@ -88,6 +88,6 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, target
 
     with patch.object(DataFrameWriter, "jdbc", load_with_retry):
         export_jdbc(rows, url, "numbers")
-        assert bag(read_jdbc(spark, url, "numbers", split_by="id", cuts=[1, 3])) == bag(rows)
+        assert bag(read_jdbc(spark, url, "numbers", split_by='"id"', cuts=[1, 3])) == bag(rows)
         with pytest.raises(ExportError, match="10 rows instead of 5"):
             export_jdbc(rows, url, "numbers", attempts=1)

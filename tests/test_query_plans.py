@@ -46,8 +46,9 @@ def test_the_warehouse_needs_no_broadcast(without_broadcasts, tiny_plant):
 
 def test_the_facts_read_each_coil_table_once_and_only_what_they_need(spark, tiny_plant):
     plan = final_plan(CoilModels.of(Plant(spark, tiny_plant)).fact_coil_completion)
-    scans = re.findall(r"FileScan parquet \[(c_coilid[^\]]*)\]", plan)
-    assert sorted(len(columns.split(",")) for columns in scans) == [3, 7]
+    scans = re.findall(r"FileScan parquet \[(c_coilid[^\]]*)\]", re.sub(r"#\d+", "", plan))
+    # Looking for hot coil ids reads that one column besides.
+    assert sorted(len(columns.split(",")) for columns in scans if columns != "c_coilid") == [3, 7]
 
 
 def test_latest_records_skip_the_columns_that_cannot_matter(spark, tiny_plant):

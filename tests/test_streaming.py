@@ -12,7 +12,7 @@ from millspark.streaming import live_coils, live_sensors, signal_intake, sql
 from millspark.streaming.runtime import Pace, deliveries
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopping_before_writing
-from tests.rows import EPOCH, at, bag, frame, reading, write_file
+from tests.rows import EPOCH, at, bag, frame, reading, write_file, write_plant
 from tests.small_mill import coil, tracked
 
 
@@ -113,12 +113,12 @@ def test_neither_an_old_nor_a_future_reading_displaces_the_latest(spark, inbox,
 
 def test_breaches_add_up_across_micro_batches_but_repeats_do_not(spark, tmp_path, inbox, target):
     limits = [{"device_id": "pump", "signal_id": "pressure", "low_limit": 0.0, "high_limit": 10.0}]
-    catalog = str(write_file(tmp_path / "catalog.parquet", schemas.SIGNAL_CATALOG, limits))
+    source = write_plant(tmp_path, signal_catalog=limits)
 
     def alarms(*readings):
         inbox.land(*(reading(at(clock), value) for clock, value in readings))
         run_and_replay(
-            lambda: live_sensors.start_limit_alarms(spark, inbox.path, catalog, target), target
+            lambda: live_sensors.start_limit_alarms(spark, inbox.path, source, target), target
         )
         return bag(live_sensors.limit_alarms(spark, target).read())
 

@@ -8,7 +8,7 @@ from millspark.sources import schemas
 from millspark.sources.files import scratch_folder, scratch_root
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import SchemaError, read_catalog_source, read_source
-from millspark.sources.publishing import publish_table, publish_view
+from millspark.sources.publishing import publish_table, publish_view, register_table
 from millspark.sources.schemas import INT, TEXT, TIME, schema_of
 from millspark.sources.tables import LoadLog, StoredTable
 from tests.faults import stopping_before_writing
@@ -106,6 +106,13 @@ def test_published_relations_are_visible_to_sql_by_layer(spark, target):
     assert bag(spark.read.parquet(f"{target}/marts/sizes")) == bag(ROWS[1:])
 
 
+def test_a_registered_table_follows_its_rebuilds(spark, target):
+    for rows in (ROWS, [("e", at("00:00", day=2), 5)]):
+        publish_table(frame(spark, SCHEMA, rows), target, "marts", "sizes", TimeLayout("time"))
+        register_table(spark, target, "marts", "sizes")
+        assert bag(spark.newSession().table("marts.sizes"), *SCHEMA.names) == bag(rows)
+
+
 def test_sources_are_read_in_declared_order_without_extra_columns(spark, tmp_path):
     path = str(write_file(tmp_path / "t.parquet", SCHEMA, ROWS[:1]))
     assert bag(read_source(spark, path, schema_of(size=INT, key=TEXT))) == bag([(1, "a")])
@@ -120,11 +127,13 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
 def test_scratch_space_is_given_back(spark):
     with scratch_folder(spark) as scratch:
         assert scratch.keep(spark.range(3)).count() == 3
-        assert scratch.path.startswith(spark.sparkContext.getCheckpointDir())
+        assert scratch.path.startswith(scratch_root(spark))
     assert not scratch.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_uses_its_shared_folder_and_is_refused_without_one():
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})
+    assert scratch_root(configured) == "hdfs:///x/millspark-app"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -4,11 +4,18 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from millspark.operators.checks import DataTestError
-from millspark.plans.warehouse_build import build_warehouse, run_split_unmatched
+from millspark.plans.database_export import embedded_database
+from millspark.plans.warehouse_build import (
+    build_warehouse,
+    run_hourly_production,
+    run_split_unmatched,
+)
 from millspark.reports.rejects import coil_quality_rating
 from millspark.sources import schemas
+from millspark.sources.database import export_jdbc
 from millspark.sources.plant import Plant, SchemaError
 from millspark.warehouse import staging
 from millspark.warehouse.models import CoilModels
@@ -89,6 +96,20 @@ def test_a_later_build_after_a_stop_completes_with_the_same_keys(spark, source,
     assert report.first()[0] == 5
 
 
+def test_the_warehouse_can_be_built_from_the_plants_database(spark, source, build, target):
+    url, plant = embedded_database(spark, target), Plant(spark, source)
+    spread = F.coalesce("gt_ejecttm", "gt_historykeytm")
+    tables = {
+        "history.r_cnvact": plant.conversion.withColumn("gt_historykeytm", spread),
+        "history.r_trkact": plant.tracking.withColumn("i_dcno", F.lit(1).cast("decimal(3,0)")),
+        "operations.r_shift": plant.roster,
+    }
+    for name, rows in tables.items():
+        export_jdbc(rows.toDF(*map(str.upper, rows.columns)), url, name)
+    report = run_hourly_production(spark, url, target, BUILT_AT)
+    assert bag(report) == bag(build.relations["agg_hourly_coil_production"])
+
+
 def test_a_bad_source_is_refused_before_anything_is_written(spark, tmp_path, target):
     source = write_plant(tmp_path, **TABLES)
     write_file(tmp_path / "r_trkact.parquet", schemas.ROSTER, [])
