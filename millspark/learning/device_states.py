@@ -23,7 +23,7 @@ ANOMALY_SCORE = 9.21
 # A signal that deviates less than this is constant.
 _MIN_DEVIATION = 1e-6
 
-# Four clusters leave 36% of a round cloud's scatter within them, and three leave 46%.
+# Four clusters leave 36% of a normal cloud's scatter within them, and three leave 46%.
 _GOOD_SHARE = 0.45
 _MAX_STARTS = 4
 

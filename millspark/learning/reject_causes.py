@@ -73,7 +73,7 @@ def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) ->
     """For each rejected coil, up to `causes` factors that raised its odds of rejection the most.
 
     A sparse logistic model is fitted to all verdicts. Its log-odds are a sum with one term per
-    factor, so `odds_ratio` is exactly how much the `observed` value, instead of the `typical` one,
+    factor, so `odds_ratio` says by how much the `observed` value, instead of the `typical` one,
     multiplies the modelled odds. These are associations to investigate, not proof. A coil with
     nothing against it gets the single factor 'unexplained'.
     """

@@ -106,7 +106,7 @@ class SignalIngestion:
         return with_status(self.manifest.read(), FAILED)
 
     def _register(self, listing: DataFrame, scratch: WorkFolder) -> DataFrame:
-        detected = detect_files(listing, self.manifest.read())
+        detected = detect_files(listing, self.manifest.recover().read())
         pending = scratch.keep(begin_files(detected, self.clock()))
         self.manifest.upsert(pending, ["source_file"])
         return pending
@@ -131,7 +131,7 @@ class SignalIngestion:
             self.misfiled.upsert(strays, strays.columns)
 
         folders = {place.belongs_in for place in visited}
-        if self.misfiled.exists():
+        if self.misfiled.recover().exists():
             elsewhere = self.misfiled.read().where(F.col("belongs_in").isin(sorted(folders)))
             folders |= {place.found_in for place in elsewhere.collect()}
         return folders

@@ -83,6 +83,8 @@ class LakeCompaction:
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite every hour that has new uploads, aiming at files of `file_bytes`."""
+        self.ledger.recover()
+        self.compacted.recover()
         with scratch_folder(self.spark) as scratch:
             new = _files(self.uploads).join(self.releasable_files(), "source_file", "left_anti")
             new = scratch.keep(new)

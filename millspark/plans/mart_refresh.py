@@ -38,8 +38,10 @@ class StoredMarts:
         )
 
     def rebuild(self, models: CoilModels) -> None:
-        self.completions.replace(models.fact_coil_completion)
-        self.rejections.replace(models.fact_coil_rejection)
+        with scratch_folder(self.spark) as scratch:
+            joined = models.joined_once(scratch.keep)
+            self.completions.replace(joined.fact_coil_completion)
+            self.rejections.replace(joined.fact_coil_rejection)
         self.report.replace(hourly_production(self.completions.read(), models.dim_shift))
 
     def refresh(self, models: CoilModels, delivered: DataFrame) -> None:
@@ -56,7 +58,7 @@ class StoredMarts:
                 models,
                 raw_conversion=matching(models.raw_conversion, touched, [COIL]),
                 raw_tracking=models.raw_tracking.join(touched, COIL, "left_semi"),
-            )
+            ).joined_once(scratch.keep)
             self.rejections.upsert(fresh.fact_coil_rejection, ["coil_id"], coils)
             with self.completions.upserting(fresh.fact_coil_completion, ["coil_id"], coils) as days:
                 old_and_new = matching(days.before.unionByName(days.after), coils, ["coil_id"])
@@ -97,7 +99,7 @@ def run_refresh_marts_incrementally(
     marts = StoredMarts(spark, target, models)
 
     is_old = is_true(F.col(RECORDED_AT) < instant(since))
-    if not marts.report.exists():
+    if not marts.report.recover().exists():
         conversion, tracking = plant.conversion.where(is_old), plant.tracking.where(is_old)
         marts.rebuild(replace(models, raw_conversion=conversion, raw_tracking=tracking))
     earlier = materialize(marts.report.read())

@@ -128,6 +128,7 @@ def repair_minutes(table: StoredTable, signals: DataFrame, now: datetime) -> Dat
     Returns them with their `stored_count` and `stored_avg` from before. Sound buckets keep their
     `updated_at`, and hours without a fault are not rewritten.
     """
+    table.recover()
     stored = table.read().select(
         *BUCKET, F.col("record_count").alias("stored_count"), F.col("avg_value").alias("stored_avg")
     )

@@ -53,14 +53,9 @@ class ShiftSnapshot:
             spark, f"{target}/quarantine/ambiguous_shifts", schemas.ROSTER_EXTRACTS
         )
 
-    def last_change(self) -> datetime | None:
-        if not self.history.exists():
-            return None
-        return self.history.read().agg(F.max("valid_from")).first()[0]
-
     def merge(self, extracts: DataFrame) -> None:
         """Apply one or more runs in time order. Repeating the latest run changes nothing."""
-        last_change = self.last_change()
+        last_change = self._last_change()
         if last_change and not extracts.where(F.col(EXTRACTED_AT) < instant(last_change)).isEmpty():
             raise StaleRunError(f"the shift history already reaches {last_change}")
         _, ambiguous = split_ambiguous(extracts)
@@ -70,7 +65,7 @@ class ShiftSnapshot:
 
     def catch_up(self, extracts: DataFrame) -> None:
         """Merge those of all extracts ever taken that the history has not moved past."""
-        last_change = self.last_change()
+        last_change = self._last_change()
         if last_change:
             extracts = extracts.where(F.col(EXTRACTED_AT) >= instant(last_change))
         self.merge(extracts)
@@ -83,6 +78,11 @@ class ShiftSnapshot:
             shift_dimension(self.history.read()), self.target, "marts", "dim_shift"
         )
 
+    def _last_change(self) -> datetime | None:
+        if not self.history.recover().exists():
+            return None
+        return self.history.read().agg(F.max("valid_from")).first()[0]
+
 
 def _caught_up(plant: Plant, target: str | None) -> ShiftSnapshot:
     snapshot = ShiftSnapshot(plant.spark, target_or_scratch(plant.spark, target))

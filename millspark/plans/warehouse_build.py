@@ -89,12 +89,15 @@ def build_warehouse(
     }
     relations["snap_shift"] = ShiftSnapshot(spark, target).publish_history()
     relations["dim_shift"] = models.dim_shift
-    for name in ("fact_coil_completion", "fact_coil_rejection"):
-        relations[name] = store_fact(models, target, name)
-    relations["agg_hourly_coil_production"] = publish_report(
-        relations["fact_coil_completion"], models.dim_shift
-    )
-    return WarehouseBuild(relations, assess_quality(relations, target))
+    with scratch_folder(spark) as scratch:
+        joined = models.joined_once(scratch.keep)
+        for name in ("fact_coil_completion", "fact_coil_rejection"):
+            relations[name] = store_fact(joined, target, name)
+        relations["agg_hourly_coil_production"] = publish_report(
+            relations["fact_coil_completion"], models.dim_shift
+        )
+        intermediate = {name: getattr(joined, name) for name in LAYERS["intermediate"]}
+        return WarehouseBuild(relations, assess_quality(relations | intermediate, target))
 
 
 def run_build_warehouse(

@@ -1,12 +1,13 @@
 """Plain Parquet tables that can be replaced, upserted and appended to without losing rows.
 
-Any Parquet reader can open these tables. The classes here are the handle of a table's one writer.
+Any Parquet reader can open these tables. Each may have only one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -116,8 +117,8 @@ class StoredTable(ParquetTable):
     """A table whose changes take effect in full, even when the application stops midway.
 
     Spark's overwrite is not atomic. The new rows are therefore staged in `<path>.changes` first
-    and published from there; a staged change that was cut short is published again on the next
-    use of the table. A change that fails before it is staged leaves the table untouched.
+    and published from there; a staged change that was cut short is published again before the
+    next one. A change that fails before it is staged leaves the table untouched.
     """
 
     def __init__(
@@ -127,12 +128,27 @@ class StoredTable(ParquetTable):
         self._changes = Folder(spark, f"{self.path}.changes")
 
     def exists(self) -> bool:
-        self._finish_interrupted_change()
         return self._changes.exists(_FILLED)
 
+    def recover(self) -> Self:
+        """Complete a change that was cut short. Only the table's writer may call this.
+
+        Every write does so itself. A job that decides what to write by reading the table must call
+        it before that read.
+        """
+        for name in self._changes.names():
+            staged, published = f"{name}/{_STAGED}", f"{name}/{_PUBLISHED}"
+            if name.startswith(_FILLED) or self._changes.exists(published):
+                continue
+            if self._changes.exists(staged):
+                scope = json.loads(self._changes.read_marker(staged))
+                self._publish(f"{self._changes.path}/{name}", **scope)
+                self._changes.write_marker(published)
+        return self
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
-        if not self.exists():
+        if not self.recover().exists():
             self._first_load(rows)
             return
         with self._staging() as staging:
@@ -149,7 +165,7 @@ class StoredTable(ParquetTable):
 
         Before any stored row is given up, `verify` sees the staged rows and may raise.
         """
-        if not self.exists():
+        if not self.recover().exists():
             self._first_load(combine(self.read(), rows))
             return
         with self._staging() as staging:
@@ -165,7 +181,7 @@ class StoredTable(ParquetTable):
 
         Null keys equal each other. Only partitions that gain or lose a row are rewritten.
         """
-        if not self.exists():
+        if not self.recover().exists():
             self._first_load(rows)
             return
         with self.upserting(rows, keys, delete):
@@ -209,7 +225,7 @@ class StoredTable(ParquetTable):
 
     @contextmanager
     def _staging(self) -> Iterator[WorkFolder]:
-        if not self.exists():
+        if not self.recover().exists():
             self._first_load(no_rows(self.spark, self.schema))
         staging = WorkFolder(self.spark, self._changes.path)
         try:
@@ -223,16 +239,6 @@ class StoredTable(ParquetTable):
         self._publish(staging.path, whole, vacated)
         staging.remove_marker(_STAGED)
 
-    def _finish_interrupted_change(self) -> None:
-        for name in self._changes.names():
-            staged, published = f"{name}/{_STAGED}", f"{name}/{_PUBLISHED}"
-            if name.startswith(_FILLED) or self._changes.exists(published):
-                continue
-            if self._changes.exists(staged):
-                scope = json.loads(self._changes.read_marker(staged))
-                self._publish(f"{self._changes.path}/{name}", **scope)
-                self._changes.write_marker(published)
-
     def _publish(self, staging: str, whole: bool, vacated: Collection[str]) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
         self._overwrite(rows, whole)

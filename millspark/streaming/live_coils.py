@@ -166,7 +166,7 @@ def start_hourly_output(
     records = StoredTable(spark, f"{target}/live/counted_records", schema, TimeLayout("eject_hour"))
 
     def apply(delivery: DataFrame, _number: int) -> None:
-        current = current_after(records.read().drop("eject_hour"), delivery)
+        current = current_after(records.recover().read().drop("eject_hour"), delivery)
         with records.upserting(current.withColumn("eject_hour", _eject_hour()), [COIL]) as days:
             totals.upsert(hourly_output(days.after), ["hour"], delete=hourly_output(days.before))
 

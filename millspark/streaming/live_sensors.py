@@ -155,6 +155,37 @@ def _number_sessions(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
     return flagged.withColumn("session", F.count_if("opens").over(up_to_here(order))).drop("opens")
 
 
+def _pieces_to_merge(
+    stored: DataFrame, slots: DataFrame, max_gap: timedelta, number: int
+) -> DataFrame:
+    """The new slots and the stored sessions that they reach, each with its `session` number.
+
+    Sessions that micro-batch `number` has already been merged into are left out.
+    """
+    reach = slots.groupBy("device_id").agg(F.min("session_start").alias("since"))
+    near = stored.join(reach, "device_id").where(F.col("session_end") + max_gap >= F.col("since"))
+    pieces = near.drop("since").unionByName(slots, allowMissingColumns=True)
+
+    session = Window.partitionBy("device_id", "session")
+    grows = F.bool_or(F.col("micro_batch").isNull()).over(session)
+    applied = is_true(F.max("micro_batch").over(session) == number)
+    numbered = _number_sessions(pieces, max_gap)
+    return numbered.withColumn("changes", grows & ~applied).where("changes")
+
+
+def _merge_pieces(pieces: DataFrame, number: int) -> DataFrame:
+    named = pieces.select("*", F.posexplode_outer("signals").alias("position", "signal"))
+    # A piece is repeated for each of its signals; its readings count at the first only.
+    readings = F.when(F.col("position") > 0, 0).otherwise(F.col("reading_count"))
+    return named.groupBy("device_id", "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum(readings).alias("reading_count"),
+        F.collect_set("signal").alias("signals"),
+        F.lit(number).cast("long").alias("micro_batch"),
+    )
+
+
 def start_device_sessions(
     spark: SparkSession,
     signals: str,
@@ -163,36 +194,14 @@ def start_device_sessions(
     max_gap: timedelta = 2 * MINUTE,
 ) -> StreamingQuery:
     """Keep each device's periods of unbroken reporting. Late readings extend and join sessions."""
-    table = device_sessions(spark, target)
+    table = device_sessions(spark, target).recover()
 
     def apply(readings: DataFrame, number: int) -> None:
         with scratch_folder(spark) as scratch:
             slots = scratch.keep(_activity_slots(readings, max_gap))
-            reach = slots.groupBy("device_id").agg(F.min("session_start").alias("since"))
-            in_reach = F.col("session_end") + max_gap >= F.col("since")
-            near = table.read().join(reach, "device_id").where(in_reach)
-            pieces = near.drop("since").unionByName(slots, allowMissingColumns=True)
-
-            session = Window.partitionBy("device_id", "session")
-            is_new = F.col("micro_batch").isNull()
-            applied = is_true(F.max("micro_batch").over(session) == number)
-            changed = scratch.keep(
-                _number_sessions(pieces, max_gap)
-                .withColumn("changes", F.max(is_new).over(session) & ~applied)
-                .where("changes")
-            )
-            # A piece is repeated for each of its signals; its readings count at the first only.
-            named = changed.select("*", F.posexplode_outer("signals").alias("position", "signal"))
-            merged = named.groupBy("device_id", "session").agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum(F.when(F.col("position") > 0, 0).otherwise(F.col("reading_count"))).alias(
-                    "reading_count"
-                ),
-                F.collect_set("signal").alias("signals"),
-                F.lit(number).cast("long").alias("micro_batch"),
-            )
-            table.upsert(merged, ["device_id", "session_end"], delete=changed.where(~is_new))
+            pieces = scratch.keep(_pieces_to_merge(table.read(), slots, max_gap, number))
+            superseded = pieces.where(not_null("micro_batch"))
+            table.upsert(_merge_pieces(pieces, number), ["device_id", "session_end"], superseded)
 
     stream = file_stream(spark, signals, schemas.SIGNALS, pace)
     return start_stream(stream, apply, f"{target}/checkpoints/device_sessions", pace)

@@ -47,6 +47,7 @@ def start_signal_ingestion(
     every such check and whenever the stream starts.
     """
     ingestion, files = SignalIngestion(spark, target), SignalLake(spark, lake)
+    ingestion.manifest.recover()
     if not ingestion.failed_files().isEmpty():
         ingestion.load_lake(files)
 

@@ -24,6 +24,13 @@ ALUMINIUM_DENSITY = Decimal("2.7")
 STANDARD_TIME = timedelta(minutes=35)
 
 ATTRIBUTION_TIME = "shift_attribution_timestamp_utc"
+ATTRIBUTION_COLUMNS = (
+    "coil_id",
+    "eject_timestamp_utc",
+    "fce_extract_timestamp_utc",
+    "dc_z_off_timestamp_utc",
+    ATTRIBUTION_TIME,
+)
 
 # A derived length must give back the coil's weight to within 10 g.
 MASS_BALANCE = RowRule(
@@ -99,9 +106,7 @@ def attribution_timestamp(
     conversion: DataFrame, tracking: DataFrame, standard_time: timedelta = STANDARD_TIME
 ) -> DataFrame:
     """Each coil's attribution time beside the times it was chosen from."""
-    return with_tracking(
-        conversion.select("coil_id", "eject_timestamp_utc"), tracking, standard_time
-    )
+    return with_tracking(conversion, tracking, standard_time).select(*ATTRIBUTION_COLUMNS)
 
 
 def attribute_shift(coils: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -116,10 +121,10 @@ def attribute_shift(coils: DataFrame, shifts: DataFrame) -> DataFrame:
     return attributed.withColumn("in_roster", F.col(start).isNotNull()).drop(start, end)
 
 
-def enrich_coils(conversion: DataFrame, tracking: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Everything that the facts need to know about a coil, from one scan of each source.
+def with_shift_and_measures(timed: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add shift, length and duration to coils `with_tracking`.
 
-    The length is computed in decimals here, so that it rounds to four places exactly.
+    The length is computed in decimals here, so that its four places are exact.
     """
     length = strip_length(
         best_weight(),
@@ -127,11 +132,16 @@ def enrich_coils(conversion: DataFrame, tracking: DataFrame, shifts: DataFrame)
         F.col("fm_del_width_average"),
         ALUMINIUM_DENSITY,
     )
-    return attribute_shift(with_tracking(conversion, tracking), shifts).withColumns(
+    return attribute_shift(timed, shifts).withColumns(
         {"coil_length": measure(length), "coil_completion_duration": furnace_to_coiler_seconds()}
     )
 
 
+def enrich_coils(conversion: DataFrame, tracking: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Everything that the facts need to know about a coil, on one frame."""
+    return with_shift_and_measures(with_tracking(conversion, tracking), shifts)
+
+
 def split_rejected(coils: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Completed and rejected coils. A coil without a verdict counts as completed."""
     rejected = is_true("is_rejected")

@@ -1,6 +1,7 @@
 """All relations of the coil warehouse as lazy DataFrames over one set of raw tables."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -10,6 +11,16 @@ from millspark import defaults
 from millspark.sources.plant import Plant
 from millspark.warehouse import coils, marts, shifts, staging
 
+_FACT_INPUTS = (
+    "coil_id",
+    "fm_del_thickness_average",
+    "fm_del_width_average",
+    "coil_weight_calculated",
+    "coil_weight_actual",
+    "eject_timestamp_utc",
+    "is_rejected",
+)
+
 
 @dataclass(frozen=True)
 class CoilModels:
@@ -19,6 +30,7 @@ class CoilModels:
     raw_tracking: DataFrame
     raw_roster: DataFrame
     dim_shift: DataFrame
+    stored_join: DataFrame | None = None
 
     @classmethod
     def of(cls, plant: Plant, as_of: datetime = defaults.RUN_TIME) -> "CoilModels":
@@ -26,6 +38,20 @@ class CoilModels:
         history = shifts.shift_history(None, shifts.as_extract(plant.roster, as_of))
         return cls(plant.conversion, plant.tracking, plant.roster, shifts.shift_dimension(history))
 
+    def joined_once(self, store: Callable[[DataFrame], DataFrame]) -> "CoilModels":
+        """The same models over a stored copy of the conversion-to-tracking join.
+
+        It is the only large shuffle, and five relations start from it.
+        """
+        return replace(self, stored_join=store(self.timed_coils))
+
+    @cached_property
+    def timed_coils(self) -> DataFrame:
+        if self.stored_join is not None:
+            return self.stored_join
+        measures = {name: staging.CONVERSION_COLUMNS[name] for name in _FACT_INPUTS}
+        return coils.with_tracking(staging.stage(self.raw_conversion, measures), self.stg_tracking)
+
     @cached_property
     def stg_conversion(self) -> DataFrame:
         return staging.stage_conversion(self.raw_conversion)
@@ -48,7 +74,7 @@ class CoilModels:
 
     @cached_property
     def int_shift_attribution_timestamp(self) -> DataFrame:
-        return coils.attribution_timestamp(self.stg_conversion, self.stg_tracking)
+        return self.timed_coils.select(*coils.ATTRIBUTION_COLUMNS)
 
     @cached_property
     def int_coil_shift_attribution(self) -> DataFrame:
@@ -56,7 +82,7 @@ class CoilModels:
 
     @cached_property
     def enriched_coils(self) -> DataFrame:
-        return coils.enrich_coils(self.stg_conversion, self.stg_tracking, self.stg_shift)
+        return coils.with_shift_and_measures(self.timed_coils, self.stg_shift)
 
     @cached_property
     def fact_coil_completion(self) -> DataFrame:

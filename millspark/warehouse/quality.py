@@ -27,7 +27,7 @@ from millspark.operators.checks import (
     row_violations,
     unique,
 )
-from millspark.sources.files import Folder, target_or_scratch
+from millspark.sources.files import Folder, materialize, target_or_scratch
 from millspark.sources.plant import Plant
 from millspark.sources.publishing import publish_table
 from millspark.warehouse.coils import ATTRIBUTION_TIME, MASS_BALANCE
@@ -146,7 +146,7 @@ def row_rule_violations(relations: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _tested_relations(spark: SparkSession, source: str, rules: Rules) -> dict[str, DataFrame]:
-    models = CoilModels.of(Plant(spark, source))
+    models = CoilModels.of(Plant(spark, source)).joined_once(materialize)
     return {relation: getattr(models, relation) for relation in rules}
 
 

@@ -78,7 +78,8 @@ def test_a_change_cut_short_while_publishing_is_completed_once(spark, table):
         file.unlink()
 
     reopened = StoredTable(spark, table.path, SCHEMA, BY_HOUR)
-    assert bag(reopened.read()) == bag([("a", at("09:10"), 7), *ROWS[1:]])
+    assert bag(reopened.read()) == bag(ROWS[2:]), "a reader must never publish"
+    assert bag(reopened.recover().read()) == bag([("a", at("09:10"), 7), *ROWS[1:]])
     reopened.upsert(frame(spark, SCHEMA, [("a", at("09:10"), 8)]), ["key"])
     assert bag(reopened.read()) == bag([("a", at("09:10"), 8), *ROWS[1:]])
 
