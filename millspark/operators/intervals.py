@@ -11,6 +11,70 @@ from millspark.functions.timestamps import DAY, HOUR, MICROSECOND, period_number
 
 _ERA = 16 * DAY
 
+# An era is worth cutting up once intervals start or end in this many of its bins.
+_BUSY_BINS = 4
+
+
+class _TimeBins:
+    """Numbers stretches of time: finely where intervals start and end, and coarsely elsewhere.
+
+    A mistyped year makes an interval centuries long, which would be millions of equal bins. So only
+    busy 16-day eras are cut into bins of `width`. All the time between two of them is one bin,
+    numbered -n if the nth busy era is the next.
+    """
+
+    def __init__(self, intervals: DataFrame, start: str, end: str, width: timedelta):
+        self._width, self._per_era = width, max(_ERA // width, 1)
+        self._spans = intervals.where(F.col(start) < F.col(end)).withColumns(
+            {
+                "_first": period_number(start, width),
+                "_last": period_number(F.col(end) - MICROSECOND, width),
+            }
+        )
+        # One number per era, so the calendar bounds this list at 23 entries a year.
+        self._busy_eras = (
+            self._spans.select(F.explode(F.array("_first", "_last")).alias("_edge"))
+            .groupBy(self._era_of("_edge").alias("_era"))
+            .agg(F.approx_count_distinct("_edge", 0.1).alias("_edges"))
+            .where(F.col("_edges") >= _BUSY_BINS)
+            .agg(F.sort_array(F.collect_list("_era")))
+            .scalar()
+        )
+
+    def of_points(self, points: DataFrame, time: str, name: str) -> DataFrame:
+        """The points with the one bin that each lies in."""
+        is_busy = F.array_contains(self._busy_eras, self._era_of(name))
+        fine = points.withColumn(name, period_number(time, self._width))
+        return fine.withColumn(name, F.when(is_busy, F.col(name)).otherwise(-self._next_busy(name)))
+
+    def of_intervals(self, name: str) -> DataFrame:
+        """Each non-empty interval once for every bin that it touches."""
+        ranks = F.sequence(self._next_busy("_first"), self._next_busy("_last")).cast("array<int>")
+        era_begins = F.try_element_at(self._busy_eras, F.col("_rank")) * self._per_era
+        first, last, begins = F.col("_first"), F.col("_last"), F.col("_begins")
+        fine = F.sequence(F.greatest(first, begins), F.least(last, begins + (self._per_era - 1)))
+        quiet = F.array(-F.col("_rank"))
+        touched = (
+            F.when(begins <= first, fine)
+            .when(begins <= last, F.concat(quiet, fine))
+            .otherwise(quiet)
+        )
+        return (
+            self._spans.withColumn("_rank", ranks)
+            .withColumn("_rank", F.explode("_rank"))
+            .withColumn("_begins", era_begins)
+            .withColumn(name, F.explode(touched))
+            .drop("_first", "_last", "_rank", "_begins")
+        )
+
+    def _era_of(self, fine_bin: str) -> Column:
+        return F.call_function("div", F.col(fine_bin), F.lit(self._per_era))
+
+    def _next_busy(self, fine_bin: str) -> Column:
+        """The rank, from 1, of the first busy era that does not end before the bin."""
+        era = self._era_of(fine_bin)
+        return F.array_position(F.sort_array(F.array_append(self._busy_eras, era)), era)
+
 
 def join_intervals(
     points: DataFrame,
@@ -27,52 +91,13 @@ def join_intervals(
     Time is cut into bins, which turns the range join into an equi-join. A point lies in one bin,
     so no pair is found twice and `how="left"` needs no clean-up. Pick a `bin_width` near the
     usual interval length.
-
-    A mistyped year can make an interval decades long. To keep it from spanning millions of bins,
-    only the 16-day eras in which some interval starts or ends are cut up; any other era is covered
-    in full or not at all, and serves as a single bin.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    bins_per_era = max(_ERA // bin_width, 1)
-
-    def era_of(bin_number: str) -> Column:
-        return F.call_function("div", F.col(bin_number), F.lit(bins_per_era))
-
-    spans = intervals.where(F.col(start) < F.col(end)).withColumns(
-        {
-            "_first": period_number(start, bin_width),
-            "_last": period_number(F.col(end) - MICROSECOND, bin_width),
-        }
-    )
-    # One number per era, so the calendar bounds this set at 23 entries a year.
-    cut_eras = (
-        spans.select(F.explode(F.array(era_of("_first"), era_of("_last"))).alias("_cut"))
-        .agg(F.collect_set("_cut"))
-        .scalar()
-    )
-
-    era_begins = F.col("_era") * bins_per_era
-    cut_bins = F.sequence(
-        F.greatest("_first", era_begins), F.least("_last", era_begins + (bins_per_era - 1))
-    )
+    bins = _TimeBins(intervals, start, end, bin_width)
     renamed = {key: f"_interval_{key}" for key in on}
-    binned_intervals = (
-        spans.withColumn("_era", F.explode(F.sequence(era_of("_first"), era_of("_last"))))
-        .withColumn("_is_cut", F.array_contains(cut_eras, F.col("_era")))
-        .withColumn(
-            "_interval_bin",
-            F.explode(F.when(F.col("_is_cut"), cut_bins).otherwise(F.array(era_begins))),
-        )
-        .drop("_first", "_last", "_era", "_is_cut")
-        .withColumnsRenamed(renamed)
-    )
-    binned_points = points.withColumn("_bin", period_number(time, bin_width)).withColumn(
-        "_bin",
-        F.when(F.array_contains(cut_eras, era_of("_bin")), F.col("_bin")).otherwise(
-            era_of("_bin") * bins_per_era
-        ),
-    )
+    binned_points = bins.of_points(points, time, "_bin")
+    binned_intervals = bins.of_intervals("_interval_bin").withColumnsRenamed(renamed)
     contains = all_of(
         [
             *(F.col(key) == F.col(other) for key, other in renamed.items()),

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millspark.functions.timestamps import HOUR, MINUTE
+from millspark.functions.timestamps import DAY, HOUR, MINUTE
 from millspark.operators.graphs import connected_components, trace_roots
 from millspark.operators.intervals import join_intervals, split_intervals
 from millspark.operators.joins import salted_left_join
@@ -27,7 +27,11 @@ from tests.rows import EPOCH, at, bag, frame
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
-NEAR_TIMES = st.integers(0, 12).map(lambda steps: at("00:00") + steps * 30 * MINUTE)
+NEAR_TIMES = st.builds(
+    lambda days, steps: at("00:00") + days * DAY + steps * 30 * MINUTE,
+    st.sampled_from([0, 0, 16, 100]),
+    st.integers(0, 12),
+)
 FAR_TIMES = st.sampled_from(
     [None, EPOCH, datetime(1960, 5, 1), datetime(2001, 1, 1), datetime(2200, 1, 1)]
 )
@@ -42,7 +46,7 @@ KEYS = st.sampled_from(["a", "a", "b", None])
     how=st.sampled_from(["inner", "left"]),
 )
 def test_interval_join_equals_comparing_all_pairs(spark, points, intervals, how):
-    points = [*points, ("a", datetime(1985, 7, 7, 7))]
+    points = [*points, ("a", datetime(1985, 7, 7, 7)), ("a", datetime(2024, 3, 1))]
     expected = []
     for key, time in points:
         holding = [
@@ -63,10 +67,10 @@ def test_interval_join_equals_comparing_all_pairs(spark, points, intervals, how)
 
 def test_an_interval_of_millennia_is_joined_at_minute_bins(spark):
     points = frame(spark, "time timestamp_ntz", [(at("10:00"),), (datetime(5000, 1, 1),), (EPOCH,)])
-    forever = frame(
-        spark, "a timestamp_ntz, b timestamp_ntz", [(at("09:00"), datetime(9999, 1, 1))]
-    )
-    assert join_intervals(points, forever, "time", "a", "b", bin_width=MINUTE).count() == 2
+    spans = [(at("09:00") + n * MINUTE, datetime(3000 + 100 * n, 1, 1)) for n in range(60)]
+    intervals = frame(spark, "a timestamp_ntz, b timestamp_ntz", spans)
+    joined = join_intervals(points, intervals, "time", "a", "b", bin_width=MINUTE)
+    assert bag(joined, "time") == {(at("10:00"),): 60, (datetime(5000, 1, 1),): 39}
 
 
 def test_intervals_are_split_at_period_boundaries(spark):
