@@ -73,6 +73,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millspark", description=millspark.__doc__)
+    parser.add_argument("--master", help="such as local[4]; default: as Spark is configured")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about, signature = inspect.getdoc(job), inspect.signature(job)
@@ -92,12 +93,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("millspark").setLevel(logging.INFO)
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    name, output = options.pop("job"), options.pop("output", None)
+    name, master, output = (options.pop(key, None) for key in ("job", "master", "output"))
     if pace := {key: options.pop(key) for key in ("interval", "max_files") if key in options}:
         options["pace"] = Pace(**pace)
 
     try:
-        result = jobs[name](build_session(f"millspark {name}"), **options)
+        result = jobs[name](build_session(f"millspark {name}", master), **options)
     except (DataTestError, SchemaError, StaleRunError) as error:
         log.error("%s", error)
         return 1

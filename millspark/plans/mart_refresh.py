@@ -1,4 +1,7 @@
-"""Keep the coil facts and the hourly report current without rebuilding them."""
+"""Keep the coil facts and the hourly report current without rebuilding them.
+
+This is an alternative to `build_warehouse`. Both write the facts, so give each its own `target`.
+"""
 
 from dataclasses import replace
 from datetime import datetime
@@ -9,14 +12,26 @@ from pyspark.sql import functions as F
 from millspark import defaults
 from millspark.functions.columns import is_true
 from millspark.functions.timestamps import instant
+from millspark.operators.intervals import join_intervals
 from millspark.operators.joins import matching, null_safe_join
+from millspark.plans.shift_snapshot import ShiftSnapshot
 from millspark.plans.warehouse_build import store_dimension
-from millspark.sources.files import materialize, scratch_folder, target_or_scratch
+from millspark.sources.files import WorkFolder, materialize, scratch_folder, target_or_scratch
 from millspark.sources.plant import Plant
+from millspark.sources.schemas import TEXT, TIME, schema_of
 from millspark.sources.tables import StoredTable
-from millspark.warehouse.marts import FACT_LAYOUT, completion_hour, hourly_production
+from millspark.warehouse.marts import COMPLETED_AT, FACT_LAYOUT, completion_hour, hourly_production
 from millspark.warehouse.models import CoilModels
 from millspark.warehouse.records import COIL, RECORDED_AT
+from millspark.warehouse.shifts import EXTRACTED_AT, lookup_shift_key
+
+_START, _END = "shift_start_timestamp_utc", "shift_end_timestamp_utc"
+_CREDITED_PERIODS = schema_of(shift_key=TEXT, **{_START: TIME, _END: TIME})
+
+
+def credited_periods(models: CoilModels) -> DataFrame:
+    """Each roster row's period with the key that it gives to coils: all the facts take from it."""
+    return lookup_shift_key(models.stg_shift, models.dim_shift).select(*_CREDITED_PERIODS.names)
 
 
 class StoredMarts:
@@ -36,6 +51,11 @@ class StoredMarts:
             f"{target}/aggregates/agg_hourly_coil_production",
             models.agg_hourly_coil_production.schema,
         )
+        # The roster as the stored facts know it.
+        self.periods = StoredTable(spark, f"{target}/marts/credited_periods", _CREDITED_PERIODS)
+
+    def exist(self) -> bool:
+        return self.periods.exists()
 
     def rebuild(self, models: CoilModels) -> None:
         with scratch_folder(self.spark) as scratch:
@@ -43,41 +63,60 @@ class StoredMarts:
             self.completions.replace(joined.fact_coil_completion)
             self.rejections.replace(joined.fact_coil_rejection)
         self.report.replace(hourly_production(self.completions.read(), models.dim_shift))
+        self.periods.replace(credited_periods(models))
 
-    def refresh(self, models: CoilModels, delivered: DataFrame) -> None:
-        """Recompute the coils named in the `delivered` raw records, and the hours they affect.
+    def refresh(self, models: CoilModels, delivered: DataFrame | None = None) -> DataFrame:
+        """Recompute the coils in the `delivered` raw records and those of corrected shifts.
 
-        `models` covers all records received so far, since a late record changes the rows made
-        from earlier ones. Records without a coil id are treated as one coil. Only the days that
-        hold a touched coil are rewritten.
+        `models` covers all records received so far, since a late record changes the rows made from
+        earlier ones. Returns the report, with each hour's `change_kind`.
         """
+        earlier = materialize(self.report.recover().read())
         with scratch_folder(self.spark) as scratch:
-            touched = scratch.keep(delivered.select(COIL).distinct())
-            coils = touched.toDF("coil_id")
-            fresh = replace(
-                models,
-                raw_conversion=matching(models.raw_conversion, touched, [COIL]),
-                raw_tracking=models.raw_tracking.join(touched, COIL, "left_semi"),
-            ).joined_once(scratch.keep)
-            self.rejections.upsert(fresh.fact_coil_rejection, ["coil_id"], coils)
-            with self.completions.upserting(fresh.fact_coil_completion, ["coil_id"], coils) as days:
-                old_and_new = matching(days.before.unionByName(days.after), coils, ["coil_id"])
-                hours = scratch.keep(old_and_new.select(completion_hour()).distinct())
-                report = hourly_production(days.after, models.dim_shift)
-                self.report.upsert(matching(report, hours, ["hour"]), ["hour"], delete=hours)
+            known, periods = self.periods.recover().read(), credited_periods(models)
+            corrected = scratch.keep(known.exceptAll(periods).unionByName(periods.exceptAll(known)))
+            if not corrected.isEmpty():
+                self._recompute(models, self._coils_made_in(corrected), scratch)
+                self.periods.replace(periods)
+            if delivered is not None:
+                self._recompute(models, delivered.select(COIL), scratch)
+        return label_changes(self.report.read(), earlier)
+
+    def _coils_made_in(self, periods: DataFrame) -> DataFrame:
+        facts = self.completions.recover().read().unionByName(self.rejections.recover().read())
+        made = join_intervals(facts, periods.select(_START, _END), COMPLETED_AT, _START, _END)
+        return made.select("coil_id")
+
+    def _recompute(self, models: CoilModels, coil_ids: DataFrame, scratch: WorkFolder) -> None:
+        """Replace these coils' fact rows and the report hours that they leave or enter.
+
+        Records without a coil id count as one coil. Only days with such a coil are rewritten.
+        """
+        touched = scratch.keep(coil_ids.toDF(COIL).distinct())
+        coils = touched.toDF("coil_id")
+        fresh = replace(
+            models,
+            raw_conversion=matching(models.raw_conversion, touched, [COIL]),
+            raw_tracking=models.raw_tracking.join(touched, COIL, "left_semi"),
+        ).joined_once(scratch.keep)
+        self.rejections.upsert(fresh.fact_coil_rejection, ["coil_id"], coils)
+        with self.completions.upserting(fresh.fact_coil_completion, ["coil_id"], coils) as days:
+            old_and_new = matching(days.before.unionByName(days.after), coils, ["coil_id"])
+            hours = scratch.keep(old_and_new.select(completion_hour()).distinct())
+            report = hourly_production(days.after, models.dim_shift)
+            self.report.upsert(matching(report, hours, ["hour"]), ["hour"], delete=hours)
 
 
 def label_changes(report: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add `change_kind`: whether each hour is new, changed or the same since `earlier`."""
+    """Add `change_kind`: whether each hour is 'new', 'changed' or the 'same' since `earlier`."""
     content = F.struct(*report.columns)
     kind = (
         F.when(F.col("earlier").isNull(), "new")
         .when(F.col("earlier") == content, "same")
         .otherwise("changed")
     )
-    both = null_safe_join(
-        report, earlier.select("hour", content.alias("earlier")), ["hour"], "left"
-    )
+    before = earlier.select("hour", content.alias("earlier"))
+    both = null_safe_join(report, before, ["hour"], "left")
     return both.select(*report.columns, kind.alias("change_kind"))
 
 
@@ -90,22 +129,39 @@ def run_refresh_marts_incrementally(
 ) -> DataFrame:
     """Merge the coil records written from `since` on into the marts, and show the hours it changed.
 
-    Records without a time are merged too. Where `target` has no stored report yet, the marts are
-    first built from the older records.
+    Records without a time are merged too. Where `target` has no marts yet, they are first built
+    from the older records.
     """
-    target = target_or_scratch(spark, target)
-    plant = Plant(spark, source)
+    plant, target = Plant(spark, source), target_or_scratch(spark, target)
     models = store_dimension(plant, target, as_of)
     marts = StoredMarts(spark, target, models)
 
     is_old = is_true(F.col(RECORDED_AT) < instant(since))
-    if not marts.report.recover().exists():
+    if not marts.exist():
         conversion, tracking = plant.conversion.where(is_old), plant.tracking.where(is_old)
         marts.rebuild(replace(models, raw_conversion=conversion, raw_tracking=tracking))
-    earlier = materialize(marts.report.read())
+    measured, tracked = plant.conversion.where(~is_old), plant.tracking.where(~is_old)
+    return marts.refresh(models, measured.select(COIL).unionByName(tracked.select(COIL)))
 
-    measured, tracked = (
-        raw.where(~is_old).select(COIL) for raw in (plant.conversion, plant.tracking)
-    )
-    marts.refresh(models, measured.unionByName(tracked))
-    return label_changes(marts.report.read(), earlier)
+
+def run_refresh_marts_for_roster(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    since: datetime = defaults.MARTS_BUILT_UNTIL,
+    as_of: datetime = defaults.RUN_TIME,
+) -> DataFrame:
+    """Carry corrections of the roster into the marts, and show the hours whose credit changed.
+
+    Where `target` has no marts yet, they are first built with the last extract before `since`.
+    """
+    plant, target = Plant(spark, source), target_or_scratch(spark, target)
+    marts = StoredMarts(spark, target, CoilModels.of(plant))
+    if not marts.exist():
+        extracts = plant.roster_extracts.where(F.col(EXTRACTED_AT) < instant(since))
+        snapshot = ShiftSnapshot(spark, target)
+        snapshot.catch_up(extracts)
+        last = extracts.agg(F.max(EXTRACTED_AT).alias(EXTRACTED_AT))
+        roster, dimension = matching(extracts, last, [EXTRACTED_AT]), snapshot.publish_dimension()
+        marts.rebuild(CoilModels(plant.conversion, plant.tracking, roster, dimension))
+    return marts.refresh(store_dimension(plant, target, as_of))

@@ -16,6 +16,7 @@ from millspark.warehouse.sql import (
     LATEST_CONVERSION,
     STAGED_SHIFT_COLUMNS,
     TESTED_RELATIONS,
+    hourly_report,
 )
 
 SHIFT_HISTORY = f"""
@@ -82,18 +83,45 @@ UNMATCHED_COILS = f"""
     FROM {ATTRIBUTED_COILS} WHERE c_shiftcode IS NULL
 """
 
-REFRESHED_HOURLY_PRODUCTION = f"""
-    WITH old_conversion AS (FROM r_cnvact WHERE gt_historykeytm < '2024-03-01'),
-         old_tracking AS (FROM r_trkact WHERE gt_historykeytm < '2024-03-01'),
-         earlier AS (
-             WITH r_cnvact AS (FROM old_conversion), r_trkact AS (FROM old_tracking)
-             SELECT hour, content: report FROM ({HOURLY_PRODUCTION}) report)
-    SELECT report.*,
-           change_kind: CASE WHEN content IS NULL THEN 'new'
-                             WHEN content IS DISTINCT FROM report THEN 'changed' ELSE 'same' END
-    FROM ({HOURLY_PRODUCTION}) report
-    LEFT JOIN earlier ON report.hour IS NOT DISTINCT FROM earlier.hour
-"""
+
+def _compared(report: str, earlier_report: str, **earlier_tables: str) -> str:
+    kept = ", ".join(f"old_{name} AS ({rows})" for name, rows in earlier_tables.items())
+    shadowed = ", ".join(f"{name} AS (FROM old_{name})" for name in earlier_tables)
+    return f"""
+        WITH {kept},
+             earlier AS (WITH {shadowed} SELECT hour, content: old FROM ({earlier_report}) old)
+        SELECT report.*,
+               change_kind: CASE WHEN content IS NULL THEN 'new'
+                                 WHEN content IS DISTINCT FROM report THEN 'changed' ELSE 'same' END
+        FROM ({report}) report LEFT JOIN earlier ON report.hour IS NOT DISTINCT FROM earlier.hour
+    """
+
+
+def _last_clear_states(extracts: str) -> str:
+    return f"""(
+        SELECT shift_id: c_shiftcode, group_name: last(c_groupname ORDER BY extracted_at)
+        FROM (FROM (SELECT DISTINCT * FROM ({extracts}))
+              QUALIFY count(*) OVER (PARTITION BY extracted_at, c_shiftcode) = 1)
+        GROUP BY ALL
+    )"""
+
+
+REFRESHED_HOURLY_PRODUCTION = _compared(
+    HOURLY_PRODUCTION,
+    HOURLY_PRODUCTION,
+    r_cnvact="FROM r_cnvact WHERE gt_historykeytm < '2024-03-01'",
+    r_trkact="FROM r_trkact WHERE gt_historykeytm < '2024-03-01'",
+)
+
+_OLD_EXTRACTS = "FROM shift_extracts WHERE extracted_at < '2024-03-01'"
+_WITH_CURRENT_ROSTER = f"{_OLD_EXTRACTS} UNION ALL SELECT TIMESTAMP '2024-03-05', * FROM r_shift"
+
+RECREDITED_HOURLY_PRODUCTION = _compared(
+    hourly_report(_last_clear_states(_WITH_CURRENT_ROSTER)),
+    hourly_report(_last_clear_states(_OLD_EXTRACTS)),
+    r_shift=f"""SELECT * EXCLUDE (extracted_at) {_OLD_EXTRACTS}
+                QUALIFY extracted_at = max(extracted_at) OVER ()""",
+)
 
 CURRENT_COIL_RECORDS = f"""
     SELECT coil_id: c_coilid, recorded_at: gt_historykeytm, eject_time: gt_ejecttm,

@@ -218,17 +218,23 @@ ENRICHED_COILS = f"""
         FROM {ATTRIBUTED_COILS})
 """
 
-# Both facts with their shift's attributes.
-COIL_FACTS = f"""(
-    SELECT coil_id, shifts.*, coil_length, coil_completion_duration,
-           rejected: is_rejected IS TRUE,
-           coil_completion_timestamp: shift_attribution_timestamp_utc,
-           coil_weight: coalesce(coil_weight_actual, if(rejected, NULL, coil_weight_calculated)),
-           coil_width: fm_del_width_average,
-           coil_thickness: fm_del_thickness_average
-    FROM ({ENRICHED_COILS}) coils
-    LEFT JOIN {FIRST_SHIFT_DIMENSION} shifts ON shifts.shift_id = coils.shift_id
-)"""
+
+def _coil_facts(current_shifts: str) -> str:
+    """Both facts with their shift's attributes."""
+    return f"""(
+        SELECT coil_id, shifts.*, coil_length, coil_completion_duration,
+               rejected: is_rejected IS TRUE,
+               coil_completion_timestamp: shift_attribution_timestamp_utc,
+               coil_weight:
+                   coalesce(coil_weight_actual, if(rejected, NULL, coil_weight_calculated)),
+               coil_width: fm_del_width_average,
+               coil_thickness: fm_del_thickness_average
+        FROM ({ENRICHED_COILS}) coils
+        LEFT JOIN {current_shifts} shifts ON shifts.shift_id = coils.shift_id
+    )"""
+
+
+COIL_FACTS = _coil_facts(FIRST_SHIFT_DIMENSION)
 
 _FACT_COLUMNS = """
     coil_id, shift_key, coil_completion_timestamp, coil_weight, coil_length, coil_width,
@@ -239,20 +245,23 @@ COIL_COMPLETIONS = f"SELECT {_FACT_COLUMNS} FROM {COIL_FACTS} WHERE NOT rejected
 
 COIL_REJECTIONS = f"SELECT {_FACT_COLUMNS} FROM {COIL_FACTS} WHERE rejected"
 
-_EARLIEST_FIRST = "ORDER BY coil_completion_timestamp, coil_id NULLS LAST, f.shift_id NULLS LAST"
-
-HOURLY_PRODUCTION = f"""
-    SELECT date_trunc('hour', coil_completion_timestamp) AS hour,
-           first(f.shift_id {_EARLIEST_FIRST})
-               FILTER (coil_completion_timestamp IS NOT NULL) AS shift_id,
-           first(f.group_name {_EARLIEST_FIRST})
-               FILTER (coil_completion_timestamp IS NOT NULL) AS group_name,
-           coil_count: count(coil_id),
-           coil_weight: sum(f.coil_weight)::DECIMAL(22, 4),
-           coil_length: sum(f.coil_length)::DECIMAL(22, 4),
-           coil_completion_process_duration: sum(coil_completion_duration)::DECIMAL(28, 6)
-    FROM {COIL_FACTS} f WHERE NOT rejected GROUP BY 1
-"""
+
+def hourly_report(current_shifts: str) -> str:
+    earliest = "ORDER BY coil_completion_timestamp, coil_id NULLS LAST, f.shift_id NULLS LAST"
+    timed = "FILTER (coil_completion_timestamp IS NOT NULL)"
+    return f"""
+        SELECT date_trunc('hour', coil_completion_timestamp) AS hour,
+               first(f.shift_id {earliest}) {timed} AS shift_id,
+               first(f.group_name {earliest}) {timed} AS group_name,
+               coil_count: count(coil_id),
+               coil_weight: sum(f.coil_weight)::DECIMAL(22, 4),
+               coil_length: sum(f.coil_length)::DECIMAL(22, 4),
+               coil_completion_process_duration: sum(coil_completion_duration)::DECIMAL(28, 6)
+        FROM {_coil_facts(current_shifts)} f WHERE NOT rejected GROUP BY 1
+    """
+
+
+HOURLY_PRODUCTION = hourly_report(FIRST_SHIFT_DIMENSION)
 
 TESTED_RELATIONS = f"""
     int_coil_shift_attribution AS MATERIALIZED ({ATTRIBUTE_SHIFT}),

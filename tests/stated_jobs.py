@@ -58,6 +58,7 @@ STATED_JOBS = {
     shift_snapshot.run_shift_dimension: plans_sql.SHIFT_DIMENSION,
     shift_snapshot.run_lookup_shift_key: plans_sql.LOOKUP_SHIFT_KEY,
     mart_refresh.run_refresh_marts_incrementally: plans_sql.REFRESHED_HOURLY_PRODUCTION,
+    mart_refresh.run_refresh_marts_for_roster: plans_sql.RECREDITED_HOURLY_PRODUCTION,
     coil_records.run_upsert_coil_records: plans_sql.CURRENT_COIL_RECORDS,
     minute_tables.run_refresh_minutes: plans_sql.MINUTE_EXTREMES,
     minute_tables.run_refresh_minutes_by_batch: plans_sql.MINUTE_EXTREMES_AFTER_RETRY,

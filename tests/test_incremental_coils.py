@@ -3,13 +3,16 @@
 import pytest
 
 from millspark.plans.coil_records import CoilRecords
-from millspark.plans.mart_refresh import run_refresh_marts_incrementally
+from millspark.plans.mart_refresh import (
+    run_refresh_marts_for_roster,
+    run_refresh_marts_incrementally,
+)
 from millspark.sources import schemas
 from millspark.sources.plant import Plant
 from millspark.warehouse.models import CoilModels
 from tests.faults import stopping_before_writing
 from tests.rows import at, bag, frame, write_plant
-from tests.small_mill import CONVERSION, ROSTER, TRACKING, coil, tracked
+from tests.small_mill import CONVERSION, ROSTER, TABLES, TRACKING, coil, shift, tracked
 
 SINCE = at("00:00", day=2)
 
@@ -58,6 +61,23 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, source, target, table
     assert_equal_to_a_rebuild(spark, source, target)
 
 
+def test_a_corrected_shift_boundary_moves_its_coils_despite_a_stop(spark, tmp_path, target):
+    planned = [
+        shift("S1", at("00:30"), at("09:30"), "A"),
+        shift("S2", at("09:30"), at("16:30"), "B"),
+    ]
+    extracts = [{"extracted_at": at("00:00"), **row} for row in planned]
+    source = write_plant(tmp_path, shift_extracts=extracts, **TABLES)
+    with stopping_before_writing("agg_hourly_coil_production", nth=2):
+        run_refresh_marts_for_roster(spark, source, target)
+    stored = spark.read.parquet(f"{target}/aggregates/agg_hourly_coil_production")
+    assert (at("09:00"), "S1") in bag(stored, "hour", "shift_id")
+
+    report = run_refresh_marts_for_roster(spark, source, target)
+    assert (at("09:00"), "S2") in bag(report, "hour", "shift_id")
+    assert_equal_to_a_rebuild(spark, source, target)
+
+
 def test_an_older_or_repeated_delivery_does_not_displace_a_record(spark, target):
     newer = [coil("C1", None, None, 2, gt_historykeytm=at("00:00", day=5)), coil(None, None, 3, 3)]
     older = [coil("C1", at("08:00"), 1, 1), coil("C2", at("09:00"), 4, 4, gt_historykeytm=None)]
