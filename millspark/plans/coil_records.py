@@ -36,7 +36,8 @@ class CoilRecords:
     def upsert(self, delivery: DataFrame, delivery_no: int) -> None:
         """Take in raw conversion records. Deliveries may come in any order, and more than once."""
         self.quarantine.append(delivery.where(F.col(COIL).isNull()), delivery_no)
-        self.table.upsert(current_after(self.table.recover().read(), delivery), [COIL])
+        days = self.table.recover().folders_with(delivery, [COIL])
+        self.table.upsert(current_after(self.table.read(days), delivery), [COIL], stored_in=days)
 
 
 def run_upsert_coil_records(

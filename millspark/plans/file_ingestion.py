@@ -26,13 +26,14 @@ from millspark.signals.readings import BUCKET, EVENT_MINUTE, in_minutes
 from millspark.sources import schemas
 from millspark.sources.files import WorkFolder, scratch_folder, target_or_scratch
 from millspark.sources.lake import (
+    FILE_LAYOUT,
     LAKE_LAYOUT,
     SignalLake,
     file_columns,
     folder_of_file,
     folders_of_files,
 )
-from millspark.sources.partitions import TimeLayout
+from millspark.sources.partitions import day_folders
 from millspark.sources.plant import Plant
 from millspark.sources.schemas import TEXT, schema_of
 from millspark.sources.tables import StoredTable
@@ -49,10 +50,7 @@ class SignalIngestion:
         self.clock = clock
         self.minutes = statistics_table(spark, target)
         self.manifest = StoredTable(
-            spark,
-            f"{target}/ingestion/file_manifest",
-            schemas.MANIFEST,
-            TimeLayout("file_modified_at"),
+            spark, f"{target}/ingestion/file_manifest", schemas.MANIFEST, FILE_LAYOUT
         )
         # Lake folders known to hold readings of another hour, as when a sender files by arrival.
         self.misfiled = StoredTable(
@@ -148,7 +146,7 @@ class SignalIngestion:
         """
         rows = lake.scan(folders).withColumns(file_columns())
         failed = (
-            self.failed_files()
+            with_status(self.manifest.read(day_folders(folders)), FAILED)
             .where(folder_of_file().isin(sorted(folders)))
             .join(sound, "source_file", "left_anti")
         )

@@ -12,15 +12,15 @@ from millspark.operators.joins import null_safe_join
 from millspark.sources import schemas
 from millspark.sources.files import scratch_folder, target_or_scratch
 from millspark.sources.lake import (
+    FILE_LAYOUT,
     LAKE_LAYOUT,
     SignalLake,
     file_columns,
     folder_of_file,
     read_signals,
 )
-from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import Plant
-from millspark.sources.schemas import LONG, TEXT, TIME, schema_of
+from millspark.sources.schemas import LONG, TEXT, schema_of
 from millspark.sources.tables import ParquetTable, StoredTable
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -72,8 +72,8 @@ class LakeCompaction:
         self.ledger = StoredTable(
             spark,
             f"{target}/lake/compacted_uploads",
-            schema_of(source_file=TEXT, file_modified_at=TIME, folder=TEXT, expected_rows=LONG),
-            TimeLayout("file_modified_at"),
+            schema_of(source_file=TEXT, folder=TEXT, expected_rows=LONG),
+            FILE_LAYOUT,
         )
 
     def releasable_files(self) -> DataFrame:

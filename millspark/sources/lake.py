@@ -14,6 +14,13 @@ from millspark.sources.tables import ParquetTable
 
 LAKE_LAYOUT = TimeLayout("event_timestamp", hourly=True)
 
+_FILE_FOLDER = r"(dt=([^/]+)/hour=[^/]+)/[^/]+$"
+
+# For tables with a row per lake file. The day is that of the path, so the key tells the partition.
+FILE_LAYOUT = TimeLayout(
+    "source_file", time_of=lambda path: F.regexp_extract(path, _FILE_FOLDER, 2).try_cast("date")
+)
+
 # A file without rows is a few kilobytes. Larger ones are not loaded whole just to word an error.
 _LARGEST_DIAGNOSED_FILE = 64 * 1024 * 1024
 
@@ -33,7 +40,7 @@ def file_columns() -> dict[str, Column]:
 
 def folder_of_file() -> Column:
     """The `dt=…/hour=…` part of `source_file`."""
-    return F.regexp_extract("source_file", r"(dt=[^/]+/hour=[^/]+)/[^/]+$", 1)
+    return F.regexp_extract("source_file", _FILE_FOLDER, 1)
 
 
 def folders_of_files(files: DataFrame) -> set[str]:

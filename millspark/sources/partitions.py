@@ -1,6 +1,6 @@
 """The `dt=YYYY-MM-DD[/hour=HH]` folder layout that all large tables share."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,14 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class TimeLayout:
-    """Partitions a table by the date, and optionally the hour, of one timestamp column."""
+    """Partitions a table by the date, and optionally the hour, of one column.
+
+    `time_of` gives the time of a column that is not a timestamp itself.
+    """
 
     column: str
     hourly: bool = False
+    time_of: Callable[[str], Column] = as_column
 
     @property
     def names(self) -> list[str]:
@@ -25,7 +29,7 @@ class TimeLayout:
 
     def values(self, time: ColumnOrName | None = None) -> dict[str, Column]:
         """The partition columns, as the text that names their folders."""
-        time = as_column(self.column if time is None else time)
+        time = self.time_of(self.column) if time is None else as_column(time)
         values = {"dt": time.cast("date").cast("string"), "hour": F.lpad(F.hour(time), 2, "0")}
         return {name: values[name] for name in self.names}
 

@@ -59,7 +59,7 @@ class ParquetTable:
         return self._load(reader, folders)
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        return self.scan(folders).select(*self.schema.names)
+        return self.scan(folders).drop(*(field.name for field in self.partition_fields))
 
     def _load(self, reader: DataFrameReader, folders: Collection[str] | None) -> DataFrame:
         """Open only the days asked for, so that listing does not grow with the table's age."""
@@ -74,11 +74,12 @@ class ParquetTable:
             return rows
         return rows.where(self.layout.stored_folder().isin(sorted(folders)))
 
+    def _declared_columns(self, rows: DataFrame, *others: str) -> DataFrame:
+        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+        return rows.selectExpr(*casts, *others)
+
     def _writer(self, rows: DataFrame, *extra_partitions: str) -> DataFrameWriter:
-        rows = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.schema), *extra_partitions
-        )
-        names = []
+        rows, names = self._declared_columns(rows, *extra_partitions), []
         if self.layout:
             rows, names = rows.withColumns(self.layout.values()), self.layout.names
         if names or extra_partitions:
@@ -152,7 +153,7 @@ class StoredTable(ParquetTable):
             self._first_load(rows)
             return
         with self._staging() as staging:
-            staging.keep(rows.select(*self.schema.names), "rows")
+            staging.keep(self._declared_columns(rows), "rows")
             self._commit(staging, whole=True)
 
     def merge(
@@ -171,25 +172,41 @@ class StoredTable(ParquetTable):
         with self._staging() as staging:
             rows = staging.keep(rows)
             stored = self.read(self._folders(rows))
-            staged = staging.keep(combine(stored, rows).select(*self.schema.names), "rows")
+            staged = staging.keep(self._declared_columns(combine(stored, rows)), "rows")
             if verify:
                 verify(staged)
             self._commit(staging, whole=self.layout is None)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
+    def folders_with(self, rows: DataFrame, keys: Sequence[str]) -> set[str] | None:
+        """The partitions that hold any key of `rows`. Reads only the key and time columns."""
+        return self._folders(matching(self.read(), rows, keys))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete: DataFrame | None = None,
+        stored_in: set[str] | None = None,
+    ) -> None:
         """Replace the stored rows that share their keys with `rows` or `delete` by `rows`.
 
-        Null keys equal each other. Only partitions that gain or lose a row are rewritten.
+        Null keys equal each other. Only partitions that gain or lose a row are rewritten. Unless
+        the keys tell the partition, the table is searched for them; a caller that has already
+        asked `folders_with` passes the answer as `stored_in`.
         """
         if not self.recover().exists():
             self._first_load(rows)
             return
-        with self.upserting(rows, keys, delete):
+        with self.upserting(rows, keys, delete, stored_in):
             pass
 
     @contextmanager
     def upserting(
-        self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete: DataFrame | None = None,
+        stored_in: set[str] | None = None,
     ) -> Iterator[Change]:
         """An `upsert` that takes effect when the block ends.
 
@@ -197,18 +214,19 @@ class StoredTable(ParquetTable):
         the old rows and so still knows which parts of the summaries they contributed to.
         """
         with self._staging() as staging:
-            rows = staging.keep(rows.select(*self.schema.names))
+            rows = staging.keep(self._declared_columns(rows))
             if delete is not None:
                 delete = staging.keep(delete.select(*keys))
 
             folders, vacated = self._folders(rows), set()
-            if self.layout and self.layout.column not in keys:
-                replaced = matching(self.read(), mentioned_keys(keys, rows, delete), keys)
-                vacated = self._folders(replaced) - folders
-            elif self.layout and delete is not None:
-                vacated = self._folders(delete) - folders
-
-            before = self.read(folders | vacated if self.layout else None)
+            if self.layout:
+                if stored_in is None and self.layout.column not in keys:
+                    stored_in = self.folders_with(mentioned_keys(keys, rows, delete), keys)
+                elif stored_in is None:
+                    stored_in = set() if delete is None else self._folders(delete)
+                folders, vacated = folders | stored_in, stored_in - folders
+
+            before = self.read(folders)
             yield Change(before, staging.keep(upsert(before, rows, keys, delete), "rows"))
             self._commit(staging, whole=self.layout is None, vacated=vacated)
 

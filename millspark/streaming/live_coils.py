@@ -166,8 +166,10 @@ def start_hourly_output(
     records = StoredTable(spark, f"{target}/live/counted_records", schema, TimeLayout("eject_hour"))
 
     def apply(delivery: DataFrame, _number: int) -> None:
-        current = current_after(records.recover().read().drop("eject_hour"), delivery)
-        with records.upserting(current.withColumn("eject_hour", _eject_hour()), [COIL]) as days:
+        known = records.recover().folders_with(delivery, [COIL])
+        current = current_after(records.read(known).drop("eject_hour"), delivery)
+        counted = current.withColumn("eject_hour", _eject_hour())
+        with records.upserting(counted, [COIL], stored_in=known) as days:
             totals.upsert(hourly_output(days.after), ["hour"], delete=hourly_output(days.before))
 
     stream = file_stream(spark, conversion, schemas.CONVERSION, pace)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millspark.operators.joins import null_safe_join
+from millspark.operators.joins import not_matching, null_safe_join
 from millspark.plans.file_ingestion import SignalIngestion
 from millspark.plans.minute_tables import read_statistics
 from millspark.signals.readings import EVENT_TIME, SERIES, is_complete
@@ -96,7 +96,9 @@ def start_reading_deduplication(
             if cleaned.exists():
                 unseen = scratch.keep(unseen)
                 earlier = cleaned.scan(LAKE_LAYOUT.folders(unseen)).where(F.col("load") != number)
-                unseen = null_safe_join(unseen, earlier.select(*_READING), _READING, "left_anti")
+                # Filtering the hours by the far smaller micro-batch first spares them a shuffle.
+                originals = null_safe_join(earlier, unseen.select(*_READING), _READING, "left_semi")
+                unseen = not_matching(unseen, originals, _READING)
             cleaned.append(unseen, number)
 
     stream = file_stream(spark, signals, schemas.SIGNALS, pace)
