@@ -41,6 +41,8 @@ def start_signal_ingestion(
 ) -> StreamingQuery:
     """Fold the files arriving in a signal lake into the minute table, and log them in the manifest.
 
+    It runs until it has caught up, or for good with a `pace` such as `EVERY_MINUTE`.
+
     Touched buckets are recomputed from the lake, so the stream keeps no state and even a lost
     checkpoint only costs time. When a micro-batch meets a damaged file, the lake's pending files
     are checked one by one instead, and the damaged ones marked failed. Those are tried again on
