@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millspark import defaults
-from millspark.operators.joins import null_safe_join
-from millspark.sources import schemas
+from millspark.functions.columns import is_true
+from millspark.operators.joins import lookup, matching, null_safe_join
 from millspark.sources.files import scratch_folder, target_or_scratch
 from millspark.sources.lake import (
     FILE_LAYOUT,
@@ -17,14 +17,20 @@ from millspark.sources.lake import (
     SignalLake,
     file_columns,
     folder_of_file,
+    folders_of_files,
     read_signals,
 )
 from millspark.sources.plant import Plant
-from millspark.sources.schemas import LONG, TEXT, schema_of
+from millspark.sources.schemas import LONG, SIGNALS, TEXT, TIME, schema_of
 from millspark.sources.tables import ParquetTable, StoredTable
 
 FILE_BYTES = 128 * 1024 * 1024
 
+_UPLOAD = ["source_file", "file_size", "file_modified_at"]
+_LEDGER = schema_of(
+    source_file=TEXT, file_size=LONG, file_modified_at=TIME, folder=TEXT, expected_rows=LONG
+)
+
 
 class CompactionError(RuntimeError):
     """A compacted hour does not hold the number of rows that went into it."""
@@ -34,7 +40,7 @@ class _CompactedLake(StoredTable):
     """Writes each hour as one file, or as the number that `file_counts` gives for its folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.SIGNALS, LAKE_LAYOUT)
+        super().__init__(spark, path, SIGNALS, LAKE_LAYOUT)
         self.file_counts: dict[str, int] = {}
 
     def _distribute(self, rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
@@ -50,18 +56,26 @@ class _CompactedLake(StoredTable):
 def _files(table: ParquetTable) -> DataFrame:
     """Each file that has rows, with its partition and its `row_count`, read from the footers."""
     described = table.scan().withColumns(file_columns())
-    files = described.groupBy("dt", "hour", *file_columns()).agg(F.count("*").alias("row_count"))
+    files = described.groupBy("dt", "hour", *_UPLOAD).agg(F.count("*").alias("row_count"))
     return files.withColumn("folder", folder_of_file())
 
 
+def _count_by_hour(readings: DataFrame, *keys: str) -> DataFrame:
+    """The `row_count` per key and `folder` in which the readings belong."""
+    hours = readings.withColumns(LAKE_LAYOUT.values()).groupBy(*keys, *LAKE_LAYOUT.names)
+    counts = hours.agg(F.count("*").alias("row_count"))
+    return counts.select(*keys, LAKE_LAYOUT.stored_folder().alias("folder"), "row_count")
+
+
 class LakeCompaction:
     """Moves the readings of an upload lake into few large files under `<target>/lake/signals`.
 
     Uploads belong to their senders and may still be arriving, so they are never deleted here.
-    `releasable_files` lists those whose rows are verifiably in the compacted lake.
+    `releasable_files` lists those whose rows are verifiably in the compacted lake. A file that is
+    written again under the same path counts as a new upload.
 
     Before an hour is rewritten, a ledger notes for each of its new uploads how many rows the hour
-    must then hold. An upload counts as compacted once the hour has reached that number, which
+    must then hold. An upload counts as compacted once its hours have reached those numbers, which
     stays true or false through any stop, so no upload is lost or taken in twice.
     """
 
@@ -69,43 +83,33 @@ class LakeCompaction:
         self.spark = spark
         self.uploads = SignalLake(spark, lake)
         self.compacted = _CompactedLake(spark, f"{target}/lake/signals")
-        self.ledger = StoredTable(
-            spark,
-            f"{target}/lake/compacted_uploads",
-            schema_of(source_file=TEXT, folder=TEXT, expected_rows=LONG),
-            FILE_LAYOUT,
-        )
+        self.ledger = StoredTable(spark, f"{target}/lake/compacted_uploads", _LEDGER, FILE_LAYOUT)
 
     def releasable_files(self) -> DataFrame:
-        held = _files(self.compacted).groupBy("folder").agg(F.sum("row_count").alias("held_rows"))
-        entries = self.ledger.read().join(held, "folder")
-        return entries.where(F.col("held_rows") >= F.col("expected_rows")).select("source_file")
+        """The uploads that can be removed without losing a reading."""
+        listed = self.uploads.list_files().select(*_UPLOAD)
+        return listed.join(self._taken_in(), _UPLOAD, "left_semi")
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
         """Rewrite every hour that has new uploads, aiming at files of `file_bytes`."""
         self.ledger.recover()
         self.compacted.recover()
         with scratch_folder(self.spark) as scratch:
-            new = _files(self.uploads).join(self.releasable_files(), "source_file", "left_anti")
-            new = scratch.keep(new)
-            held = _files(self.compacted).join(new, "folder", "left_semi")
-            hours = scratch.keep(
-                new.unionByName(held)
-                .groupBy("folder")
-                .agg(
-                    F.sum("row_count").alias("expected_rows"),
-                    F.least(F.ceil(F.sum("file_size") / file_bytes), F.count("*")).alias("files"),
-                )
+            new = scratch.keep(
+                self.uploads.list_files().join(self._taken_in(), _UPLOAD, "left_anti")
             )
+            found = self.uploads.scan(folders_of_files(new)).withColumns(file_columns())
+            readings = found.join(new, _UPLOAD, "left_semi")
+            parts = scratch.keep(_count_by_hour(readings, *_UPLOAD))
+            hours = scratch.keep(self._plan_hours(parts, file_bytes))
             self.compacted.file_counts = {hour.folder: hour.files for hour in hours.collect()}
             if not self.compacted.file_counts:
                 return
 
-            self.ledger.upsert(new.join(hours, "folder"), ["source_file"])
-            rows = self.uploads.scan(self.compacted.file_counts).withColumns(file_columns())
-            rows = rows.join(new, "source_file", "left_semi").select(*schemas.SIGNALS.names)
-            self.compacted.merge(rows, DataFrame.unionByName, partial(self._verify, hours))
-            self._verify(hours, self.compacted.read(self.compacted.file_counts))
+            self.ledger.upsert(parts.join(hours, "folder"), ["source_file"])
+            verify = partial(self._verify, hours)
+            self.compacted.merge(readings.select(*SIGNALS.names), DataFrame.unionByName, verify)
+            verify(self.compacted.read(self.compacted.file_counts))
 
     def report(self) -> DataFrame:
         """Per hour of the compacted lake: its rows, devices and batches, and both file counts."""
@@ -128,9 +132,26 @@ class LakeCompaction:
             {"dt": F.col("dt").cast("date"), "hour": F.col("hour").cast("int")}
         )
 
-    def _verify(self, hours: DataFrame, rows: DataFrame) -> None:
-        counts = rows.withColumns(LAKE_LAYOUT.values()).groupBy(*LAKE_LAYOUT.names).count()
-        held = counts.select(LAKE_LAYOUT.stored_folder(), "count").toDF("folder", "expected_rows")
+    def _taken_in(self) -> DataFrame:
+        held = _files(self.compacted).groupBy("folder").agg(F.sum("row_count").alias("held_rows"))
+        reached = F.bool_and(is_true(F.col("held_rows") >= F.col("expected_rows")))
+        uploads = lookup(self.ledger.read(), held, ["folder"]).groupBy(*_UPLOAD)
+        return uploads.agg(reached.alias("reached")).where("reached")
+
+    def _plan_hours(self, parts: DataFrame, file_bytes: int) -> DataFrame:
+        """For each hour that gains rows, how many it must hold afterwards and in how many files."""
+        share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("source_file"))
+        gained = parts.withColumn("file_size", F.col("file_size") * share)
+        held = matching(_files(self.compacted), parts, ["folder"])
+        files = F.least(F.ceil(F.sum("file_size") / file_bytes), F.count("*"))
+        return (
+            gained.unionByName(held.drop("dt", "hour"))
+            .groupBy("folder")
+            .agg(F.sum("row_count").alias("expected_rows"), files.alias("files"))
+        )
+
+    def _verify(self, hours: DataFrame, readings: DataFrame) -> None:
+        held = _count_by_hour(readings).withColumnRenamed("row_count", "expected_rows")
         wrong = hours.join(held, ["folder", "expected_rows"], "left_anti").collect()
         if wrong:
             raise CompactionError(f"wrong row count in {', '.join(row.folder for row in wrong)}")
@@ -154,5 +175,5 @@ def run_read_signal_lake(
 ) -> DataFrame:
     """Store all readings as a lake partitioned by event hour, and read a time range back."""
     path = f"{target_or_scratch(spark, target)}/lake/landed_signals"
-    StoredTable(spark, path, schemas.SIGNALS, LAKE_LAYOUT).replace(Plant(spark, source).signals)
+    StoredTable(spark, path, SIGNALS, LAKE_LAYOUT).replace(Plant(spark, source).signals)
     return read_signals(spark, path, start, end)

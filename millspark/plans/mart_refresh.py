@@ -97,7 +97,7 @@ class StoredMarts:
         fresh = replace(
             models,
             raw_conversion=matching(models.raw_conversion, touched, [COIL]),
-            raw_tracking=models.raw_tracking.join(touched, COIL, "left_semi"),
+            raw_tracking=matching(models.raw_tracking, touched, [COIL]),
         ).joined_once(scratch.keep)
         self.rejections.upsert(fresh.fact_coil_rejection, ["coil_id"], coils)
         with self.completions.upserting(fresh.fact_coil_completion, ["coil_id"], coils) as days:

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from millspark.functions.timestamps import MICROSECOND, during, in_utc, naive_utc
 from millspark.sources import schemas
@@ -24,10 +23,6 @@ FILE_LAYOUT = TimeLayout(
 # A file without rows is a few kilobytes. Larger ones are not loaded whole just to word an error.
 _LARGEST_DIAGNOSED_FILE = 64 * 1024 * 1024
 
-_BINARY_FILE = schemas.schema_of(
-    path=schemas.TEXT, modificationTime=TimestampType(), length=schemas.LONG, content=BinaryType()
-)
-
 
 def file_columns() -> dict[str, Column]:
     """The manifest's description of the file that a row of a file scan comes from."""
@@ -75,7 +70,7 @@ class SignalLake(ParquetTable):
         """
         digest = F.sha2("content", 256) if with_hash else F.lit(None).cast("string")
         extras = {"file_hash": digest, "batch_id": F.lit(None).cast("long")}
-        listing = self._binary_files(None).withColumns({**file_columns(), **extras})
+        listing = self._binary_files(None).withColumns(extras)
         return listing.select(*schemas.LAKE_FILES.names)
 
     def inspect(self, files: DataFrame, folders: Collection[str]) -> DataFrame:
@@ -120,7 +115,6 @@ class SignalLake(ParquetTable):
         opened = (
             self._binary_files(folders_of_files(suspects))
             .where(F.col("length") <= min(largest, _LARGEST_DIAGNOSED_FILE))
-            .withColumns(file_columns())
             .join(suspects, "source_file", "left_semi")
             .select("source_file", F.struct(read_error("content").alias("text")).alias("error"))
         )
@@ -129,8 +123,10 @@ class SignalLake(ParquetTable):
         return diagnosed.select("source_file", error.alias("error_message"))
 
     def _binary_files(self, folders: Collection[str] | None) -> DataFrame:
-        schema = StructType([*_BINARY_FILE, *self.partition_fields])
-        return self._load(self.spark.read.format("binaryFile").schema(schema), folders)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self._paths(folders)).withColumns(file_columns())
+        folder = folder_of_file()
+        return files.where(folder != "" if folders is None else folder.isin(sorted(folders)))
 
 
 def read_signals(spark: SparkSession, lake: str, start: datetime, end: datetime) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -55,24 +55,26 @@ class ParquetTable:
 
     def scan(self, folders: Collection[str] | None = None, **options: object) -> DataFrame:
         """The rows of the given partitions, or of all, with their partition columns."""
-        reader = self.spark.read.format("parquet").schema(self.stored_schema).options(**options)
-        return self._load(reader, folders)
+        paths = self._paths(folders)
+        reader = self.spark.read.schema(self.stored_schema).options(**options)
+        if not paths:
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        if folders is None:
+            return rows
+        return rows.where(self.layout.stored_folder().isin(sorted(folders)))
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         return self.scan(folders).drop(*(field.name for field in self.partition_fields))
 
-    def _load(self, reader: DataFrameReader, folders: Collection[str] | None) -> DataFrame:
-        """Open only the days asked for, so that listing does not grow with the table's age."""
-        paths = [self.path] if self.exists() else []
-        if paths and folders is not None:
-            days = sorted(day_folders(folders))
-            paths = [f"{self.path}/{day}" for day in days if self.folder.exists(day)]
-        if not paths:
-            return reader.load([]).limit(0)
-        rows = reader.option("basePath", self.path).load(paths)
+    def _paths(self, folders: Collection[str] | None) -> list[str]:
+        """Only the days asked for, so that listing files does not grow with the table's age."""
+        if not self.exists():
+            return []
         if folders is None:
-            return rows
-        return rows.where(self.layout.stored_folder().isin(sorted(folders)))
+            return [self.path]
+        days = sorted(day_folders(folders))
+        return [f"{self.path}/{day}" for day in days if self.folder.exists(day)]
 
     def _declared_columns(self, rows: DataFrame, *others: str) -> DataFrame:
         casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)

@@ -61,7 +61,7 @@ def shift_dimension(history: DataFrame) -> DataFrame:
 def lookup_shift_key(coils: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the `shift_key` of the current version of each coil's shift, whenever it was made."""
     current = current_versions(dimension).select("shift_id", "shift_key")
-    return coils.join(current, "shift_id", "left")
+    return lookup(coils, current, ["shift_id"])
 
 
 def compare_shift_versions(coils: DataFrame, dimension: DataFrame, time: str) -> DataFrame:
@@ -78,13 +78,14 @@ def compare_shift_versions(coils: DataFrame, dimension: DataFrame, time: str) ->
         "valid_from",
         "valid_to",
     )
+    # No version has a null code. Comparing null-safely only keeps the join splittable.
     was_valid = (
-        (F.col("shift_id") == F.col("versioned_shift"))
+        F.col("shift_id").eqNullSafe(F.col("versioned_shift"))
         & (F.col("valid_from") <= F.col(time))
         & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
     )
     return (
-        coils.join(now, "shift_id", "left")
+        lookup(coils, now, ["shift_id"])
         .join(then, was_valid, "left")
         .select(*coils.columns, "current_key", "current_group", "key_then", "group_then")
     )

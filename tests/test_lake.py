@@ -5,8 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from millspark.plans.file_ingestion import SignalIngestion, run_ingest_pending_files
-from millspark.plans.lake_upkeep import LakeCompaction
+from millspark.plans.file_ingestion import (
+    SignalIngestion,
+    load_signal_lake,
+    run_ingest_pending_files,
+)
+from millspark.plans.lake_upkeep import LakeCompaction, compact_signal_lake
 from millspark.plans.minute_tables import refresh_lake_lookback
 from millspark.signals.minutes import minute_statistics
 from millspark.sources.lake import SignalLake, read_signals
@@ -120,6 +124,13 @@ def test_a_stream_stopped_before_the_manifest_counts_nothing_twice(spark, lake,
     assert_minutes_hold(ingestion, [row for name in names for row in UPLOADS[name]])
 
 
+def test_a_lake_without_files_loads_and_compacts_to_nothing(spark, lake, target):
+    assert load_signal_lake(spark, lake, target).isEmpty()
+    Path(lake).mkdir()
+    assert load_signal_lake(spark, lake, target).isEmpty()
+    assert compact_signal_lake(spark, lake, target).isEmpty()
+
+
 def test_hashing_tells_copies_from_other_files(spark, lake):
     for name, value in (("a", 1), ("copy of a", 1), ("b", 2)):
         upload(lake, f"hour=10/{name}", [reading(at("10:00"), value)])
@@ -167,6 +178,17 @@ def test_compaction_survives_stops_and_the_release_of_old_files(spark, lake, tar
     assert bag(compaction.report(), "files_after") == bag([(1,)])
 
 
+def test_compaction_refiles_strays_and_does_not_release_a_rewritten_upload(spark, lake, target):
+    first, second = [reading(at("10:00"), 1), reading(at("03:00"), 2)], [reading(None, 3)]
+    compaction = LakeCompaction(spark, lake, target)
+    for readings in (first, second):
+        upload(lake, "hour=10/reused name", readings)
+        assert compaction.releasable_files().isEmpty()
+        compaction.compact()
+        assert compaction.releasable_files().count() == 1
+    assert bag(compaction.report(), "hour", "row_count") == bag([(3, 1), (10, 1), (None, 1)])
+
+
 def test_a_large_hour_is_compacted_into_several_files(spark, lake, target):
     readings = [reading(at(f"10:{minute:02}"), minute) for minute in range(60)]
     sizes = [upload(lake, f"hour=10/{n}", readings[n::6]).stat().st_size for n in range(6)]
