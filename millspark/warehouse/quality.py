@@ -35,6 +35,7 @@ from millspark.warehouse.models import CoilModels
 
 log = logging.getLogger(__name__)
 
+# The 26 tests that a build must pass, by relation.
 WAREHOUSE_RULES: Rules = {
     "int_coil_shift_attribution": [
         required("shift_id"),

@@ -14,6 +14,7 @@ ColumnMapping = Mapping[str, tuple[str, Callable[[str], Column]]]
 
 as_is = F.col
 
+# The plant's column names and the warehouse's. Existing queries expect `picename` spelt this way.
 CONVERSION_COLUMNS: ColumnMapping = {
     "coil_id": ("c_coilid", as_is),
     "picename": ("c_piecename", as_is),
