@@ -13,14 +13,13 @@ from millspark.functions.timestamps import HOUR, floor_time, period_number, peri
 from millspark.operators.joins import lookup
 from millspark.plans.coil_records import current_after
 from millspark.sources import schemas
-from millspark.sources.files import scratch_folder, target_or_scratch
+from millspark.sources.files import scratch_folder
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import Plant
 from millspark.sources.schemas import LONG, NUMBER, TEXT, TIME, schema_of
 from millspark.sources.tables import LoadLog, StoredTable, no_rows
 from millspark.streaming.runtime import (
     UNTIL_CAUGHT_UP,
-    Feed,
     Pace,
     deliveries,
     file_stream,
@@ -178,20 +177,17 @@ def start_hourly_output(
 
 def run_stream_coil_join(spark: SparkSession, source: str) -> DataFrame:
     """Stream measurements and tracking side by side, giving each coil its time and duration."""
-    plant, target = Plant(spark, source), target_or_scratch(spark, None)
-    conversion, tracking = f"{target}/incoming/conversion", f"{target}/incoming/tracking"
-    replay(
-        lambda: start_coil_join(spark, conversion, tracking, target),
-        Feed.into(conversion, deliveries(plant.conversion, RECORDED_AT)),
-        Feed.into(tracking, deliveries(plant.tracking, RECORDED_AT)),
+    plant = Plant(spark, source)
+    target = replay(
+        spark,
+        start_coil_join,
+        conversion=deliveries(plant.conversion, RECORDED_AT),
+        tracking=deliveries(plant.tracking, RECORDED_AT),
     )
     return matched_coils(spark, target).read()
 
 
 def run_stream_hourly_output(spark: SparkSession, source: str) -> DataFrame:
     """Stream the coil measurements into hourly counts of good and rejected coils."""
-    target = target_or_scratch(spark, None)
-    incoming = f"{target}/incoming"
-    feed = Feed.into(incoming, deliveries(Plant(spark, source).conversion, RECORDED_AT))
-    replay(lambda: start_hourly_output(spark, incoming, target), feed)
-    return hourly_totals(spark, target).read()
+    parts = deliveries(Plant(spark, source).conversion, RECORDED_AT)
+    return hourly_totals(spark, replay(spark, start_hourly_output, conversion=parts)).read()

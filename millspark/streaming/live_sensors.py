@@ -1,6 +1,5 @@
 """Live views of the sensors: sliding statistics, activity sessions, latest values and alarms."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -31,18 +30,16 @@ from millspark.signals.readings import (
     limit_side,
 )
 from millspark.sources import schemas
-from millspark.sources.files import scratch_folder, target_or_scratch
+from millspark.sources.files import scratch_folder
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import Plant
 from millspark.sources.schemas import LONG, NUMBER, TEXT, TIME, schema_of
 from millspark.sources.tables import LoadLog, StoredTable
 from millspark.streaming.runtime import (
     UNTIL_CAUGHT_UP,
-    Feed,
     Pace,
-    deliveries,
     file_stream,
-    replay,
+    replay_signals,
     start_stream,
 )
 
@@ -304,18 +301,9 @@ def start_limit_alarms(
     return start_stream(stream, apply, f"{target}/checkpoints/limit_alarms", pace)
 
 
-def _replay_signals(spark: SparkSession, source: str, start: Callable[..., StreamingQuery]) -> str:
-    """Stream the signals table through a job, and return the target that holds its tables."""
-    target = target_or_scratch(spark, None)
-    incoming = f"{target}/incoming"
-    feed = Feed.into(incoming, deliveries(Plant(spark, source).signals, "batch_id"))
-    replay(lambda: start(spark, signals=incoming, target=target), feed)
-    return target
-
-
 def run_stream_sliding_statistics(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings into 15-minute statistics that advance every five minutes."""
-    target = _replay_signals(spark, source, start_sliding_statistics)
+    target = replay_signals(spark, source, start_sliding_statistics)
     windows = sliding_windows(spark, target).read()
     mean = F.col("value_sum") / F.col("reading_count")
     return windows.withColumn("avg_value", mean).drop("value_sum", "micro_batch")
@@ -323,7 +311,7 @@ def run_stream_sliding_statistics(spark: SparkSession, source: str) -> DataFrame
 
 def run_stream_device_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings into each device's periods of activity; between them lie its outages."""
-    sessions = device_sessions(spark, _replay_signals(spark, source, start_device_sessions)).read()
+    sessions = device_sessions(spark, replay_signals(spark, source, start_device_sessions)).read()
     counted = sessions.withColumn("signal_count", F.size("signals").cast("long"))
     return counted.drop("signals", "micro_batch")
 
@@ -332,11 +320,11 @@ def run_stream_latest_values(
     spark: SparkSession, source: str, as_of: datetime = defaults.PERIOD_END
 ) -> DataFrame:
     """Stream all readings into a board of latest values that shows which series went quiet."""
-    target = _replay_signals(spark, source, partial(start_latest_values, as_of=as_of))
+    target = replay_signals(spark, source, partial(start_latest_values, as_of=as_of))
     return value_board(latest_readings(spark, target).read(), Plant(spark, source).catalog, as_of)
 
 
 def run_stream_limit_alarms(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings into alarms for the minutes in which a sensor kept breaking a limit."""
-    target = _replay_signals(spark, source, partial(start_limit_alarms, source=source))
+    target = replay_signals(spark, source, partial(start_limit_alarms, source=source))
     return limit_alarms(spark, target).read()

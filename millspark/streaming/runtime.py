@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from millspark.functions.timestamps import instant
 from millspark.operators.percentiles import cut_points
+from millspark.sources.files import scratch_folder, target_or_scratch
+from millspark.sources.plant import Plant
 
 
 @dataclass(frozen=True)
@@ -64,25 +66,33 @@ def deliveries(rows: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]
     return [rows.where(part) for part in parts]
 
 
-@dataclass(frozen=True)
-class Feed:
-    """The `parts` of a table and the function that lands one of them where a stream is reading."""
-
-    parts: Sequence[DataFrame]
-    land: Callable[[DataFrame], None]
-
-    @classmethod
-    def into(cls, path: str, parts: Sequence[DataFrame]) -> "Feed":
-        return cls(parts, lambda part: part.write.mode("append").parquet(path))
+def _append(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("append").parquet(folder)
 
 
-def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
-    """Land one part of each feed, run the stream until it has caught up, and repeat.
+def replay(
+    spark: SparkSession,
+    start: Callable[..., StreamingQuery],
+    land: Callable[[DataFrame, str], None] = _append,
+    **inputs: Sequence[DataFrame],
+) -> str:
+    """Feed tables to a stream part by part, and return the new target that holds its tables.
 
-    Every part is thus a micro-batch of its own, with a stop and a restart in between.
+    `inputs` gives the parts for each of the input folders that `start` takes. After one part of
+    each has landed, the stream runs until it has caught up. Every part is thus a micro-batch of its
+    own, with a stop and a restart in between.
     """
-    for parts in zip_longest(*(feed.parts for feed in feeds)):
-        for feed, part in zip(feeds, parts, strict=True):
-            if part is not None:
-                feed.land(part)
-        start().awaitTermination()
+    target = target_or_scratch(spark, None)
+    with scratch_folder(spark) as incoming:
+        folders = {name: f"{incoming.path}/{name}" for name in inputs}
+        for parts in zip_longest(*inputs.values()):
+            for folder, part in zip(folders.values(), parts, strict=True):
+                if part is not None:
+                    land(part, folder)
+            start(spark, target=target, **folders).awaitTermination()
+    return target
+
+
+def replay_signals(spark: SparkSession, source: str, start: Callable[..., StreamingQuery]) -> str:
+    """`replay` the plant's readings, in order of arrival, into the `signals` folder of a stream."""
+    return replay(spark, start, signals=deliveries(Plant(spark, source).signals, "batch_id"))

@@ -13,17 +13,17 @@ from millspark.plans.file_ingestion import SignalIngestion
 from millspark.plans.minute_tables import read_statistics
 from millspark.signals.readings import EVENT_TIME, SERIES, is_complete
 from millspark.sources import schemas
-from millspark.sources.files import scratch_folder, target_or_scratch
+from millspark.sources.files import scratch_folder
 from millspark.sources.lake import LAKE_LAYOUT, SignalLake, file_columns
 from millspark.sources.plant import Plant
 from millspark.sources.tables import LoadLog
 from millspark.streaming.runtime import (
     UNTIL_CAUGHT_UP,
-    Feed,
     Pace,
     deliveries,
     file_stream,
     replay,
+    replay_signals,
     start_stream,
 )
 
@@ -109,17 +109,15 @@ def start_reading_deduplication(
 
 def run_ingest_signals(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings through a lake into the minute table, and return that table."""
-    target = target_or_scratch(spark, None)
-    lake = SignalLake(spark, f"{target}/incoming")
-    feed = Feed(deliveries(Plant(spark, source).signals, "batch_id"), lake.append)
-    replay(lambda: start_signal_ingestion(spark, lake.path, target), feed)
+    target = replay(
+        spark,
+        start_signal_ingestion,
+        land=lambda readings, lake: SignalLake(spark, lake).append(readings),
+        lake=deliveries(Plant(spark, source).signals, "batch_id"),
+    )
     return read_statistics(SignalIngestion(spark, target).minutes)
 
 
 def run_stream_deduplicate_readings(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings, and return them without repeated and resent copies."""
-    target = target_or_scratch(spark, None)
-    incoming = f"{target}/incoming"
-    feed = Feed.into(incoming, deliveries(Plant(spark, source).signals, "batch_id"))
-    replay(lambda: start_reading_deduplication(spark, incoming, target), feed)
-    return cleaned_lake(spark, target).read()
+    return cleaned_lake(spark, replay_signals(spark, source, start_reading_deduplication)).read()
