@@ -37,11 +37,14 @@ class Folder:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def write_marker(self, name: str, text: str = "") -> None:
-        """Create a small file that appears with all of its text or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears with all of its content or not at all."""
         draft = self._locate(f"{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._system.rename(draft, self._locate(name)):
@@ -61,13 +64,13 @@ class WorkFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
-    def keep(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Write `rows` here and read them back.
+    def keep(self, rows: DataFrame, name: str | None = None, **options: str) -> DataFrame:
+        """Write `rows` here, with the given Parquet `options`, and read them back.
 
         The copy survives the loss of executors, and its true size lets Spark choose a join method.
         """
         location = f"{self.path}/{name or uuid.uuid4().hex}"
-        rows.write.parquet(location)
+        rows.write.options(**options).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def remove_marker(self, name: str) -> None:
