@@ -23,6 +23,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """As `np.unique`, whose hashing is many times slower than this sort on large integer arrays."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))[: len(values)]]
+
+
 def slab_bounds(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most `limit`; a larger item is on its own."""
     offsets, start = offsets_of(sizes), 0

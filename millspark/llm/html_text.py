@@ -5,8 +5,6 @@ per tag, and the lines around it little. Each line's ratio is smoothed over its
 lines fall into a dense and a sparse cluster. The dense lines mark the content regions.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from millspark.llm.arrays import slabs
 from millspark.llm.corpus import read_table, whole_text
 from millspark.llm.html_lines import Line, read_lines
-from millspark.llm.workspace import map_batches
+from millspark.llm.workspace import Batches, map_batches
 
 _MOSTLY_LINKS = 0.8
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -98,7 +96,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     Null ids and addresses and repeated rows pass through as they are; other columns are ignored.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Batches) -> Batches:
         for slab in slabs(batches, "html"):
             texts = [main_text(html, sigma) for html in slab["html"].to_pylist()]
             yield slab.drop_columns("html").append_column("text", pa.array(texts, pa.string()))

@@ -1,7 +1,5 @@
 """Exact token counts, with whole tokens counted directly and only the rest merged."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from millspark.llm.arrays import slabs
 from millspark.llm.corpus import keyed_texts, read_table
 from millspark.llm.encoder import ENCODER_SLAB_BYTES, Encoder, Vocabulary
-from millspark.llm.workspace import map_batches
+from millspark.llm.workspace import Batches, map_batches
 
 
 def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -23,7 +21,7 @@ def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFram
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(Vocabulary.prove(tokenizer))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         encoder = Encoder(vocabulary.value)
         for slab in slabs(batches, limit=ENCODER_SLAB_BYTES):
             n_bytes = pc.binary_length(slab["text"]).cast(pa.int64())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millspark.sources.files import WorkFolder, scratch_root
 
-BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Batches = Iterator[pa.RecordBatch]
 
 # Rows here can be large. Small row groups, measured after every few rows, bound a reader's memory.
 _TABLE_OPTIONS = {
@@ -72,7 +72,7 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
-def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
