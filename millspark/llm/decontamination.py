@@ -9,11 +9,11 @@ word in both directions, which makes the result exact whatever the hashes are.
 import math
 import string
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millspark.llm.array_expressions import let
 from millspark.llm.corpus import (
     DOCUMENT,
     keyed_texts,
@@ -27,6 +27,8 @@ from millspark.llm.workspace import store
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The scheme of the one extra row per text that carries its word count through the join.
 _TALLY = 0
+# A k-gram's hash and its position share one number, so that a minimum finds both.
+_POSITION_BITS = 31
 # What a fingerprint's row takes in a hash table besides the letters of its words.
 _ROW_OVERHEAD_BYTES = 320
 
@@ -45,23 +47,23 @@ class Winnowing:
     def choices(self) -> int:
         return self.guarantee - self.gram + 1
 
-    def gram_hash(self, position: Column) -> Column:
-        hashes = (F.get("hashes", position + step) for step in range(self.gram))
-        shifted = (F.shiftleft(value, step % 32) for step, value in enumerate(hashes))
-        return reduce(lambda left, right: left.bitwiseXOR(right), shifted)
+    def picks(self, words: Column) -> Column:
+        """The positions of the picked k-grams. Of equal hashes, the leftmost is picked."""
 
-    def _smallest(self, position: Column) -> Column:
-        # The low bits carry the offset, so the minimum names the leftmost smallest k-gram.
-        bits = self.choices.bit_length()
-        keys = [F.shiftleft(self.gram_hash(position + i), bits) + i for i in range(self.choices)]
-        return position + reduce(F.least, keys).bitwiseAND((1 << bits) - 1).cast("int")
+        def keyed(word: Column, position: Column) -> Column:
+            following = (F.get(words, position + step) for step in range(1, self.gram))
+            return F.shiftleft(F.xxhash64(word, *following), _POSITION_BITS) + position
 
-    def newly_picked(self, position: Column) -> Column:
-        """The position picked for the words from `position` on, unless it was picked just before."""
-        picked = self._smallest(position)
-        earlier = F.when(position > 0, self._smallest(position - 1))
-        fits = position + self.guarantee <= F.size("hashes")
-        return F.when(fits & ~picked.eqNullSafe(earlier), picked)
+        def smallest(keys: Column) -> Column:
+            def pick(key: Column, position: Column) -> Column:
+                rivals = [F.get(keys, position + step) for step in range(1, self.choices)]
+                winner = F.least(key, *rivals) if rivals else key
+                return winner.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+
+            n_windows = F.greatest(F.size(keys) - self.guarantee + 1, F.lit(0))
+            return F.array_distinct(F.transform(F.slice(keys, 1, n_windows), pick))
+
+        return let(F.transform(words, keyed), smallest)
 
 
 def words_of(text: Column) -> Column:
@@ -70,32 +72,35 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def winnow(texts: DataFrame, schemes: list[Winnowing]) -> DataFrame:
+def winnow(texts: DataFrame, schemes: list[Winnowing], window: int) -> DataFrame:
     """Replace `words` by a row for each k-gram that a scheme picks, and one `_TALLY` row.
 
     A row has its `scheme` (the guarantee), its `position` and `fingerprint`, and the words `before`
     it (nearest first) and `onward` from it, as far as a match may have to be extended.
     """
-    index, position, scheme = F.col("index"), F.col("position"), F.col("scheme")
-    picks = [F.when(F.coalesce(index, F.lit(0)) == 0, 0), *(s.newly_picked(index) for s in schemes)]
-    names = F.lit([_TALLY, *(s.guarantee for s in schemes)])
+    carried, words, position = texts.drop("words").columns, F.col("words"), F.col("position")
+
+    def entry(scheme: int, gram: int, positions: Column) -> Column:
+        named = F.lit(scheme).alias("scheme"), F.lit(gram).alias("gram")
+        return F.struct(*named, positions.alias("positions"))
+
+    picks = [entry(s.guarantee, s.gram, s.picks(words)) for s in schemes]
     # Tally rows match nothing; a spread-out key keeps them from meeting in one task.
-    spread = F.xxhash64(*texts.drop("words").columns)
-    hashes = [F.when(scheme == s.guarantee, s.gram_hash(position)) for s in schemes]
-    back = F.least(position, F.lit(max((s.choices for s in schemes), default=1) - 1))
+    fingerprint = F.when(F.col("scheme") == _TALLY, F.xxhash64(*carried)).otherwise(
+        F.xxhash64(F.slice(words, position + 1, F.col("gram")))
+    )
+    back = F.least(position, F.lit(Winnowing(window).choices - 1))
     return (
-        texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-        .select("*", F.posexplode_outer("hashes").alias("index", "hash"))
-        .select("*", F.posexplode(F.array(*picks)).alias("slot", "position"))
-        .where(position.isNotNull())
-        .withColumn("scheme", F.get(names, F.col("slot")))
+        texts.withColumn("picks", F.array(entry(_TALLY, 0, F.lit([0])), *picks))
+        .select("*", F.inline_outer("picks"))
+        .withColumn("position", F.explode("positions"))
         .select(
-            *texts.drop("words", "reach").columns,
+            *carried,
             "scheme",
             "position",
-            F.coalesce(*hashes, spread).alias("fingerprint"),
-            F.reverse(F.slice("words", position - back + 1, back)).alias("before"),
-            F.slice("words", position + 1, F.col("reach")).alias("onward"),
+            fingerprint.alias("fingerprint"),
+            F.reverse(F.slice(words, position - back + 1, back)).alias("before"),
+            F.slice(words, position + 1, window).alias("onward"),
         )
     )
 
@@ -113,11 +118,10 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> tuple[DataFrame, li
         .withColumn("needed", F.least(F.size("words"), F.lit(window)))
         .where(needed > 0)
         .withColumn("guarantee", F.when(needed == window, window).otherwise(rounded_down))
-        .withColumn("reach", F.lit(window))
     )
     schemes = [Winnowing(n) for (n,) in sorted(items.select("guarantee").distinct().collect())]
     fingerprints = (
-        winnow(items, schemes)
+        winnow(items, schemes, window)
         .where(F.col("scheme") == F.col("guarantee"))
         .drop("guarantee", "position")
         .withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
@@ -167,13 +171,13 @@ def find_contamination(
     items, schemes = _item_fingerprints(benchmark, window)
     texts = (
         keyed_texts(documents)
-        .select(*DOCUMENT, words_of(F.col("text")).alias("words"), F.lit(window).alias("reach"))
+        .select(*DOCUMENT, words_of(F.col("text")).alias("words"))
         .withColumn("n_words", F.size("words").cast("long"))
     )
     is_tally = F.col("scheme") == _TALLY
     is_hit = F.col("end") - F.col("start") >= F.col("needed")
     found = (
-        winnow(texts, schemes)
+        winnow(texts, schemes, window)
         .join(_broadcast_if_within(items, broadcast_bytes), ["scheme", "fingerprint"], "left")
         .where(is_tally | F.col("needed").isNotNull())
         .withColumn("start", F.col("position") - _common_prefix("before", "item_before"))
