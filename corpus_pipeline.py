@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents under `sf_dir`. At most two stages' results exist at once."""
+    """Apply the stages to the documents under `sf_dir`, keeping two stages' results at most."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         folder = WorkFolder(spark, scratch_root(spark))

@@ -1,8 +1,8 @@
 """The Burrows-Wheeler transform and LCP array of a string collection, built column by column.
 
 After Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing
-Datasets" (2012). The strings are aligned at their ends, and each step inserts the next longer suffix
-of every string at once. No suffixes are ever compared: their order follows from the transform so far.
+Datasets" (2012). The strings are aligned at their ends, and each step inserts the next longer
+suffix of every string at once. No suffixes are compared: their order follows from the transform.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ ROW_TYPE = np.dtype("<i8")
 
 @dataclass
 class CollectionBwt:
-    """The sorted suffixes of up to `columns` bytes of the strings `data[offsets[i]:offsets[i + 1]]`.
+    """The sorted suffixes, of up to `columns` bytes, of the strings that `offsets` cut from `data`.
 
     For each suffix in order, `symbols` has the byte before it, and `lcp` the length of its common
     prefix with the previous one; `lcp` ends in a spare 0. String `i` has its empty suffix in row
@@ -44,12 +44,13 @@ class CollectionBwt:
         strings = np.argsort(self.cursors)
         for column in range(self.columns + 1, min(self.columns + count, lengths.max()) + 1):
             strings = strings[lengths[strings] >= column]
-            before = np.where(lengths[strings] > column, self.data[ends[strings] - column - 1], _START)
+            preceding = self.data[ends[strings] - column - 1]
+            before = np.where(lengths[strings] > column, preceding, _START)
             strings = self._insert_column(strings, before)
         self.columns += count
 
     def _insert_column(self, strings: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Extend `strings`, given in the order of their cursors, and return them in the new order."""
+        """Extend `strings`, given in the order of their cursors; returns them in the new order."""
         symbols, rows = self.symbols, self.cursors[strings]
         # A suffix that is extended by a symbol keeps its place among all those with that symbol.
         by_symbol = symbols.argsort(kind="stable")
@@ -58,7 +59,8 @@ class CollectionBwt:
         order, ranks = symbols[rows].argsort(kind="stable"), np.empty_like(rows)
         ranks[order] = np.flatnonzero(is_cursor.take(by_symbol))
         above, below = (by_symbol.take(ranks + step, mode="clip") for step in (-1, 1))
-        shared_above, shared_below = self._extended_lcp(above, rows), self._extended_lcp(rows, below)
+        shared_above = self._extended_lcp(above, rows)
+        shared_below = self._extended_lcp(rows, below)
 
         new_rows = len(self.cursors) + ranks
         is_old = np.ones(len(self.lcp) + len(rows), bool)

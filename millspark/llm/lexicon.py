@@ -1,4 +1,4 @@
-"""Lexicons of abusive word stems: undoing disguised spellings, matching, and learning from labels."""
+"""Lexicons of abusive word stems: undoing disguises, matching, and learning from labels."""
 
 import re
 import string
@@ -104,7 +104,7 @@ class StemOccurrences:
 
     @classmethod
     def gather(cls, sample: DataFrame) -> "StemOccurrences":
-        """`sample` is a bounded table of `text`, `label` and `fold`. Its texts stay on executors."""
+        """`sample` is a bounded table of `text`, `label` and `fold`. No text is gathered."""
         candidates = pa.array(_candidate_stems(sample), pa.string())
 
         def list_candidates(batches: Batches) -> Batches:

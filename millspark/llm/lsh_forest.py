@@ -9,7 +9,6 @@ with the target probability. So the forest needs no band width tuned to the thre
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +44,8 @@ class LshForest:
         shape = (2, self.n_trees * self.height)
         factors, addends = np.random.RandomState(0).randint(0, 1 << 32, shape, np.uint32)
         filled = np.flatnonzero(sets.sizes)
-        offsets, minima = offsets_of(sets.sizes[filled]), np.zeros((shape[1], len(filled)), np.uint32)
+        offsets = offsets_of(sets.sizes[filled])
+        minima = np.zeros((shape[1], len(filled)), np.uint32)
         for rows in slab_bounds(sets.sizes[filled], _CACHED_SHINGLES):
             shingles = sets.shingle[offsets[rows.start] : offsets[rows.stop]]
             starts, permuted = offsets[rows] - offsets[rows.start], np.empty_like(shingles)
@@ -118,7 +118,8 @@ class LshForest:
             .repartitionByRange("label", "node")
             .sortWithinPartitions("label")
         )
-        return map_batches(tries, descend, "label binary, node long, prefix_length int, matched int")
+        schema = "label binary, node long, prefix_length int, matched int"
+        return map_batches(tries, descend, schema)
 
     def leaders(self, nodes: DataFrame, scratch: WorkFolder) -> DataFrame:
         """`node` and its `leaders`, one per tree, for each signed node that has any candidate.
@@ -138,7 +139,7 @@ class LshForest:
         is_named = (F.count("*") > 1) & F.bool_or(F.col("prefix_length") == F.col("level"))
         subtrees = paths.groupBy("prefix").agg(F.when(is_named, F.min("node")).alias("leader"))
         tree = F.conv(F.hex(F.substring("prefix", 1, _SYMBOL.itemsize)), 16, 10).cast("int")
-        trees = F.sequence(F.lit(0), F.lit(self.n_trees - 1))
+        trees, led = F.sequence(F.lit(0), F.lit(self.n_trees - 1)), F.col("led")
         return (
             lookup(paths, subtrees.dropna(), ["prefix"], "inner")
             .repartition("node")
@@ -146,6 +147,6 @@ class LshForest:
             .agg(F.min("leader").alias("leader"))
             .groupBy("node")
             .agg(F.map_from_entries(F.collect_list(F.struct("tree", "leader"))).alias("led"))
-            .withColumn("leaders", F.transform(trees, lambda t: F.coalesce(F.col("led")[t], "node")))
+            .withColumn("leaders", F.transform(trees, lambda t: F.coalesce(led[t], "node")))
             .drop("led")
         )

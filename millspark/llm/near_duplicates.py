@@ -33,7 +33,7 @@ def _nodes(signed: DataFrame) -> DataFrame:
 
 def _candidates(texts: DataFrame, nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     """The nodes that have candidates, with their leaders and their text."""
-    wanted = nodes.join(leaders, "node").select("senior.*", "node", "n_rows", "n_shingles", "leaders")
+    wanted = nodes.select("senior.*", "node", "n_rows", "n_shingles").join(leaders, "node")
     return null_safe_join(texts, wanted, DOCUMENT, "inner").drop("unnamed", *DOCUMENT).distinct()
 
 
@@ -42,7 +42,7 @@ def _links(
 ) -> DataFrame:
     """Rows of `node`, `n_links` and `root`, for the links within cores and outside them.
 
-    Jaccard distance is a metric, so texts within half the allowed distance of a pivot are all linked
+    Jaccard distance is a metric, so texts within half the allowed distance of a pivot are linked
     to one another. If links are not `counted`, being linked to the pivot is enough.
     """
     threshold = threshold_of(forest)
@@ -70,7 +70,8 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     classes = labelled.groupBy("component").agg(
         F.min("senior").alias("keeper"), F.sum("n_rows").alias("class_size")
     )
-    return lookup(labelled, classes, ["component"]).select("digest", "keeper", "class_size", "n_links")
+    classified = lookup(labelled, classes, ["component"])
+    return classified.select("digest", "keeper", "class_size", "n_links")
 
 
 def _near_duplicates(
@@ -102,7 +103,7 @@ def jaccard_join(
 ) -> DataFrame:
     """Link the rows whose sets of word shingles have at least the forest's similarity.
 
-    Returns, for every row, `doc_id`, the smallest id `class_id` among all rows that links connect it
+    Returns, for every row, `doc_id`, the smallest id `class_id` of all rows that links connect it
     with, the number `n_links` of other rows that it is itself similar to, the `class_size`, whether
     it is the one `kept` of its class, and `text_hash`. Every link is exact, and a true one is found
     with the forest's recall or better.

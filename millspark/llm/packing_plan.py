@@ -28,7 +28,7 @@ class Pattern(NamedTuple):
 
 
 def exact_patterns(histogram: np.ndarray) -> np.ndarray:
-    """Rows of three falling lengths that occur and add up to the capacity; 0 stands for no piece."""
+    """Rows of three falling lengths that occur and add up to the capacity; 0 means no piece."""
     capacity = len(histogram) - 1
     occurs = np.concatenate(([True], histogram[1:] > 0))
     lengths = np.flatnonzero(occurs).astype(np.int32)

@@ -116,7 +116,7 @@ GENERATORS = (
     Generator(
         "card",
         _DIGIT,
-        r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ ./_-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?)(?![0-9])",
+        r"(?<!\d)(?:\d{13,19}|\d{4}([ ./_-])\d{4,6}\1\d{4,5}(?:\1\d{4})?)(?!\d)",
     ),
     # A telephone number without a country code: in a familiar layout, or as any group of digits.
     Generator(
@@ -167,7 +167,8 @@ def candidate_spans(text: Column) -> Column:
             excerpt(pages, end, end + 2),
         )
         features = let(
-            context, lambda c: F.array(*(f.cast("double") for f in _features(candidate, c[0], c[1])))
+            context,
+            lambda c: F.array(*(f.cast("double") for f in _features(candidate, c[0], c[1]))),
         )
         fields = (candidate[name].alias(name) for name in ("kind", "start", "end", "certain"))
         return F.struct(*fields, F.when(~candidate["certain"], features).alias("features"))

@@ -100,7 +100,7 @@ def _in_reading_order(spans: Column) -> Column:
 
 
 def _furthest_ends(spans: Column) -> Column:
-    """For each of the ordered spans, and for the end of the list, how far the earlier ones reach."""
+    """For each of the ordered spans, and for the list's end, how far the earlier ones reach."""
     return running(F.array_prepend(spans["end"], 0), F.greatest)
 
 

@@ -38,7 +38,9 @@ _SHAPES = {
     ),
     ("phone", _ALWAYS): "(N##) N##-####|(N##)N##-####|(0##) #### ####|(0###) ######",
     ("phone", _USUALLY): "N##-N##-####|N##.N##.####|N## N## ####|0# ## ## ## ##|0#.##.##.##.##",
-    ("phone", _IF_ANNOUNCED): "N#########|0### #######|0###/######|N##-####|N## ### ###|0##########",
+    ("phone", _IF_ANNOUNCED): (
+        "N#########|0### #######|0###/######|N##-####|N## ### ###|0##########"
+    ),
     ("phone", _NEVER): (
         "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|N#.###.###|N# ### ###|N###.##|N#.######"
         "|+N# ## ##|+N ### ###|20##-1#-0# 1#"
@@ -60,7 +62,8 @@ def _hashed(size: Column | int, *salts: Column) -> Column:
 
 
 def _one_of(options: Column | str, salt: str) -> Column:
-    return let(F.split(F.lit(options), r"\|"), lambda all_: all_[_hashed(F.size(all_), F.lit(salt))])
+    choices = F.split(F.lit(options), r"\|")
+    return choices[_hashed(F.size(choices), F.lit(salt))]
 
 
 def _filled(shape: Column, salt: str) -> Column:

@@ -141,7 +141,8 @@ class QualityModel:
         The sample has at most `max_rows` whole documents and `max_entries` feature values. With no
         labels, every score is 0.5.
         """
-        sample = training_sample(documents, labels, max_rows, [_metadata_codes(documents, metadata)])
+        codes = _metadata_codes(documents, metadata)
+        sample = training_sample(documents, labels, max_rows, [codes])
         rows, targets = _training_rows(sample, max_entries)
         return cls(FactorisationMachine.fit(rows, targets, _N_FEATURES), tuple(metadata))
 

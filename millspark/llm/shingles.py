@@ -60,7 +60,8 @@ class ShingleSets:
     @classmethod
     def _distinct(cls, text: np.ndarray, shingle: np.ndarray, n_texts: int) -> "ShingleSets":
         pairs = sorted_distinct(text << 32 | shingle)
-        return cls(pairs >> 32, pairs.astype(np.uint32), np.bincount(pairs >> 32, minlength=n_texts))
+        sizes = np.bincount(pairs >> 32, minlength=n_texts)
+        return cls(pairs >> 32, pairs.astype(np.uint32), sizes)
 
     def shared_by_halves(self) -> np.ndarray:
         """How many shingles each text of the first half shares with its twin in the second."""

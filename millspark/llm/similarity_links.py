@@ -78,7 +78,8 @@ def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
         .where((F.col("n_nodes") > 1) & (F.col("n_blocks") > 0))
     )
     in_core, dealt = F.col("core") == F.col("main_core"), F.hash("node")
-    block = F.when(in_core, -1 - F.pmod(dealt, "n_core_blocks")).otherwise(F.pmod(dealt, "n_blocks"))
+    core_block = -1 - F.pmod(dealt, "n_core_blocks")
+    block = F.when(in_core, core_block).otherwise(F.pmod(dealt, "n_blocks"))
     first_partner = F.when(in_core, 0).otherwise(-F.col("n_core_blocks"))
     return (
         lookup(members, layouts, ["leader"], "inner")

@@ -132,7 +132,9 @@ class ToxicityModel:
     calibration: Calibration
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> "ToxicityModel":
+    def fit(
+        cls, documents: DataFrame, labels: DataFrame, max_rows: int = 20_000
+    ) -> "ToxicityModel":
         """Learn from at most `max_rows` documents that `labels` (`doc_id`, `label`) covers.
 
         A lexicon looks better on the texts it was learned from than on new ones. So the trees see

@@ -97,7 +97,8 @@ def test_quality_can_be_learned_from_metadata_within_the_sample_bounds(spark):
     documents = corpus(spark, [(i, prose(i % 5, 50)) for i in range(300)]).withColumn("site", site)
     labels = labels_of(spark, [(i, i % 2) for i in range(200)])
     model = QualityModel.fit(documents, labels, ["site"], max_rows=150, max_entries=5000)
-    assert all(round(row.score) == row.doc_id % 2 for row in score_quality(documents, model).collect())
+    scores = score_quality(documents, model).collect()
+    assert all(round(row.score) == row.doc_id % 2 for row in scores)
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)

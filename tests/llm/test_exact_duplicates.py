@@ -23,7 +23,7 @@ ROWS = [
     (6, LONG[2000:] + LONG[:2000]),
     (7, "a\x0bb\x0c c"),
     (8, "a b c"),
-    (9, "a b c"),
+    (9, "a\u00a0b c"),
     (10, "A b c"),
     (11, "so. " * 500),
     (12, "so. " * 501),

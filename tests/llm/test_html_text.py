@@ -20,6 +20,7 @@ from tests.llm.corpora import bag, corpus, prose
 
 # The pages in this module are made up for the tests.
 FIRST, SECOND, COMMENT = prose(1, 80), prose(2, 60), prose(3, 200)
+SCRAPS = "<p> </p> <div> </div> <td> <h1> <article> <![ <!-- & < x".split()
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 
 
@@ -62,7 +63,7 @@ def test_unusual_pages(page, expected):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <h1> <article> <![ <!-- & < x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_refused(parts):
     assert all(line == line.strip() for line in main_text(" ".join(parts)).split("\n"))
 

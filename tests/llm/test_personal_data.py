@@ -67,7 +67,8 @@ def test_personal_data_goes_and_look_alikes_stay(spark, model):
 
 
 def test_certain_spans_equal_the_plain_patterns(spark, model):
-    parts = [*"a_@@..+- ()é🙂\n", "1", "25", "256", "007", "b.c", "1.2.3", "4111111111111111", "+49 30"]
+    numbers = ["1", "25", "256", "007", "1.2.3", "4111111111111111", "+49 30"]
+    parts = [*"a_@@..+- ()é🙂\n", "b.c", *numbers]
     chance = random.Random(0)
     rows = [(i, "".join(chance.choices(parts, k=60))) for i in range(800)]
     rows += [(800, "a@b.c_d@e.f"), (801, "x@y.z 1.1.1.1 " * 3000), *odd_rows()]
@@ -103,8 +104,9 @@ def test_the_job_lists_the_samples_spans_without_python_or_a_shuffle(spark, samp
     for row in pq.read_table(f"{sample_plant}/documents.parquet").to_pylist():
         spans = well_formed(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
-        expected[row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), bool(spans)] += 1
+        counts = (sum(span[0] == k for span in spans) for k in ("email", "ip", "card", "phone"))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected[row["doc_id"], *counts, digest, bool(spans)] += 1
     found = run_personal_data(spark, sample_plant)
     assert not re.search("Python|Pandas|Arrow|Exchange", physical_plan(found))
     assert bag(found.withColumn("spans", F.col("spans") != ""), "*") == expected

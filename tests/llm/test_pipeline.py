@@ -21,7 +21,8 @@ PLANTED = [
 def write_source(spark, folder, rows, items, labels):
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
     corpus(spark, items, "item_id").write.parquet(f"{folder}/benchmark.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

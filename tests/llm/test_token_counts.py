@@ -13,7 +13,7 @@ from millspark.llm.token_counts import count_tokens, run_token_counts
 from tests.llm.corpora import bag, corpus, odd_rows
 
 AWKWARD = [
-    *"aZé1 \t\n\r.'<|>\x00\x1c\x85      　́日🙂",
+    *"aZé1 \t\n\r.'<|>\x00\x1c\x85\u00a0\u1680\u2003\u2028\u202f\u205f\u3000\u0301日🙂",
     *["'s", "'ll", " the", "  ", "<|endoftext|>", "<|endof", "text|>"],
 ]
 
