@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millspark.operators.joins import lookup
-from millspark.sources.files import materialize
+from millspark.sources.files import Passes
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     still end, the shortest such walk ends in the next pass, so a pass that finishes none proves
     that the rest loop.
     """
-    walks = materialize(
+    passes = Passes(links.sparkSession)
+    walks = passes.keep(
         links.select(
             "node",
             F.coalesce("parent", "node").alias("root"),
@@ -46,7 +47,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
                 F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
             )
         )
-        walks = materialize(walks.where("ended").unionByName(advanced))
+        walks = passes.keep(walks.where("ended").unionByName(advanced))
         unfinished, before = walks.where(~F.col("ended")).count(), unfinished
     return roots.unionByName(walks).select(
         "node",
@@ -62,13 +63,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). A step needs only each node's smallest neighbour, which is an
     aggregate, so no task gathers the neighbours of a hub. Edges from a node to itself are ignored.
     """
-    links = materialize(
+    passes = Passes(edges.sparkSession)
+    links = passes.keep(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
     while not _is_set_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.keep(_small_star(_large_star(links)))
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from millspark.functions.columns import all_of, is_true, not_null
 
-# Any key beyond this many holds less than a hundredth of the rows.
-_SALTED_KEYS = 100
+# A key is hot if it holds this share of all rows, so there can be no more than 2,000 such keys.
+_HOT_SHARE = 0.0005
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -46,12 +46,13 @@ def salted_left_join(
 ) -> DataFrame:
     """A left join that also spreads a key which repeats on the right.
 
-    Spark can split only the left side of a left join. So the right rows of the most repeated keys
+    Spark can split only the left side of a left join. So the right rows of every hot key
     are dealt out over `salts` tasks, and each of those gets a copy of the key's left rows. All
     other keys join as usual, and the result is that of the plain join.
     """
-    counts = right.where(not_null(key)).groupBy(key).count().where(F.col("count") >= hot_rows)
-    hot_keys = counts.orderBy(F.desc("count"), key).limit(_SALTED_KEYS).agg(F.collect_set(key))
+    counts = right.where(not_null(key)).groupBy(key).count()
+    least = F.greatest(right.agg(F.count("*")).scalar() * _HOT_SHARE, F.lit(hot_rows))
+    hot_keys = counts.where(F.col("count") >= least).agg(F.collect_set(key))
     is_hot = is_true(F.array_contains(hot_keys.scalar(), F.col(key)))
 
     # The task number spreads identical rows too, and is the same when a task is retried.

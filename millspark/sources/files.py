@@ -29,13 +29,25 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._locate())
 
-    def names(self) -> list[str]:
-        """The entries directly inside the folder; none if it does not exist."""
-        if not self.exists():
+    def names(self, inside: str = "") -> list[str]:
+        """The entries directly in the folder, or in one `inside` it; none if it does not exist."""
+        if not self.exists(inside):
             return []
-        entries = self._system.listStatus(self._locate())
+        entries = self._system.listStatus(self._locate(inside))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def usage(self, inside: str = "") -> tuple[int, int]:
+        """The number of files, and of their bytes."""
+        summary = self._system.getContentSummary(self._locate(inside))
+        return summary.getFileCount(), summary.getLength()
+
+    def adopt(self, path: str, name: str) -> None:
+        """Move a staged file or folder here, under a `name` that is not taken."""
+        destination = self._locate(name)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._hadoop_path(path), destination):
+            raise OSError(f"could not move {path} to {self.path}/{name}")
+
     def write_marker(self, name: str, text: str = "") -> None:
         self.write_bytes(name, text.encode())
 
@@ -107,6 +119,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return WorkFolder(spark, scratch_root(spark)).keep(rows)
 
 
+class Passes:
+    """Scratch space for an iteration: keeping a pass's result gives back the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: WorkFolder | None = None
+
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        folder = WorkFolder(self._spark, scratch_root(self._spark))
+        kept = folder.keep(rows, **options)
+        self.remove()
+        self._latest = folder
+        return kept
+
+    def remove(self) -> None:
+        if self._latest:
+            self._latest.remove()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[WorkFolder]:
     """Scratch space for one step of a long-running job, given back when the step ends."""
