@@ -24,6 +24,7 @@ from millspark.functions.timestamps import (
 )
 from millspark.operators.intervals import join_intervals, split_intervals
 from millspark.operators.sequences import OverlappingSlices, find_runs, scan_in_order, up_to_here
+from millspark.sources.files import materialize
 from millspark.sources.plant import Plant
 from millspark.warehouse.records import COIL, latest_records
 from millspark.warehouse.shifts import SHIFT_PERIOD, worked_shifts
@@ -178,30 +179,44 @@ def line_effectiveness(
     ideal_cycle: timedelta = IDEAL_CYCLE,
     min_stoppage: timedelta = MIN_STOPPAGE,
 ) -> DataFrame:
-    """Overall equipment effectiveness of each line in each shift in which it coiled something.
+    """Overall equipment effectiveness of each line in each shift from its first coil to its last.
 
     A line runs from one coil to the next, but for no longer than `min_stoppage` and not past the
     shift's end. `availability` is the running share of the shift, `performance` the pace while
-    running against the `ideal_cycle`, `quality` the share of coils not rejected, and
-    `effectiveness` their product.
+    running against the `ideal_cycle` (above 1 if that is too slow), `quality` the share of coils
+    not rejected, and `effectiveness` their product. An idle shift has neither pace nor quality, and
+    0 for the other two.
     """
     coils = coiler_arrivals(latest_records(tracking, "c_lineid", "gt_dczputm")).join(
         latest_records(conversion, "b_isrejected"), COIL, "left"
     )
-    instants = coils.groupBy("line_id", "coiled_at").agg(
-        F.count("*").alias("coil_count"), F.count_if(is_set("b_isrejected")).alias("rejected_count")
+    rejects = F.count_if(is_set("b_isrejected")).alias("rejected_count")
+    instants = materialize(
+        coils.groupBy("line_id", "coiled_at").agg(F.count("*").alias("coil_count"), rejects)
     )
     slices = OverlappingSlices(["line_id"], "coiled_at", HOUR, after=min_stoppage)
     runs_until = F.least(F.lead("coiled_at").over(slices.window), F.col("coiled_at") + min_stoppage)
     cycles = slices.trim(slices.spread(instants).withColumn("runs_until", runs_until))
 
-    made, rejected = F.sum("coil_count"), F.sum("rejected_count")
-    running = F.sum(micros_between("coiled_at", F.least("runs_until", "shift_end")))
+    shifts = worked_shifts(roster).where(F.col("shift_start") < F.col("shift_end"))
+    worked = join_intervals(cycles, shifts, "coiled_at", "shift_start", "shift_end").withColumn(
+        "running", micros_between("coiled_at", F.least("runs_until", "shift_end"))
+    )
+    lines = instants.groupBy("line_id").agg(
+        F.min("coiled_at").alias("first_coil"), F.max("coiled_at").alias("last_coil")
+    )
+    in_service = join_intervals(
+        shifts, lines, "shift_start", "first_coil", "last_coil", bin_width=DAY
+    )
+
+    made, rejected, running = (
+        F.coalesce(F.sum(name), F.lit(0)) for name in ("coil_count", "rejected_count", "running")
+    )
     availability = running / micros_between("shift_start", "shift_end")
-    performance = F.least(made / running * (ideal_cycle // MICROSECOND), F.lit(1.0))
-    quality = 1 - rejected / made
+    performance = F.try_divide(made, running) * (ideal_cycle // MICROSECOND)
+    quality = 1 - F.try_divide(rejected, made)
     return (
-        join_intervals(cycles, worked_shifts(roster), "coiled_at", "shift_start", "shift_end")
+        worked.unionByName(in_service, allowMissingColumns=True)
         .groupBy("line_id", *SHIFT_PERIOD)
         .agg(
             made.alias("coil_count"),
@@ -210,7 +225,7 @@ def line_effectiveness(
             availability.alias("availability"),
             performance.alias("performance"),
             quality.alias("quality"),
-            (availability * performance * quality).alias("effectiveness"),
+            F.coalesce(availability * performance * quality, F.lit(0.0)).alias("effectiveness"),
         )
     )
 

@@ -109,11 +109,11 @@ def standard_time_check(
 def proxy_attribution_risk(timed: DataFrame, roster: DataFrame) -> DataFrame:
     """Per shift, how many coils rest on the standard time and how many of those may be misplaced.
 
-    `timed` is the result of `attribution_timestamp`. The coils that have both an eject and a
+    `timed` is the result of `attribution_timestamp`. The coils that have both an eject and a real
     furnace time serve as a check: `misplaced_count` of them would have left their shift had the
     standard time been used, and `expected_misplaced` applies that rate to those where it was.
     """
-    proxy = F.col("fce_extract_timestamp_utc") + STANDARD_TIME
+    proxy = known_time("fce_extract_timestamp_utc") + STANDARD_TIME
     by_proxy = F.count_if(F.col("eject_timestamp_utc").isNull())
     checked = F.count_if(not_null("eject_timestamp_utc", proxy))
     misplaced = F.count_if((proxy < F.col("shift_start")) | (proxy >= F.col("shift_end")))

@@ -163,18 +163,25 @@ LINE_EFFECTIVENESS = f"""
                next_at: lead(gt_dczputm) OVER (PARTITION BY c_lineid ORDER BY gt_dczputm)
         FROM {LATEST_TRACKING} LEFT JOIN {LATEST_CONVERSION} USING (c_coilid)
         WHERE c_lineid IS NOT NULL AND {known("gt_dczputm")} IS NOT NULL
+    ), line_shifts AS (
+        SELECT line_id, shift_id, shift_start, shift_end
+        FROM (SELECT line_id, since: min(coiled_at), until: max(coiled_at) FROM cycles GROUP BY ALL)
+        JOIN {WORKED_SHIFTS} ON since < shift_end AND shift_start <= until
+        WHERE shift_start < shift_end
     )
-    SELECT line_id, shift_id, shift_start, shift_end, coil_count: count(*),
+    SELECT s.line_id, shift_id, shift_start, shift_end, coil_count: count(coiled_at),
            rejected_count: count(*) FILTER (b_isrejected = 1),
-           running_seconds: sum(
+           running_seconds: coalesce(sum(
                {seconds("coiled_at", "least(next_at, coiled_at + to_minutes(10), shift_end)")}
-           )::DECIMAL(18, 6),
+           ), 0)::DECIMAL(18, 6),
            availability: running_seconds / {seconds("shift_start", "shift_end")},
-           performance: least(coil_count * 165 / running_seconds, 1),
-           quality: 1 - rejected_count / coil_count,
-           effectiveness: availability * performance * quality
-    FROM cycles JOIN {WORKED_SHIFTS} ON shift_start <= coiled_at AND coiled_at < shift_end
-    GROUP BY line_id, shift_id, shift_start, shift_end
+           performance: coil_count * 165 / nullif(running_seconds, 0),
+           quality: 1 - rejected_count / nullif(coil_count, 0),
+           effectiveness: coalesce(availability * performance * quality, 0)
+    FROM line_shifts s
+    LEFT JOIN cycles c
+        ON c.line_id = s.line_id AND shift_start <= coiled_at AND coiled_at < shift_end
+    GROUP BY s.line_id, shift_id, shift_start, shift_end
 """
 
 REJECT_PARETO = f"""
@@ -259,7 +266,7 @@ PROXY_ATTRIBUTION_RISK = f"""
            checked_count: count(proxy) FILTER (eject_timestamp_utc IS NOT NULL),
            misplaced_count: count(*) FILTER (proxy < shift_start OR proxy >= shift_end),
            expected_misplaced: proxy_count * misplaced_count / nullif(checked_count, 0)
-    FROM (SELECT *, proxy: fce_extract_timestamp_utc + to_minutes(35)
+    FROM (SELECT *, proxy: {known("fce_extract_timestamp_utc")} + to_minutes(35)
           FROM ({ATTRIBUTION_TIMESTAMP}))
     JOIN {WORKED_SHIFTS} ON shift_start <= shift_attribution_timestamp_utc
                         AND shift_attribution_timestamp_utc < shift_end
