@@ -20,7 +20,6 @@ from millspark.functions.timestamps import SECOND, instant, seconds_between
 from millspark.learning.features import (
     PLAN_CATEGORIES,
     PLAN_NUMBERS,
-    SENSOR_LEVELS,
     TrainingProfile,
     sensor_levels,
     with_plan_inputs,
@@ -146,12 +145,13 @@ def predict_thickness_from_signals(
     )
     target, measured = F.col("target_thickness"), F.col("measured_thickness")
     usable = measures.where(not_null(RECORDED_AT, target))
-    coils = materialize(usable.join(sensor_levels(coil_features), COIL))
+    levels, sensors = sensor_levels(coil_features)
+    coils = materialize(usable.join(levels, COIL))
     is_past = F.col(RECORDED_AT) < instant(trained_until)
     deviation = finite(measured / target - 1)
     training = coils.where(is_past & not_null(deviation)).withColumn("label", deviation)
 
-    numbers = [*SENSOR_LEVELS, "target_thickness", "target_width"]
+    numbers = [*sensors, "target_thickness", "target_width"]
     profile = TrainingProfile.of(training, [*numbers, "label"])
     learner = LinearRegression(regParam=profile.shrinkage(0.05), **_SOLVER)
     model = run.fit(

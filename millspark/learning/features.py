@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millspark.functions.cleaning import category, finite, is_set, positive
-from millspark.signals.minutes import PIVOTED_SIGNALS
-from millspark.sources.schemas import STATIONS
+from millspark.sources.files import materialize
 from millspark.warehouse.records import COIL, latest_records
 
 PLAN_NUMBERS = (
@@ -27,10 +26,6 @@ PLAN_NUMBERS = (
 )
 PLAN_CATEGORIES = ("grade", "product_type", "line", "furnace")
 
-SENSOR_LEVELS = {
-    f"{station}_{signal}": (station, signal) for station in STATIONS for signal in PIVOTED_SIGNALS
-}
-
 # Categories are hashed, so new lines and grades need no vocabulary and the model's size is fixed.
 _HASH_SLOTS = 1 << 13
 
@@ -60,29 +55,43 @@ def with_plan_inputs(coils: DataFrame, plans: DataFrame) -> DataFrame:
     return coils.withColumns(heating).join(planned, COIL, "left")
 
 
-def sensor_levels(coil_features: DataFrame) -> DataFrame:
-    """One row per coil with the `SENSOR_LEVELS` it met, null where nothing was measured.
+def sensor_levels(coil_features: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """One row per coil with the level of each kind of sensor, and the kind that each column holds.
 
-    A level is the mean without the highest and lowest reading, so that one spike does not move it.
+    A kind is a station and a signal name, whatever names occur. A level is the mean without the
+    highest and lowest reading, so that one spike does not move it; null where nothing was measured.
     """
     count, mean = F.col("reading_count"), F.col("avg_value")
     trimmed = (mean * count - F.col("min_value") - F.col("max_value")) / (count - 2)
-    levels = coil_features.select(
-        F.col("coil_id").alias(COIL),
-        F.concat_ws("_", "station", "signal_id").alias("sensor"),
-        finite(F.when(count > 2, trimmed).otherwise(mean)).alias("level"),
+    levels = materialize(
+        coil_features.select(
+            F.col("coil_id").alias(COIL),
+            F.concat_ws("_", "station", "signal_id").alias("sensor"),
+            finite(F.when(count > 2, trimmed).otherwise(mean)).alias("level"),
+        )
     )
-    return levels.groupBy(COIL).pivot("sensor", list(SENSOR_LEVELS)).avg("level")
+    kinds = sorted(row.sensor for row in levels.select("sensor").distinct().collect())
+    # Signal names are free text, so they are not used as column names.
+    columns = {f"sensor_{number}": kind for number, kind in enumerate(kinds)}
+    wide = levels.groupBy(COIL).pivot("sensor", kinds).avg("level")
+    return wide.toDF(COIL, *columns), columns
 
 
 @dataclass(frozen=True)
 class UsualRange:
-    """Where all but the outer thousandths of a number's training values lie."""
+    """Where all but the outer thousandths of a number's training values lie.
+
+    If those are all one value, as for a rare flag, it is the whole range instead.
+    """
 
     low: float
     median: float
     high: float
 
+    @classmethod
+    def of(cls, least: float, low: float, median: float, high: float, most: float) -> "UsualRange":
+        return cls(low, median, high) if low < high else cls(least, median, most)
+
     def clip(self, value: Column) -> Column:
         return F.least(F.greatest(value, F.lit(self.low)), F.lit(self.high))
 
@@ -102,10 +111,11 @@ class TrainingProfile:
 
     @classmethod
     def of(cls, training: DataFrame, numbers: Sequence[str]) -> "TrainingProfile":
-        quantiles = (F.percentile_approx(finite(name), [0.001, 0.5, 0.999]) for name in numbers)
+        shares = [0.0, 0.001, 0.5, 0.999, 1.0]
+        quantiles = (F.percentile_approx(finite(name), shares) for name in numbers)
         row_count, *found = training.agg(F.count("*"), *quantiles).first()
         ranges = zip(numbers, found, strict=True)
-        return cls(row_count, {name: UsualRange(*values) for name, values in ranges if values})
+        return cls(row_count, {name: UsualRange.of(*values) for name, values in ranges if values})
 
     def varying(self, numbers: Sequence[str]) -> list[str]:
         ranges = self.ranges

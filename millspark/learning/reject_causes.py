@@ -1,5 +1,7 @@
 """What set each rejected coil apart from the coils that passed."""
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +11,7 @@ from millspark.functions.cleaning import category, flag, known_time, positive
 from millspark.functions.columns import not_null
 from millspark.functions.timestamps import seconds_between
 from millspark.learning.coil_outcomes import HEATING_COLUMNS, verdict_quality
-from millspark.learning.features import (
-    SENSOR_LEVELS,
-    TrainingProfile,
-    sensor_levels,
-    with_plan_inputs,
-    with_prior,
-)
+from millspark.learning.features import TrainingProfile, sensor_levels, with_plan_inputs, with_prior
 from millspark.learning.runs import TrainingRun
 from millspark.signals.coil_conditions import coil_signal_features
 from millspark.sources.files import materialize
@@ -36,7 +32,6 @@ _PLAN_FACTORS = (
 FACTOR_KINDS = {
     **dict.fromkeys(_PLAN_FACTORS, "plan"),
     **dict.fromkeys(STATION_OCCUPANCY, "station_time"),
-    **dict.fromkeys(SENSOR_LEVELS, "sensor"),
 }
 
 # A grade's reject rate is blended with that of this many average coils.
@@ -47,9 +42,9 @@ _NOTABLE = 1.05
 
 
 def coil_factors(
-    conversion: DataFrame, tracking: DataFrame, plans: DataFrame, coil_features: DataFrame
+    conversion: DataFrame, tracking: DataFrame, plans: DataFrame, levels: DataFrame
 ) -> DataFrame:
-    """Every coil with a verdict, and its value of each factor in `FACTOR_KINDS`."""
+    """Every coil with a verdict, its value of each factor in `FACTOR_KINDS`, and its `levels`."""
     verdicts = latest_records(conversion, "b_isrejected", "c_rejectreasoncode").select(
         COIL,
         flag("b_isrejected").cast("double").alias("label"),
@@ -61,7 +56,7 @@ def coil_factors(
     )
     tracked = latest_records(tracking).select(COIL, *HEATING_COLUMNS, *stays)
     planned = with_plan_inputs(verdicts.where(not_null("label")).join(tracked, COIL, "left"), plans)
-    coils = materialize(planned.join(sensor_levels(coil_features), COIL, "left"))
+    coils = materialize(planned.join(levels, COIL, "left"))
 
     prior_rejects = _GRADE_PRIOR_COILS * (coils.agg(F.avg("label")).first()[0] or 0.0)
     rate = (F.sum("label") + prior_rejects) / (F.count("*") + _GRADE_PRIOR_COILS)
@@ -69,16 +64,19 @@ def coil_factors(
     return coils.join(grades, "grade", "left")
 
 
-def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) -> DataFrame:
+def explain_rejections(
+    factors: DataFrame, sensors: Mapping[str, str], run: TrainingRun, causes: int = 3
+) -> DataFrame:
     """For each rejected coil, up to `causes` factors that raised its odds of rejection the most.
 
     A sparse logistic model is fitted to all verdicts. Its log-odds are a sum with one term per
     factor, so `odds_ratio` says by how much the `observed` value, instead of the `typical` one,
     multiplies the modelled odds. These are associations to investigate, not proof. A coil with
-    nothing against it gets the single factor 'unexplained'.
+    nothing against it gets the single factor 'unexplained'. `sensors` is as in `sensor_levels`.
     """
-    profile = TrainingProfile.of(factors, list(FACTOR_KINDS))
-    names = profile.varying(list(FACTOR_KINDS))
+    kinds = FACTOR_KINDS | dict.fromkeys(sensors, "sensor")
+    profile = TrainingProfile.of(factors, list(kinds))
+    names = profile.varying(list(kinds))
     # About two standard errors of a factor's score, so that chance associations get no weight.
     penalty = 0.5 / max(profile.row_count, 1) ** 0.5
     learner = LogisticRegression(regParam=penalty, elasticNetParam=0.9, maxIter=25)
@@ -90,7 +88,8 @@ def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) ->
     scored = model.transform(factors).withColumns(
         {"risk": vector_to_array(F.col("probability"))[1], "is_rejected": F.col("label") == 1}
     )
-    run.record({"on_training_coils": verdict_quality(scored)}, weights=weights)
+    named_weights = {sensors.get(name, name): weight for name, weight in weights.items()}
+    run.record({"on_training_coils": verdict_quality(scored)}, weights=named_weights)
 
     def cause(log_odds: Column, kind: str, name: str, observed: object, typical: object) -> Column:
         return F.struct(
@@ -105,8 +104,8 @@ def explain_rejections(factors: DataFrame, run: TrainingRun, causes: int = 3) ->
     candidates = [
         cause(
             weight * F.col(f"scaled_{name}"),
-            FACTOR_KINDS[name],
-            name,
+            kinds[name],
+            sensors.get(name, name),
             F.col(name),
             profile.ranges[name].median,
         )
@@ -131,5 +130,6 @@ def run_explain_rejections(
     """Name the plan values, station times and sensor levels most likely behind each rejection."""
     plant = Plant(spark, source)
     features = coil_signal_features(plant.tracking, plant.signals, plant.catalog)
-    factors = coil_factors(plant.conversion, plant.tracking, plant.plans, features)
-    return explain_rejections(factors, TrainingRun(spark, target, "reject_causes"))
+    levels, sensors = sensor_levels(features)
+    factors = coil_factors(plant.conversion, plant.tracking, plant.plans, levels)
+    return explain_rejections(factors, sensors, TrainingRun(spark, target, "reject_causes"))

@@ -207,3 +207,21 @@ def test_a_planted_cause_is_named(result):
     assert len(result) == 30
     assert set(result.factor) == {"fet_duration"}
     assert (result.observed > result.typical).all()
+
+
+def test_a_rare_flag_and_a_sensor_of_any_name_can_be_the_cause(spark, tmp_path):
+    recharged, flooded, signal = range(3), range(10, 40), "coolant `flow`.rate"
+    conversion, tracking, plans, signals = [], [], [], []
+    for number in range(4000):
+        coil, time = {"c_coilid": f"C{number}"}, at("00:00") + timedelta(minutes=number)
+        conversion.append(coil | {"b_isrejected": int(number in recharged or number in flooded)})
+        plans.append(coil | {"b_recharged": int(number in recharged)})
+        stay = {"c_lineid": "L1", "gt_t1putm": time, "gt_t1dotm": time + timedelta(seconds=30)}
+        tracking.append(coil | stay)
+        signals.append(("valve", signal, time, 10.0 + number % 3 + 20 * (number in flooded), 1))
+    catalog = [{"device_id": "valve", "signal_id": signal, "line_id": "L1", "station": "t1"}]
+    tables = {"r_cnvact": conversion, "r_trkact": tracking, "r_pdi": plans, "signals": signals}
+    causes = run_explain_rejections(spark, write_plant(tmp_path, signal_catalog=catalog, **tables))
+    expected = {f"C{n}": "is_recharged" for n in recharged}
+    expected |= {f"C{n}": f"t1_{signal}" for n in flooded}
+    assert {row.coil_id: row.factor for row in causes.where("place = 1").collect()} == expected
