@@ -126,7 +126,8 @@ def find_runs(
     by the returned `start_order`.
 
     Runs are found per time slice. Only a slice's first and last can continue elsewhere, so at most
-    two rows per slice meet in the task that joins a key's runs up.
+    two rows per slice meet in the task that joins a key's runs up. Rows that have a `SLICE` column
+    already keep those slices.
     """
     keep = F.lit(True) if keep is None else keep
     begins, ends, current = F.col("started_at"), F.col("ended_at"), F.struct(*state)
@@ -147,9 +148,11 @@ def find_runs(
     inside = Window.partitionBy(*keys, SLICE).orderBy(time, *tie_break)
     next_begins = F.lead(begins).over(inside)
     on_edge = F.col("_first") | F.col("_last")
+    if SLICE not in rows.columns:
+        rows = with_period(rows, SLICE, time, slice_width)
     pieces = (
-        with_period(rows, SLICE, time, slice_width)
-        .withColumns({"started_at": F.col(time), "ended_at": F.col(time), "row_count": F.lit(1)})
+        rows.withColumns({"started_at": F.col(time), "ended_at": F.col(time)})
+        .withColumn("row_count", F.lit(1))
         .withColumns(
             {
                 "_opens": ~joins_previous(inside),

@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millspark.functions.statistics import weighted_mean, weighted_squares
-from millspark.functions.timestamps import DAY, MICROSECOND, MINUTE, SECOND, period_number
-from millspark.operators.sequences import OverlappingSlices, find_runs
+from millspark.functions.timestamps import (
+    DAY,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    period_number,
+    with_period,
+)
+from millspark.operators.sequences import SLICE, OverlappingSlices, find_runs
 from millspark.signals.readings import (
     BUCKET,
     EVENT_MINUTE,
@@ -27,14 +34,20 @@ from millspark.sources.plant import Plant
 CANDIDATE_PERIODS = (45, 60, 80, 100, 120, 150, 200, 240, 300, 400, 600)
 
 
+def _sliced_points(signals: DataFrame) -> DataFrame:
+    return series_points(with_period(signals, SLICE, EVENT_TIME, SERIES_SLICE), SLICE)
+
+
 def limit_excursions(
     signals: DataFrame, catalog: DataFrame, max_gap: timedelta = MINUTE
 ) -> DataFrame:
     """Episodes of consecutive points beyond the same catalog limit, each with its worst value."""
     sign = F.when(F.col("side") == "low", -1).otherwise(1)
+    limits = catalog.select(*SERIES, "low_limit", "high_limit")
+    limits = limits.where(F.coalesce("low_limit", "high_limit").isNotNull())
     points = (
-        series_points(signals)
-        .join(catalog.select(*SERIES, "low_limit", "high_limit"), SERIES)
+        _sliced_points(signals.join(limits, SERIES, "left_semi"))
+        .join(limits, SERIES)
         .withColumn("side", limit_side())
         .withColumn("severity", F.col("value") * sign)
     )
@@ -46,7 +59,6 @@ def limit_excursions(
         max_gap=max_gap,
         greatest=["severity"],
         keep=F.col("side").isNotNull(),
-        slice_width=SERIES_SLICE,
     )
     return episodes.select(
         *SERIES,
@@ -67,13 +79,12 @@ def stuck_sensors(
     """Stretches in which a series repeats one value; a live sensor always shows some noise."""
     lasted = F.col("ended_at") - F.col("started_at")
     runs = find_runs(
-        series_points(signals),
+        _sliced_points(signals),
         SERIES,
         EVENT_TIME,
         ["value"],
         max_gap=max_gap,
         keep=(F.col("row_count") >= min_points) & (lasted >= min_duration),
-        slice_width=SERIES_SLICE,
     )
     return runs.select(
         *SERIES,
@@ -122,8 +133,8 @@ def rolling_anomalies(
         deviation = F.sqrt(F.try_divide("squares", F.col("baseline_count") - 1))
         return F.try_divide(F.col(value) - F.col("baseline_mean"), deviation)
 
-    # One shuffle by bucket serves both the moments and the join back.
-    points = in_minutes(series_points(signals)).repartition(*BUCKET)
+    # One shuffle by bucket serves the points, their moments and the join back.
+    points = series_points(in_minutes(signals), EVENT_MINUTE)
     suspicious = (
         _trailing_baselines(points, baseline_minutes)
         .where(F.col("varies") & (F.col("baseline_count") >= min_points))

@@ -11,7 +11,7 @@ from millspark.functions.timestamps import MINUTE
 from millspark.operators.intervals import join_intervals
 from millspark.operators.joins import lookup
 from millspark.signals.readings import EVENT_TIME, SERIES, finite_readings
-from millspark.sources.files import target_or_scratch
+from millspark.sources.files import materialize, target_or_scratch
 from millspark.sources.plant import Plant
 from millspark.sources.publishing import publish_table
 from millspark.sources.schemas import STATION_TIMES, STATIONS
@@ -29,7 +29,8 @@ def coil_readings(
     sensors = catalog.where(F.col("line_id").isNotNull() & F.col("station").isin(*stations))
     times = (column for station in stations for column in STATION_TIMES[station])
     visits = station_visits(latest_records(tracking, "c_lineid", *times), stations)
-    watched = lookup(visits, sensors.select(*_PLACE).distinct(), _PLACE, "left_semi")
+    # The interval join reads its intervals twice, and these cost a sort of the wide records.
+    watched = materialize(lookup(visits, sensors.select(*_PLACE).distinct(), _PLACE, "left_semi"))
     readings = finite_readings(signals).join(sensors.select(*SERIES, *_PLACE), SERIES)
     return join_intervals(
         readings, watched, EVENT_TIME, "on_at", "off_at", on=_PLACE, bin_width=5 * MINUTE

@@ -40,11 +40,14 @@ def in_minutes(signals: DataFrame) -> DataFrame:
     return with_period(signals.where(is_complete()), EVENT_MINUTE, EVENT_TIME, MINUTE)
 
 
-def series_points(signals: DataFrame) -> DataFrame:
-    """One finite value per series and instant: that of the latest upload, then the largest."""
-    points = greatest_per_key(
-        finite_readings(signals), [*SERIES, EVENT_TIME], ["batch_id", "value"]
-    )
+def series_points(signals: DataFrame, period: str) -> DataFrame:
+    """One finite value per series and instant: that of the latest upload, then the largest.
+
+    The readings are shuffled by series and by their `period` column, and come out in time order, so
+    a window or aggregate over those periods needs no shuffle or sort of its own.
+    """
+    together = finite_readings(signals).repartition(*SERIES, period)
+    points = greatest_per_key(together, [*SERIES, period, EVENT_TIME], ["batch_id", "value"])
     return points.drop("batch_id")
 
 

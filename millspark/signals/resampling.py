@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millspark.functions.timestamps import DAY, MINUTE, SECOND, micros_between, micros_to_seconds
 from millspark.operators.intervals import join_intervals
-from millspark.operators.sequences import OverlappingSlices, up_to_here
+from millspark.operators.sequences import SLICE, OverlappingSlices, up_to_here
 from millspark.signals.minutes import minute_means
 from millspark.signals.readings import (
     EVENT_MINUTE,
@@ -94,7 +94,8 @@ def signal_shift_summary(
     """
     slices = OverlappingSlices(SERIES, EVENT_TIME, SERIES_SLICE, after=max_hold)
     held_until = F.least(F.lead(EVENT_TIME).over(slices.window), F.col(EVENT_TIME) + max_hold)
-    holds = slices.trim(slices.spread(series_points(signals)).withColumn("held_until", held_until))
+    points = series_points(slices.spread(signals), SLICE)
+    holds = slices.trim(points.withColumn("held_until", held_until))
 
     shifts = worked_shifts(roster).withColumn("reached_from", F.col("shift_start") - max_hold)
     inside = micros_between(
