@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 import millspark
 from millspark.functions.timestamps import naive_utc
 from millspark.operators.checks import DataTestError
-from millspark.plans.file_ingestion import load_signal_lake
+from millspark.plans.file_ingestion import load_signal_lake, refresh_lake_lookback
 from millspark.plans.lake_upkeep import compact_signal_lake
-from millspark.plans.minute_tables import refresh_lake_lookback
 from millspark.plans.shift_snapshot import StaleRunError
 from millspark.session import build_session
 from millspark.sources.lake import read_signals

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from millspark.functions.columns import ColumnOrName, as_column
 
-# Stands in for a null part, which `concat_ws` would otherwise skip.
-_NULL_PART = "_surrogate_key_null_"
+# Stands in for a null part, which `concat_ws` would otherwise skip. It is the text that the
+# dbt-utils package uses, so that keys made with that package stay valid.
+_NULL_PART = "_dbt_utils_surrogate_key_null_"
 
 
 def surrogate_key(*parts: ColumnOrName, separator: str = "-") -> Column:

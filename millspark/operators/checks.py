@@ -127,6 +127,13 @@ def failed_rules(report: DataFrame) -> list[str]:
     return sorted(f"{row.relation} {row.rule} ({row.violations})" for row in failed)
 
 
+def require_key(rows: DataFrame, relation: str, key: Sequence[str]) -> None:
+    """Raise unless the `key` columns are never null and together unique."""
+    rules = {relation: [*map(required, key), unique(*key)]}
+    if failures := failed_rules(quality_report({relation: rows}, rules)):
+        raise DataTestError("; ".join(failures))
+
+
 def row_violations(rows: DataFrame, rules: Sequence[RowRule], value_type: str) -> DataFrame:
     """Each failing row once per rule that it breaks, with the `rule` and its `bad_value`."""
     findings = []

@@ -28,3 +28,10 @@ def upsert(
 def mentioned_keys(keys: Sequence[str], updates: DataFrame, delete: DataFrame | None) -> DataFrame:
     mentioned = updates.select(*keys)
     return mentioned if delete is None else mentioned.unionByName(delete.select(*keys))
+
+
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each row, once, that the two have unequally often; `surplus` is how many more `new` has."""
+    signed = old.withColumn("surplus", F.lit(-1)).unionByName(new.withColumn("surplus", F.lit(1)))
+    balance = signed.groupBy(*new.columns).agg(F.sum("surplus").alias("surplus"))
+    return balance.where(F.col("surplus") != 0)

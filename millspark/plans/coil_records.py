@@ -4,40 +4,58 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millspark import defaults
-from millspark.functions.columns import is_true
+from millspark.functions.columns import is_true, not_null
 from millspark.functions.timestamps import instant
 from millspark.sources import schemas
 from millspark.sources.files import target_or_scratch
+from millspark.sources.indexed import IndexedTable
+from millspark.sources.journal import bucket_count
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import Plant
-from millspark.sources.tables import LoadLog, StoredTable
+from millspark.sources.tables import StoredTable
 from millspark.warehouse.records import COIL, RECORDED_AT, latest_records
 
 
+def coil_buckets(spark: SparkSession, target: str) -> int:
+    """The parts of a day of coils under `target`: `spark.millspark.coilBuckets`, by default 8."""
+    return bucket_count(spark, target, "coilBuckets", 8)
+
+
+def coil_table(
+    spark: SparkSession, target: str, name: str, schema: StructType, days: TimeLayout, key: str
+) -> IndexedTable:
+    """A table in which a changed coil is found by an index and rewrites one bucket of its day."""
+    return IndexedTable(spark, f"{target}/{name}", schema, days, key, coil_buckets(spark, target))
+
+
 def current_after(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The current record of each coil in `delivery`: the stored one stays if it is later."""
-    rivals = stored.join(delivery.select(COIL).distinct(), COIL, "left_semi")
-    return latest_records(delivery.unionByName(rivals))
+    """The current record of each coil, given the `stored` ones of the coils in `delivery`."""
+    return latest_records(delivery.unionByName(stored.select(delivery.columns)))
 
 
 class CoilRecords:
-    """The records under `target`, partitioned by day so that a delivery rewrites only its days."""
+    """The records under `target`, and a quarantine for those without a coil id."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.table = StoredTable(
-            spark, f"{target}/records/coil_records", schemas.CONVERSION, TimeLayout(RECORDED_AT)
-        )
-        self.quarantine = LoadLog(
-            spark, f"{target}/quarantine/unidentified_coils", schemas.CONVERSION
-        )
+        days, schema = TimeLayout(RECORDED_AT), schemas.CONVERSION
+        self.table = coil_table(spark, target, "records/coil_records", schema, days, COIL)
+        quarantine = f"{target}/quarantine/unidentified_coils"
+        self.quarantine = StoredTable(spark, quarantine, schema, days)
+
+    def upsert(self, delivery: DataFrame) -> None:
+        """Take in raw conversion records. Deliveries may come in any order, and more than once.
 
-    def upsert(self, delivery: DataFrame, delivery_no: int) -> None:
-        """Take in raw conversion records. Deliveries may come in any order, and more than once."""
-        self.quarantine.append(delivery.where(F.col(COIL).isNull()), delivery_no)
-        days = self.table.recover().folders_with(delivery, [COIL])
-        self.table.upsert(current_after(self.table.read(days), delivery), [COIL], stored_in=days)
+        The quarantine only gains the rows that it does not hold yet, whichever run brought them.
+        """
+        identified, unidentified = (delivery.where(not_null(COIL) == has) for has in (True, False))
+        if days := self.quarantine.layout.folders(unidentified):
+            self.quarantine.append(unidentified.exceptAll(self.quarantine.recover().read(days)))
+        stored = self.table.rows_of(identified)
+        with self.table.replacing(stored, current_after(stored, identified)):
+            pass
 
 
 def run_upsert_coil_records(
@@ -56,8 +74,8 @@ def run_upsert_coil_records(
     records = CoilRecords(spark, target_or_scratch(spark, target))
     early = F.col(RECORDED_AT) < instant(late_from)
     recent = F.col(RECORDED_AT) >= instant(late_until)
-    for delivery_no, part in enumerate((early, recent, ~is_true(early | recent))):
-        records.upsert(conversion.where(part), delivery_no)
+    for part in (early, recent, ~is_true(early | recent)):
+        records.upsert(conversion.where(part))
     return records.table.read().select(
         F.col(COIL).alias("coil_id"),
         F.col(RECORDED_AT).alias("recorded_at"),

@@ -1,157 +1,197 @@
-"""Load signal files into the minute table, keeping a manifest of each file's outcome.
+"""Load signal files into the minute table, keeping a manifest of each file's progress.
 
 A file is registered before it is read and marked loaded only after its buckets are stored. A run
 that stops in between leaves it pending, and loading it again gives the same buckets.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millspark import defaults
-from millspark.functions.timestamps import utc_now
+from millspark.functions.columns import is_true, not_null
+from millspark.functions.timestamps import MINUTE, during, floor_time, instant, utc_now
 from millspark.operators.joins import lookup
-from millspark.plans.minute_tables import statistics_table
+from millspark.operators.keyed import upsert
+from millspark.plans.minute_parts import MinuteParts, file_parts
+from millspark.plans.minute_tables import (
+    LOOKBACK_MINUTES,
+    lookback_range,
+    read_statistics,
+    readings_near,
+)
 from millspark.signals.manifest import (
     FAILED,
+    STORED_MANIFEST,
     begin_files,
     detect_files,
     finish_files,
+    is_retry_due,
+    register_files,
     with_status,
 )
-from millspark.signals.minutes import affected_buckets, affected_keys, minute_statistics
-from millspark.signals.readings import BUCKET, EVENT_MINUTE, in_minutes
+from millspark.signals.minutes import affected_buckets, minute_statistics
+from millspark.signals.readings import BUCKET, EVENT_MINUTE, EVENT_TIME, SERIES, of_batches
 from millspark.sources import schemas
 from millspark.sources.files import WorkFolder, scratch_folder, target_or_scratch
-from millspark.sources.lake import (
-    FILE_LAYOUT,
-    LAKE_LAYOUT,
-    SignalLake,
-    file_columns,
-    folder_of_file,
-    folders_of_files,
-)
-from millspark.sources.partitions import day_folders
+from millspark.sources.lake import FILE_LAYOUT, SignalLake, read_error
 from millspark.sources.plant import Plant
-from millspark.sources.schemas import TEXT, schema_of
+from millspark.sources.pruning import within_bounds_of
 from millspark.sources.tables import StoredTable
 
 # Two magic numbers and the footer's length: no Parquet file is smaller.
 _SMALLEST_PARQUET_FILE = 12
 
 
+def manifest_table(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/ingestion/file_manifest", STORED_MANIFEST, FILE_LAYOUT)
+
+
 class SignalIngestion:
-    """The minute table and the manifest under `target`. `clock` supplies the times they record."""
+    """The minute table and the manifest under `target`. `clock` supplies the times they record.
 
-    def __init__(self, spark: SparkSession, target: str, clock: Callable[[], datetime] = utc_now):
+    A file is known by its path: content that is written there later replaces the earlier. A backlog
+    is worked off `files_per_load` at a time, which bounds the paths that are ever gathered.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        clock: Callable[[], datetime] = utc_now,
+        files_per_load: int = 10_000,
+    ):
         self.spark = spark
         self.clock = clock
-        self.minutes = statistics_table(spark, target)
-        self.manifest = StoredTable(
-            spark, f"{target}/ingestion/file_manifest", schemas.MANIFEST, FILE_LAYOUT
-        )
-        # Lake folders known to hold readings of another hour, as when a sender files by arrival.
-        self.misfiled = StoredTable(
-            spark, f"{target}/ingestion/misfiled_hours", schema_of(belongs_in=TEXT, found_in=TEXT)
-        )
-
-    def load_lake(self, lake: SignalLake, with_hash: bool = False) -> None:
-        """Load the lake's new, changed and failed files. A damaged file fails alone."""
-        with scratch_folder(self.spark) as scratch:
-            pending = self._register(lake.list_files(with_hash), scratch)
-            folders = folders_of_files(pending)
-            if not folders:
-                return
-            files = scratch.keep(lake.inspect(pending, folders))
-            sound, suspects = files.where("is_sound"), files.where(~F.col("is_sound"))
-            if not suspects.isEmpty():
-                errors = lake.diagnose(suspects)
-                self.update_manifest(suspects.drop("error_message").join(errors, "source_file"))
-            readings = self._read_undamaged(lake, folders, sound)
-            self._fold_in(lake, sound, readings.join(sound, "source_file", "left_semi"), scratch)
-
-    def load_streamed(self, lake: SignalLake, readings: DataFrame) -> None:
-        """Load the files whose `readings`, with their `file_columns`, a stream has delivered."""
-        with scratch_folder(self.spark) as scratch:
-            seen = readings.groupBy(*file_columns()).agg(
-                F.count("*").alias("readings"),
-                F.max("batch_id").alias("batch_id"),
-                F.lit(None).cast("string").alias("file_hash"),
-                F.lit(None).cast("timestamp_ntz").alias("detected_at"),
-            )
-            files = scratch.keep(begin_files(seen, self.clock(), row_count=F.col("readings")))
-            self._fold_in(lake, files, readings, scratch)
+        self.files_per_load = files_per_load
+        self.parts = MinuteParts(spark, target)
+        self.minutes = self.parts.minutes
+        self.manifest = manifest_table(spark, target)
+
+    def load_lake(
+        self, lake: SignalLake, with_hash: bool = False, folders: Collection[str] | None = None
+    ) -> None:
+        """Load the new, changed and failed files of a lake or some of its hours.
+
+        A damaged file fails alone. What a file gave stays when the file is removed.
+        """
+        self._load_pending(lake, lake.list_files(with_hash, folders), F.lit(True), F.lit(True))
+
+    def load_known(self, lake: SignalLake) -> None:
+        """Load the files of the manifest that are unfinished, failed or changed."""
+        if self.manifest.exists():
+            self._load_pending(lake, lake.list_files(), F.col("reason") != "new", F.lit(True))
+
+    def load_arrived(self, lake: SignalLake, until: datetime | None) -> None:
+        """Register all pending files, and load those that were written by `until`."""
+        later = F.lit(False) if until is None else F.col("file_modified_at") > instant(until)
+        is_due = ~is_true(later) | (F.col("reason") == "changed")
+        self._load_pending(lake, lake.list_files(), is_retry_due(self.clock()), is_due)
 
     def load_listed(self, listing: DataFrame, signals: DataFrame) -> None:
-        """Load the pending files of `listing`, whose readings are in `signals` by `batch_id`."""
+        """Load the pending files of `listing`, whose readings are in `signals` by `batch_id`.
+
+        Buckets are recomputed from that table, so do not also load a lake into the same target.
+        """
         with scratch_folder(self.spark) as scratch:
-            pending = self._register(listing, scratch)
-            self._recompute(signals, scratch.keep(affected_keys(signals, pending)))
-            sizes = signals.groupBy("batch_id").agg(F.count("*").alias("row_count"))
+            detected = detect_files(listing, self.manifest.recover().read())
+            registered = register_files(detected, self.clock())
+            pending = scratch.keep(begin_files(registered, self.clock()))
+            days = FILE_LAYOUT.folders(pending)
+            self._record(pending, days)
+
+            delivered = of_batches(signals.where(within_bounds_of(pending, "batch_id")), pending)
+            minute = floor_time(EVENT_TIME, MINUTE).alias(EVENT_MINUTE)
+            tallies = scratch.keep(delivered.groupBy("batch_id", *SERIES, minute).count())
+            keys = tallies.where(not_null(*BUCKET)).select(*BUCKET)
+            buckets = minute_statistics(readings_near(signals, keys), self.clock())
+            self.minutes.upsert(affected_buckets(buckets, keys), BUCKET)
+
+            sizes = tallies.groupBy("batch_id").agg(F.sum("count").alias("row_count"))
             unreadable = F.col("row_count").isNull() & (F.col("file_size") < _SMALLEST_PARQUET_FILE)
             counted = lookup(pending.drop("row_count"), sizes, ["batch_id"])
-            error = F.when(unreadable, "unreadable")
-            self.update_manifest(counted.withColumn("error_message", error))
-
-    def update_manifest(self, outcomes: DataFrame) -> None:
-        """Record begun files as loaded, skipped or failed; see `finish_files`."""
-        self.manifest.upsert(finish_files(outcomes, self.clock()), ["source_file"])
+            outcomes = counted.withColumn("error_message", F.when(unreadable, "unreadable"))
+            self._record(finish_files(outcomes, self.clock()), days)
 
     def failed_files(self) -> DataFrame:
         """The manifest rows of the files that could not be read, with their errors."""
         return with_status(self.manifest.read(), FAILED)
 
-    def _register(self, listing: DataFrame, scratch: WorkFolder) -> DataFrame:
-        detected = detect_files(listing, self.manifest.recover().read())
-        pending = scratch.keep(begin_files(detected, self.clock()))
-        self.manifest.upsert(pending, ["source_file"])
-        return pending
+    def _record(self, files: DataFrame, days: Collection[str]) -> None:
+        if not self.manifest.exists():
+            self.manifest.replace(files)
+        elif days:
+            self.manifest.rewrite(days, lambda logged: upsert(logged, files, ["source_file"]))
 
-    def _fold_in(
-        self, lake: SignalLake, files: DataFrame, readings: DataFrame, scratch: WorkFolder
+    def _load_pending(
+        self, lake: SignalLake, listing: DataFrame, is_wanted: Column, is_due: Column
     ) -> None:
-        """Recompute the buckets that the `readings` of `files` touch, then mark those loaded."""
-        found = in_minutes(readings).select(*BUCKET, "source_file").distinct()
-        keys = scratch.keep(found.select(*BUCKET, folder_of_file().alias("found_in")))
-        if folders := self._folders_holding(keys):
-            self._recompute(self._read_undamaged(lake, folders, files), keys)
-        self.update_manifest(files)
-
-    def _folders_holding(self, keys: DataFrame) -> set[str]:
-        """The folders of the buckets' own hours, and any others known to hold some of them."""
-        belongs_in = LAKE_LAYOUT.folder_of(EVENT_MINUTE).alias("belongs_in")
-        places = keys.select(belongs_in, "found_in").distinct()
-        visited = places.collect()
-        if any(place.belongs_in != place.found_in for place in visited):
-            strays = places.where(F.col("belongs_in") != F.col("found_in"))
-            self.misfiled.upsert(strays, strays.columns)
-
-        folders = {place.belongs_in for place in visited}
-        if self.misfiled.recover().exists():
-            elsewhere = self.misfiled.read().where(F.col("belongs_in").isin(sorted(folders)))
-            folders |= {place.found_in for place in elsewhere.collect()}
-        return folders
-
-    def _recompute(self, signals: DataFrame, keys: DataFrame) -> None:
-        buckets = minute_statistics(signals, self.clock())
-        self.minutes.upsert(affected_buckets(buckets, keys), BUCKET)
-
-    def _read_undamaged(self, lake: SignalLake, folders: set[str], sound: DataFrame) -> DataFrame:
-        """Read strictly, so that a passing I/O error is retried rather than losing readings.
-
-        Files that failed, and have not just proved `sound`, are struck from Spark's listing of
-        these folders and so are never opened.
-        """
-        rows = lake.scan(folders).withColumns(file_columns())
-        failed = (
-            with_status(self.manifest.read(day_folders(folders)), FAILED)
-            .where(folder_of_file().isin(sorted(folders)))
-            .join(sound, "source_file", "left_anti")
-        )
-        paths = [row.source_file for row in failed.select("source_file").collect()]
-        return rows.where(~F.col("source_file").isin(paths)) if paths else rows
+        """Of the files that `detect_files` finds, register the wanted and load the due ones."""
+        self.parts.recover()
+        with scratch_folder(self.spark) as scratch:
+            logged = self.manifest.recover().read(lake.file_days())
+            pending = scratch.keep(detect_files(listing, logged).where(is_wanted))
+            if not (days := FILE_LAYOUT.folders(pending)):
+                return
+            detected_at, path, last = self.clock(), F.col("source_file"), ""
+            self._record(register_files(pending, detected_at), days)
+            due = pending.where(is_due)
+            queue = due.select(path, FILE_LAYOUT.folder_of(), "reason").orderBy(path)
+            while taken := queue.where(path > last).take(self.files_per_load):
+                paths, days, reasons = zip(*taken, strict=True)
+                files, last = due.where(path.between(paths[0], paths[-1])), paths[-1]
+                reloaded = files.where(F.col("reason") != "new") if set(reasons) - {"new"} else None
+                self._load(lake, paths, register_files(files, detected_at), reloaded, set(days))
+                if len(taken) < self.files_per_load:
+                    break
+
+    def _load(
+        self,
+        lake: SignalLake,
+        paths: Collection[str],
+        files: DataFrame,
+        reloaded: DataFrame | None,
+        days: Collection[str],
+    ) -> None:
+        files = begin_files(files, self.clock())
+        self._record(files, days)
+        with scratch_folder(self.spark) as scratch:
+            readings = lake.read_files(paths)
+            parts = scratch.keep(file_parts(readings))
+            outcomes = _outcomes(files, readings, parts, scratch)
+            failed = outcomes.where(not_null("error_message"))
+            sound_parts = parts.join(failed, "source_file", "left_anti")
+            self.parts.load(sound_parts, reloaded, self.clock(), scratch)
+            self._record(finish_files(outcomes, self.clock()), days)
+
+
+def _outcomes(
+    files: DataFrame, readings: DataFrame, parts: DataFrame, scratch: WorkFolder
+) -> DataFrame:
+    """The `files` with their `row_count`, highest `batch_id` and `error_message`.
+
+    A file is sound if it yields rows, and as many as its footer announces.
+    """
+    # A bare count is answered from the footers, so this decodes no file again.
+    announced = readings.groupBy("source_file").count()
+    decoded = parts.groupBy("source_file").agg(
+        F.sum("record_count").alias("row_count"), F.max("latest_batch_id").alias("batch_id")
+    )
+    counted = scratch.keep(
+        files.drop("row_count", "batch_id")
+        .join(decoded, "source_file", "left")
+        .join(announced, "source_file", "left")
+    )
+    is_sound = is_true(F.col("row_count") == F.col("count"))
+    suspects = counted.where(~is_sound)
+    if suspects.isEmpty():
+        return counted
+    diagnosed = suspects.repartition("source_file").withColumn(
+        "error_message", read_error(F.col("source_file"))
+    )
+    return counted.where(is_sound).unionByName(scratch.keep(diagnosed))
 
 
 def load_signal_lake(
@@ -163,6 +203,26 @@ def load_signal_lake(
     return ingestion.manifest.read()
 
 
+def refresh_lake_lookback(
+    spark: SparkSession,
+    lake: str,
+    target: str,
+    now: datetime | None = None,
+    minutes: int = LOOKBACK_MINUTES,
+) -> DataFrame:
+    """Bring the latest minutes of a signal lake up to date and return them.
+
+    It is an ingestion that looks only into the hours of the lookback, so damaged files fail alone,
+    and readings that earlier loads found under other hours still count.
+    """
+    start, end = lookback_range(now or utc_now(), minutes)
+    ingestion = SignalIngestion(spark, target, clock=lambda: now or utc_now())
+    files = SignalLake(spark, lake)
+    hours = files.folders_between(start, end)
+    ingestion.load_lake(files, folders=hours)
+    return read_statistics(ingestion.minutes, hours).where(during(EVENT_MINUTE, start, end))
+
+
 def run_ingest_pending_files(
     spark: SparkSession, source: str, target: str | None = None, now: datetime = defaults.RUN_TIME
 ) -> DataFrame:
@@ -173,6 +233,6 @@ def run_ingest_pending_files(
     plant = Plant(spark, source)
     ingestion = SignalIngestion(spark, target_or_scratch(spark, target), clock=lambda: now)
     if not ingestion.manifest.exists():
-        ingestion.manifest.replace(plant.manifest)
+        ingestion.manifest.replace(plant.manifest.withColumn("finished_at", F.col("loaded_at")))
     ingestion.load_listed(plant.lake_files, plant.signals)
-    return ingestion.manifest.read()
+    return ingestion.manifest.read().select(*schemas.MANIFEST.names)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from millspark import defaults
 from millspark.functions.columns import is_true
-from millspark.operators.joins import lookup, matching, null_safe_join
+from millspark.operators.joins import lookup, matching
+from millspark.plans.file_ingestion import manifest_table
+from millspark.signals.manifest import LOADED, with_status
 from millspark.sources.files import scratch_folder, target_or_scratch
 from millspark.sources.lake import (
     FILE_LAYOUT,
@@ -84,10 +86,16 @@ class LakeCompaction:
         self.uploads = SignalLake(spark, lake)
         self.compacted = _CompactedLake(spark, f"{target}/lake/signals")
         self.ledger = StoredTable(spark, f"{target}/lake/compacted_uploads", _LEDGER, FILE_LAYOUT)
+        self.manifest = manifest_table(spark, target)
 
     def releasable_files(self) -> DataFrame:
-        """The uploads that can be removed without losing a reading."""
+        """The uploads that can be removed without losing a reading.
+
+        Where `target` also has an ingestion, that must have loaded them too.
+        """
         listed = self.uploads.list_files().select(*_UPLOAD)
+        if self.manifest.exists():
+            listed = listed.join(with_status(self.manifest.read(), LOADED), _UPLOAD, "left_semi")
         return listed.join(self._taken_in(), _UPLOAD, "left_semi")
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
@@ -106,13 +114,16 @@ class LakeCompaction:
             if not self.compacted.file_counts:
                 return
 
-            self.ledger.upsert(parts.join(hours, "folder"), ["source_file"])
+            self.ledger.upsert(parts.join(hours, "folder"), _UPLOAD)
             verify = partial(self._verify, hours)
             self.compacted.merge(readings.select(*SIGNALS.names), DataFrame.unionByName, verify)
             verify(self.compacted.read(self.compacted.file_counts))
 
     def report(self) -> DataFrame:
-        """Per hour of the compacted lake: its rows, devices and batches, and both file counts."""
+        """Per hour of the compacted lake: its rows, devices and batches, and both file counts.
+
+        `files_before` counts the uploads that went into the hour, released ones included.
+        """
         hour = ["dt", "hour"]
         content = (
             self.compacted.scan()
@@ -125,10 +136,11 @@ class LakeCompaction:
                 F.count_distinct("batch_id").alias("batch_count"),
             )
         )
-        for name, table in (("files_before", self.uploads), ("files_after", self.compacted)):
-            files = _files(table).groupBy(*hour).agg(F.count("*").alias(name))
-            content = null_safe_join(content, files, hour, "left").fillna(0, name)
-        return content.withColumns(
+        content = content.withColumn("folder", LAKE_LAYOUT.stored_folder())
+        before, after = self.ledger.read(), _files(self.compacted)
+        for name, files in (("files_before", before), ("files_after", after)):
+            content = content.join(files.groupBy("folder").agg(F.count("*").alias(name)), "folder")
+        return content.drop("folder").withColumns(
             {"dt": F.col("dt").cast("date"), "hour": F.col("hour").cast("int")}
         )
 

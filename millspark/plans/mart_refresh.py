@@ -14,10 +14,13 @@ from millspark.functions.columns import is_true
 from millspark.functions.timestamps import instant
 from millspark.operators.intervals import join_intervals
 from millspark.operators.joins import matching, null_safe_join
+from millspark.operators.keyed import differing_rows
+from millspark.plans.coil_records import coil_table
 from millspark.plans.shift_snapshot import ShiftSnapshot
 from millspark.plans.warehouse_build import store_dimension
 from millspark.sources.files import WorkFolder, materialize, scratch_folder, target_or_scratch
 from millspark.sources.plant import Plant
+from millspark.sources.pruning import within_bounds_of
 from millspark.sources.schemas import TEXT, TIME, schema_of
 from millspark.sources.tables import StoredTable
 from millspark.warehouse.marts import COMPLETED_AT, FACT_LAYOUT, completion_hour, hourly_production
@@ -40,11 +43,9 @@ class StoredMarts:
     def __init__(self, spark: SparkSession, target: str, models: CoilModels):
         self.spark = spark
         fact = models.fact_coil_completion.schema
-        self.completions = StoredTable(
-            spark, f"{target}/marts/fact_coil_completion", fact, FACT_LAYOUT
-        )
-        self.rejections = StoredTable(
-            spark, f"{target}/marts/fact_coil_rejection", fact, FACT_LAYOUT
+        self.completions, self.rejections = (
+            coil_table(spark, target, f"marts/{name}", fact, FACT_LAYOUT, "coil_id")
+            for name in ("fact_coil_completion", "fact_coil_rejection")
         )
         self.report = StoredTable(
             spark,
@@ -60,8 +61,8 @@ class StoredMarts:
     def rebuild(self, models: CoilModels) -> None:
         with scratch_folder(self.spark) as scratch:
             joined = models.joined_once(scratch.keep)
-            self.completions.replace(joined.fact_coil_completion)
-            self.rejections.replace(joined.fact_coil_rejection)
+            self.completions.rebuild_indexed(joined.fact_coil_completion)
+            self.rejections.rebuild_indexed(joined.fact_coil_rejection)
         self.report.replace(hourly_production(self.completions.read(), models.dim_shift))
         self.periods.replace(credited_periods(models))
 
@@ -74,7 +75,7 @@ class StoredMarts:
         earlier = materialize(self.report.recover().read())
         with scratch_folder(self.spark) as scratch:
             known, periods = self.periods.recover().read(), credited_periods(models)
-            corrected = scratch.keep(known.exceptAll(periods).unionByName(periods.exceptAll(known)))
+            corrected = scratch.keep(differing_rows(known, periods))
             if not corrected.isEmpty():
                 self._recompute(models, self._coils_made_in(corrected), scratch)
                 self.periods.replace(periods)
@@ -83,28 +84,37 @@ class StoredMarts:
         return label_changes(self.report.read(), earlier)
 
     def _coils_made_in(self, periods: DataFrame) -> DataFrame:
-        facts = self.completions.recover().read().unionByName(self.rejections.recover().read())
-        made = join_intervals(facts, periods.select(_START, _END), COMPLETED_AT, _START, _END)
+        periods = periods.select(_START, _END).where(F.col(_START) < F.col(_END))
+        dates = (F.col(bound).cast("date").cast("string") for bound in (_START, _END))
+        spans = periods.select(*dates).distinct().collect()
+        facts = []
+        for table in (self.completions.recover(), self.rejections.recover()):
+            days = table.folder.names()
+            wanted = {day for day in days for a, b in spans if f"dt={a}" <= day <= f"dt={b}"}
+            facts.append(table.read(wanted))
+        made = join_intervals(DataFrame.unionByName(*facts), periods, COMPLETED_AT, _START, _END)
         return made.select("coil_id")
 
     def _recompute(self, models: CoilModels, coil_ids: DataFrame, scratch: WorkFolder) -> None:
-        """Replace these coils' fact rows and the report hours that they leave or enter.
+        """Replace those of these coils' fact rows that differ, and the hours they leave or enter.
 
-        Records without a coil id count as one coil. Only days with such a coil are rewritten.
+        Records without a coil id are recomputed together, and rewritten only where they differ.
         """
         touched = scratch.keep(coil_ids.toDF(COIL).distinct())
-        coils = touched.toDF("coil_id")
+        coils, nearby = touched.toDF("coil_id"), within_bounds_of(touched, COIL)
         fresh = replace(
             models,
-            raw_conversion=matching(models.raw_conversion, touched, [COIL]),
-            raw_tracking=matching(models.raw_tracking, touched, [COIL]),
+            raw_conversion=matching(models.raw_conversion.where(nearby), touched, [COIL]),
+            raw_tracking=matching(models.raw_tracking.where(nearby), touched, [COIL]),
         ).joined_once(scratch.keep)
-        self.rejections.upsert(fresh.fact_coil_rejection, ["coil_id"], coils)
-        with self.completions.upserting(fresh.fact_coil_completion, ["coil_id"], coils) as days:
-            old_and_new = matching(days.before.unionByName(days.after), coils, ["coil_id"])
-            hours = scratch.keep(old_and_new.select(completion_hour()).distinct())
-            report = hourly_production(days.after, models.dim_shift)
-            self.report.upsert(matching(report, hours, ["hour"]), ["hour"], delete=hours)
+        completions, rejections = self.completions, self.rejections
+        with rejections.replacing(rejections.rows_of(coils), fresh.fact_coil_rejection):
+            pass
+        stored = completions.rows_of(coils)
+        with completions.replacing(stored, fresh.fact_coil_completion) as change:
+            hours = change.differing.select(completion_hour())
+            report = hourly_production(change.days_after, models.dim_shift)
+            self.report.upsert(matching(report, hours, ["hour"]), ["hour"], delete=hours.distinct())
 
 
 def label_changes(report: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A bucket is always recomputed from all of its readings and then replaces the sto
 ever added to a stored figure, so late readings and repeated runs cannot count twice.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millspark import defaults
 from millspark.functions.timestamps import MINUTE, during, utc_now
-from millspark.operators.checks import DataTestError, failed_rules, quality_report, required, unique
+from millspark.operators.checks import require_key
 from millspark.signals.manifest import FAILED, LOADED, with_status
 from millspark.signals.minutes import (
     Batches,
@@ -35,9 +36,10 @@ from millspark.signals.readings import (
     with_arrival,
 )
 from millspark.sources.files import materialize, target_or_scratch
-from millspark.sources.lake import read_signals
-from millspark.sources.partitions import TimeLayout
+from millspark.sources.journal import bucket_count
+from millspark.sources.partitions import Layout, TimeLayout
 from millspark.sources.plant import Plant
+from millspark.sources.pruning import TouchedMinutes
 from millspark.sources.publishing import publish_table
 from millspark.sources.schemas import INT, LONG, NUMBER, TEXT, TIME, schema_of
 from millspark.sources.tables import StoredTable
@@ -70,24 +72,37 @@ MINUTE_STATISTICS = schema_of(
 )
 
 
+def minute_layout(spark: SparkSession, target: str) -> Layout:
+    """By hour, and by `spark.millspark.deviceBuckets`, so a late sender rewrites only its share."""
+    return MINUTE_LAYOUT.bucketed("device_id", bucket_count(spark, target, "deviceBuckets", 1))
+
+
 def extremes_table(spark: SparkSession, target: str) -> StoredTable:
     path = f"{target}/staging/signal_minute_extremes"
-    return StoredTable(spark, path, MINUTE_EXTREMES, MINUTE_LAYOUT)
+    return StoredTable(spark, path, MINUTE_EXTREMES, minute_layout(spark, target))
 
 
 def statistics_table(spark: SparkSession, target: str, name: str = "signal_minutes") -> StoredTable:
-    return StoredTable(spark, f"{target}/staging/{name}", MINUTE_STATISTICS, MINUTE_LAYOUT)
+    path = f"{target}/staging/{name}"
+    return StoredTable(spark, path, MINUTE_STATISTICS, minute_layout(spark, target))
 
 
-def read_statistics(table: StoredTable) -> DataFrame:
+def read_statistics(table: StoredTable, folders: Collection[str] | None = None) -> DataFrame:
     """The stored statistics without the column that only serves further roll-ups."""
-    return table.read().drop("value_count")
+    return table.read(folders).drop("value_count")
+
+
+def readings_near(signals: DataFrame, keys: DataFrame) -> DataFrame:
+    """The readings from the time ranges of the buckets in `keys`, filtered at the scan."""
+    return signals.where(TouchedMinutes.of(keys, EVENT_MINUTE).hold(EVENT_TIME))
 
 
 def refresh_minutes(table: StoredTable, signals: DataFrame, keys: DataFrame | None = None) -> None:
     """Recompute and upsert the extremes of the buckets in `keys`, or of all that have readings."""
-    buckets = minute_extremes(signals)
-    table.upsert(buckets if keys is None else affected_buckets(buckets, keys), BUCKET)
+    if keys is None:
+        table.upsert(minute_extremes(signals), BUCKET)
+    else:
+        table.upsert(affected_buckets(minute_extremes(readings_near(signals, keys)), keys), BUCKET)
 
 
 def lookback_range(now: datetime, minutes: int = LOOKBACK_MINUTES) -> tuple[datetime, datetime]:
@@ -107,21 +122,6 @@ def refresh_lookback(
     table.upsert(minute_statistics(recent, now), BUCKET)
 
 
-def refresh_lake_lookback(
-    spark: SparkSession,
-    lake: str,
-    target: str,
-    now: datetime | None = None,
-    minutes: int = LOOKBACK_MINUTES,
-) -> DataFrame:
-    """Recompute and return the latest minutes of a signal lake, opening only their hours."""
-    now = now or utc_now()
-    start, end = lookback_range(now, minutes)
-    table = statistics_table(spark, target)
-    refresh_lookback(table, read_signals(spark, lake, start, end), now, minutes)
-    return read_statistics(table).where(during(EVENT_MINUTE, start, end))
-
-
 def repair_minutes(table: StoredTable, signals: DataFrame, now: datetime) -> DataFrame:
     """Upsert the buckets that are missing or were stored from another number of readings.
 
@@ -145,9 +145,7 @@ def publish_signal_fact(minutes: DataFrame, catalog: DataFrame, target: str) ->
     fact = publish_table(
         map_signals(minutes, catalog), target, "marts", name, TimeLayout(EVENT_MINUTE)
     )
-    rules = {name: [*map(required, BUCKET), unique(*BUCKET)]}
-    if failures := failed_rules(quality_report({name: fact}, rules)):
-        raise DataTestError("; ".join(failures))
+    require_key(fact, name, BUCKET)
     return fact
 
 

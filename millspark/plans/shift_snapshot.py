@@ -3,18 +3,16 @@
 The plant overwrites its roster, so this history cannot be rebuilt and must never be damaged.
 """
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millspark.functions.timestamps import instant
 from millspark.sources import schemas
 from millspark.sources.files import target_or_scratch
 from millspark.sources.plant import Plant
 from millspark.sources.publishing import publish_table, publish_view
 from millspark.sources.schemas import INT, TEXT, TIME, schema_of
 from millspark.sources.tables import StoredTable
+from millspark.sources.versioned import VersionedTable
 from millspark.warehouse.coils import ATTRIBUTION_TIME, attributed_coils
 from millspark.warehouse.shifts import (
     EXTRACTED_AT,
@@ -48,27 +46,22 @@ class ShiftSnapshot:
 
     def __init__(self, spark: SparkSession, target: str):
         self.target = target
-        self.history = StoredTable(spark, f"{target}/snapshot/snap_shift", HISTORY)
+        self.history = VersionedTable(spark, f"{target}/snapshot/snap_shift", HISTORY)
         self.quarantine = StoredTable(
             spark, f"{target}/quarantine/ambiguous_shifts", schemas.ROSTER_EXTRACTS
         )
 
     def merge(self, extracts: DataFrame) -> None:
-        """Apply one or more runs in time order. Repeating the latest run changes nothing."""
-        last_change = self._last_change()
-        if last_change and not extracts.where(F.col(EXTRACTED_AT) < instant(last_change)).isEmpty():
-            raise StaleRunError(f"the shift history already reaches {last_change}")
-        _, ambiguous = split_ambiguous(extracts)
-        # The quarantine goes first: once the history has moved on, these runs are not read again.
-        self.quarantine.upsert(ambiguous, [EXTRACTED_AT])
-        self.history.replace(shift_history(self.history.read(), extracts))
+        """Apply one or more runs in time order. Repeating the latest run changes nothing.
+
+        A run older than the latest is refused, even if that one found no change.
+        """
+        self._apply(extracts, _runs_in(extracts))
 
     def catch_up(self, extracts: DataFrame) -> None:
-        """Merge those of all extracts ever taken that the history has not moved past."""
-        last_change = self._last_change()
-        if last_change:
-            extracts = extracts.where(F.col(EXTRACTED_AT) >= instant(last_change))
-        self.merge(extracts)
+        """`merge` those of all extracts ever taken that have not been applied yet."""
+        if runs := _runs_in(extracts) - self._applied_runs():
+            self._apply(extracts.where(_run_time().isin(sorted(runs))), runs)
 
     def publish_history(self) -> DataFrame:
         return publish_view(self.history.read(), "snapshot", "snap_shift")
@@ -78,10 +71,26 @@ class ShiftSnapshot:
             shift_dimension(self.history.read()), self.target, "marts", "dim_shift"
         )
 
-    def _last_change(self) -> datetime | None:
-        if not self.history.recover().exists():
-            return None
-        return self.history.read().agg(F.max("valid_from")).first()[0]
+    def _applied_runs(self) -> set[str]:
+        return set(self.history.note() or ())
+
+    def _apply(self, extracts: DataFrame, runs: set[str]) -> None:
+        applied = self._applied_runs()
+        if runs and applied and min(runs) < max(applied):
+            raise StaleRunError(f"a run of {min(runs)} is older than that of {max(applied)}")
+        _, ambiguous = split_ambiguous(extracts)
+        # The quarantine goes first: once the history has moved on, these runs are not read again.
+        self.quarantine.upsert(ambiguous, [EXTRACTED_AT])
+        self.history.replace(shift_history(self.history.read(), extracts), sorted(applied | runs))
+
+
+def _run_time() -> Column:
+    """A run's time as text, which sorts as the time does."""
+    return F.col(EXTRACTED_AT).cast("string")
+
+
+def _runs_in(extracts: DataFrame) -> set[str]:
+    return {run for (run,) in extracts.select(_run_time()).distinct().collect()}
 
 
 def _caught_up(plant: Plant, target: str | None) -> ShiftSnapshot:

@@ -38,7 +38,8 @@ SHIFT_HISTORY = f"""
 """
 
 SHIFT_DIMENSION = f"""
-    SELECT shift_key: md5(shift_id || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S')), *
+    SELECT shift_key: md5(shift_id || '-' || strftime(valid_from, '%Y-%m-%d %H:%M:%S')
+                          || rtrim(strftime(valid_from, '.%f'), '0.')), *
     FROM ({SHIFT_HISTORY})
 """
 
@@ -83,6 +84,19 @@ UNMATCHED_COILS = f"""
     FROM {ATTRIBUTED_COILS} WHERE c_shiftcode IS NULL
 """
 
+MATCHED_HOURLY_PRODUCTION = f"""
+    SELECT counted.hour, report.* EXCLUDE (hour) REPLACE (coalesce(coil_count, 0) AS coil_count),
+           completion_rows, rejection_rows, withheld_rows
+    FROM (
+        SELECT date_trunc('hour', made_at) AS hour,
+               completion_rows: count(c_shiftcode) FILTER (is_rejected IS NOT TRUE),
+               rejection_rows: count(c_shiftcode) FILTER (is_rejected),
+               withheld_rows: count(*) - count(c_shiftcode)
+        FROM {ATTRIBUTED_COILS} GROUP BY 1) counted
+    LEFT JOIN ({hourly_report(FIRST_SHIFT_DIMENSION, "coils.shift_id IS NOT NULL")}) report
+        ON report.hour IS NOT DISTINCT FROM counted.hour
+"""
+
 
 def _compared(report: str, earlier_report: str, **earlier_tables: str) -> str:
     kept = ", ".join(f"old_{name} AS ({rows})" for name, rows in earlier_tables.items())

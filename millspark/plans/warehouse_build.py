@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millspark import defaults
+from millspark.functions.timestamps import HOUR, floor_time
+from millspark.operators.joins import null_safe_join
 from millspark.plans.shift_snapshot import ShiftSnapshot
-from millspark.sources.files import scratch_folder, target_or_scratch
+from millspark.sources.files import materialize, scratch_folder, target_or_scratch
 from millspark.sources.plant import Plant
 from millspark.sources.publishing import publish_table, publish_view, register_table
 from millspark.warehouse.coils import attributed_coils, split_unmatched
-from millspark.warehouse.marts import FACT_LAYOUT, hourly_production
+from millspark.warehouse.marts import (
+    COMPLETED_AT,
+    FACT_LAYOUT,
+    coil_completions,
+    coil_rejections,
+    hourly_production,
+)
 from millspark.warehouse.models import CoilModels
 from millspark.warehouse.quality import QualityVerdict, assess_quality
 from millspark.warehouse.shifts import as_extract
@@ -31,6 +39,7 @@ LAYERS = {
     "aggregates": ("agg_hourly_coil_production",),
 }
 STORED_LAYERS = ("snapshot", "marts")
+_FACTS = {"fact_coil_completion": coil_completions, "fact_coil_rejection": coil_rejections}
 
 
 @dataclass(frozen=True)
@@ -73,31 +82,54 @@ def publish_report(completions: DataFrame, dimension: DataFrame) -> DataFrame:
     return publish_view(report, "aggregates", "agg_hourly_coil_production")
 
 
+def store_split(attributed: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Store the rows with a shift, and put the others in a quarantine. Returns both tables."""
+    matched, unmatched = split_unmatched(attributed)
+    return (
+        publish_table(matched, target, "intermediate", "matched_coils"),
+        publish_table(unmatched, target, "quarantine", "unmatched_coils"),
+    )
+
+
 def build_warehouse(
-    spark: SparkSession, source: str, target: str, as_of: datetime
+    spark: SparkSession, source: str, target: str, as_of: datetime, matched_only: bool = False
 ) -> WarehouseBuild:
     """Publish every layer under `target` and test it.
 
     The roster history is extended and the marts are replaced, so running the build again, after a
-    stop or on a schedule, is always safe.
+    stop or on a schedule, is always safe. The views and the facts share one stored copy of the
+    conversion-to-tracking join. With `matched_only`, coils without a shift are withheld from the
+    marts, in the relation `unmatched_coils`.
     """
-    models = store_dimension(Plant(spark, source), target, as_of)
+    models = store_dimension(Plant(spark, source), target, as_of).joined_once(materialize)
     relations = {
         name: publish_view(getattr(models, name), layer, name)
         for layer in ("staging", "intermediate")
         for name in LAYERS[layer]
     }
     relations["snap_shift"] = ShiftSnapshot(spark, target).publish_history()
-    relations["dim_shift"] = models.dim_shift
-    with scratch_folder(spark) as scratch:
-        joined = models.joined_once(scratch.keep)
-        for name in ("fact_coil_completion", "fact_coil_rejection"):
-            relations[name] = store_fact(joined, target, name)
-        relations["agg_hourly_coil_production"] = publish_report(
-            relations["fact_coil_completion"], models.dim_shift
-        )
-        intermediate = {name: getattr(joined, name) for name in LAYERS["intermediate"]}
-        return WarehouseBuild(relations, assess_quality(relations | intermediate, target))
+    relations["dim_shift"], coils = models.dim_shift, models.enriched_coils
+    if matched_only:
+        coils, relations["unmatched_coils"] = store_split(coils, target)
+    for name, fact in _FACTS.items():
+        rows = fact(coils, models.dim_shift)
+        relations[name] = publish_table(rows, target, "marts", name, FACT_LAYOUT)
+    relations["agg_hourly_coil_production"] = publish_report(
+        relations["fact_coil_completion"], models.dim_shift
+    )
+    return WarehouseBuild(relations, assess_quality(relations, target))
+
+
+def account_for_rows(report: DataFrame, **times: DataFrame) -> DataFrame:
+    """The hourly `report`, widened to all hours of the named one-column frames, with counts."""
+    marked = (
+        rows.select(floor_time(rows.columns[0], HOUR).alias("hour"), F.lit(name).alias("kind"))
+        for name, rows in times.items()
+    )
+    counts = reduce(DataFrame.unionByName, marked).groupBy("hour")
+    counts = counts.agg(*(F.count_if(F.col("kind") == name).alias(name) for name in times))
+    hours = null_safe_join(counts, report, ["hour"], "left").fillna(0, "coil_count")
+    return hours.select(*report.columns, *times)
 
 
 def run_build_warehouse(
@@ -107,23 +139,40 @@ def run_build_warehouse(
     as_of: datetime = defaults.RUN_TIME,
     strict: bool = False,
     register: bool = False,
+    matched_only: bool = False,
 ) -> DataFrame:
     """Build and test the whole warehouse, and count the rows of each relation.
 
     With `strict`, a failed data test raises after everything has been published. With `register`,
-    the stored tables are also listed in the catalog, as in `marts.dim_shift`.
+    the stored tables are also listed in the catalog, as in `marts.dim_shift`. With `matched_only`,
+    the marts leave out coils without a shift.
     """
     target = target_or_scratch(spark, target)
-    build = build_warehouse(spark, source, target, as_of)
+    build = build_warehouse(spark, source, target, as_of, matched_only)
     if register:
-        for layer in STORED_LAYERS:
-            for name in LAYERS[layer]:
-                register_table(spark, target, layer, name)
+        history = ShiftSnapshot(spark, target).history
+        register_table(spark, target, "snapshot", "snap_shift", history.location())
+        for name in LAYERS["marts"]:
+            register_table(spark, target, "marts", name)
     if strict:
         build.quality.raise_if_failed()
     return build.inventory()
 
 
+def run_build_matched_marts(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Build the marts from only the coils with a shift, and show the rows withheld in each hour."""
+    target = target_or_scratch(spark, target)
+    built = build_warehouse(spark, source, target, as_of, matched_only=True).relations
+    return account_for_rows(
+        built["agg_hourly_coil_production"],
+        completion_rows=built["fact_coil_completion"].select(COMPLETED_AT),
+        rejection_rows=built["fact_coil_rejection"].select(COMPLETED_AT),
+        withheld_rows=built["unmatched_coils"].select("attribution_time"),
+    )
+
+
 def run_coil_completions(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = defaults.RUN_TIME
 ) -> DataFrame:
@@ -155,6 +204,5 @@ def run_split_unmatched(spark: SparkSession, source: str, target: str | None = N
     """Store coils with a shift apart from those without, and return the latter with the cause."""
     target = target_or_scratch(spark, target)
     with scratch_folder(spark) as scratch:
-        matched, unmatched = split_unmatched(scratch.keep(attributed_coils(Plant(spark, source))))
-        publish_table(matched, target, "intermediate", "matched_coils")
-        return publish_table(unmatched, target, "quarantine", "unmatched_coils")
+        _, unmatched = store_split(scratch.keep(attributed_coils(Plant(spark, source))), target)
+    return unmatched

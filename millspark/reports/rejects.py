@@ -1,13 +1,11 @@
-"""Product quality: why coils are rejected, which others are at risk, and how good the rest are."""
+"""Why coils are rejected, and which others are at risk."""
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millspark.functions.cleaning import category, is_set, positive
-from millspark.functions.columns import any_of
 from millspark.functions.timestamps import HOUR, MICROSECOND, MINUTE, period_number, seconds_between
 from millspark.operators.sequences import OverlappingSlices, scan_in_order
 from millspark.sources.plant import Plant
@@ -97,77 +95,6 @@ def reject_neighbours(
     )
 
 
-@dataclass(frozen=True)
-class Tolerances:
-    """How far a prime coil may be off its targets. Twice as far is out of specification."""
-
-    thickness_share: float = 0.01
-    under_width_mm: float = 1.0
-    # Strip is rolled wide on purpose and trimmed later.
-    over_width_mm: float = 12.0
-
-
-STANDARD_TOLERANCES = Tolerances()
-
-
-def coil_quality_rating(
-    conversion: DataFrame, tolerances: Tolerances = STANDARD_TOLERANCES
-) -> DataFrame:
-    """Rate each coil by the worst of its shape, surface, thickness and width results.
-
-    'A' is prime. 'B' has a marginal dimension, 'C' one failed result and 'D' several. A coil with
-    nothing against it but a result missing is 'U', unrated. The rating ignores `is_rejected`, so
-    the two can be compared. A coil is rated on its latest record; records without an id, which
-    the facts hold too, are rated one by one.
-    """
-
-    def inspected(verdict: str) -> Column:
-        text = category(verdict)
-        return F.when(text == "OK", "pass").when(text == "NG", "fail").otherwise("unknown")
-
-    def measured(tolerances_used: Column) -> Column:
-        used = F.round(tolerances_used, 6)
-        return (
-            F.when(used <= 1, "pass")
-            .when(used <= 2, "marginal")
-            .when(used > 2, "fail")
-            .otherwise("unknown")
-        )
-
-    columns = [
-        *("f_fmdelthktarg", "f_fmdelwidtarg", "f_fmdelthkave", "f_fmdelwidave"),
-        *("c_coilshape", "c_stripsurface", "b_isrejected"),
-    ]
-    unidentified = conversion.where(F.col(COIL).isNull()).select(COIL, *columns)
-    coils = latest_records(conversion, *columns).unionByName(unidentified)
-
-    thickness = positive("f_fmdelthkave") / positive("f_fmdelthktarg") - 1
-    width = positive("f_fmdelwidave") - positive("f_fmdelwidtarg")
-    results = {
-        "shape_result": inspected("c_coilshape"),
-        "surface_result": inspected("c_stripsurface"),
-        "thickness_result": measured(F.abs(thickness) / tolerances.thickness_share),
-        "width_result": measured(
-            F.greatest(width / tolerances.over_width_mm, -width / tolerances.under_width_mm)
-        ),
-    }
-    failures = sum((F.col(name) == "fail").cast("int") for name in results)
-    rating = (
-        F.when(failures > 1, "D")
-        .when(failures == 1, "C")
-        .when(any_of(F.col(name) == "marginal" for name in results), "B")
-        .when(any_of(F.col(name) == "unknown" for name in results), "U")
-        .otherwise("A")
-    )
-    return coils.select(
-        F.col(COIL).alias("coil_id"),
-        is_set("b_isrejected").alias("is_rejected"),
-        thickness.alias("thickness_deviation"),
-        width.alias("width_deviation_mm"),
-        *(result.alias(name) for name, result in results.items()),
-    ).withColumn("quality_rating", rating)
-
-
 def run_reject_pareto(spark: SparkSession, source: str) -> DataFrame:
     """Rank the causes of rejection, to show which few account for most lost coils."""
     return reject_pareto(Plant(spark, source).conversion)
@@ -177,8 +104,3 @@ def run_reject_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """List the uninspected coils rolled just before or after a reject, so they can be held."""
     plant = Plant(spark, source)
     return reject_neighbours(plant.conversion, plant.tracking)
-
-
-def run_coil_quality_rating(spark: SparkSession, source: str) -> DataFrame:
-    """Rate every coil from A to D by its shape, surface and dimensions."""
-    return coil_quality_rating(Plant(spark, source).conversion)

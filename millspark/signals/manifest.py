@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millspark.functions.columns import is_true
 from millspark.functions.timestamps import instant
@@ -16,6 +17,9 @@ LOADED = "loaded"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+# The plant's manifest, and the time of the outcome, which `loaded_at` does not give for a failure.
+STORED_MANIFEST = StructType([*schemas.MANIFEST, *schemas.schema_of(finished_at=schemas.TIME)])
+
 
 def with_status(manifest: DataFrame, status: str) -> DataFrame:
     return manifest.where(F.col("status") == status)
@@ -24,9 +28,9 @@ def with_status(manifest: DataFrame, status: str) -> DataFrame:
 def detect_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """The listed files that need loading, because they are 'new', 'changed' or due for a 'retry'.
 
-    Adds that `reason`, and the manifest's `previous_status` and `detected_at`.
+    Adds that `reason`, the `previous_status`, and the file's whole manifest row as `logged`.
     """
-    logged = manifest.select("source_file", F.struct(*schemas.MANIFEST.names).alias("logged"))
+    logged = manifest.select("source_file", F.struct("*").alias("logged"))
     changed = (
         ~F.col("file_size").eqNullSafe(F.col("logged.file_size"))
         | ~F.col("file_modified_at").eqNullSafe(F.col("logged.file_modified_at"))
@@ -41,22 +45,36 @@ def detect_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
         *files.columns,
         reason.alias("reason"),
         F.col("logged.status").alias("previous_status"),
-        "logged.detected_at",
+        "logged",
     )
     return compared.where(F.col("reason").isNotNull())
 
 
-def begin_files(files: DataFrame, now: datetime, row_count: Column | None = None) -> DataFrame:
-    """Manifest rows for detected files whose load starts `now`; the first detection time stays."""
-    progress = {
-        "detected_at": F.coalesce("detected_at", instant(now)),
-        "started_at": instant(now),
-        "loaded_at": F.lit(None).cast("timestamp_ntz"),
-        "status": F.lit(PROCESSING),
-        "row_count": F.lit(row_count).cast("long"),
-        "error_message": F.lit(None).cast("string"),
+def is_retry_due(now: datetime) -> Column:
+    """For `detect_files`: a file that fails unchanged waits as long as it has been known.
+
+    So a passing fault is soon made good, while ever more damaged files cost ever less each.
+    """
+    failed_at, detected_at = F.col("logged.finished_at"), F.col("logged.detected_at")
+    still_failing = (F.col("reason") == "retry") & (F.col("previous_status") == FAILED)
+    return ~is_true(still_failing & (instant(now) - failed_at < failed_at - detected_at))
+
+
+def register_files(files: DataFrame, now: datetime) -> DataFrame:
+    """Manifest rows for the result of `detect_files`; a file's first detection time stays."""
+    blank = {
+        field.name: F.lit(None).cast(field.dataType)
+        for field in STORED_MANIFEST
+        if field.name not in schemas.LAKE_FILES.names
     }
-    return files.withColumns(progress).select(*schemas.MANIFEST.names)
+    detected_at = F.coalesce("logged.detected_at", instant(now))
+    registered = files.withColumns(blank | {"detected_at": detected_at, "status": F.lit(DETECTED)})
+    return registered.select(*STORED_MANIFEST.names)
+
+
+def begin_files(files: DataFrame, now: datetime) -> DataFrame:
+    """Registered files whose load starts `now`."""
+    return files.withColumns({"started_at": instant(now), "status": F.lit(PROCESSING)})
 
 
 def finish_files(files: DataFrame, now: datetime) -> DataFrame:
@@ -65,13 +83,42 @@ def finish_files(files: DataFrame, now: datetime) -> DataFrame:
     row_count = F.coalesce("row_count", F.lit(0))
     outcome = {
         "loaded_at": F.when(readable, instant(now)),
+        "finished_at": instant(now),
         "status": F.when(~readable, FAILED).when(row_count > 0, LOADED).otherwise(SKIPPED),
         "row_count": F.when(readable, row_count),
     }
-    return files.withColumns(outcome).select(*schemas.MANIFEST.names)
+    return files.withColumns(outcome).select(*STORED_MANIFEST.names)
+
+
+def file_progress(manifest: DataFrame, group: Column) -> DataFrame:
+    """Per `file_group`, how many files have been detected, begun and settled, and when first."""
+
+    def step(number: int, status: Column | str, time: str, rows: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(status).alias("status"),
+            F.col(time).alias("reached_at"),
+            F.lit(rows).cast("long").alias("row_count"),
+        )
+
+    steps = F.array(
+        step(1, DETECTED, "detected_at"),
+        step(2, PROCESSING, "started_at"),
+        step(3, F.col("status"), "finished_at", F.col("row_count")),
+    )
+    return (
+        manifest.select(group.alias("file_group"), F.inline(steps))
+        .where(F.col("reached_at").isNotNull())
+        .groupBy("file_group", "step_no", "status")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("row_count").alias("row_count"),
+            F.min("reached_at").alias("first_reached_at"),
+        )
+    )
 
 
 def run_detect_files(spark: SparkSession, source: str) -> DataFrame:
     """List the uploaded files that ingestion still has to load, and why."""
     plant = Plant(spark, source)
-    return detect_files(plant.lake_files, plant.manifest).drop("file_hash", "detected_at")
+    return detect_files(plant.lake_files, plant.manifest).drop("file_hash", "logged")

@@ -26,6 +26,7 @@ from millspark.signals.readings import (
 )
 from millspark.sources.files import materialize
 from millspark.sources.plant import Plant
+from millspark.sources.pruning import within_bounds_of
 
 Batches = DataFrame | Collection[int]
 
@@ -38,7 +39,7 @@ def affected_keys(signals: DataFrame, batches: Batches | None = None) -> DataFra
     `batches` lists batch ids, or is a frame with a `batch_id` column if there are many.
     """
     if isinstance(batches, DataFrame):
-        signals = of_batches(signals, batches)
+        signals = of_batches(signals.where(within_bounds_of(batches, "batch_id")), batches)
     elif batches is not None:
         signals = signals.where(F.col("batch_id").isin(list(batches)))
     return in_minutes(signals).select(*BUCKET).distinct()
@@ -131,12 +132,20 @@ def corrected_minutes(signals: DataFrame, updated_at: datetime) -> DataFrame:
     return buckets.where(F.col("count_before") > F.col("record_count"))
 
 
-def map_signals(minutes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The signal fact: each bucket with its series' unit, line and station. Unlisted ones stay."""
-    places = catalog.select(*SERIES, "unit", "line_id", "station", F.lit(True).alias("is_mapped"))
-    measures = minutes.select(*BUCKET, "max_value", "min_value", "avg_value", "record_count")
-    mapped = measures.join(places, SERIES, "left")
-    return mapped.withColumn("is_mapped", F.col("is_mapped").isNotNull())
+def map_signals(minutes: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
+    """The signal fact: each bucket with its series' unit, line and station. Unlisted ones stay.
+
+    `carried` names further columns of `minutes`, which come last.
+    """
+    attributes = ["unit", "line_id", "station"]
+    places = catalog.select(*SERIES, *attributes, F.lit(True).alias("listed"))
+    return minutes.join(places, SERIES, "left").select(
+        *BUCKET,
+        *("max_value", "min_value", "avg_value", "record_count"),
+        *attributes,
+        F.col("listed").isNotNull().alias("is_mapped"),
+        *carried,
+    )
 
 
 def hour_day_rollup(minutes: DataFrame) -> DataFrame:

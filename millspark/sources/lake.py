@@ -1,5 +1,6 @@
 """The lake of raw sensor readings: Parquet files under `dt=YYYY-MM-DD/hour=HH`."""
 
+import re
 from collections.abc import Collection
 from datetime import datetime
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millspark.functions.timestamps import MICROSECOND, during, in_utc, naive_utc
 from millspark.sources import schemas
-from millspark.sources.partitions import TimeLayout
+from millspark.sources.partitions import UNDATED, TimeLayout
 from millspark.sources.tables import ParquetTable
 
 LAKE_LAYOUT = TimeLayout("event_timestamp", hourly=True)
@@ -20,9 +21,6 @@ FILE_LAYOUT = TimeLayout(
     "source_file", time_of=lambda path: F.regexp_extract(path, _FILE_FOLDER, 2).try_cast("date")
 )
 
-# A file without rows is a few kilobytes. Larger ones are not loaded whole just to word an error.
-_LARGEST_DIAGNOSED_FILE = 64 * 1024 * 1024
-
 
 def file_columns() -> dict[str, Column]:
     """The manifest's description of the file that a row of a file scan comes from."""
@@ -50,83 +48,89 @@ class SignalLake(ParquetTable):
         """Add readings under the hour of their event time; undated ones share a folder."""
         self._writer(signals).mode("append").save(self.path)
 
-    def read_range(self, start: datetime, end: datetime) -> DataFrame:
-        """The readings from `start` up to `end`, with their `dt` and `hour`."""
+    def folders_between(self, start: datetime, end: datetime) -> list[str]:
+        """The hours of the lake's days that can hold readings from `start` up to `end`."""
         first, last = (
             f"dt={moment.date().isoformat()}/hour={moment.hour:02}"
             for moment in map(naive_utc, (start, end - MICROSECOND))
         )
         hours = (f"{day}/hour={hour:02}" for day in self.folder.names() for hour in range(24))
+        return [folder for folder in hours if first <= folder <= last]
+
+    def read_range(self, start: datetime, end: datetime) -> DataFrame:
+        """The readings from `start` up to `end`, with their `dt` and `hour`."""
         return (
-            self.scan([folder for folder in hours if first <= folder <= last])
+            self.scan(self.folders_between(start, end))
             .where(during("event_timestamp", start, end))
             .withColumns({"dt": F.col("dt").cast("date"), "hour": F.col("hour").cast("int")})
         )
 
-    def list_files(self, with_hash: bool = False) -> DataFrame:
+    def list_files(
+        self, with_hash: bool = False, folders: Collection[str] | None = None
+    ) -> DataFrame:
         """One row per file, shaped like the `lake_files` table. Only hashing opens the files.
 
-        Spark does not list files of zero bytes; they appear once their upload has content.
+        A scan passes over files of zero bytes, so those are taken from its listing, without a time.
         """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        scanned = reader.load(self._paths(folders))
         digest = F.sha2("content", 256) if with_hash else F.lit(None).cast("string")
-        extras = {"file_hash": digest, "batch_id": F.lit(None).cast("long")}
-        listing = self._binary_files(None).withColumns(extras)
-        return listing.select(*schemas.LAKE_FILES.names)
-
-    def inspect(self, files: DataFrame, folders: Collection[str]) -> DataFrame:
-        """Read `files` to the end, adding `row_count`, the highest `batch_id` and `is_sound`.
-
-        A file is sound if it yields rows, and as many as its footer announces.
-        """
-        rows = self.scan(folders, ignoreCorruptFiles=True).withColumns(file_columns())
-        per_file = rows.groupBy("source_file")
-        announced = per_file.agg(F.count("*").alias("announced"))
-        # Counting alone is answered from footers; the checksum makes Spark decode every column.
-        decoded = per_file.agg(
-            F.count("*").alias("row_count"),
-            F.max("batch_id").alias("batch_id"),
-            F.bit_xor(F.xxhash64(*self.schema.names)).alias("checksum"),
-        )
-        sound = F.col("checksum").isNotNull() & F.col("row_count").eqNullSafe(F.col("announced"))
+        described = scanned.withColumns({**file_columns(), "file_hash": digest})
+        folder = folder_of_file()
         return (
-            files.drop("row_count", "batch_id")
-            .join(decoded, "source_file", "left")
-            .join(announced, "source_file", "left")
-            .withColumn("is_sound", sound)
-            .drop("announced", "checksum")
+            _listed_paths(scanned)
+            .join(described, "source_file", "left")
+            .where(folder != "" if folders is None else folder.isin(sorted(folders)))
+            .withColumn("file_size", F.coalesce("file_size", F.lit(0)))
+            .withColumn("batch_id", F.lit(None).cast("long"))
+            .select(*schemas.LAKE_FILES.names)
         )
 
-    def diagnose(self, suspects: DataFrame) -> DataFrame:
-        """The `error_message` of each `source_file` that is not sound; null if it is just empty."""
-
-        @F.udf("string", useArrow=True)
-        def read_error(content: bytes) -> str | None:
-            import pyarrow
-            from pyarrow import parquet
-
-            try:
-                batches = parquet.ParquetFile(pyarrow.BufferReader(content)).iter_batches()
+    def file_days(self) -> set[str]:
+        """The `FILE_LAYOUT` folders of the lake's files, known from its folder names alone."""
+        names = F.lit([name.removeprefix("dt=") for name in self.folder.names()])
+        days = self.spark.range(1).select(F.explode(names.cast("array<string>")).alias("day"))
+        layout = TimeLayout("day", time_of=lambda day: F.col(day).try_cast("date"))
+        return {UNDATED, *layout.folders(days)}
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """As many readings as these files yield, with their `source_file`. No other is opened."""
+        folders = {re.search(_FILE_FOLDER, path)[1] for path in paths}
+        rows = self.scan(folders, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        return rows.withColumns(file_columns()).where(F.col("source_file").isin(list(paths)))
+
+
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The `source_file` of every file that a scan has listed, without passing through Python."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    text = getattr(java, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark)
+    # A scan writes a path without a host with one slash, where its listing writes three.
+    return listed.select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("source_file"))
+
+
+def read_error(path: Column) -> Column:
+    """Why a file did not yield its rows; null if it is valid and has none.
+
+    Spark skips a damaged file without saying why, so the task reads it again, a batch at a time.
+    """
+
+    @F.udf("string", useArrow=True)
+    def diagnose(uri: str) -> str | None:
+        import pyarrow
+        from pyarrow import fs, parquet
+
+        try:
+            system, name = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            with system.open_input_file(name) as file:
+                batches = parquet.ParquetFile(file, buffer_size=1 << 20).iter_batches()
                 row_count = sum(batch.num_rows for batch in batches)
-            except (pyarrow.ArrowException, OSError) as error:
-                return str(error)
-            return f"not all of its {row_count} rows could be read" if row_count else None
-
-        largest = suspects.agg(F.max("file_size")).first()[0] or 0
-        opened = (
-            self._binary_files(folders_of_files(suspects))
-            .where(F.col("length") <= min(largest, _LARGEST_DIAGNOSED_FILE))
-            .join(suspects, "source_file", "left_semi")
-            .select("source_file", F.struct(read_error("content").alias("text")).alias("error"))
-        )
-        error = F.when(F.col("error").isNull(), "unreadable").otherwise(F.col("error.text"))
-        diagnosed = suspects.join(opened, "source_file", "left")
-        return diagnosed.select("source_file", error.alias("error_message"))
+        except (pyarrow.ArrowException, OSError) as error:
+            return str(error)
+        return f"not all of its {row_count} rows could be read" if row_count else None
 
-    def _binary_files(self, folders: Collection[str] | None) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self._paths(folders)).withColumns(file_columns())
-        folder = folder_of_file()
-        return files.where(folder != "" if folders is None else folder.isin(sorted(folders)))
+    return diagnose(path)
 
 
 def read_signals(spark: SparkSession, lake: str, start: datetime, end: datetime) -> DataFrame:

@@ -1,19 +1,51 @@
-"""The `dt=YYYY-MM-DD[/hour=HH]` folder layout that all large tables share."""
+"""Folder layouts of the large tables: `dt=YYYY-MM-DD[/hour=HH]`, hash buckets, or both."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millspark.functions.columns import ColumnOrName, as_column
+from millspark.functions.columns import as_column
 
 # Spark's folder name for rows whose partition value is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+UNDATED = f"dt={_NULL_FOLDER}"
+
+
+class Layout(ABC):
+    @property
+    @abstractmethod
+    def names(self) -> list[str]:
+        """The partition columns, outermost first."""
+
+    @property
+    @abstractmethod
+    def sources(self) -> set[str]:
+        """The columns that decide a row's folder."""
+
+    @abstractmethod
+    def values(self) -> dict[str, Column]:
+        """The partition columns, as the text that names their folders."""
+
+    def folder_of(self) -> Column:
+        """The relative path of the folder in which a row belongs."""
+        return _folder(self.values())
+
+    def stored_folder(self, depth: int | None = None) -> Column:
+        """The relative path, or its first `depth` steps, of the folder a row was read from."""
+        return _folder({name: F.col(name) for name in self.names[:depth]})
+
+    def folders(self, rows: DataFrame) -> set[str]:
+        """The folders in which `rows` belong. The calendar and the bucket count bound them."""
+        values = (value.alias(name) for name, value in self.values().items())
+        partitions = rows.select(*values).distinct()
+        return {row[0] for row in partitions.select(self.stored_folder()).collect()}
 
 
 @dataclass(frozen=True)
-class TimeLayout:
+class TimeLayout(Layout):
     """Partitions a table by the date, and optionally the hour, of one column.
 
     `time_of` gives the time of a column that is not a timestamp itself.
@@ -27,25 +59,40 @@ class TimeLayout:
     def names(self) -> list[str]:
         return ["dt", "hour"] if self.hourly else ["dt"]
 
-    def values(self, time: ColumnOrName | None = None) -> dict[str, Column]:
-        """The partition columns, as the text that names their folders."""
-        time = self.time_of(self.column) if time is None else as_column(time)
+    @property
+    def sources(self) -> set[str]:
+        return {self.column}
+
+    def values(self) -> dict[str, Column]:
+        time = self.time_of(self.column)
         values = {"dt": time.cast("date").cast("string"), "hour": F.lpad(F.hour(time), 2, "0")}
         return {name: values[name] for name in self.names}
 
-    def folder_of(self, time: ColumnOrName | None = None) -> Column:
-        """The relative path of the folder in which a row with this time belongs."""
-        return _folder(self.values(time))
+    def bucketed(self, key: str, buckets: int) -> Layout:
+        """The same periods, each divided so that a change to a few keys rewrites only a part."""
+        return self if buckets == 1 else HashLayout(key, buckets, self)
 
-    def stored_folder(self) -> Column:
-        """The relative path of the folder from which a row was read."""
-        return _folder({name: F.col(name) for name in self.names})
 
-    def folders(self, rows: DataFrame, time: ColumnOrName | None = None) -> set[str]:
-        """The folders in which `rows` belong: at most one per day or hour of the calendar."""
-        values = self.values(time)
-        partitions = rows.select(*(value.alias(name) for name, value in values.items())).distinct()
-        return {row[0] for row in partitions.select(self.stored_folder()).collect()}
+@dataclass(frozen=True)
+class HashLayout(Layout):
+    """Partitions a table, or each period of `within`, by a hash of one column."""
+
+    key: str
+    buckets: int
+    within: TimeLayout | None = None
+
+    @property
+    def names(self) -> list[str]:
+        return [*(self.within.names if self.within else ()), "bucket"]
+
+    @property
+    def sources(self) -> set[str]:
+        return {self.key, *(self.within.sources if self.within else ())}
+
+    def values(self) -> dict[str, Column]:
+        # Not the hash that Spark shuffles by, or a bucket's rows would meet in a few tasks.
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("string")
+        return {**(self.within.values() if self.within else {}), "bucket": bucket}
 
 
 def day_folders(folders: Collection[str]) -> set[str]:

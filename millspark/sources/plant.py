@@ -102,6 +102,11 @@ class Plant:
         """Production plans, one row per revision."""
         return self._read("r_pdi", schemas.PLANS)
 
+    @cached_property
+    def tolerances(self) -> DataFrame:
+        """How far a coil of each product may be from its targets."""
+        return self._read("product_tolerances", schemas.PRODUCT_TOLERANCES)
+
     @cached_property
     def roster(self) -> DataFrame:
         """The current roster of worked shifts."""

@@ -16,21 +16,30 @@ def publish_view(rows: DataFrame, layer: str, name: str) -> DataFrame:
 def publish_table(
     rows: DataFrame, target: str, layer: str, name: str, layout: TimeLayout | None = None
 ) -> DataFrame:
-    """Replace the table `<target>/<layer>/<name>`, and return a view of the stored rows."""
+    """Replace the table `<target>/<layer>/<name>`, and return a view of the stored rows.
+
+    It is for tables derived from others: a build that stopped is completed by running it again.
+    """
     table = StoredTable(rows.sparkSession, f"{target}/{layer}/{name}", rows.schema, layout)
-    table.replace(rows)
+    table.rebuild(rows)
     return publish_view(table.read(), layer, name)
 
 
-def register_table(spark: SparkSession, target: str, layer: str, name: str) -> None:
+def register_table(
+    spark: SparkSession, target: str, layer: str, name: str, location: str | None = None
+) -> None:
     """List a published table in the catalog as `<layer>.<name>`, for clients in other sessions.
 
-    The entry only points at the files. Register again after a change, to update its partitions.
+    The entry only points at the files, by default those of `publish_table`. Register again after a
+    change, to update its location and partitions.
     """
-    table = f"`{layer}`.`{name}`"
+    table, location = f"`{layer}`.`{name}`", location or f"{target}/{layer}/{name}"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, f"{target}/{layer}/{name}", "parquet")
+    if spark.catalog.tableExists(table):
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+    else:
+        spark.catalog.createTable(table, location, "parquet")
     if any(column.isPartition for column in spark.catalog.listColumns(table)):
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)

@@ -79,6 +79,10 @@ PLANS = _plant_schema("""
     b_recharged f_fmdelthktarg f_fmdelwidtarg c_producttype i_routingcode c_plancoilid
 """)
 
+PRODUCT_TOLERANCES = schema_of(
+    product_type=TEXT, thickness_percent=NUMBER, width_under=NUMBER, width_over=NUMBER
+)
+
 ROSTER = _plant_schema("""
     c_shiftcode gt_starttime gt_endtime i_shiftno c_groupname c_locstarttime c_locendtime
 """)

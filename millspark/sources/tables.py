@@ -6,23 +6,31 @@ Any Parquet reader can open these tables. Each may have only one writer at a tim
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from millspark.functions.timestamps import HOUR
 from millspark.operators.joins import matching
 from millspark.operators.keyed import mentioned_keys, upsert
 from millspark.sources.files import Folder, WorkFolder
-from millspark.sources.partitions import TimeLayout, day_folders
-from millspark.sources.schemas import LONG, TEXT
+from millspark.sources.partitions import Layout, TimeLayout, day_folders
+from millspark.sources.pruning import TouchedMinutes, minute_number
+from millspark.sources.schemas import LONG, TEXT, schema_of
 
 _FILLED = "_FILLED"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
+# Spark starts a job just to list more paths than this.
+_MOST_PATHS = 32
+# Appended files are merged once a partition has this many, of less than this size on average.
+_MOST_SMALL_FILES = 24
+_SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -31,10 +39,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class ParquetTable:
-    """A folder of Parquet files with a declared schema, optionally partitioned by time."""
+    """A folder of Parquet files with a declared schema, optionally partitioned."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, layout: TimeLayout | None = None
+        self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -54,7 +62,7 @@ class ParquetTable:
         return self.folder.exists()
 
     def scan(self, folders: Collection[str] | None = None, **options: object) -> DataFrame:
-        """The rows of the given partitions, or of all, with their partition columns."""
+        """The rows under the given folders of one depth, or all, with their partition columns."""
         paths = self._paths(folders)
         reader = self.spark.read.schema(self.stored_schema).options(**options)
         if not paths:
@@ -62,60 +70,57 @@ class ParquetTable:
         rows = reader.option("basePath", self.path).parquet(*paths)
         if folders is None:
             return rows
-        return rows.where(self.layout.stored_folder().isin(sorted(folders)))
+        depth = min(folders).count("/") + 1
+        return rows.where(self.layout.stored_folder(depth).isin(sorted(folders)))
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         return self.scan(folders).drop(*(field.name for field in self.partition_fields))
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the table, which must not exist yet."""
+        self._writer(rows).save(self.path)
+
+    def stored_folders(self) -> set[str]:
+        """The partitions that exist; the empty name stands for an unpartitioned table."""
+        folders = {""}
+        for name in self.layout.names if self.layout else ():
+            folders = {
+                f"{parent}/{child}".lstrip("/")
+                for parent in folders
+                for child in self.folder.names(parent)
+                if child.startswith(f"{name}=")
+            }
+        return folders
+
+    def data_files(self, folder: str) -> list[str]:
+        names = self.folder.names(folder)
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+
     def _paths(self, folders: Collection[str] | None) -> list[str]:
-        """Only the days asked for, so that listing files does not grow with the table's age."""
+        """Only the folders or days asked for, so that listing does not grow with the table."""
         if not self.exists():
             return []
         if folders is None:
             return [self.path]
-        days = sorted(day_folders(folders))
-        return [f"{self.path}/{day}" for day in days if self.folder.exists(day)]
+        wanted = sorted(folders if len(folders) <= _MOST_PATHS else day_folders(folders))
+        return [f"{self.path}/{folder}" for folder in wanted if self.folder.exists(folder)]
 
-    def _declared_columns(self, rows: DataFrame, *others: str) -> DataFrame:
+    def _declared_columns(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
-        return rows.selectExpr(*casts, *others)
+        return rows.selectExpr(*casts)
 
-    def _writer(self, rows: DataFrame, *extra_partitions: str) -> DataFrameWriter:
-        rows, names = self._declared_columns(rows, *extra_partitions), []
-        if self.layout:
-            rows, names = rows.withColumns(self.layout.values()), self.layout.names
-        if names or extra_partitions:
-            rows = self._distribute(rows, names)
-        return rows.write.format("parquet").partitionBy(*names, *extra_partitions)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = self._declared_columns(rows)
+        if not self.layout:
+            return rows.write.format("parquet")
+        rows = self._distribute(rows.withColumns(self.layout.values()), self.layout.names)
+        return rows.write.format("parquet").partitionBy(*self.layout.names)
 
     def _distribute(self, rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
         """Rebalancing gives a quiet hour one file and spreads a busy one over many tasks."""
         return rows.hint("rebalance", *partition_columns)
 
 
-class LoadLog(ParquetTable):
-    """An append-only table in which each load has its own `load=N` folders.
-
-    Writing a load again replaces it, which makes a replayed micro-batch harmless.
-    """
-
-    @property
-    def partition_fields(self) -> list[StructField]:
-        return [*super().partition_fields, StructField("load", LONG)]
-
-    def append(self, rows: DataFrame, load: int) -> None:
-        writer = self._writer(rows.withColumn("load", F.lit(load)), "load")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-
-
-@dataclass(frozen=True)
-class Change:
-    """The rows of the partitions that an upsert rewrites, before and after it."""
-
-    before: DataFrame
-    after: DataFrame
-
-
 class StoredTable(ParquetTable):
     """A table whose changes take effect in full, even when the application stops midway.
 
@@ -125,7 +130,7 @@ class StoredTable(ParquetTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, layout: TimeLayout | None = None
+        self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None
     ):
         super().__init__(spark, path, schema, layout)
         self._changes = Folder(spark, f"{self.path}.changes")
@@ -158,6 +163,45 @@ class StoredTable(ParquetTable):
             staging.keep(self._declared_columns(rows), "rows")
             self._commit(staging, whole=True)
 
+    def rebuild(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+        """Make `rows` the content of the given partitions, or of all, writing them only once.
+
+        A failure to compute them leaves the table as it was. But nothing is staged, so after a stop
+        the caller must be able to derive these partitions again without reading them.
+        """
+        if not self.layout or not self.recover().exists():
+            self.replace(rows)
+            return
+        folders = self.stored_folders() if folders is None else folders
+        earlier = {folder: self.data_files(folder) for folder in folders}
+        self._overwrite(rows, whole=False)
+        self._vacate([f for f, files in earlier.items() if files and self.folder.exists(files[0])])
+
+    def append(self, rows: DataFrame, replacing: Column | None = None) -> None:
+        """Add all of `rows` or none, in new files; partitions of many small files are merged.
+
+        Stored rows of the same partitions for which `replacing` is true are given up.
+        """
+        with self._staging() as staging:
+            added = ParquetTable(self.spark, f"{staging.path}/added", self.schema, self.layout)
+            self._writer(rows).save(added.path)
+            folders = added.stored_folders()
+            stored = self.read(folders if self.layout else None)
+            if replacing is None or stored.where(replacing).isEmpty():
+                self._commit(staging, whole=False, added=True)
+            else:
+                staging.keep(stored.where(~replacing).unionByName(added.read()), "rows")
+                self._commit(staging, whole=self.layout is None)
+        if crowded := set(filter(self._is_crowded, folders)):
+            self.rewrite(crowded, lambda stored: stored)
+
+    def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by `change(rows)`, which must empty none of them."""
+        with self._staging() as staging:
+            stored = self.read(folders if self.layout else None)
+            staging.keep(self._declared_columns(change(stored)), "rows")
+            self._commit(staging, whole=self.layout is None)
+
     def merge(
         self,
         rows: DataFrame,
@@ -179,59 +223,35 @@ class StoredTable(ParquetTable):
                 verify(staged)
             self._commit(staging, whole=self.layout is None)
 
-    def folders_with(self, rows: DataFrame, keys: Sequence[str]) -> set[str] | None:
-        """The partitions that hold any key of `rows`. Reads only the key and time columns."""
-        return self._folders(matching(self.read(), rows, keys))
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        delete: DataFrame | None = None,
-        stored_in: set[str] | None = None,
-    ) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None) -> None:
         """Replace the stored rows that share their keys with `rows` or `delete` by `rows`.
 
         Null keys equal each other. Only partitions that gain or lose a row are rewritten. Unless
-        the keys tell the partition, the table is searched for them; a caller that has already
-        asked `folders_with` passes the answer as `stored_in`.
+        the keys tell the partition, the table is searched for them, which an `IndexedTable` avoids.
         """
         if not self.recover().exists():
             self._first_load(rows)
             return
-        with self.upserting(rows, keys, delete, stored_in):
-            pass
-
-    @contextmanager
-    def upserting(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        delete: DataFrame | None = None,
-        stored_in: set[str] | None = None,
-    ) -> Iterator[Change]:
-        """An `upsert` that takes effect when the block ends.
-
-        Update summaries of the table inside the block. If the job stops there, a rerun still sees
-        the old rows and so still knows which parts of the summaries they contributed to.
-        """
         with self._staging() as staging:
             rows = staging.keep(self._declared_columns(rows))
             if delete is not None:
                 delete = staging.keep(delete.select(*keys))
 
             folders, vacated = self._folders(rows), set()
-            if self.layout:
-                if stored_in is None and self.layout.column not in keys:
-                    stored_in = self.folders_with(mentioned_keys(keys, rows, delete), keys)
-                elif stored_in is None:
-                    stored_in = set() if delete is None else self._folders(delete)
-                folders, vacated = folders | stored_in, stored_in - folders
-
-            before = self.read(folders)
-            yield Change(before, staging.keep(upsert(before, rows, keys, delete), "rows"))
+            if self.layout and not self.layout.sources <= set(keys):
+                losing = matching(self.read(), mentioned_keys(keys, rows, delete), keys)
+                vacated = self._folders(losing) - folders
+            elif self.layout and delete is not None:
+                vacated = self._folders(delete) - folders
+
+            before = self.read(folders | vacated if self.layout else None)
+            staging.keep(upsert(before, rows, keys, delete), "rows")
             self._commit(staging, whole=self.layout is None, vacated=vacated)
 
+    def _is_crowded(self, folder: str) -> bool:
+        n_files, n_bytes = self.folder.usage(folder)
+        return n_files > _MOST_SMALL_FILES and n_bytes < n_files * _SMALL_FILE_BYTES
+
     def _folders(self, rows: DataFrame) -> set[str] | None:
         return self.layout.folders(rows) if self.layout else None
 
@@ -254,20 +274,71 @@ class StoredTable(ParquetTable):
             if not staging.exists(_STAGED):
                 staging.remove()
 
-    def _commit(self, staging: WorkFolder, whole: bool, vacated: Collection[str] = ()) -> None:
-        staging.write_marker(_STAGED, json.dumps({"whole": whole, "vacated": sorted(vacated)}))
-        self._publish(staging.path, whole, vacated)
+    def _commit(
+        self, staging: WorkFolder, whole: bool, vacated: Collection[str] = (), added: bool = False
+    ) -> None:
+        scope = {"whole": whole, "vacated": sorted(vacated), "added": added}
+        staging.write_marker(_STAGED, json.dumps(scope))
+        self._publish(staging.path, **scope)
         staging.remove_marker(_STAGED)
 
-    def _publish(self, staging: str, whole: bool, vacated: Collection[str]) -> None:
+    def _publish(
+        self, staging: str, whole: bool, vacated: Collection[str], added: bool = False
+    ) -> None:
+        if added:
+            self._move_in(ParquetTable(self.spark, f"{staging}/added", self.schema, self.layout))
+            return
         rows = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
         self._overwrite(rows, whole)
         if vacated:
-            # A dynamic overwrite skips partitions that receive no row, so they are emptied here.
+            self._vacate(set(vacated) - self.layout.folders(rows))
+
+    def _move_in(self, added: ParquetTable) -> None:
+        for folder in added.stored_folders():
+            for name in added.data_files(folder) if self.folder.exists(folder) else [folder]:
+                self.folder.adopt(f"{added.path}/{name}", name)
+
+    def _vacate(self, folders: Collection[str]) -> None:
+        """A dynamic overwrite skips partitions that receive no row, so they are emptied here."""
+        for folder in sorted(folders):
             empty = no_rows(self.spark, self.schema)
-            for folder in sorted(set(vacated) - self.layout.folders(rows)):
-                empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _overwrite(self, rows: DataFrame, whole: bool) -> None:
         mode = "static" if whole else "dynamic"
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
+
+
+class LoadLog:
+    """An append-only table in which each row remembers the number of its load.
+
+    Writing a load again replaces it, which makes a replayed micro-batch harmless.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, layout: TimeLayout | None = None
+    ):
+        stored = StructType([*schema, *schema_of(load=LONG, minute_no=LONG)])
+        self.table, self._columns = StoredTable(spark, path, stored, layout), schema.names
+        self._time = layout.column if layout else None
+
+    def append(self, rows: DataFrame, load: int) -> None:
+        minute = minute_number(self._time) if self._time else F.lit(None)
+        numbered = rows.withColumns({"load": F.lit(load), "minute_no": minute})
+        self.table.append(numbered, replacing=F.col("load") == load)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*self._columns)
+
+    def around(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+        """The logged rows, with their `load`, from the minutes within `margin` of `rows`, or more.
+
+        Other partitions stay closed, and other loads' files are skipped by their statistics.
+        """
+        time, layout = F.col(self._time), self.table.layout
+        steps = -(-margin // HOUR)
+        offsets = sorted({max(-margin, min(margin, n * HOUR)) for n in range(-steps, steps + 1)})
+        nearby = rows.select(F.explode(F.array(*(time + by for by in offsets))).alias(self._time))
+        minutes = TouchedMinutes.of(rows, self._time, margin)
+        logged = self.table.read(layout.folders(nearby))
+        return logged.where(minutes.overlap("minute_no", "minute_no"))

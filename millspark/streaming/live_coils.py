@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from millspark.functions.cleaning import is_set, known_time
 from millspark.functions.columns import not_null
-from millspark.functions.timestamps import HOUR, floor_time, period_number, period_start
-from millspark.operators.joins import lookup
-from millspark.plans.coil_records import current_after
+from millspark.functions.timestamps import HOUR, floor_time, period_number
+from millspark.operators.joins import lookup, matching
+from millspark.plans.coil_records import coil_buckets, coil_table, current_after
 from millspark.sources import schemas
 from millspark.sources.files import scratch_folder
 from millspark.sources.partitions import TimeLayout
@@ -99,7 +99,8 @@ def match_coil_events(
 
 def matched_coils(spark: SparkSession, target: str) -> StoredTable:
     schema = match_coil_events(no_rows(spark, _EVENTS)).schema
-    return StoredTable(spark, f"{target}/live/matched_coils", schema, _BY_RECORDING_DAY)
+    layout = _BY_RECORDING_DAY.bucketed("coil_id", coil_buckets(spark, target))
+    return StoredTable(spark, f"{target}/live/matched_coils", schema, layout)
 
 
 def start_coil_join(
@@ -122,9 +123,8 @@ def start_coil_join(
             events = scratch.keep(events)
             log.append(events, number)
             touched = _in_nearby_slots(events, tolerance).select("coil_id", "slot").distinct()
-            first, last = (period_start(F.col("slot") + n, tolerance).cast("date") for n in (-1, 2))
-            days = touched.select(F.explode(F.sequence(first, last)).alias("day"))
-            nearby = log.read(_BY_RECORDING_DAY.folders(days, "day"))
+            # A touched slot ends within two tolerances of the event, and its partners within three.
+            nearby = log.around(events, margin=3 * tolerance).select(_EVENTS.names)
             table.upsert(match_coil_events(nearby, tolerance, touched), ["coil_id", "recorded_at"])
 
     stream = coil_events(
@@ -160,16 +160,17 @@ def start_hourly_output(
 ) -> StreamingQuery:
     """Keep hourly coil totals in which a corrected record replaces the one it corrects."""
     totals = hourly_totals(spark, target)
-    # Partitioned by the hour a record counts in, so every hour lies whole in one partition.
-    schema = StructType([*schemas.CONVERSION, *schema_of(eject_hour=TIME)])
-    records = StoredTable(spark, f"{target}/live/counted_records", schema, TimeLayout("eject_hour"))
+    # Partitioned by the day of the hour a record counts in, so every hour lies whole in one day.
+    schema, days = StructType([*schemas.CONVERSION, *schema_of(hour=TIME)]), TimeLayout("hour")
+    records = coil_table(spark, target, "live/counted_records", schema, days, COIL)
 
     def apply(delivery: DataFrame, _number: int) -> None:
-        known = records.recover().folders_with(delivery, [COIL])
-        current = current_after(records.read(known).drop("eject_hour"), delivery)
-        counted = current.withColumn("eject_hour", _eject_hour())
-        with records.upserting(counted, [COIL], stored_in=known) as days:
-            totals.upsert(hourly_output(days.after), ["hour"], delete=hourly_output(days.before))
+        stored = records.rows_of(delivery.where(not_null(COIL)))
+        counted = current_after(stored, delivery).withColumn("hour", _eject_hour())
+        with records.replacing(stored, counted) as change:
+            hours = change.differing.select("hour").distinct()
+            output = hourly_output(matching(change.days_after, hours, ["hour"]))
+            totals.upsert(output, ["hour"], delete=hours)
 
     stream = file_stream(spark, conversion, schemas.CONVERSION, pace)
     return start_stream(stream, apply, f"{target}/checkpoints/hourly_output", pace)

@@ -11,9 +11,11 @@ from pyspark.sql.types import ArrayType
 from millspark import defaults
 from millspark.functions.columns import is_true, not_null
 from millspark.functions.timestamps import (
+    HOUR,
     MINUTE,
     in_utc,
     instant,
+    period_number,
     window_duration,
     with_period,
 )
@@ -33,6 +35,7 @@ from millspark.sources import schemas
 from millspark.sources.files import scratch_folder
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import Plant
+from millspark.sources.pruning import TouchedMinutes, minute_number
 from millspark.sources.schemas import LONG, NUMBER, TEXT, TIME, schema_of
 from millspark.sources.tables import LoadLog, StoredTable
 from millspark.streaming.runtime import (
@@ -119,6 +122,8 @@ def device_sessions(spark: SparkSession, target: str) -> StoredTable:
         reading_count=LONG,
         signals=ArrayType(TEXT),
         micro_batch=LONG,
+        first_minute=LONG,
+        last_minute=LONG,
     )
     return StoredTable(spark, f"{target}/live/device_sessions", schema, TimeLayout("session_end"))
 
@@ -159,9 +164,16 @@ def _pieces_to_merge(
 
     Sessions that micro-batch `number` has already been merged into are left out.
     """
-    reach = slots.groupBy("device_id").agg(F.min("session_start").alias("since"))
-    near = stored.join(reach, "device_id").where(F.col("session_end") + max_gap >= F.col("since"))
-    pieces = near.drop("since").unionByName(slots, allowMissingColumns=True)
+    reach = slots.groupBy(
+        F.col("device_id").alias("active_device"), period_number("session_start", HOUR)
+    ).agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
+    is_reached = (
+        F.col("device_id").eqNullSafe(F.col("active_device"))
+        & (F.col("session_end") + max_gap >= F.col("since"))
+        & (F.col("session_start") <= F.col("until") + max_gap)
+    )
+    near = stored.join(reach, is_reached, "left_semi")
+    pieces = near.unionByName(slots, allowMissingColumns=True)
 
     session = Window.partitionBy("device_id", "session")
     grows = F.bool_or(F.col("micro_batch").isNull()).over(session)
@@ -180,9 +192,17 @@ def _merge_pieces(pieces: DataFrame, number: int) -> DataFrame:
         F.sum(readings).alias("reading_count"),
         F.collect_set("signal").alias("signals"),
         F.lit(number).cast("long").alias("micro_batch"),
+        minute_number(F.min("session_start")).alias("first_minute"),
+        minute_number(F.max("session_end")).alias("last_minute"),
     )
 
 
+def sessions_near(table: StoredTable, slots: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The stored sessions around the times of `slots`; all other row groups are skipped."""
+    minutes = TouchedMinutes.of(slots, "session_start", margin=2 * max_gap)
+    return table.read().where(minutes.overlap("first_minute", "last_minute"))
+
+
 def start_device_sessions(
     spark: SparkSession,
     signals: str,
@@ -196,7 +216,8 @@ def start_device_sessions(
     def apply(readings: DataFrame, number: int) -> None:
         with scratch_folder(spark) as scratch:
             slots = scratch.keep(_activity_slots(readings, max_gap))
-            pieces = scratch.keep(_pieces_to_merge(table.read(), slots, max_gap, number))
+            stored = sessions_near(table, slots, max_gap)
+            pieces = scratch.keep(_pieces_to_merge(stored, slots, max_gap, number))
             superseded = pieces.where(not_null("micro_batch"))
             table.upsert(_merge_pieces(pieces, number), ["device_id", "session_end"], superseded)
 
@@ -285,7 +306,7 @@ def start_limit_alarms(
             new = scratch.keep(breaching.select(*schemas.SIGNALS.names))
             breaches.append(new, number)
             minutes = (
-                in_minutes(breaches.read(by_day.folders(new)))
+                in_minutes(breaches.around(new))
                 .groupBy(*BUCKET)
                 .agg(
                     F.count_distinct(EVENT_TIME).alias("breach_count"),
@@ -313,7 +334,7 @@ def run_stream_device_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings into each device's periods of activity; between them lie its outages."""
     sessions = device_sessions(spark, replay_signals(spark, source, start_device_sessions)).read()
     counted = sessions.withColumn("signal_count", F.size("signals").cast("long"))
-    return counted.drop("signals", "micro_batch")
+    return counted.drop("signals", "micro_batch", "first_minute", "last_minute")
 
 
 def run_stream_latest_values(

@@ -7,10 +7,10 @@ from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from millspark.functions.timestamps import instant
+from millspark.functions.timestamps import in_utc, instant
 from millspark.operators.percentiles import cut_points
 from millspark.sources.files import scratch_folder, target_or_scratch
 from millspark.sources.plant import Plant
@@ -31,13 +31,24 @@ UNTIL_CAUGHT_UP = Pace()
 EVERY_MINUTE = Pace("1 minute")
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files that appear anywhere under `path`, as a stream with a declared schema."""
+def _watcher(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     # By default Spark skips a file whose modification time is a week behind the newest one's.
-    return reader.option("maxFileAge", "36500d").parquet(str(path))
+    return reader.option("maxFileAge", "36500d")
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
+    """The Parquet files that appear anywhere under `path`, as a stream with a declared schema."""
+    return _watcher(spark, schema, pace).parquet(str(path))
+
+
+def arrival_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The `file_modified_at` of each file that appears anywhere under `path`. None is opened."""
+    schema = "path string, modificationTime timestamp_ltz, length long, content binary"
+    files = _watcher(spark, schema, pace).format("binaryFile").load(str(path))
+    return files.select(in_utc("modificationTime").alias("file_modified_at"))
 
 
 def start_stream(

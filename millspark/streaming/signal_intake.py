@@ -1,6 +1,8 @@
-"""Streams that take in raw signal files: into minute statistics, and into a cleaned lake."""
+"""Streams that take in raw signal files: into minute statistics, the fact and a cleaned lake."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millspark.operators.checks import DataTestError
 from millspark.operators.joins import not_matching, null_safe_join
 from millspark.plans.file_ingestion import SignalIngestion
 from millspark.plans.minute_tables import read_statistics
+from millspark.plans.signal_fact import SignalFact
 from millspark.signals.readings import EVENT_TIME, SERIES, is_complete
 from millspark.sources import schemas
 from millspark.sources.files import scratch_folder
-from millspark.sources.lake import LAKE_LAYOUT, SignalLake, file_columns
-from millspark.sources.plant import Plant
+from millspark.sources.lake import LAKE_LAYOUT, SignalLake
+from millspark.sources.plant import Plant, SchemaError, read_source
 from millspark.sources.tables import LoadLog
 from millspark.streaming.runtime import (
     UNTIL_CAUGHT_UP,
     Pace,
+    arrival_stream,
     deliveries,
     file_stream,
     replay,
@@ -32,6 +37,24 @@ log = logging.getLogger(__name__)
 _READING = [*SERIES, EVENT_TIME, "value"]
 
 
+def _follow_lake(
+    ingestion: SignalIngestion,
+    lake: str,
+    checkpoint: str,
+    pace: Pace,
+    after_loading: Callable[[], None] = lambda: None,
+) -> StreamingQuery:
+    files = SignalLake(ingestion.spark, lake)
+    ingestion.load_known(files)
+    after_loading()
+
+    def apply(arrivals: DataFrame, _number: int) -> None:
+        ingestion.load_arrived(files, until=arrivals.agg(F.max("file_modified_at")).first()[0])
+        after_loading()
+
+    return start_stream(arrival_stream(ingestion.spark, lake, pace), apply, checkpoint, pace)
+
+
 def start_signal_ingestion(
     spark: SparkSession,
     lake: str,
@@ -43,27 +66,44 @@ def start_signal_ingestion(
 
     It runs until it has caught up, or for good with a `pace` such as `EVERY_MINUTE`.
 
-    Touched buckets are recomputed from the lake, so the stream keeps no state and even a lost
-    checkpoint only costs time. When a micro-batch meets a damaged file, the lake's pending files
-    are checked one by one instead, and the damaged ones marked failed. Those are tried again on
-    every such check and whenever the stream starts.
+    The stream announces files, and each micro-batch reads them with the declared schema. Which
+    files are loaded is settled by the manifest, so the checkpoint may be started afresh at any
+    time. Rewritten, unfinished and failed files are taken up at the start and in micro-batches.
     """
-    ingestion, files = SignalIngestion(spark, target), SignalLake(spark, lake)
-    ingestion.manifest.recover()
-    if not ingestion.failed_files().isEmpty():
-        ingestion.load_lake(files)
+    checkpoint = checkpoint or f"{target}/checkpoints/signal_minutes"
+    return _follow_lake(SignalIngestion(spark, target), lake, checkpoint, pace)
 
-    def apply(readings: DataFrame, number: int) -> None:
+
+def start_signal_fact_refresh(
+    spark: SparkSession,
+    lake: str,
+    catalog: str,
+    target: str,
+    checkpoint: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Ingest a signal lake, and keep the signal fact in step with it and with the `catalog`.
+
+    A failed update of the fact is logged, stops no ingestion, and is made good by the next one. A
+    run until caught up returns when it has ended, and raises if the fact is then still behind.
+    """
+    ingestion, fact = SignalIngestion(spark, target), SignalFact(spark, target)
+
+    def refresh() -> None:
+        fact.refresh(read_source(spark, catalog, schemas.SIGNAL_CATALOG))
+
+    def refresh_or_report() -> None:
         try:
-            ingestion.load_streamed(files, readings)
-        except (Py4JJavaError, PySparkException) as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            log.warning("micro-batch %d met an unreadable file; checking each file", number)
-            ingestion.load_lake(files)
+            refresh()
+        except (DataTestError, Py4JJavaError, PySparkException, SchemaError):
+            log.exception("the signal fact could not be updated; ingestion goes on")
 
-    stream = file_stream(spark, lake, schemas.SIGNALS, pace).withColumns(file_columns())
-    return start_stream(stream, apply, checkpoint or f"{target}/checkpoints/signal_minutes", pace)
+    checkpoint = checkpoint or f"{target}/checkpoints/signal_minutes"
+    query = _follow_lake(ingestion, lake, checkpoint, pace, refresh_or_report)
+    if not pace.interval:
+        query.awaitTermination()
+        refresh()
+    return query
 
 
 def cleaned_lake(spark: SparkSession, target: str) -> LoadLog:
@@ -86,7 +126,7 @@ def start_reading_deduplication(
 ) -> StreamingQuery:
     """Copy each distinct reading to the cleaned lake once, and quarantine incomplete ones.
 
-    Copies share their event time, so however late one arrives, only that hour of the cleaned lake
+    Copies share their event time, so however late one arrives, only that minute of the cleaned lake
     has to be searched for the original.
     """
     cleaned, quarantine = cleaned_lake(spark, target), incomplete_readings(spark, target)
@@ -95,9 +135,9 @@ def start_reading_deduplication(
         quarantine.append(readings.where(~is_complete()), number)
         with scratch_folder(spark) as scratch:
             unseen = _first_copies(readings.where(is_complete()))
-            if cleaned.exists():
+            if cleaned.table.exists():
                 unseen = scratch.keep(unseen)
-                earlier = cleaned.scan(LAKE_LAYOUT.folders(unseen)).where(F.col("load") != number)
+                earlier = cleaned.around(unseen).where(F.col("load") != number)
                 # Filtering the hours by the far smaller micro-batch first spares them a shuffle.
                 originals = null_safe_join(earlier, unseen.select(*_READING), _READING, "left_semi")
                 unseen = not_matching(unseen, originals, _READING)
@@ -107,17 +147,27 @@ def start_reading_deduplication(
     return start_stream(stream, apply, f"{target}/checkpoints/cleaned_signals", pace)
 
 
-def run_ingest_signals(spark: SparkSession, source: str) -> DataFrame:
-    """Stream all readings through a lake into the minute table, and return that table."""
-    target = replay(
+def _replay_lake(spark: SparkSession, source: str, start: Callable[..., StreamingQuery]) -> str:
+    return replay(
         spark,
-        start_signal_ingestion,
+        start,
         land=lambda readings, lake: SignalLake(spark, lake).append(readings),
         lake=deliveries(Plant(spark, source).signals, "batch_id"),
     )
+
+
+def run_ingest_signals(spark: SparkSession, source: str) -> DataFrame:
+    """Stream all readings through a lake into the minute table, and return that table."""
+    target = _replay_lake(spark, source, start_signal_ingestion)
     return read_statistics(SignalIngestion(spark, target).minutes)
 
 
+def run_refresh_signal_fact(spark: SparkSession, source: str) -> DataFrame:
+    """Stream all readings through a lake and the minute table into the signal fact."""
+    start = partial(start_signal_fact_refresh, catalog=f"{source}/signal_catalog.parquet")
+    return SignalFact(spark, _replay_lake(spark, source, start)).table.read()
+
+
 def run_stream_deduplicate_readings(spark: SparkSession, source: str) -> DataFrame:
     """Stream all readings, and return them without repeated and resent copies."""
     return cleaned_lake(spark, replay_signals(spark, source, start_reading_deduplication)).read()

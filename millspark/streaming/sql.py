@@ -3,9 +3,15 @@
 from millspark.signals.sql import FINITE_READINGS, LIMIT_SIDE, READINGS, STATISTICS
 from millspark.warehouse.sql import LATEST_CONVERSION, known, positive, seconds
 
-# Without `updated_at`, which is the wall clock.
+# These two are without `updated_at`, which is the wall clock.
 INGESTED_MINUTES = f"SELECT {STATISTICS} FROM {READINGS} GROUP BY ALL"
 
+INGESTED_SIGNAL_FACT = f"""
+    SELECT device_id, signal_id, event_time_minute, max_value, min_value, avg_value, record_count,
+           unit, line_id, station, is_mapped: sensors.device_id IS NOT NULL, latest_batch_id
+    FROM ({INGESTED_MINUTES}) LEFT JOIN signal_catalog sensors USING (device_id, signal_id)
+"""
+
 # A replay in order of `batch_id` sees the copy of the earliest batch first.
 DISTINCT_READINGS = f"""
     SELECT device_id, signal_id, event_timestamp, value, min(r.batch_id) AS batch_id

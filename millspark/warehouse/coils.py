@@ -154,7 +154,7 @@ def split_unmatched(attribution: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (
         F.when(~timed, "no_time").when(F.col("in_roster"), "unnamed_shift").otherwise("no_shift")
     )
-    matched = attribution.where(F.col("shift_id").isNotNull()).select("coil_id", "shift_id")
+    matched = attribution.where(F.col("shift_id").isNotNull())
     unmatched = attribution.where(F.col("shift_id").isNull()).select(
         "coil_id",
         F.col(ATTRIBUTION_TIME).alias("attribution_time"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millspark.functions.columns import ColumnOrName
+from millspark.functions.columns import ColumnOrName, is_true
 from millspark.functions.timestamps import HOUR, floor_time
 from millspark.sources.partitions import TimeLayout
 from millspark.warehouse.coils import ATTRIBUTION_TIME, best_weight, split_rejected
@@ -13,8 +13,16 @@ COMPLETED_AT = "coil_completion_timestamp"
 FACT_LAYOUT = TimeLayout(COMPLETED_AT)
 
 
-def _coil_fact(coils: DataFrame, dimension: DataFrame, weight: Column) -> DataFrame:
+def coil_facts(coils: DataFrame, dimension: DataFrame, *carried: str) -> DataFrame:
+    """Enriched coils as rows of the fact that `fact_name` gives, followed by `carried` columns.
+
+    A completed coil that was not weighed has its calculated weight. Only a weighed mass counts as
+    lost to a rejection.
+    """
+    rejected = is_true("is_rejected")
+    weight = F.when(rejected, F.col("coil_weight_actual")).otherwise(best_weight())
     return lookup_shift_key(coils, dimension).select(
+        F.when(rejected, "rejection").otherwise("completion").alias("fact_name"),
         "coil_id",
         "shift_key",
         F.col(ATTRIBUTION_TIME).alias(COMPLETED_AT),
@@ -23,19 +31,20 @@ def _coil_fact(coils: DataFrame, dimension: DataFrame, weight: Column) -> DataFr
         F.col("fm_del_width_average").alias("coil_width"),
         F.col("fm_del_thickness_average").alias("coil_thickness"),
         "coil_completion_duration",
+        *carried,
     )
 
 
 def coil_completions(coils: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The fact of enriched coils that were not rejected, at calculated weight if unweighed."""
+    """The fact of enriched coils that were not rejected."""
     completed, _ = split_rejected(coils)
-    return _coil_fact(completed, dimension, best_weight())
+    return coil_facts(completed, dimension).drop("fact_name")
 
 
 def coil_rejections(coils: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The fact of enriched coils that were rejected. Only a weighed mass counts as lost."""
+    """The fact of enriched coils that were rejected."""
     _, rejected = split_rejected(coils)
-    return _coil_fact(rejected, dimension, F.col("coil_weight_actual"))
+    return coil_facts(rejected, dimension).drop("fact_name")
 
 
 def with_shift_attributes(fact: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:

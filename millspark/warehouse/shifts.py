@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millspark.functions.keys import surrogate_key
-from millspark.functions.timestamps import instant, time_text
+from millspark.functions.timestamps import instant
 from millspark.operators.history import current_versions, snapshot_scd2
 from millspark.operators.joins import lookup
 from millspark.warehouse.staging import SHIFT_COLUMNS, as_is, stage
@@ -52,10 +52,11 @@ def shift_history(history: DataFrame | None, extracts: DataFrame) -> DataFrame:
 
 
 def shift_dimension(history: DataFrame) -> DataFrame:
-    """Every version under a key that stays the same when it is closed or the table is rebuilt."""
-    return history.select(
-        surrogate_key("shift_id", time_text("valid_from")).alias("shift_key"), "*"
-    )
+    """Every version under a key that stays the same when it is closed or the table is rebuilt.
+
+    The time's text has a fraction only if the time does, so versions within one second differ too.
+    """
+    return history.select(surrogate_key("shift_id", "valid_from").alias("shift_key"), "*")
 
 
 def lookup_shift_key(coils: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -219,8 +219,8 @@ ENRICHED_COILS = f"""
 """
 
 
-def _coil_facts(current_shifts: str) -> str:
-    """Both facts with their shift's attributes."""
+def coil_facts(current_shifts: str, wanted: str = "true") -> str:
+    """Both facts with their shift's attributes, from the `wanted` enriched coils."""
     return f"""(
         SELECT coil_id, shifts.*, coil_length, coil_completion_duration,
                rejected: is_rejected IS TRUE,
@@ -231,10 +231,11 @@ def _coil_facts(current_shifts: str) -> str:
                coil_thickness: fm_del_thickness_average
         FROM ({ENRICHED_COILS}) coils
         LEFT JOIN {current_shifts} shifts ON shifts.shift_id = coils.shift_id
+        WHERE {wanted}
     )"""
 
 
-COIL_FACTS = _coil_facts(FIRST_SHIFT_DIMENSION)
+COIL_FACTS = coil_facts(FIRST_SHIFT_DIMENSION)
 
 _FACT_COLUMNS = """
     coil_id, shift_key, coil_completion_timestamp, coil_weight, coil_length, coil_width,
@@ -245,8 +246,12 @@ COIL_COMPLETIONS = f"SELECT {_FACT_COLUMNS} FROM {COIL_FACTS} WHERE NOT rejected
 
 COIL_REJECTIONS = f"SELECT {_FACT_COLUMNS} FROM {COIL_FACTS} WHERE rejected"
 
+NAMED_COIL_FACTS = f"""
+    SELECT fact_name: if(rejected, 'rejection', 'completion'), {_FACT_COLUMNS} FROM {COIL_FACTS}
+"""
+
 
-def hourly_report(current_shifts: str) -> str:
+def hourly_report(current_shifts: str, wanted: str = "true") -> str:
     earliest = "ORDER BY coil_completion_timestamp, coil_id NULLS LAST, f.shift_id NULLS LAST"
     timed = "FILTER (coil_completion_timestamp IS NOT NULL)"
     return f"""
@@ -257,7 +262,7 @@ def hourly_report(current_shifts: str) -> str:
                coil_weight: sum(f.coil_weight)::DECIMAL(22, 4),
                coil_length: sum(f.coil_length)::DECIMAL(22, 4),
                coil_completion_process_duration: sum(coil_completion_duration)::DECIMAL(28, 6)
-        FROM {_coil_facts(current_shifts)} f WHERE NOT rejected GROUP BY 1
+        FROM {coil_facts(current_shifts, wanted)} f WHERE NOT rejected GROUP BY 1
     """
 
 

@@ -200,6 +200,7 @@ def write_hostile_plant(folder: Path, seed: int) -> str:
         folder,
         r_shift=_roster(dice),
         shift_extracts=extracts,
+        product_tolerances=[("A", 0.0, None, float("nan")), (" a ", 2.0, -1.0, 5.0)],
         **_coil_tables(dice),
         **_signal_tables(dice),
     )

@@ -25,6 +25,7 @@ PLANT_SCHEMAS = {
     "signal_catalog": schemas.SIGNAL_CATALOG,
     "lake_files": schemas.LAKE_FILES,
     "file_manifest": schemas.MANIFEST,
+    "product_tolerances": schemas.PRODUCT_TOLERANCES,
 }
 
 Rows = Iterable[Mapping | tuple]

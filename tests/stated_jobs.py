@@ -54,6 +54,7 @@ STATED_JOBS = {
     warehouse_build.run_coil_completions: warehouse_sql.COIL_COMPLETIONS,
     warehouse_build.run_coil_rejections: warehouse_sql.COIL_REJECTIONS,
     warehouse_build.run_split_unmatched: plans_sql.UNMATCHED_COILS,
+    warehouse_build.run_build_matched_marts: plans_sql.MATCHED_HOURLY_PRODUCTION,
     shift_snapshot.run_snapshot_shifts: plans_sql.SHIFT_HISTORY,
     shift_snapshot.run_shift_dimension: plans_sql.SHIFT_DIMENSION,
     shift_snapshot.run_lookup_shift_key: plans_sql.LOOKUP_SHIFT_KEY,

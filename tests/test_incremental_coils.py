@@ -1,8 +1,10 @@
 """Coil tables that are updated in place end up as a rebuild would leave them."""
 
+from pathlib import Path
+
 import pytest
 
-from millspark.plans.coil_records import CoilRecords
+from millspark.plans.coil_records import CoilRecords, run_upsert_coil_records
 from millspark.plans.mart_refresh import (
     run_refresh_marts_for_roster,
     run_refresh_marts_incrementally,
@@ -82,7 +84,52 @@ def test_an_older_or_repeated_delivery_does_not_displace_a_record(spark, target)
     newer = [coil("C1", None, None, 2, gt_historykeytm=at("00:00", day=5)), coil(None, None, 3, 3)]
     older = [coil("C1", at("08:00"), 1, 1), coil("C2", at("09:00"), 4, 4, gt_historykeytm=None)]
     records = CoilRecords(spark, target)
-    for number, delivery in ((0, newer), (1, older), (0, newer)):
-        records.upsert(frame(spark, schemas.CONVERSION, delivery), number)
+    for delivery in (newer, older, newer):
+        records.upsert(frame(spark, schemas.CONVERSION, delivery))
     assert bag(records.table.read()) == bag(frame(spark, schemas.CONVERSION, [newer[0], older[1]]))
     assert bag(records.quarantine.read(), "f_coilactwt") == bag([(3,)])
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def test_one_late_coil_rewrites_only_its_bucket_and_opens_no_other_day(spark, tmp_path, target):
+    coils = [coil(f"C{n}", at("08:10", day=1 + n % 2), 54, 0) for n in range(60)]
+    coils.append(coil(None, at("08:20"), 54, 0))
+    first = write_plant(tmp_path / "first", r_cnvact=coils, r_shift=ROSTER)
+    run_refresh_marts_incrementally(spark, first, target, SINCE)
+    fact = f"{target}/marts/fact_coil_completion"
+    # Unreadable bytes, made up for the test, prove that the other day stays closed.
+    for file in data_files(f"{fact}/dt=2024-01-02"):
+        file.write_text("not parquet")
+    before = data_files(fact)
+
+    late = [tracked(name, at("07:00"), at("07:30"), gt_historykeytm=SINCE) for name in ("C0", None)]
+    second = write_plant(tmp_path / "second", r_cnvact=coils, r_trkact=late, r_shift=ROSTER)
+    report = run_refresh_marts_incrementally(spark, second, target, SINCE)
+    assert bag(report, "coil_completion_process_duration") == bag([(1800,), (None,)])
+    assert len(before) > 10
+    assert len(before - data_files(fact)) == len(data_files(fact) - before) == 1
+
+
+def test_a_delivery_opens_only_the_folders_of_its_coils(spark, target):
+    def record(name, day):
+        return coil(name, None, 1, 1, gt_historykeytm=at("20:00", day))
+
+    records = CoilRecords(spark, target)
+    records.upsert(frame(spark, schemas.CONVERSION, [record("C1", 1), record("C2", 2)]))
+    # Unreadable bytes, made up for the test.
+    for file in data_files(f"{records.table.path}/dt=2024-01-02"):
+        file.write_text("not parquet")
+    records.upsert(frame(spark, schemas.CONVERSION, [record("C1", 3)]))
+    stored = records.table.read({"dt=2024-01-01", "dt=2024-01-03"})
+    assert bag(stored, "c_coilid", "gt_historykeytm") == bag([("C1", at("20:00", 3))])
+
+
+def test_the_quarantine_keeps_the_rows_of_earlier_runs(spark, tmp_path, target):
+    for run, weights in enumerate(([1, 1], [2], [2])):
+        records = [coil(None, None, weight, 0) for weight in weights]
+        source = write_plant(tmp_path / str(run), r_cnvact=records)
+        run_upsert_coil_records(spark, source, target)
+    assert bag(CoilRecords(spark, target).quarantine.read(), "f_coilactwt") == {(1,): 2, (2,): 1}

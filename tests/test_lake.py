@@ -1,5 +1,6 @@
 """Reading, loading and compacting a lake of real files."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,10 @@ import pytest
 from millspark.plans.file_ingestion import (
     SignalIngestion,
     load_signal_lake,
+    refresh_lake_lookback,
     run_ingest_pending_files,
 )
 from millspark.plans.lake_upkeep import LakeCompaction, compact_signal_lake
-from millspark.plans.minute_tables import refresh_lake_lookback
 from millspark.signals.minutes import minute_statistics
 from millspark.sources.lake import SignalLake, read_signals
 from millspark.sources.schemas import SIGNALS
@@ -69,16 +70,19 @@ def test_a_range_read_and_a_lookback_open_only_their_hours(spark, lake, target):
     assert bag(refreshed, "event_time_minute") == bag([(at("10:29"),), (at("10:30"),)])
 
 
-@pytest.mark.parametrize("streamed", [False, True])
-def test_damaged_files_fail_alone_and_load_once_repaired(spark, lake, target, streamed):
-    ingestion = SignalIngestion(spark, target)
+@pytest.fixture
+def ingestion(spark, target):
+    return SignalIngestion(spark, target, files_per_load=3)
+
 
-    def load():
-        if streamed:
-            start_signal_ingestion(spark, lake, target).awaitTermination()
-        else:
-            ingestion.load_lake(SignalLake(spark, lake))
+@pytest.fixture(params=["batch", "streamed"])
+def load(request, spark, lake, target, ingestion):
+    if request.param == "batch":
+        return lambda: ingestion.load_lake(SignalLake(spark, lake))
+    return lambda: start_signal_ingestion(spark, lake, target).awaitTermination()
 
+
+def test_damaged_files_fail_alone_and_load_once_repaired(lake, ingestion, load):
     upload_damaged(lake)
     load()
     assert outcomes(ingestion, "status", "row_count") == {
@@ -100,6 +104,116 @@ def test_damaged_files_fail_alone_and_load_once_repaired(spark, lake, target, st
     assert_minutes_hold(ingestion, [row for rows in UPLOADS.values() for row in rows])
 
 
+def test_files_without_rows_get_their_true_outcome_at_any_size(lake, ingestion, load):
+    upload(lake, "hour=10/empty", [])
+    load()
+    assert outcomes(ingestion, "status", "row_count") == {"empty": ("skipped", 0)}
+    # These two are made up for the test: no bytes at all, and 65 MiB of zeros.
+    os.truncate(upload(lake, "hour=10/nothing", []), 0)
+    os.truncate(upload(lake, "hour=10/large", []), 65 << 20)
+    load()
+    found = outcomes(ingestion, "status", "file_size", "error_message")
+    assert found["nothing"][:2] == ("failed", 0) and "0 bytes" in found["nothing"][2]
+    assert found["large"][:2] == ("failed", 65 << 20) and "magic bytes" in found["large"][2]
+
+
+def test_a_rewritten_file_lowers_a_maximum_and_empties_a_bucket(lake, ingestion, load):
+    kept, corrected = [reading(at("10:00"), 1), reading(at("10:30"), 1)], [reading(at("10:00"), 2)]
+    upload(lake, "hour=10/kept", kept)
+    upload(lake, "hour=10/wrong", [reading(at(time), 999) for time in ("10:00", "10:01", "03:00")])
+    load()
+    untouched = ingestion.minutes.read().where("minute(event_time_minute) = 30").first()
+    size = upload(lake, "hour=10/wrong", corrected).stat().st_size
+    load()
+    assert_minutes_hold(ingestion, kept + corrected)
+    assert untouched in ingestion.minutes.read().collect()
+    assert outcomes(ingestion, "file_size", "row_count")["wrong"] == (size, 1)
+
+
+def test_released_readings_still_count_when_a_late_one_comes(spark, lake, target, ingestion, load):
+    readings = [reading(at(f"10:00:0{n}"), 100 + n) for n in range(3)] + [reading(at("10:00"), 1)]
+    files = [upload(lake, f"hour=10/{n}", [readings[n]]) for n in range(3)]
+    load()
+    upload(lake, "hour=10/late", readings[3:])
+    compaction = LakeCompaction(spark, lake, target)
+    compaction.compact()
+    releasable = compaction.releasable_files().collect()
+    assert {Path(row.source_file).name for row in releasable} == {file.name for file in files}
+    for file in files:
+        file.unlink()
+    load()
+    assert_minutes_hold(ingestion, readings)
+
+
+def test_a_new_file_opens_no_earlier_one_even_with_a_new_checkpoint(spark, lake, target):
+    readings = [reading(at("10:00:01"), 1), reading(at("10:00:02"), 2)]
+    earlier = upload(lake, "hour=10/earlier", readings[:1])
+    start_signal_ingestion(spark, lake, target).awaitTermination()
+    # Unreadable bytes, made up for the test, under the same size and time.
+    described = earlier.stat()
+    earlier.write_bytes(b"x" * described.st_size)
+    os.utime(earlier, ns=(described.st_atime_ns, described.st_mtime_ns))
+    upload(lake, "hour=10/later", readings[1:])
+    start_signal_ingestion(spark, lake, target, f"{target}/another").awaitTermination()
+    assert_minutes_hold(SignalIngestion(spark, target), readings)
+
+
+def test_a_lookback_neither_trips_on_a_failed_file_nor_shrinks_a_bucket(spark, lake, target):
+    upload_damaged(lake)
+    upload(lake, "hour=15/misfiled", [reading(at("10:00:30"), 99)])
+    load_signal_lake(spark, lake, target)
+    upload(lake, "hour=10/new", [reading(at("10:00:40"), 5)])
+    refreshed = refresh_lake_lookback(spark, lake, target, now=at("10:10"))
+    assert bag(refreshed, "record_count", "max_value") == bag([(3, 99)])
+
+
+def test_an_hour_lost_in_a_stop_is_made_anew_from_its_parts(spark, lake, ingestion):
+    readings, files = [reading(at("10:00"), 1), reading(at("10:30"), 2)], SignalLake(spark, lake)
+    upload(lake, "hour=10/first", readings[:1])
+    ingestion.load_lake(files)
+    upload(lake, "hour=10/second", readings[1:])
+    with stopping_before_writing("signal_minutes"):
+        ingestion.load_lake(files)
+    for file in Path(ingestion.minutes.path).rglob("*.parquet"):
+        file.unlink()
+    ingestion.load_lake(files)
+    assert_minutes_hold(ingestion, readings)
+
+
+def test_a_stopped_stream_shows_how_far_each_file_came(spark, lake, target, ingestion):
+    for age, name in enumerate(("second", "first")):
+        os.utime(upload(lake, f"hour=10/{name}", [reading(at("10:00"), 1)]), (0, 1_000_000 - age))
+    with stopping_before_writing("signal_minutes"):
+        start_signal_ingestion(spark, lake, target, pace=Pace(max_files=1)).awaitTermination()
+    assert outcomes(ingestion, "status") == {"first": ("processing",), "second": ("detected",)}
+    start_signal_ingestion(spark, lake, target).awaitTermination()
+    assert set(outcomes(ingestion, "status", "row_count").values()) == {("loaded", 1)}
+    assert_minutes_hold(ingestion, [reading(at("10:00"), 1)] * 2)
+
+
+def test_a_file_that_keeps_failing_is_tried_ever_less_often(spark, lake, target):
+    os.truncate(upload(lake, "hour=10/cut", []), 5)
+    attempts = set()
+    for minute in (0, 2, 3, 4):
+        ingestion = SignalIngestion(spark, target, clock=lambda: at(f"12:0{minute}"))
+        ingestion.load_arrived(SignalLake(spark, lake), until=None)
+        attempts.add(ingestion.failed_files().first().started_at.minute)
+    assert attempts == {0, 2, 4}
+
+
+def test_with_device_buckets_a_late_sender_rewrites_only_its_share(spark, lake, target):
+    session = spark.newSession()
+    session.conf.set("spark.millspark.deviceBuckets", 4)
+    ingestion = SignalIngestion(session, target)
+    readings, files = [reading(at("10:00"), 1, device=f"pump {n}") for n in range(20)], []
+    for name, rows in (("all", readings), ("late", readings[:1])):
+        upload(lake, f"hour=10/{name}", rows)
+        ingestion.load_lake(SignalLake(session, lake))
+        files.append(set(Path(ingestion.minutes.path).rglob("*.parquet")))
+    assert (len(files[0]), len(files[1] - files[0])) == (4, 1)
+    assert_minutes_hold(ingestion, readings + readings[:1])
+
+
 def test_readings_filed_under_another_hour_are_not_lost(spark, lake, target):
     misfiled, proper = [reading(at("10:00:01"), 1)], [reading(at("10:00:02"), 2)]
     for name, readings in (("hour=15/late", misfiled), ("hour=10/on time", proper)):
@@ -175,7 +289,7 @@ def test_compaction_survives_stops_and_the_release_of_old_files(spark, lake, tar
     upload(lake, "hour=10/late", [same])
     compaction.compact()
     assert bag(compaction.compacted.read()) == {same: 4}
-    assert bag(compaction.report(), "files_after") == bag([(1,)])
+    assert bag(compaction.report(), "files_before", "files_after") == bag([(4, 1)])
 
 
 def test_compaction_refiles_strays_and_does_not_release_a_rewritten_upload(spark, lake, target):

@@ -6,13 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from millspark.operators.joins import lookup
+from millspark.plans.file_ingestion import run_ingest_pending_files
+from millspark.plans.minute_tables import run_refresh_minutes_by_batch
+from millspark.plans.warehouse_build import run_build_warehouse
 from millspark.reports.production import run_slowest_coils
-from millspark.signals.anomalies import run_rolling_anomalies
+from millspark.signals.anomalies import (
+    run_limit_excursions,
+    run_rolling_anomalies,
+    run_stuck_sensors,
+)
+from millspark.signals.coil_conditions import run_coil_signal_features
 from millspark.signals.minutes import affected_buckets, affected_keys, minute_extremes
+from millspark.signals.resampling import run_signal_shift_summary
 from millspark.sources.files import materialize
 from millspark.sources.plant import Plant
+from millspark.streaming import live_coils, live_sensors, signal_intake
 from millspark.warehouse.models import CoilModels
 from millspark.warehouse.records import latest_records
+from tests.written_plans import recording_writes, written_plans
 
 
 def final_plan(rows) -> str:
@@ -70,3 +81,53 @@ def test_top_places_are_limited_before_the_shuffle(spark, tiny_plant):
 
 def test_baselines_and_their_points_share_one_scan(spark, tiny_plant):
     assert final_plan(run_rolling_anomalies(spark, tiny_plant)).count("FileScan") == 1
+
+
+def plans_of(job, spark, source) -> str:
+    """The plans of everything that a job writes, and of its result."""
+    with recording_writes():
+        session = spark.newSession()
+        plans = written_plans(session)
+        result = job(session, source)
+    return "\n".join([*plans, result._jdf.queryExecution().executedPlan().toString()])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [run_limit_excursions, run_stuck_sensors, run_rolling_anomalies, run_signal_shift_summary],
+)
+def test_single_readings_are_shuffled_once(spark, tiny_plant, job):
+    plans = plans_of(job, spark, tiny_plant)
+    shuffles = re.findall(r"- Exchange hashpartitioning\((device_id.*)", plans)
+    assert sum("REPARTITION_BY_COL" in shuffle for shuffle in shuffles) == 1
+    assert not any("event_timestamp" in shuffle for shuffle in shuffles)
+    assert len(shuffles) <= 3
+
+
+def test_coil_features_read_the_tracking_once(spark, tiny_plant):
+    plans = plans_of(run_coil_signal_features, spark, tiny_plant)
+    assert len(re.findall(r"FileScan .*gt_icdputm", plans)) == 1
+
+
+def test_a_build_joins_conversion_to_tracking_once(spark, tiny_plant):
+    plans = plans_of(run_build_warehouse, spark, tiny_plant)
+    assert len(re.findall(r"Join \[coil_id#\d+, _salt", plans)) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (run_refresh_minutes_by_batch, ["batch_id", "event_timestamp"]),
+        (run_ingest_pending_files, ["batch_id", "event_timestamp"]),
+        (signal_intake.run_stream_deduplicate_readings, ["minute_no"]),
+        (live_sensors.run_stream_limit_alarms, ["minute_no"]),
+        (live_sensors.run_stream_device_sessions, ["last_minute"]),
+        (live_coils.run_stream_coil_join, ["minute_no"]),
+    ],
+)
+def test_incremental_jobs_push_the_range_of_their_change_into_the_scan(
+    spark, tiny_plant, job, columns
+):
+    plans = plans_of(job, spark, tiny_plant)
+    for column in columns:
+        assert re.search(rf"PushedFilters: \[[^\]]*GreaterThanOrEqual\({column},", plans)

@@ -1,3 +1,5 @@
+from hashlib import md5
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -5,12 +7,13 @@ from pyspark.sql import functions as F
 from millspark.functions.timestamps import instant
 from millspark.operators.history import snapshot_scd2
 from millspark.plans import sql
-from millspark.plans.shift_snapshot import ShiftSnapshot, StaleRunError
+from millspark.plans.shift_snapshot import ShiftSnapshot, StaleRunError, run_snapshot_shifts
 from millspark.sources import schemas
+from millspark.sources.journal import Journal
 from millspark.sources.plant import Plant
 from tests.comparison import assert_same_rows, run_sql
-from tests.faults import stopping_before_writing
-from tests.rows import at, bag, frame
+from tests.faults import stopping_at, stopping_before_writing
+from tests.rows import at, bag, frame, write_plant
 
 T1, T2, T3 = (at("00:00", day) for day in (1, 2, 3))
 FIRST = [(T1, "S1", "A"), (T1, "S2", None), (T1, "S3", "C")]
@@ -66,6 +69,36 @@ def test_a_stopped_run_leaves_the_history_intact_and_is_caught_up(spark, snapsho
     assert versions(snapshot) == bag(AFTER_SECOND)
 
 
+def test_a_stop_while_the_history_is_written_leaves_it_readable(spark, snapshot, target):
+    before = versions(snapshot)
+    with stopping_at(Journal, "append"):
+        snapshot.merge(extracts(spark, SECOND))
+    with pytest.raises(PySparkException, match="half written"):
+        broken = snapshot.history.read().withColumn("scd_id", F.raise_error("half written"))
+        snapshot.history.replace(snapshot.history.read().unionByName(broken))
+    assert versions(ShiftSnapshot(spark, target)) == before
+    snapshot.catch_up(extracts(spark, FIRST + SECOND))
+    assert versions(snapshot) == bag(AFTER_SECOND)
+
+
+def test_the_job_refuses_a_run_older_than_one_that_changed_nothing(spark, tmp_path, target):
+    def run(*crews):
+        rows = [{"extracted_at": t, "c_shiftcode": "S1", "c_groupname": crew} for t, crew in crews]
+        return run_snapshot_shifts(spark, write_plant(tmp_path, shift_extracts=rows), target)
+
+    run((T1, "A"), (T3, "A"))
+    with pytest.raises(StaleRunError, match="2024-01-02"):
+        run((T1, "A"), (T3, "A"), (T2, "B"))
+    assert bag(run((T1, "A"), (T3, "A")), "group_name", "valid_to") == bag([("A", None)])
+
+
+def test_versions_opened_within_one_second_have_keys_of_their_own(spark, snapshot):
+    snapshot.merge(extracts(spark, [(at("00:00:00.025"), "S1", "B")]))
+    texts = (b"S1-2024-01-01 00:00:00", b"S1-2024-01-01 00:00:00.025")
+    keys = bag(snapshot.publish_dimension().where("shift_id = 'S1'"), "shift_key")
+    assert keys == bag((md5(text).hexdigest(),) for text in texts)
+
+
 def test_merging_run_by_run_equals_merging_the_backlog(spark, hostile_plant, target):
     backlog, snapshot = Plant(spark, hostile_plant).roster_extracts, ShiftSnapshot(spark, target)
     for (run,) in sorted(bag(backlog, "extracted_at")):

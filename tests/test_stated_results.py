@@ -5,6 +5,7 @@ import pytest
 from tests.background import started_for_module
 from tests.comparison import assert_same_rows, run_sql
 from tests.stated_jobs import STATED_JOBS
+from tests.written_plans import recording_writes, written_plans
 
 PLANTS = ("sample_plant", "hostile_plant", "empty_plant")
 EVERY_JOB = pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
@@ -15,11 +16,13 @@ def results(request, spark):
     sources = {plant: request.getfixturevalue(plant) for plant in PLANTS}
 
     def run(job, plant):
-        result = job(spark.newSession(), sources[plant])
+        session = spark.newSession()
+        plans = written_plans(session) if plant == PLANTS[0] else []
+        result = job(session, sources[plant])
         rows = result.toArrow()
-        return rows, result._jdf.queryExecution().executedPlan().toString()
+        return rows, "\n".join([*plans, result._jdf.queryExecution().executedPlan().toString()])
 
-    with started_for_module(request, run, "job", "plant") as futures:
+    with recording_writes(), started_for_module(request, run, "job", "plant") as futures:
         yield futures
 
 
@@ -33,7 +36,7 @@ def test_job_returns_the_stated_rows(request, results, job, plant):
 
 @EVERY_JOB
 @pytest.mark.parametrize("plant", PLANTS[:1])
-def test_plan_has_no_nested_loop_and_no_python(results, job, plant):
+def test_no_plan_written_or_returned_has_a_nested_loop_or_python(results, job, plant):
     _, plan = results[job, plant].result()
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
         assert operator not in plan

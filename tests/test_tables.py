@@ -1,17 +1,19 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from millspark.sources import schemas
-from millspark.sources.files import scratch_folder, scratch_root
+from millspark.sources.files import Folder, Passes, scratch_folder, scratch_root
+from millspark.sources.journal import Journal, bucket_count
 from millspark.sources.partitions import TimeLayout
 from millspark.sources.plant import SchemaError, read_catalog_source, read_source
 from millspark.sources.publishing import publish_table, publish_view, register_table
 from millspark.sources.schemas import INT, TEXT, TIME, schema_of
 from millspark.sources.tables import LoadLog, StoredTable
-from tests.faults import stopping_before_writing
+from tests.faults import stopping_at, stopping_before_writing
 from tests.rows import at, bag, frame, write_file
 
 SCHEMA = schema_of(key=TEXT, time=TIME, size=INT)
@@ -98,6 +100,52 @@ def test_writing_a_load_again_replaces_it(spark, target):
     assert bag(log.read()) == bag(ROWS)
 
 
+def test_the_small_files_of_many_loads_are_merged(spark, target):
+    log = LoadLog(spark, target, SCHEMA, BY_HOUR)
+    with patch("millspark.sources.tables._MOST_SMALL_FILES", 2):
+        for load in (0, 1, 2, 2, 3):
+            log.append(frame(spark, SCHEMA, ROWS[:1]), load)
+    assert bag(log.read()) == {ROWS[0]: 4}
+    assert len(data_files(f"{target}/dt=2024-01-01")) == 2
+
+
+def test_an_append_cut_short_is_completed_once(spark, table):
+    with stopping_at(Folder, "adopt", lambda *_: len(data_files(table.path)) > 3):
+        table.append(frame(spark, SCHEMA, ROWS))
+    assert bag(table.recover().recover().read()) == bag(ROWS + ROWS)
+
+
+def test_a_rebuild_stages_nothing_and_empties_the_partitions_it_leaves_out(spark, table):
+    with patch.object(StoredTable, "_staging", side_effect=AssertionError):
+        table.rebuild(frame(spark, SCHEMA, ROWS[:1]))
+    assert bag(table.read()) == bag(ROWS[:1])
+
+
+def test_a_journal_offers_entries_again_until_a_reader_has_dealt_with_them(spark, target):
+    journal = Journal(spark, target)
+    assert [journal.append(n * n) for n in range(9)] == list(range(9))
+    with pytest.raises(ZeroDivisionError), journal.unread_by("test") as entries:
+        entries[1] /= entries[0]
+    for expected in ([n * n for n in range(9)], []):
+        with journal.unread_by("test") as entries:
+            assert entries == expected
+
+
+def test_a_target_keeps_the_bucket_count_that_it_began_with(spark, target):
+    session = spark.newSession()
+    for setting in (3, 5):
+        session.conf.set("spark.millspark.coilBuckets", setting)
+        assert bucket_count(session, target, "coilBuckets", 8) == 3
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes(spark)
+    first = passes.keep(spark.range(3))
+    files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+    assert passes.keep(first.where("id > 0")).count() == 2
+    assert files and not any(file.exists() for file in files)
+
+
 def test_published_relations_are_visible_to_sql_by_layer(spark, target):
     publish_view(frame(spark, SCHEMA, ROWS[:1]), "staging", "sizes")
     publish_table(frame(spark, SCHEMA, ROWS[:1]), target, "marts", "sizes")

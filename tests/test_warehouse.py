@@ -10,10 +10,11 @@ from millspark.operators.checks import DataTestError
 from millspark.plans.database_export import embedded_database
 from millspark.plans.warehouse_build import (
     build_warehouse,
+    run_build_matched_marts,
+    run_build_warehouse,
     run_hourly_production,
     run_split_unmatched,
 )
-from millspark.reports.rejects import coil_quality_rating
 from millspark.sources import schemas
 from millspark.sources.database import export_jdbc
 from millspark.sources.plant import Plant, SchemaError
@@ -146,7 +147,27 @@ def test_coils_are_split_by_whether_they_have_a_shift(spark, source, target):
         [("C5", at("16:30"), False, "no_shift"), ("C6", None, False, "no_time")]
     )
     matched = spark.read.parquet(f"{target}/intermediate/matched_coils")
-    assert bag(matched) == bag([("C1", "S1"), ("C2", "S2"), ("C3", "S2"), ("C4", "S2")])
+    shifts = [("C1", "S1"), ("C2", "S2"), ("C3", "S2"), ("C4", "S2")]
+    assert bag(matched, "coil_id", "shift_id") == bag(shifts)
+
+
+def test_matched_marts_account_for_the_rows_that_they_withhold(spark, source, target):
+    counts = ("coil_count", "completion_rows", "rejection_rows", "withheld_rows")
+    assert bag(run_build_matched_marts(spark, source, target), "hour", "shift_id", *counts) == bag(
+        [
+            (at("08:00"), "S1", 2, 2, 0, 0),
+            (at("09:00"), "S2", 1, 1, 1, 0),
+            (at("16:00"), None, 0, 0, 0, 1),
+            (None, None, 0, 0, 0, 1),
+        ]
+    )
+
+
+def test_the_catalog_follows_the_roster_history_to_its_newest_state(spark, tmp_path, target):
+    for day, crew in ((2, "A"), (3, "Z")):
+        source = write_plant(tmp_path / crew, r_shift=[shift("S1", at("00:30"), at("08:30"), crew)])
+        run_build_warehouse(spark, source, target, at("00:00", day), register=True)
+    assert bag(spark.newSession().table("snapshot.snap_shift"), "group_name") == bag(["A", "Z"])
 
 
 def test_plans_are_staged_by_the_callers_mapping(spark):
@@ -155,25 +176,3 @@ def test_plans_are_staged_by_the_callers_mapping(spark):
     assert bag(staging.stage_production_input(raw, mapping)) == bag([("C1", None)])
     with pytest.raises(SchemaError, match="alloy"):
         staging.stage_production_input(raw, mapping | {"grade_name": ("alloy", staging.as_is)})
-
-
-def test_a_coil_is_rated_by_its_worst_results(spark):
-    def inspected(coil_id, **results):
-        targets = {"f_fmdelthktarg": 2.0, "f_fmdelwidtarg": 995.0}
-        verdicts = {"c_coilshape": "OK", "c_stripsurface": " ok"}
-        return coil(coil_id, None, 0, 0, **(targets | verdicts | results))
-
-    records = [
-        inspected("on the limit", f_fmdelthkave=2.02),
-        inspected("thick", f_fmdelthkave=2.03),
-        inspected("narrow", f_fmdelwidave=990.0),
-        inspected("scrap", c_coilshape="NG", c_stripsurface="NG"),
-        inspected("unmeasured", f_fmdelthkave=float("nan")),
-        inspected("corrected", c_coilshape="NG"),
-        inspected("corrected", gt_historykeytm=at("21:00")),
-        inspected(None, c_coilshape="NG", c_stripsurface=None),
-    ]
-    rated = coil_quality_rating(frame(spark, schemas.CONVERSION, records))
-    ratings = {"on the limit": "A", "corrected": "A", "thick": "B", "narrow": "C", None: "C"}
-    ratings |= {"scrap": "D", "unmeasured": "U"}
-    assert bag(rated, "coil_id", "quality_rating") == bag(ratings.items())
