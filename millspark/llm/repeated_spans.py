@@ -4,7 +4,7 @@ One suffix array over a whole corpus would need as many column steps as its long
 each rewriting everything. So the texts are first cut into short overlapping segments and dealt into
 blocks by anchor, which brings all occurrences of any window together (`segments.py`). Each block's
 transform and common prefixes are then built column by column (`collection_bwt.py`), in passes that
-stream all blocks from one set of files to the next. Nothing is sampled or capped on the way:
+stream all blocks from one set of files to the next (`block_index.py`). No case is left out:
 
 - A segment whose anchor occurs once can hold no repeat, and is not indexed.
 - Identical segments are indexed as one. Having a copy, each is repeated from end to end.
@@ -14,91 +14,21 @@ stream all blocks from one set of files to the next. Nothing is sampled or cappe
 from collections.abc import Iterator
 from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millspark.llm.arrays import flat_bytes, slabs
-from millspark.llm.collection_bwt import LCP_TYPE, ROW_TYPE, CollectionBwt
+from millspark.llm.arrays import slabs
+from millspark.llm.block_index import BlockIndex
 from millspark.llm.corpus import DOCUMENT, keyed_texts, read_table
 from millspark.llm.segments import LONGEST_WINDOW, SEGMENT_SCHEMA, cut_segments
 from millspark.llm.workspace import Batches, map_batches, store
 from millspark.operators.joins import lookup, null_safe_join
 from millspark.sources.files import WorkFolder, scratch_folder
 
-_BLOCK_SEGMENTS = 192
-_BLOCK_SCHEMA = (
-    "segments array<struct<doc_id long, text_hash long, origin int, data binary>>, "
-    "symbols binary, lcp binary, cursors binary"
-)
-_STATE_TYPES = {"symbols": np.uint8, "lcp": LCP_TYPE, "cursors": ROW_TYPE}
-_SPAN_SCHEMA = "doc_id long, text_hash long, start int, end int"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
-def _resumed(batches: Batches, done: int, more: int) -> Iterator[tuple[pa.Array, CollectionBwt]]:
-    """Each block's segments and its transform, taken `more` columns beyond the `done` stored."""
-    for batch in batches:
-        for row in range(len(batch)):
-            segments = batch["segments"][row : row + 1]
-            strings = flat_bytes(segments.flatten().field("data"))
-            if done:
-                state = (np.frombuffer(batch[n][row].as_py(), t).copy() for n, t in _STATE_TYPES.items())
-                index = CollectionBwt(*strings, done, *state)
-            else:
-                index = CollectionBwt.begin(*strings)
-            index.insert_columns(more)
-            yield segments, index
-
-
-def _advance(batches: Batches, done: int, more: int) -> Batches:
-    for segments, index in _resumed(batches, done, more):
-        state = {name: [getattr(index, name).tobytes()] for name in _STATE_TYPES}
-        yield pa.record_batch({"segments": segments, **state})
-
-
-def _finish(batches: Batches, done: int, more: int, window: int) -> Batches:
-    """Complete each transform, and report the runs of positions at which a window is repeated."""
-    for segments, index in _resumed(batches, done, more):
-        edges = np.flatnonzero(np.diff(index.longest_repeats() >= window, prepend=False))
-        firsts, stops = edges[::2], edges[1::2]
-        which = np.searchsorted(index.offsets, firsts, "right") - 1
-        found = segments.flatten().take(which)
-        shift = found.field("origin").to_numpy() - index.offsets[which]
-        yield pa.record_batch(
-            {
-                **{name: found.field(name) for name in DOCUMENT},
-                "start": (shift + firsts).astype(np.int32),
-                "end": (shift + stops + window - 1).astype(np.int32),
-            }
-        )
-
-
-def _index_repeats(
-    segments: DataFrame, window: int, longest: int, columns_per_pass: int, scratch: WorkFolder
-) -> DataFrame:
-    """The repeated spans within blocks of whole anchor groups. Two passes' files exist at most."""
-    n_blocks = segments.count() // _BLOCK_SEGMENTS + 1
-    n_tasks = int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit task count stops Spark from merging these small but laborious partitions.
-    blocks = (
-        segments.withColumn("block", F.pmod("anchor", F.lit(n_blocks)))
-        .repartition(min(n_blocks, max(n_tasks, n_blocks // 64)), "block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct(*DOCUMENT, "origin", "data")).alias("segments"))
-    )
-    *passes, last = range(0, longest, columns_per_pass)
-    folders = [WorkFolder(scratch.spark, scratch.path)]
-    for done in passes:
-        advance = partial(_advance, done=done, more=columns_per_pass)
-        folders.append(WorkFolder(scratch.spark, scratch.path))
-        blocks = store(map_batches(blocks, advance, _BLOCK_SCHEMA), folders[-1])
-        folders.pop(0).remove()
-    finish = partial(_finish, done=last, more=columns_per_pass, window=window)
-    return store(map_batches(blocks, finish, _SPAN_SCHEMA), scratch)
-
-
 def _shared_segments(texts: DataFrame, window: int, anchor: int, scratch: WorkFolder) -> DataFrame:
     """The segments, without their bytes, whose anchor occurs more than once."""
     with scratch_folder(scratch.spark) as briefly:
@@ -110,7 +40,7 @@ def _shared_segments(texts: DataFrame, window: int, anchor: int, scratch: WorkFo
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
     """The first of each set of identical segments, with their number in `n_copies`."""
-    place = F.struct(*DOCUMENT, "origin", "start", "length")
+    place = F.struct(*DOCUMENT, "origin", "start", "length", "lead")
     return (
         segments.groupBy("anchor", "digest")
         .agg(F.count("*").alias("n_copies"), F.min(place).alias("place"))
@@ -128,6 +58,7 @@ def _with_bytes(distinct: DataFrame, texts: DataFrame) -> DataFrame:
             *DOCUMENT,
             F.col("start").alias("origin"),
             F.substring("data", F.col("start") - F.col("origin") + 1, "length").alias("data"),
+            "lead",
             "anchor",
             "group_size",
         )
@@ -152,9 +83,7 @@ def _repeated_spans(
 
         compared = store(_with_bytes(distinct, texts), scratch)
         crowded = (F.col("group_size") > max_group) & F.lit(slack > 0)
-        yield _index_repeats(
-            compared.where(~crowded), window, window + slack, columns_per_pass, scratch
-        )
+        yield BlockIndex(window, slack, columns_per_pass).repeats(compared.where(~crowded), scratch)
         texts, slack = compared.where(crowded).select(*DOCUMENT, "origin", "data"), slack // 16
         if texts.isEmpty():
             return

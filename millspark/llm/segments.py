@@ -16,9 +16,13 @@ from millspark.llm.arrays import flat_bytes, slabs
 from millspark.llm.workspace import Batches
 
 SEGMENT_SCHEMA = (
-    "doc_id long, text_hash long, origin int, start int, length int, anchor long, digest binary"
+    "doc_id long, text_hash long, origin int, start int, length int, lead int, anchor long, "
+    "digest binary"
 )
 LONGEST_WINDOW = 1 << 14
+# An abbreviated anchor: a byte that UTF-8 never uses, and a number in three 7-bit digits.
+CODE_LENGTH = 4
+_CODE_MARK = 0xFE
 
 # Bytes are hashed in strips that fit the processor's cache; a position in one has this many bits.
 _POSITION_BITS = 16
@@ -75,7 +79,10 @@ def segment_bounds(
 
 
 def cut_segments(batches: Batches, window: int, anchor: int) -> Batches:
-    """Describe the segments of each row's `data`, which lies at `origin` in its document."""
+    """Describe the segments of each row's `data`, which lies at `origin` in its document.
+
+    `lead` counts a segment's bytes before its anchor; `anchor` and `digest` are hashes.
+    """
     for slab in slabs(batches, "data"):
         data, offsets = flat_bytes(slab["data"])
         row, starts, ends, anchors = segment_bounds(data, offsets, window, anchor)
@@ -89,7 +96,22 @@ def cut_segments(batches: Batches, window: int, anchor: int) -> Batches:
                 "origin": origin,
                 "start": (origin + starts - offsets[row]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
+                "lead": (anchors - starts).astype(np.int32),
                 "anchor": np.array(hashes, np.uint64).view(np.int64),
                 "digest": pa.array(digests, pa.binary()),
             }
         )
+
+
+def abbreviated(segments: pa.Array, leads: pa.Array, anchor: int) -> pa.Array:
+    """The segments with a short code in place of the anchor, the same code for the same bytes.
+
+    Every window of a segment holds the whole anchor. So two windows are equal exactly if they still
+    are when abbreviated, and each starts where it did.
+    """
+    codes, shortened = {}, []
+    for data, lead in zip(segments.to_pylist(), leads.to_pylist(), strict=True):
+        number = codes.setdefault(data[lead : lead + anchor], len(codes))
+        code = bytes((_CODE_MARK, number >> 14, number >> 7 & 127, number & 127))
+        shortened.append(data[:lead] + code + data[lead + anchor :])
+    return pa.array(shortened, pa.binary())
