@@ -43,16 +43,24 @@ _OPTION_KINDS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """The jobs on a lake, every `run_<name>` as `<name>`, and every stream's `start_<name>`."""
-    lake_jobs = (load_signal_lake, refresh_lake_lookback, compact_signal_lake, read_signals)
-    jobs = {job.__name__: job for job in lake_jobs}
-    for found in pkgutil.walk_packages(millspark.__path__, "millspark."):
+def jobs_in(package: str) -> dict[str, Job]:
+    """A package's every `run_<name>` as `<name>`, and every stream's `start_<name>`."""
+    jobs = {}
+    for found in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
         module = importlib.import_module(found.name)
         for name, job in inspect.getmembers(module, inspect.isfunction):
             if name.startswith(("run_", "start_")) and "spark" in inspect.signature(job).parameters:
                 jobs[name.removeprefix("run_")] = job
-    return dict(sorted(jobs.items()))
+    return jobs
+
+
+def find_jobs() -> dict[str, Job]:
+    """The jobs on a lake, and those of the mill's packages."""
+    lake_jobs = (load_signal_lake, refresh_lake_lookback, compact_signal_lake, read_signals)
+    jobs = {job.__name__: job for job in lake_jobs}
+    for package in ("audits", "learning", "plans", "reports", "signals", "streaming", "warehouse"):
+        jobs |= jobs_in(f"millspark.{package}")
+    return jobs
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -74,7 +82,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millspark", description=millspark.__doc__)
     parser.add_argument("--master", help="such as local[4]; default: as Spark is configured")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs.items():
+    for name, job in sorted(jobs.items()):
         about, signature = inspect.getdoc(job), inspect.signature(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
@@ -86,11 +94,11 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Returns the exit status: 1 if the job refused its input or failed a data test."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("millspark").setLevel(logging.INFO)
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, master, output = (options.pop(key, None) for key in ("job", "master", "output"))
     if pace := {key: options.pop(key) for key in ("interval", "max_files") if key in options}:

@@ -151,9 +151,9 @@ def run_build_warehouse(
     build = build_warehouse(spark, source, target, as_of, matched_only)
     if register:
         history = ShiftSnapshot(spark, target).history
-        register_table(spark, target, "snapshot", "snap_shift", history.location())
+        register_table(spark, target, "snapshot", "snap_shift", location=history.location())
         for name in LAYERS["marts"]:
-            register_table(spark, target, "marts", name)
+            register_table(spark, target, "marts", name, FACT_LAYOUT if name in _FACTS else None)
     if strict:
         build.quality.raise_if_failed()
     return build.inventory()

@@ -26,7 +26,12 @@ def publish_table(
 
 
 def register_table(
-    spark: SparkSession, target: str, layer: str, name: str, location: str | None = None
+    spark: SparkSession,
+    target: str,
+    layer: str,
+    name: str,
+    layout: TimeLayout | None = None,
+    location: str | None = None,
 ) -> None:
     """List a published table in the catalog as `<layer>.<name>`, for clients in other sessions.
 
@@ -34,12 +39,15 @@ def register_table(
     change, to update its location and partitions.
     """
     table, location = f"`{layer}`.`{name}`", location or f"{target}/{layer}/{name}"
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
     if spark.catalog.tableExists(table):
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
     else:
-        spark.catalog.createTable(table, location, "parquet")
-    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        columns = spark.table(f"{layer}_{name}").schema.toDDL()
+        partitions = ", ".join(f"{column} STRING" for column in layout.names) if layout else ""
+        clause = partitions and f"PARTITIONED BY ({partitions})"
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {clause} LOCATION '{quoted}'")
+    if layout:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)

@@ -8,13 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tests.rows import PLANT_SCHEMAS
-
 
 def run_sql(statement: str, source: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in PLANT_SCHEMAS:
-            connection.read_parquet(f"{source}/{table}.parquet").create_view(table)
+        for table in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

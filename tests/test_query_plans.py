@@ -29,7 +29,8 @@ from tests.written_plans import recording_writes, written_plans
 def final_plan(rows) -> str:
     """The plan as it ran, without the initial plans that adaptive execution also prints."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 @pytest.fixture
@@ -89,7 +90,7 @@ def plans_of(job, spark, source) -> str:
         session = spark.newSession()
         plans = written_plans(session)
         result = job(session, source)
-    return "\n".join([*plans, result._jdf.queryExecution().executedPlan().toString()])
+    return "\n".join([*plans, final_plan(result)])
 
 
 @pytest.mark.parametrize(

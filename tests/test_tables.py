@@ -158,7 +158,7 @@ def test_published_relations_are_visible_to_sql_by_layer(spark, target):
 def test_a_registered_table_follows_its_rebuilds(spark, target):
     for rows in (ROWS, [("e", at("00:00", day=2), 5)]):
         publish_table(frame(spark, SCHEMA, rows), target, "marts", "sizes", TimeLayout("time"))
-        register_table(spark, target, "marts", "sizes")
+        register_table(spark, target, "marts", "sizes", TimeLayout("time"))
         assert bag(spark.newSession().table("marts.sizes"), *SCHEMA.names) == bag(rows)
 
 
