@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +57,5 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*columns).collect())
 
 
-def run_corpus_sql(statement: str, source: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{source}/{table}.parquet").create_view(table)
-        return connection.sql(statement).to_arrow_table()
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

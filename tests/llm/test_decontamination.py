@@ -10,8 +10,8 @@ from millspark.llm.decontamination import (
     find_contamination,
     run_benchmark_contamination,
 )
-from tests.comparison import assert_same_rows
-from tests.llm.corpora import bag, corpus, odd_rows, physical_plan, prose, run_corpus_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpora import bag, corpus, odd_rows, physical_plan, prose
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
 ITEMS = [
@@ -101,4 +101,4 @@ def test_the_job_equals_its_sql_and_reads_the_documents_once(spark, sample_plant
     plan = physical_plan(found)
     assert plan.count("documents.parquet") == 1
     assert not re.search("Python|Pandas|Arrow", plan)
-    assert_same_rows(found, run_corpus_sql(sql.BENCHMARK_CONTAMINATION, sample_plant))
+    assert_same_rows(found, run_sql(sql.BENCHMARK_CONTAMINATION, sample_plant))

@@ -12,8 +12,8 @@ from millspark.llm.exact_duplicates import (
     exact_duplicates,
     run_exact_duplicates,
 )
-from tests.comparison import assert_same_rows
-from tests.llm.corpora import bag, corpus, odd_rows, physical_plan, prose, run_corpus_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpora import bag, corpus, odd_rows, physical_plan, prose
 
 LONG = prose(1, 4000)
 ROWS = [
@@ -77,5 +77,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_job_equals_its_sql(spark, sample_plant):
-    expected = run_corpus_sql(sql.EXACT_DUPLICATES, sample_plant)
+    expected = run_sql(sql.EXACT_DUPLICATES, sample_plant)
     assert_same_rows(run_exact_duplicates(spark, sample_plant), expected)

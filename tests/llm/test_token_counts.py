@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from millspark import cli
 from millspark.llm.encoder import Encoder, Vocabulary, tokenizer_path
 from millspark.llm.token_counts import count_tokens, run_token_counts
 from tests.llm.corpora import bag, corpus, odd_rows
@@ -65,3 +66,9 @@ def test_the_job_flags_long_documents(spark, library, tiny_plant):
     counts = {row["doc_id"]: len(library(row["text"])) for row in documents}
     found = bag(run_token_counts(spark, tiny_plant), "doc_id", "n_tokens", "over_limit")
     assert found == Counter((doc_id, n, n > 1024) for doc_id, n in counts.items())
+
+
+def test_the_job_runs_from_the_command_line(spark, tiny_plant, target):
+    options = ["--source", tiny_plant, "--limit", "0", "--output", target]
+    assert cli.main(["token_counts", *options], cli.jobs_in("millspark.llm")) == 0
+    assert set(bag(spark.read.parquet(target), "over_limit")) == {(True,)}
