@@ -16,6 +16,8 @@ from millspark.llm.workspace import Batches, map_batches
 
 # A stem is the start of a word followed by a space, so a stem that ends in one is a whole word.
 _STEM_LENGTHS = range(4, 10)
+# Each different word with a stem is a use of it, up to this many in one text.
+_USES_PER_TEXT = 4
 _CANDIDATE_STEMS = 4000
 _SMALLEST_ODDS_RATIO = 8.0
 # Evidence is the gain in the labels' log-likelihood. Among many stems, a few reach the first of
@@ -65,28 +67,32 @@ class Lexicon:
 
 
 def _stems_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct stems, and the distinct pairs of a text and a stem in it, in order of text."""
+    """The distinct stems, and the text and stem of every use, in order of text."""
     words = Words.of(texts)
-    coded = pa.concat_arrays(_stems(plain_forms(words.spellings)[0])).dictionary_encode()
-    by_length = coded.indices.to_numpy().reshape(len(_STEM_LENGTHS), len(words.spellings))
-    pairs = sorted_distinct((words.text_of << 32 | by_length[:, words.codes]).ravel())
-    return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+    forms = plain_forms(words.spellings)[0].dictionary_encode()
+    used = sorted_distinct(words.text_of << 32 | forms.indices.to_numpy()[words.codes])
+    coded = pa.concat_arrays(_stems(forms.dictionary)).dictionary_encode()
+    by_length = coded.indices.to_numpy().reshape(len(_STEM_LENGTHS), len(forms.dictionary))
+    stems = by_length[:, used & 0xFFFFFFFF]
+    uses = np.sort((used >> 32 << 32 | stems)[np.diff(stems, axis=0, prepend=-1) != 0])
+    uses = uses[np.arange(len(uses)) - np.searchsorted(uses, uses) < _USES_PER_TEXT]
+    return coded.dictionary, uses >> 32, uses & 0xFFFFFFFF
 
 
 def _count_stems(batches: Batches) -> Batches:
     for slab in slabs(batches):
         stems, text, stem = _stems_in(slab["text"])
         toxic = stem[slab["label"].to_numpy()[text] == 1]
-        n_texts, n_toxic = (np.bincount(codes, minlength=len(stems)) for codes in (stem, toxic))
-        yield pa.record_batch({"stem": stems, "n_texts": n_texts, "n_toxic": n_toxic})
+        n_uses, n_toxic = (np.bincount(codes, minlength=len(stems)) for codes in (stem, toxic))
+        yield pa.record_batch({"stem": stems, "n_uses": n_uses, "n_toxic": n_toxic})
 
 
 def _candidate_stems(sample: DataFrame) -> list[str]:
-    """The stems whose number of toxic texts lies most standard deviations above the expected."""
+    """The stems whose number of toxic uses lies most standard deviations above the expected."""
     (base_rate,) = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    excess = (F.sum("n_toxic") - base_rate * F.sum("n_texts")) / F.sqrt(F.sum("n_texts"))
+    excess = (F.sum("n_toxic") - base_rate * F.sum("n_uses")) / F.sqrt(F.sum("n_uses"))
     ranked = (
-        map_batches(sample, _count_stems, "stem string, n_texts long, n_toxic long")
+        map_batches(sample, _count_stems, "stem string, n_uses long, n_toxic long")
         .groupBy("stem")
         .agg(excess.alias("excess"))
         .orderBy(F.desc("excess"), "stem")
@@ -96,7 +102,7 @@ def _candidate_stems(sample: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class StemOccurrences:
-    """Which texts of a training sample have each candidate stem, and those texts' labels."""
+    """The text of each use of each candidate stem in a training sample, and the texts' labels."""
 
     texts_with: dict[str, np.ndarray]
     labels: np.ndarray
@@ -146,7 +152,7 @@ class StemOccurrences:
         return Lexicon(strengths)
 
     def _telling_stems(self, usable: np.ndarray) -> Iterator[tuple[float, str, float]]:
-        """The evidence and the smoothed share of toxic texts, for stems with enough of both."""
+        """The evidence and the smoothed share of toxic uses, for stems with enough of both."""
         base = (self.labels[usable].sum() + 0.5) / (usable.sum() + 1)
         for stem, texts in self.texts_with.items():
             labels = self.labels[texts[usable[texts]]]
