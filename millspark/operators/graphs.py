@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millspark.operators.joins import lookup
-from millspark.sources.files import Passes
+from millspark.sources.files import Passes, materialize
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -21,8 +21,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     still end, the shortest such walk ends in the next pass, so a pass that finishes none proves
     that the rest loop.
     """
-    passes = Passes(links.sparkSession)
-    walks = passes.keep(
+    walks = materialize(
         links.select(
             "node",
             F.coalesce("parent", "node").alias("root"),
@@ -32,7 +31,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
     # Roots are usually most of the nodes. Leaving them out makes them parents without a row.
     roots, walks = walks.where("ended"), walks.where(~F.col("ended"))
-    unfinished, before = walks.count(), None
+    passes, unfinished, before = Passes(links.sparkSession), walks.count(), None
     while unfinished not in (0, before):
         ahead = walks.select(
             F.col("node").alias("root"), F.struct("root", "depth", "ended").alias("ahead")
