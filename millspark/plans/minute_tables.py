@@ -72,19 +72,19 @@ MINUTE_STATISTICS = schema_of(
 )
 
 
-def minute_layout(spark: SparkSession, target: str) -> Layout:
-    """By hour, and by `spark.millspark.deviceBuckets`, so a late sender rewrites only its share."""
-    return MINUTE_LAYOUT.bucketed("device_id", bucket_count(spark, target, "deviceBuckets", 1))
+def by_device(spark: SparkSession, target: str, periods: TimeLayout = MINUTE_LAYOUT) -> Layout:
+    """Periods divided into `spark.millspark.deviceBuckets`, so a late sender rewrites its share."""
+    return periods.bucketed("device_id", bucket_count(spark, target, "deviceBuckets", 1))
 
 
 def extremes_table(spark: SparkSession, target: str) -> StoredTable:
     path = f"{target}/staging/signal_minute_extremes"
-    return StoredTable(spark, path, MINUTE_EXTREMES, minute_layout(spark, target))
+    return StoredTable(spark, path, MINUTE_EXTREMES, by_device(spark, target))
 
 
 def statistics_table(spark: SparkSession, target: str, name: str = "signal_minutes") -> StoredTable:
     path = f"{target}/staging/{name}"
-    return StoredTable(spark, path, MINUTE_STATISTICS, minute_layout(spark, target))
+    return StoredTable(spark, path, MINUTE_STATISTICS, by_device(spark, target))
 
 
 def read_statistics(table: StoredTable, folders: Collection[str] | None = None) -> DataFrame:

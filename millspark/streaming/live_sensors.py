@@ -21,6 +21,7 @@ from millspark.functions.timestamps import (
 )
 from millspark.operators.keyed import greatest_per_key
 from millspark.operators.sequences import up_to_here
+from millspark.plans.minute_tables import by_device
 from millspark.signals.minutes import affected_buckets, affected_keys
 from millspark.signals.readings import (
     BUCKET,
@@ -59,7 +60,7 @@ def sliding_windows(spark: SparkSession, target: str) -> StoredTable:
         value_sum=NUMBER,
         micro_batch=LONG,
     )
-    layout = TimeLayout("window_start", hourly=True)
+    layout = by_device(spark, target, TimeLayout("window_start", hourly=True))
     return StoredTable(spark, f"{target}/live/sliding_statistics", schema, layout)
 
 
@@ -125,7 +126,8 @@ def device_sessions(spark: SparkSession, target: str) -> StoredTable:
         first_minute=LONG,
         last_minute=LONG,
     )
-    return StoredTable(spark, f"{target}/live/device_sessions", schema, TimeLayout("session_end"))
+    layout = by_device(spark, target, TimeLayout("session_end"))
+    return StoredTable(spark, f"{target}/live/device_sessions", schema, layout)
 
 
 def _activity_slots(readings: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -280,7 +282,8 @@ def limit_alarms(spark: SparkSession, target: str) -> StoredTable:
         min_value=NUMBER,
         max_value=NUMBER,
     )
-    return StoredTable(spark, f"{target}/live/limit_alarms", schema, TimeLayout(EVENT_MINUTE))
+    layout = by_device(spark, target, TimeLayout(EVENT_MINUTE))
+    return StoredTable(spark, f"{target}/live/limit_alarms", schema, layout)
 
 
 def start_limit_alarms(
