@@ -53,7 +53,7 @@ class FactorisationMachine:
         weights[1:] = chance.normal(0, 0.01, (rank, n_features))
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, _STEPS + 1):
-            batch = chance.integers(len(labels), size=_BATCH_ROWS)
+            batch = chance.choice(len(labels), min(len(labels), _BATCH_ROWS), replace=False)
             gradient = model._gradient(rows.take(batch), labels[batch])
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
