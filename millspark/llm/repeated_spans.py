@@ -7,7 +7,7 @@ transform and common prefixes are then built column by column (`collection_bwt.p
 stream all blocks from one set of files to the next (`block_index.py`). No case is left out:
 
 - A segment whose anchor occurs once can hold no repeat, and is not indexed.
-- Identical segments are indexed as one. Having a copy, each is repeated from end to end.
+- Segments of equal 128-bit digest are indexed as one. Having a copy, each is wholly repeated.
 - An anchor with too many different segments for a block has them cut again with a longer anchor.
 """
 
@@ -15,9 +15,10 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millspark.llm.array_expressions import let
 from millspark.llm.arrays import slabs
 from millspark.llm.block_index import BlockIndex
 from millspark.llm.corpus import DOCUMENT, keyed_texts, read_table
@@ -50,21 +51,24 @@ def _distinct_segments(segments: DataFrame) -> DataFrame:
 
 def _with_bytes(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """The segments that have others to be compared with, as texts, and their `group_size`."""
+    carried = ("lead", "anchor", "group_size")
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("group_size"))
-    wanted = lookup(distinct, sizes.where(F.col("group_size") > 1), ["anchor"], "inner")
-    return (
-        null_safe_join(texts, wanted, [*DOCUMENT, "origin"], "inner")
-        .select(
-            *DOCUMENT,
-            F.col("start").alias("origin"),
-            F.substring("data", F.col("start") - F.col("origin") + 1, "length").alias("data"),
-            "lead",
-            "anchor",
-            "group_size",
-        )
-        .distinct()
+    wanted = (
+        lookup(distinct, sizes.where(F.col("group_size") > 1), ["anchor"], "inner")
+        .groupBy(*DOCUMENT, "origin")
+        .agg(F.collect_list(F.struct("start", "length", *carried)).alias("wanted"))
     )
 
+    def cut(data: Column, segment: Column) -> Column:
+        part = F.substring(data, segment["start"] - F.col("origin") + 1, segment["length"])
+        described = (segment[name].alias(name) for name in carried)
+        return F.struct(segment["start"].alias("origin"), part.alias("data"), *described)
+
+    # Binding the bytes once spares a copy of the whole text for each of its segments.
+    segments = let(F.col("data"), lambda data: F.transform("wanted", lambda one: cut(data, one)))
+    found = null_safe_join(texts, wanted, [*DOCUMENT, "origin"], "inner")
+    return found.select(*DOCUMENT, F.inline(segments)).distinct()
+
 
 def _repeated_spans(
     texts: DataFrame, window: int, max_group: int, columns_per_pass: int, scratch: WorkFolder
@@ -113,7 +117,7 @@ def _cut_out(batches: Batches) -> Batches:
 
 
 def remove_repeated_spans(
-    documents: DataFrame, window: int = 400, max_group: int = 4096, columns_per_pass: int = 200
+    documents: DataFrame, window: int = 400, max_group: int = 256, columns_per_pass: int = 256
 ) -> DataFrame:
     """Remove each byte inside a string of `window` bytes that also starts anywhere else.
 
