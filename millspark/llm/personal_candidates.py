@@ -118,6 +118,12 @@ GENERATORS = (
         _DIGIT,
         r"(?<!\d)(?:\d{13,19}|\d{4}([ ./_-])\d{4,6}\1\d{4,5}(?:\1\d{4})?)(?!\d)",
     ),
+    # An international telephone number that runs on into other numbers.
+    Generator(
+        "phone",
+        _DIGIT,
+        r"\+\d{1,3}[ .-](?:\(\d{1,5}\) ?)?\d{1,5}([ .-])\d{2,8}(?:\1\d{2,4}){0,3}(?!\d)",
+    ),
     # A telephone number without a country code: in a familiar layout, or as any group of digits.
     Generator(
         "phone",

@@ -46,10 +46,15 @@ class PersonalDataModel:
     ) -> "PersonalDataModel":
         """Learn from at most `max_rows` of the proposals in texts whose true `spans` are known.
 
-        A proposal is right if its `kind`, `start` and `end` are among them. Calibration and
-        thresholds rest on margins from trees that did not see the text.
+        A proposal is right if it lies inside a span (`kind`, `start`, `end`) of its own kind.
+        Calibration and thresholds rest on margins from trees that did not see the text.
         """
-        place = F.struct(*(F.col(f"candidate.{name}") for name in ("kind", "start", "end")))
+
+        def holds_candidate(span: Column) -> Column:
+            candidate = F.col("candidate")
+            inside = (span["start"] <= candidate["start"]) & (candidate["end"] <= span["end"])
+            return inside & (span["kind"] == candidate["kind"])
+
         proposals = (
             annotated.select(whole_text().alias("text"), "spans")
             .select("*", F.explode(candidate_spans(F.col("text"))).alias("candidate"))
@@ -58,7 +63,7 @@ class PersonalDataModel:
                 F.xxhash64("text").alias("draw"),
                 "candidate.kind",
                 "candidate.features",
-                F.coalesce(F.array_contains("spans", place), F.lit(False)).alias("label"),
+                F.coalesce(F.exists("spans", holds_candidate), F.lit(False)).alias("label"),
             )
         )
         sample = proposals.orderBy(proposals.columns).take(max_rows)

@@ -36,7 +36,10 @@ _SHAPES = {
         "4##############¬|5### #### #### ###¬|N###-####-####-###¬|4###.####.####.###¬"
         "|1###########¬|978-#-###-#####-¬|N#################¬|#####################"
     ),
-    ("phone", _ALWAYS): "(N##) N##-####|(N##)N##-####|(0##) #### ####|(0###) ######",
+    ("phone", _ALWAYS): (
+        "(N##) N##-####|(N##)N##-####|(0##) #### ####|(0###) ######|+1 (N##) N##-####"
+        "|+44 N# #### ####|+49 N# #######|+1-N##-N##-####"
+    ),
     ("phone", _USUALLY): "N##-N##-####|N##.N##.####|N## N## ####|0# ## ## ## ##|0#.##.##.##.##",
     ("phone", _IF_ANNOUNCED): (
         "N#########|0### #######|0###/######|N##-####|N## ### ###|0##########"
@@ -54,7 +57,7 @@ _ANNOUNCEMENTS = {
 }
 _NEUTRAL = "|???? ?? |?????, ??? |??. ????: |see\n|N## |??? N#.1## "
 _OTHER_NUMBERS = "Order no. |Invoice |serial: |Tracking code |ticket |ID=|Part |total "
-_ENDINGS = "|.|, ????| ??? ?????.|\n????| (???)"
+_ENDINGS = "|.|, ????| ??? ?????.|\n????| (???)| 1############### ??"
 
 
 def _hashed(size: Column | int, *salts: Column) -> Column:

@@ -16,6 +16,7 @@ REDACTIONS = {
     "🙂 ann.b+x@mail.example.org, 10.0.0.255!": "🙂 [EMAIL], [IP]!",
     "pay 4111 1111 1111 1111 or +1 (555) 010-9999.": "pay [CARD] or [PHONE].",
     "at 27.204.213.132 4111111111111111 now": "at [IP] [CARD] now",
+    "or +1 (555) 210-9999 4111111111111111 now": "or [PHONE] [CARD] now",
     "write to anna [at] example [dot] com today": "write to [EMAIL] today",
     "The host is 2001:db8:85a3::8a2e:7334.": "The host is [IP].",
     "ring (212) 555-0142 soon": "ring [PHONE] soon",
