@@ -15,7 +15,9 @@ from millspark.llm.encoder import ENCODER_SLAB_BYTES, ID_TYPE, Encoder, Vocabula
 from millspark.llm.packing_plan import PackingPlan
 from millspark.llm.workspace import Batches, map_batches, ship_package, store
 
-# Pieces of one length are numbered in this many separate lots, so that no length is a hot key.
+# Pieces of one length are numbered in separate lots, so that no length is a hot key. A lot has
+# about this share of all pieces, or this many if that is less.
+_LOT_SHARE = 0.001
 _LOT_ROWS = 100_000
 _MAX_LOTS = 1 << 16
 
@@ -68,11 +70,12 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
 
 def _numbered_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Add a `number` from 0 that rises with the length. Each lot is numbered in its own task."""
-    n_lots = F.get(F.lit(np.minimum(histogram // _LOT_ROWS + 1, _MAX_LOTS)), F.col("length"))
+    lot_rows = min(int(histogram.sum() * _LOT_SHARE) + 1, _LOT_ROWS)
+    n_lots = F.get(F.lit(np.minimum(histogram // lot_rows + 1, _MAX_LOTS)), F.col("length"))
     dealt = pieces.withColumn("length", F.col("row.length").cast("int")).withColumn(
         "lot", F.col("length").cast("long") * _MAX_LOTS + F.pmod(F.hash("serial"), n_lots)
     )
-    # There is one row per lot here, a hundred-thousandth of the pieces.
+    # This window has one row per lot, so at most `_MAX_LOTS`.
     running = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     shorter = F.get(F.lit(offsets_of(histogram)), F.col("length"))
     lots = dealt.groupBy("length", "lot").count().select("lot", (shorter + running).alias("first"))
