@@ -13,7 +13,7 @@ from millspark.llm.arrays import binary_array, offsets_of, ranges, slabs
 from millspark.llm.corpus import keyed_texts, read_table
 from millspark.llm.encoder import ENCODER_SLAB_BYTES, ID_TYPE, Encoder, Vocabulary
 from millspark.llm.packing_plan import PackingPlan
-from millspark.llm.workspace import Batches, map_batches, ship_package, store
+from millspark.llm.workspace import Batches, map_batches, prepare_session, store
 
 # Pieces of one length are numbered in separate lots, so that no length is a hot key. A lot has
 # about this share of all pieces, or this many if that is less.
@@ -95,7 +95,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     serial = F.monotonically_increasing_id().alias("serial")
     stored = store(pieces.select(F.struct("*").alias("row"), serial))
     histogram = _histogram(stored, capacity)
-    ship_package(spark)
+    prepare_session(spark)
     plan = spark.sparkContext.broadcast(PackingPlan.fit(histogram))
 
     @F.arrow_udf("sequence_id long, offset long")

@@ -13,7 +13,7 @@ from millspark.llm.boosting import BoostedTrees, Calibration, out_of_fold_margin
 from millspark.llm.corpus import read_table, whole_text
 from millspark.llm.labelled import is_held_out, training_sample
 from millspark.llm.lexicon import Lexicon, StemOccurrences, plain_forms
-from millspark.llm.workspace import Batches, map_batches, ship_package, store
+from millspark.llm.workspace import Batches, map_batches, map_column, store
 from millspark.sources.files import scratch_folder
 
 TOXIC_SCORE = 0.3
@@ -158,8 +158,7 @@ class ToxicityModel:
 
     def score_column(self, spark: SparkSession) -> Column:
         """The probability that a row's whole `text` is toxic."""
-        ship_package(spark)
-        return F.arrow_udf(self.scores, "double")(whole_text())
+        return map_column(spark, whole_text(), self.scores, "double")
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

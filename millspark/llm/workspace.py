@@ -9,7 +9,8 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millspark.sources.files import WorkFolder, scratch_root
 
@@ -23,6 +24,7 @@ _TABLE_OPTIONS = {
     "parquet.page.size.row.check.min": "4",
 }
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -57,7 +59,7 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> No
             archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on present and future executors, once per application."""
     context, package = spark.sparkContext, __name__.partition(".")[0]
     with _shipping:
@@ -72,7 +74,37 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session to run this package in tasks.
+
+    Unless the session says otherwise, batches for Python are made small: each is held twice
+    outside the executor's heap, and the operators work on a few megabytes at a time anyway.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def _then_release_memory(results: Iterator) -> Iterator:
+    """An idle Python worker would otherwise hold on to the most that any of its tasks has used."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release_memory(function(batches)), schema)
+
+
+def map_column(
+    spark: SparkSession, column: Column, function: Callable[[pa.Array], pa.Array], kind: str
+) -> Column:
+    """A function of this package, applied to a column batch by batch."""
+
+    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release_memory(map(function, arrays))
+
+    prepare_session(spark)
+    return F.arrow_udf(apply, kind)(column)
