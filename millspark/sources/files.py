@@ -126,16 +126,13 @@ class Passes:
         self._spark = spark
         self._latest: WorkFolder | None = None
 
-    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         folder = WorkFolder(self._spark, scratch_root(self._spark))
-        kept = folder.keep(rows, **options)
-        self.remove()
-        self._latest = folder
-        return kept
-
-    def remove(self) -> None:
+        kept = folder.keep(rows)
         if self._latest:
             self._latest.remove()
+        self._latest = folder
+        return kept
 
 
 @contextmanager
