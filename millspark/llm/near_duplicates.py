@@ -48,12 +48,12 @@ def _links(
     threshold = threshold_of(forest)
     similarity = (1 + threshold) / 2 if counted else threshold
     members = store(cores(candidates, forest, similarity, block_size), scratch)
-    weighted = members.join(candidates.select("node", "n_rows"), "node")
-    totals = weighted.groupBy("core").agg(F.sum("n_rows").alias("total"))
-    inside = lookup(weighted, totals, ["core"]).select(
+    totals = store(members.groupBy("core").agg(F.sum("n_rows").alias("total")), scratch)
+    inside = lookup(members, totals, ["core"]).select(
         "node", (F.col("total") - F.col("n_rows")).alias("n_links"), F.col("core").alias("root")
     )
-    outside = verified_links(candidates.join(members, "node", "left"), forest, block_size)
+    cored = candidates.join(members.drop("n_rows"), "node", "left")
+    outside = verified_links(cored, forest, block_size)
     return store(inside.unionByName(outside), scratch)
 
 

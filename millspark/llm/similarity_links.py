@@ -32,7 +32,7 @@ def _places() -> Column:
 
 
 def cores(nodes: DataFrame, forest: LshForest, similarity: Fraction, block_size: int) -> DataFrame:
-    """`node` and `core` for the nodes of large groups that have `similarity` to the group's pivot.
+    """`node`, `n_rows` and `core` for the nodes of large groups with `similarity` to their pivot.
 
     A node's pivot is its smallest leader, and names the core. This takes one comparison per node,
     and spares the tiles all pairs within a core.
@@ -49,12 +49,12 @@ def cores(nodes: DataFrame, forest: LshForest, similarity: Fraction, block_size:
                 texts = pa.concat_arrays([slab["text"], slab["pivot"]])
                 sets = ShingleSets.exact(texts, forest.shingle_words)
                 close = reaches(sets.shared_by_halves(), sum(np.split(sets.sizes, 2)), similarity)
-                yield slab.select(["node", "core"]).filter(close)
+                yield slab.select(["node", "n_rows", "core"]).filter(close)
 
     n_bytes = (F.octet_length("text") + F.octet_length("pivot")).alias("n_bytes")
     pairs = lookup(followers, pivots, ["core"], "inner")
-    pairs = pairs.select("node", "core", "text", "pivot", n_bytes)
-    return map_batches(pairs, compare, "node long, core long")
+    pairs = pairs.select("node", "n_rows", "core", "text", "pivot", n_bytes)
+    return map_batches(pairs, compare, "node long, n_rows long, core long")
 
 
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
