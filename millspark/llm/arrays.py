@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
