@@ -1,9 +1,12 @@
 """Reading a page as a stream of parser events, into one line per block of text."""
 
+import math
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Element names of the HTML standard, by what they mean for the text of a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,13 +33,19 @@ _ENDED_BY = {
 }
 # Words by which sites name the parts around an article, in `class`, `id` and `role`.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer
+    gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply respond share sidebar sidenav signup social sponsor sponsored subscribe toolbar
+    topbar topnav widget""".split()
 )
+# Words that make a header an article's own, as in "entry-header".
+_ARTICLE_NAMES = frozenset("article content entry post section story".split())
 # A name such as "has-sidebar" describes a layout and does not make its element a sidebar.
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*")
+# Supposed furniture is only a wrapper if it holds the headline or `main` and most of the page's
+# text. Comments can be marked as articles, so an `article` alone proves that only with all of it.
+_MOST_TEXT, _ALL_TEXT = 0.5, 1.0
 
 
 @dataclass(eq=False, slots=True)
@@ -48,12 +57,21 @@ class Element:
     container: "Element | None" = None
     article: "Element | None" = None
     unshown: bool = False
-    furniture: bool = False
+    furniture: "Furniture | None" = None
     linked: bool = False
     first_line: int = 0
     end_line: int = 0
 
 
+@dataclass(frozen=True, eq=False, slots=True)
+class Furniture:
+    """An element marked as no part of an article, its place in the source, and the next one out."""
+
+    element: Element
+    place: tuple[int, int]
+    outer: "Furniture | None"
+
+
 @dataclass(frozen=True, slots=True)
 class Line:
     """A block of text, the number of tags since the one before, and the element it starts in."""
@@ -64,10 +82,9 @@ class Line:
     element: Element
 
 
-def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_NAME.sub("", names))
-    return not _FURNITURE_NAMES.isdisjoint(map(str.lower, words))
+    return set(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_NAME.sub("", names))))
 
 
 def _hidden(attributes: dict[str, str | None]) -> bool:
@@ -75,13 +92,25 @@ def _hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or "display:none" in style
 
 
+def _is_furniture(tag: str, attributes: dict[str, str | None], parent: Element) -> bool:
+    if tag in ("html", "body", "main") or not (attributes or tag in _FURNITURE):
+        return False
+    words = _name_words(attributes)
+    if not _FURNITURE_NAMES.isdisjoint(words):
+        return True
+    if tag == "header" or (tag == "div" and "header" in words):
+        return parent.article is None and _ARTICLE_NAMES.isdisjoint(words)
+    return tag in _FURNITURE
+
+
 class _LineReader(HTMLParser):
     """Keeps only the open elements, never a tree, and forgives missing and stray end tags."""
 
-    def __init__(self, trust_markup: bool):
+    def __init__(self, wrappers: Collection[tuple[int, int]] = ()):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._trust_markup = trust_markup
+        self._wrappers = wrappers
+        self._doubted: dict[Furniture, float] = {}
         page = Element("")
         page.block = page.container = page
         self._open, self._open_tags = [page], Counter()
@@ -120,11 +149,23 @@ class _LineReader(HTMLParser):
         # Browsers read "<![...]>" as a comment, where the base class raises on unknown keywords.
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
+    def read(self, html: str) -> "_LineReader":
+        self.feed(html)
+        self.close()
         self._end_line()
         for element in self._open:
             element.end_line = len(self.lines)
+        return self
+
+    def found_wrappers(self) -> set[tuple[int, int]]:
+        """The places of the containers that were taken for furniture but hold the article."""
+        before = [0, *accumulate(len(line.text) for line in self.lines)]
+
+        def wraps(element: Element, share: float) -> bool:
+            held = before[element.end_line] - before[element.first_line]
+            return element.tag in _CONTAINERS and held >= share * before[-1]
+
+        return {each.place for each, share in self._doubted.items() if wraps(each.element, share)}
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._open[-1]
@@ -135,17 +176,17 @@ class _LineReader(HTMLParser):
         element.article = element if is_article else parent.article
         element.linked = parent.linked or (tag == "a" and "href" in attributes)
         element.unshown = parent.unshown or tag in _UNSHOWN or _hidden(attributes)
-        element.furniture = parent.furniture or self._is_furniture(tag, attributes, parent)
+        element.furniture = parent.furniture
+        if _is_furniture(tag, attributes, parent) and self.getpos() not in self._wrappers:
+            element.furniture = Furniture(element, self.getpos(), parent.furniture)
+        if is_article or tag == "h1":
+            self._doubt(element.furniture, _ALL_TEXT if tag == "article" else _MOST_TEXT)
         return element
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str | None], parent: Element) -> bool:
-        if tag == "header":
-            return parent.article is None
-        if tag in _FURNITURE:
-            return tag != "form" or self._trust_markup
-        if not attributes or not self._trust_markup or tag in ("html", "body", "main"):
-            return False
-        return _named_as_furniture(attributes)
+    def _doubt(self, furniture: Furniture | None, share: float) -> None:
+        while furniture and share < self._doubted.get(furniture, math.inf):
+            self._doubted[furniture] = share
+            furniture = furniture.outer
 
     def _close(self, tag: str) -> None:
         while True:
@@ -167,15 +208,9 @@ class _LineReader(HTMLParser):
 def read_lines(html: str) -> list[Line]:
     """The visible blocks of a page, with references decoded and white space collapsed.
 
-    Some sites wrap everything in a form, or in an element named like a sidebar. If that leaves no
-    line, although the page marks an article or has a headline, those two hints are ignored.
+    Some sites wrap their article in a form, or in an element named like a sidebar. Such a page is
+    read again with those wrappers as plain elements, while the furniture inside them stays marked.
     """
-    for trust_markup in (True, False):
-        reader = _LineReader(trust_markup)
-        reader.feed(html)
-        reader.close()
-        elements = [line.element for line in reader.lines]
-        has_article = any(element.article or element.block.tag == "h1" for element in elements)
-        if not (has_article and all(element.furniture for element in elements)):
-            break
-    return reader.lines
+    reader = _LineReader().read(html)
+    wrappers = reader.found_wrappers()
+    return _LineReader(wrappers).read(html).lines if wrappers else reader.lines

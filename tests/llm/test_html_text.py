@@ -20,7 +20,7 @@ from tests.llm.corpora import bag, corpus, prose
 
 # The pages in this module are made up for the tests.
 FIRST, SECOND, COMMENT = prose(1, 80), prose(2, 60), prose(3, 200)
-SCRAPS = "<p> </p> <div> </div> <td> <h1> <article> <![ <!-- & < x".split()
+SCRAPS = "<p> </p> <div> </div> <td> <h1> <article> <form> </form> <main> <![ <!-- & < x".split()
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 
 
@@ -53,15 +53,38 @@ def test_ratios_alone_find_the_article_among_unnamed_boxes():
         ('<div class="ad">Buy this now.</div><article><h1></h1></article>', ""),
         (f"<form><h1>Title</h1><p>{FIRST}</p></form>", f"Title\n{FIRST}"),
         (f'<div class="has-sidebar"><p>{FIRST}</p></div>', FIRST),
+        (f"<form><article><p>{FIRST}</p></article></form>", FIRST),
         ("<p>a<br>b</p></div></span><![odd]><p>c", "a\nb\nc"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["bare", "furniture", "no article", "wrapped", "layout", "broken", "deep"],
+    ids=["bare", "furniture", "no article", "wrapped", "layout", "untitled", "broken", "deep"],
 )
 def test_unusual_pages(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form>{}</form>",
+        '<div class="layout sidebar-left"><main>{}</main></div>',
+        '<article class="post comments-open">{}</article>',
+        '<form><div class="widget">{}',
+    ],
+)
+def test_a_misnamed_wrapper_keeps_its_article_and_loses_its_furniture(wrapper):
+    inside = f"""<h1>Title</h1><p>{FIRST}</p><div class="ad">Buy now</div><p>{SECOND}</p>
+        <section id="comments"><article><p>{COMMENT}</p></article></section>"""
+    page = f'<div><a href="#top">Skip to content</a></div>{wrapper.format(inside)}'
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND]
+
+
+def test_the_site_header_goes_and_that_of_an_unmarked_article_stays():
+    page = f"""<div id="header"><h1>Site name</h1><p>All the news</p></div>
+        <header class="entry-header"><h2>Title</h2></header><p>{FIRST}</p>"""
+    assert main_text(page).split("\n") == ["Title", FIRST]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_refused(parts):
