@@ -1,16 +1,17 @@
 """Joining a corpus with itself on the Jaccard similarity of word shingles.
 
 Copies of a text become one node. A forest proposes candidates among the nodes (`lsh_forest.py`),
-their real shingles decide (`similarity_links.py`), and the links' connected components are the
-classes of near duplicates.
+their real shingles decide (`crowds.py` for large groups, then `similarity_links.py`), and the
+links' connected components are the classes of near duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millspark.llm.corpus import DOCUMENT, keyed_texts, one_per_row, read_table, seniority
+from millspark.llm.crowds import cores, loners
 from millspark.llm.lsh_forest import LshForest
-from millspark.llm.similarity_links import cores, threshold_of, verified_links
+from millspark.llm.similarity_links import verified_links
 from millspark.llm.survivors import kept_rows
 from millspark.llm.workspace import store
 from millspark.operators.graphs import connected_components
@@ -18,6 +19,8 @@ from millspark.operators.joins import lookup, null_safe_join
 from millspark.sources.files import WorkFolder, scratch_folder
 
 _BLOCK_SIZE = 512
+# Loners need no comparing with one another, so they pass as one core, which no node can name.
+_LONERS = 2**63 - 1
 
 
 def _nodes(signed: DataFrame) -> DataFrame:
@@ -42,17 +45,17 @@ def _links(
 ) -> DataFrame:
     """Rows of `node`, `n_links` and `root`, for the links within cores and outside them.
 
-    Jaccard distance is a metric, so texts within half the allowed distance of a pivot are linked
-    to one another. If links are not `counted`, being linked to the pivot is enough.
+    If links are not `counted`, only `root` has a meaning.
     """
-    threshold = threshold_of(forest)
-    similarity = (1 + threshold) / 2 if counted else threshold
-    members = store(cores(candidates, forest, similarity, block_size), scratch)
-    totals = store(members.groupBy("core").agg(F.sum("n_rows").alias("total")), scratch)
+    members = store(cores(candidates, forest, block_size, mutual=counted), scratch)
+    summary = F.sum("n_rows").alias("total"), F.min("node").alias("root")
+    totals = store(members.groupBy("core").agg(*summary), scratch)
     inside = lookup(members, totals, ["core"]).select(
-        "node", (F.col("total") - F.col("n_rows")).alias("n_links"), F.col("core").alias("root")
+        "node", (F.col("total") - F.col("n_rows")).alias("n_links"), "root"
     )
-    cored = candidates.join(members.drop("n_rows"), "node", "left")
+    rest = candidates.join(members, "node", "left_anti")
+    apart = store(loners(rest, forest, block_size), scratch).withColumn("core", F.lit(_LONERS))
+    cored = candidates.join(members.drop("n_rows").unionByName(apart), "node", "left")
     outside = verified_links(cored, forest, block_size)
     return store(inside.unionByName(outside), scratch)
 
@@ -110,7 +113,7 @@ def jaccard_join(
 
     Null, empty and blank texts have no shingles, so each is a class of its own. Repeated rows are
     copies like any others, and only one of them is kept. Null ids come last. `block_size` bounds a
-    task's memory; the pairs of a large group outside its core cost time, but no rows.
+    task's memory; the pairs that `crowds.py` leaves open in a large group cost time, but no rows.
     """
     return _near_duplicates(documents, forest, block_size, counted=True)
 
@@ -120,7 +123,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `jaccard_join` keeps, with all their columns.
 
-    Links are not counted here, so near copies of a large group's pivot take one comparison each.
+    Links are not counted here, so more of a large group is settled by one comparison a text.
     """
     return kept_rows(documents, _near_duplicates(documents, forest, block_size, counted=False))
 

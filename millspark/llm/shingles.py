@@ -28,6 +28,27 @@ def _windows(words: Words, values: np.ndarray, size: int) -> tuple[np.ndarray, l
     return text, [laid_out[place:][starts] for place in range(size)]
 
 
+def _hashed_windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle, its text and a 64-bit hash that agrees between calls."""
+    words = Words.of(texts)
+    text, columns = _windows(words, hash_strings(pc.utf8_lower(words.spellings)), size)
+    hashes = np.zeros(len(text), np.uint64)
+    for column in columns:
+        hashes += column
+        hashes *= _MIXER
+    return text, hashes
+
+
+def sole_holders(texts: pa.Array, size: int) -> tuple[pa.Array, pa.Array]:
+    """Each distinct shingle hash, and the index of the one text with it; null if there are more."""
+    text, hashes = _hashed_windows(texts, size)
+    coded = pa.array(hashes.view(np.int64)).dictionary_encode()
+    which, holder = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    holder[which] = text
+    holder[which[holder[which] != text]] = -1
+    return coded.dictionary, pa.array(holder, mask=holder < 0)
+
+
 @dataclass(frozen=True)
 class ShingleSets:
     """The distinct pairs of a text and a 32-bit shingle number, in order of text."""
@@ -39,12 +60,7 @@ class ShingleSets:
     @classmethod
     def hashed(cls, texts: pa.Array, size: int) -> "ShingleSets":
         """Numbers that agree between calls, but may collide."""
-        words = Words.of(texts)
-        text, columns = _windows(words, hash_strings(pc.utf8_lower(words.spellings)), size)
-        hashes = np.zeros(len(text), np.uint64)
-        for column in columns:
-            hashes += column
-            hashes *= _MIXER
+        text, hashes = _hashed_windows(texts, size)
         return cls._distinct(text, (hashes >> 32).view(np.int64), len(texts))
 
     @classmethod
@@ -63,11 +79,14 @@ class ShingleSets:
         sizes = np.bincount(pairs >> 32, minlength=n_texts)
         return cls(pairs >> 32, pairs.astype(np.uint32), sizes)
 
-    def shared_by_halves(self) -> np.ndarray:
-        """How many shingles each text of the first half shares with its twin in the second."""
-        half = len(self.sizes) // 2
-        keys = np.sort(self.text % half << 32 | self.shingle)
-        return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=half)
+    def overlap_with_majority(self, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare each text with the set of shingles that most of the texts marked in `votes` have.
+
+        Returns how many shingles the two share, and the sum of their sizes.
+        """
+        agreed = 2 * np.bincount(self.shingle, votes[self.text]) > votes.sum()
+        shared = np.bincount(self.text[agreed[self.shingle]], minlength=len(self.sizes))
+        return shared, self.sizes + agreed.sum()
 
     def shared_between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many shingles each left text shares with each other right one, as matrix products."""

@@ -13,10 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millspark.llm.arrays import SLAB_BYTES, slab_bounds
 from millspark.llm.lsh_forest import LshForest
 from millspark.llm.shingles import ShingleSets, reaches
-from millspark.llm.workspace import Batches, map_batches
 from millspark.operators.joins import lookup
 
 # A text takes up one place in a block, and one more for each so many shingles.
@@ -27,36 +25,10 @@ def threshold_of(forest: LshForest) -> Fraction:
     return Fraction(forest.threshold).limit_denominator(1_000_000)
 
 
-def _places() -> Column:
+def places() -> Column:
     return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
 
 
-def cores(nodes: DataFrame, forest: LshForest, similarity: Fraction, block_size: int) -> DataFrame:
-    """`node`, `n_rows` and `core` for the nodes of large groups with `similarity` to their pivot.
-
-    A node's pivot is its smallest leader, and names the core. This takes one comparison per node,
-    and spares the tiles all pairs within a core.
-    """
-    followers = nodes.withColumn("core", F.array_min("leaders"))
-    large = followers.groupBy("core").agg((F.sum(_places()) > block_size).alias("large"))
-    pivots = nodes.select(F.col("node").alias("core"), F.col("text").alias("pivot"))
-    pivots = pivots.join(large.where("large"), "core", "left_semi")
-
-    def compare(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows in slab_bounds(batch["n_bytes"].to_numpy(), SLAB_BYTES):
-                slab = batch[rows]
-                texts = pa.concat_arrays([slab["text"], slab["pivot"]])
-                sets = ShingleSets.exact(texts, forest.shingle_words)
-                close = reaches(sets.shared_by_halves(), sum(np.split(sets.sizes, 2)), similarity)
-                yield slab.select(["node", "n_rows", "core"]).filter(close)
-
-    n_bytes = (F.octet_length("text") + F.octet_length("pivot")).alias("n_bytes")
-    pairs = lookup(followers, pivots, ["core"], "inner")
-    pairs = pairs.select("node", "n_rows", "core", "text", "pivot", n_bytes)
-    return map_batches(pairs, compare, "node long, n_rows long, core long")
-
-
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
     """A row for each node in each tile (`leader`, `low`, `high`) of which its `block` is a side.
 
@@ -67,7 +39,7 @@ def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
     core_places = F.coalesce(largest["places"], F.lit(0))
     layouts = (
         members.groupBy("leader", "core")
-        .agg(F.sum(_places()).alias("places"), F.count("*").alias("n_nodes"))
+        .agg(F.sum(places()).alias("places"), F.count("*").alias("n_nodes"))
         .groupBy("leader")
         .agg(
             F.sum("n_nodes").alias("n_nodes"),
@@ -117,8 +89,8 @@ def _component_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def verified_links(nodes: DataFrame, forest: LshForest, block_size: int) -> DataFrame:
     """Rows of `node`, a number `n_links` of rows it is similar to, and a `root` it is connected to.
 
-    `nodes` has `node`, `n_rows`, `n_shingles`, `text`, `leaders` and `core`. Links within a core
-    are left out.
+    `nodes` has `node`, `n_rows`, `n_shingles`, `text`, `leaders` and `core`. Pairs within a core
+    are already settled, and are left out.
     """
     threshold = threshold_of(forest)
 

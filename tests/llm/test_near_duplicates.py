@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from millspark.llm.crowds import cores, loners
 from millspark.llm.lsh_forest import LshForest
 from millspark.llm.near_duplicates import drop_near_duplicates, jaccard_join, run_near_duplicates
 from millspark.llm.shingles import ShingleSets
@@ -41,6 +42,18 @@ def crowd():
     return list(enumerate(texts + texts[:20], 1000))
 
 
+def filled_template(own_sizes):
+    """Texts of 96 common shingles, and so many of their own."""
+    common = numbered("t", 0, 100)
+    return [f"{common} {numbered(f'own{i}x', 0, size)}" for i, size in enumerate(own_sizes)]
+
+
+def one_group(spark, texts):
+    rows = [(node, 1, len(text.split()) - 4, text, [0]) for node, text in enumerate(texts)]
+    schema = "node long, n_rows long, n_shingles long, text string, leaders array<long>"
+    return spark.createDataFrame(rows, schema)
+
+
 def test_links_and_classes_equal_brute_force(spark):
     rows = [
         (1, numbered("a", 0, 104)),
@@ -64,6 +77,26 @@ def test_a_group_of_many_blocks_has_every_link_counted_once(spark):
     assert bag(found, *COLUMNS) == Counter(by_brute_force(crowd()))
 
 
+def test_loners_keep_their_links_to_texts_with_less_of_their_own(spark):
+    rows = list(enumerate(filled_template([0, 3, 11, 12, 12, *[13, 14, 21, 22, 24, 25, 40] * 12])))
+    found = jaccard_join(corpus(spark, rows), block_size=4)
+    assert bag(found, *COLUMNS) == Counter(by_brute_force(rows))
+
+
+def test_a_text_is_a_loner_only_if_two_like_it_fall_below_the_threshold(spark):
+    # Twelve shingles of its own on each side give 96 / 120, which is a link.
+    nodes = one_group(spark, filled_template([12, 13] * 10))
+    assert bag(loners(nodes, LshForest(), block_size=4), "node") == Counter(zip(range(1, 20, 2)))
+
+
+@pytest.mark.parametrize("mutual", [True, False])
+def test_edited_copies_form_one_core_without_their_original(spark, mutual):
+    original = numbered("w", 0, 120)
+    texts = [edited(original, 0, 9), *(edited(original, seed, 1) for seed in range(1, 60))]
+    members = cores(one_group(spark, texts), LshForest(), block_size=8, mutual=mutual)
+    assert bag(members, "node") == Counter(zip(range(1, 60)))
+
+
 def test_dropping_keeps_one_whole_row_of_each_class(spark):
     rows = crowd() + odd_rows()
     documents = corpus(spark, rows)
