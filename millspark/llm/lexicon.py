@@ -2,13 +2,12 @@
 
 import re
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millspark.llm.arrays import Words, offsets_of, slabs, sorted_distinct
@@ -18,7 +17,6 @@ from millspark.llm.workspace import Batches, map_batches
 _STEM_LENGTHS = range(4, 10)
 # Each different word with a stem is a use of it, up to this many in one text.
 _USES_PER_TEXT = 4
-_CANDIDATE_STEMS = 4000
 _SMALLEST_ODDS_RATIO = 8.0
 # Evidence is the gain in the labels' log-likelihood. Among many stems, a few reach the first of
 # these levels by chance, and none the second.
@@ -82,67 +80,105 @@ def _stems_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _count_stems(batches: Batches) -> Batches:
     for slab in slabs(batches):
         stems, text, stem = _stems_in(slab["text"])
-        toxic = stem[slab["label"].to_numpy()[text] == 1]
-        n_uses, n_toxic = (np.bincount(codes, minlength=len(stems)) for codes in (stem, toxic))
-        yield pa.record_batch({"stem": stems, "n_uses": n_uses, "n_toxic": n_toxic})
-
-
-def _candidate_stems(sample: DataFrame) -> list[str]:
-    """The stems whose number of toxic uses lies most standard deviations above the expected."""
-    (base_rate,) = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    excess = (F.sum("n_toxic") - base_rate * F.sum("n_uses")) / F.sqrt(F.sum("n_uses"))
-    ranked = (
-        map_batches(sample, _count_stems, "stem string, n_uses long, n_toxic long")
+        folds, fold = np.unique(slab["fold"].to_numpy(), return_inverse=True)
+        cells = stem * len(folds) + fold[text]
+        n_uses = np.bincount(cells)
+        n_toxic = np.bincount(cells[slab["label"].to_numpy()[text] == 1], minlength=len(n_uses))
+        used = np.flatnonzero(n_uses)
+        yield pa.record_batch(
+            {
+                "stem": stems.take(used // len(folds)),
+                "fold": folds[used % len(folds)],
+                "n_uses": n_uses[used],
+                "n_toxic": n_toxic[used],
+            }
+        )
+
+
+def _telling_stems(sample: DataFrame) -> dict[int | None, list[tuple[float, str, float]]]:
+    """The evidence, the stem and its smoothed share of toxic uses, for all with enough of both.
+
+    Every stem is tested once without each fold, and once, under `None`, on the whole sample.
+    """
+    sizes = sample.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
+    telling = {fold: [] for fold in (None, *(row.fold for row in sizes))}
+
+    def totals(without_fold: int | None) -> Column:
+        n_texts = sum(n for fold, n, _ in sizes if fold != without_fold)
+        n_toxic_texts = sum(n for fold, _, n in sizes if fold != without_fold)
+        usable = (~F.col("fold").eqNullSafe(without_fold)).cast("long")
+        return F.struct(
+            F.lit(without_fold).cast("int").alias("without_fold"),
+            F.lit((n_toxic_texts + 0.5) / (n_texts + 1)).alias("base"),
+            *(F.sum(usable * F.col(name)).alias(name) for name in ("n_uses", "n_toxic")),
+        )
+
+    base, n_uses, n_toxic = F.col("base"), F.col("n_uses"), F.col("n_toxic")
+    share = (n_toxic + base) / (n_uses + 1)
+    lift, drop = share / base, (1 - share) / (1 - base)
+    evidence = n_toxic * F.log(lift) + (n_uses - n_toxic) * F.log(drop)
+    passed = (
+        map_batches(sample, _count_stems, "stem string, fold int, n_uses long, n_toxic long")
         .groupBy("stem")
-        .agg(excess.alias("excess"))
-        .orderBy(F.desc("excess"), "stem")
+        .agg(F.array(*map(totals, telling)).alias("totals"))
+        .select("stem", F.inline("totals"))
+        .where((lift >= _SMALLEST_ODDS_RATIO * drop) & (evidence >= _SMALLEST_EVIDENCE))
+        .select("without_fold", evidence.alias("evidence"), "stem", share.alias("share"))
     )
-    return [row.stem for row in ranked.take(_CANDIDATE_STEMS)]
+    for row in passed.collect():
+        telling[row.without_fold].append((row.evidence, row.stem, row.share))
+    return telling
 
 
 @dataclass(frozen=True)
 class StemOccurrences:
-    """The text of each use of each candidate stem in a training sample, and the texts' labels."""
+    """A training sample's telling stems, the text of each of their uses, and the texts' labels."""
 
+    telling: dict[int | None, list[tuple[float, str, float]]]
     texts_with: dict[str, np.ndarray]
     labels: np.ndarray
     folds: np.ndarray
 
     @classmethod
     def gather(cls, sample: DataFrame) -> "StemOccurrences":
-        """`sample` is a bounded table of `text`, `label` and `fold`. No text is gathered."""
-        candidates = pa.array(_candidate_stems(sample), pa.string())
+        """`sample` is a bounded table of `text`, `label` and `fold`. No text is gathered.
+
+        Each row counts as evidence of its own, so copies should be merged beforehand.
+        """
+        telling = _telling_stems(sample)
+        distinct = {stem for passed in telling.values() for _, stem, _ in passed}
+        candidates = pa.array(sorted(distinct), pa.string())
 
         def list_candidates(batches: Batches) -> Batches:
             for slab in slabs(batches):
                 stems, text, stem = _stems_in(slab["text"])
                 found = pc.index_in(stems, candidates).fill_null(-1).to_numpy()[stem]
                 offsets = offsets_of(np.bincount(text[found >= 0], minlength=len(slab)))
-                listed = pa.ListArray.from_arrays(offsets, found[found >= 0].astype(np.int16))
+                listed = pa.ListArray.from_arrays(offsets, found[found >= 0].astype(np.int32))
                 yield slab.select(["label", "fold"]).append_column("found", listed)
 
-        table = map_batches(sample, list_candidates, "label int, fold int, found array<short>")
+        table = map_batches(sample, list_candidates, "label int, fold int, found array<int>")
         table = table.toArrow()
         lists = table["found"].combine_chunks()
         found, text = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
         ends = np.cumsum(np.bincount(found, minlength=len(candidates)))
         texts_with = zip(candidates.to_pylist(), np.split(text[np.argsort(found)], ends))
-        return cls(dict(texts_with), table["label"].to_numpy(), table["fold"].to_numpy())
+        return cls(telling, dict(texts_with), table["label"].to_numpy(), table["fold"].to_numpy())
 
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
         """The stems that go with toxic texts and are needed to explain them.
 
-        Every rare word of a toxic text that has many near copies goes with toxicity too. So stems
-        are taken in order of evidence, each halves what is left to explain of its texts, and one
-        whose texts are already explained is passed over.
+        The harmless words of a passage that several toxic texts share go with toxicity too. So
+        stems are taken in order of evidence, each halves what is left to explain of its texts, and
+        one whose texts are already explained is passed over.
         """
-        usable = self.folds != without_fold
-        toxic = usable & (self.labels == 1)
+        telling = self.telling.get(without_fold, self.telling[None])
+        toxic = (self.folds != without_fold) & (self.labels == 1)
         unexplained = toxic.astype(float)
         strengths: dict[str, float] = {}
-        for evidence, stem, share in sorted(self._telling_stems(usable), reverse=True):
+        for evidence, stem, share in sorted(telling, reverse=True):
             texts = self.texts_with[stem][toxic[self.texts_with[stem]]]
-            if any(stem.startswith(known) for known in strengths):
+            if any(stem[:length] in strengths for length in _STEM_LENGTHS):
                 strengths[stem] = share
             elif evidence * unexplained[texts].mean() >= _SMALLEST_EVIDENCE or (
                 evidence >= _CERTAIN_EVIDENCE and unexplained[texts].sum() >= 0.5
@@ -150,14 +186,3 @@ class StemOccurrences:
                 strengths[stem] = share
                 unexplained[texts] /= 2
         return Lexicon(strengths)
-
-    def _telling_stems(self, usable: np.ndarray) -> Iterator[tuple[float, str, float]]:
-        """The evidence and the smoothed share of toxic uses, for stems with enough of both."""
-        base = (self.labels[usable].sum() + 0.5) / (usable.sum() + 1)
-        for stem, texts in self.texts_with.items():
-            labels = self.labels[texts[usable[texts]]]
-            n_toxic, share = labels.sum(), (labels.sum() + base) / (len(labels) + 1)
-            lift, drop = share / base, (1 - share) / (1 - base)
-            evidence = n_toxic * np.log(lift) + (len(labels) - n_toxic) * np.log(drop)
-            if lift >= _SMALLEST_ODDS_RATIO * drop and evidence >= _SMALLEST_EVIDENCE:
-                yield evidence, stem, float(share)

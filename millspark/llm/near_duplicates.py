@@ -118,6 +118,14 @@ def jaccard_join(
     return _near_duplicates(documents, forest, block_size, counted=True)
 
 
+def near_duplicate_classes(
+    documents: DataFrame, forest: LshForest = LshForest(), block_size: int = _BLOCK_SIZE
+) -> DataFrame:
+    """The `doc_id` and `class_id` of `jaccard_join`, without the cost of counting links."""
+    classified = _near_duplicates(documents, forest, block_size, counted=False)
+    return classified.select("doc_id", "class_id")
+
+
 def drop_near_duplicates(
     documents: DataFrame, forest: LshForest = LshForest(), block_size: int = _BLOCK_SIZE
 ) -> DataFrame:

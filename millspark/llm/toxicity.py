@@ -13,6 +13,7 @@ from millspark.llm.boosting import BoostedTrees, Calibration, out_of_fold_margin
 from millspark.llm.corpus import read_table, whole_text
 from millspark.llm.labelled import is_held_out, training_sample
 from millspark.llm.lexicon import Lexicon, StemOccurrences, plain_forms
+from millspark.llm.near_duplicates import near_duplicate_classes
 from millspark.llm.workspace import Batches, map_batches, map_column, store
 from millspark.sources.files import scratch_folder
 
@@ -104,6 +105,21 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     )
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The smallest id of each label in each `group` of copies or near copies.
+
+    Both labels of a group stay, since a few abusive words may be all that sets two texts apart.
+    Texts without words are one group.
+    """
+    group = F.when(F.col("text").rlike(r"(?U)\S"), F.col("class_id")).alias("group")
+    firsts = (
+        sample.join(F.broadcast(near_duplicate_classes(sample)), "doc_id")
+        .groupBy(group, "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return sample.join(F.broadcast(firsts.drop("label")), "doc_id")
+
+
 def _training_features(
     sample: DataFrame, lexicons: list[Lexicon]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,11 +156,14 @@ class ToxicityModel:
         A lexicon looks better on the texts it was learned from than on new ones. So the trees see
         each text through a lexicon learned without it, and the calibration sees it through trees
         fitted without it. With no labels, every score is 0.
+
+        Copies are no new evidence: within the sample, each group of copies or near copies counts
+        once for each label that it has.
         """
-        fold = F.pmod(F.hash("doc_id"), F.lit(_FOLDS))
+        fold = F.pmod(F.hash("group"), F.lit(_FOLDS))
         with scratch_folder(documents.sparkSession) as scratch:
-            sample = training_sample(documents, labels, max_rows).withColumn("fold", fold)
-            sample = store(sample, scratch)
+            sample = store(training_sample(documents, labels, max_rows), scratch)
+            sample = store(_without_copies(sample).withColumn("fold", fold), scratch)
             stems = StemOccurrences.gather(sample)
             x, y, folds = _training_features(sample, [stems.lexicon(k) for k in range(_FOLDS)])
         calibration = Calibration.fit(out_of_fold_margins(x, y, folds), y)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millspark.llm.boosting import BoostedTrees, Calibration
 from millspark.llm.factorisation import FactorisationMachine, SparseRows
-from millspark.llm.lexicon import Lexicon
+from millspark.llm.lexicon import Lexicon, StemOccurrences
 from millspark.llm.quality import QualityModel, run_quality_scores, score_quality
 from millspark.llm.toxicity import (
     FEATURES,
@@ -21,7 +21,7 @@ from millspark.llm.toxicity import (
     score_toxicity,
     toxicity_features,
 )
-from tests.llm.corpora import bag, corpus, odd_rows, prose
+from tests.llm.corpora import bag, corpus, edited, odd_rows, prose
 
 # Labels that must be ignored: null, out of range, contradictory, and of no document.
 ODD_LABELS = [(901, None), (902, 7), (905, 0), (905, 1), (None, 1), (777_777, 1)]
@@ -92,6 +92,36 @@ def test_unknown_insults_are_learned_and_found_at_the_end_of_a_long_text(spark):
     assert bag(clean, "doc_id") == Counter(zip(expected))
 
 
+@pytest.mark.parametrize("n_edits", [0, 20])
+def test_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark, n_edits):
+    # The abuse here is made up for the test.
+    rows = [(i, prose(i, 60) + " grxqul vrzhak" * (i % 6 == 0)) for i in range(420)]
+    original = prose(1000, 8000) + " you stupid worthless idiot"
+    copies = [(i, edited(original, i, n_edits)) for i in range(1000, 1150)]
+    labels = [(i, int(i % 6 == 0)) for i in range(300)] + [(i, 1) for i, _ in copies]
+    model = ToxicityModel.fit(corpus(spark, rows + copies), labels_of(spark, labels))
+    clean = drop_toxic(corpus(spark, rows[300:]), model)
+    assert bag(clean, "doc_id") == Counter(zip(i for i in range(300, 420) if i % 6))
+
+
+def test_every_telling_stem_is_gathered_however_many_there_are(spark):
+    # The abuse here is made up for the test.
+    words = ["grxq" + "".join(end) for end in combinations("abcdefghijklmnopqrstuvw", 5)]
+    rows = [(" ".join(words), 1, i % 5) for i in range(10)]
+    rows += [(prose(i, 20), 0, i % 5) for i in range(90)]
+    stems = StemOccurrences.gather(spark.createDataFrame(rows, "text string, label int, fold int"))
+    assert Counter(len(stems.texts_with.get(word, ())) for word in words) == {10: len(words)}
+
+
+def test_near_copies_with_different_labels_are_both_learned_from(spark):
+    # The abuse here is made up for the test.
+    rows = [(i, prose(i // 2, 200) + " grxqul" * (i % 2)) for i in range(160)]
+    labels = labels_of(spark, [(i, i % 2) for i in range(120)])
+    model = ToxicityModel.fit(corpus(spark, rows), labels)
+    clean = drop_toxic(corpus(spark, rows[120:]), model)
+    assert bag(clean, "doc_id") == Counter(zip(range(120, 160, 2)))
+
+
 def test_quality_can_be_learned_from_metadata_within_the_sample_bounds(spark):
     site = F.when(F.col("doc_id") % 2 == 1, "edited")
     documents = corpus(spark, [(i, prose(i % 5, 50)) for i in range(300)]).withColumn("site", site)
