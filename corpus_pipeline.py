@@ -7,12 +7,13 @@ row of several must stay, of repeated rows one survives, and no rows give no row
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millspark.llm.corpus import read_table
 from millspark.llm.decontamination import drop_contaminated
 from millspark.llm.exact_duplicates import drop_exact_duplicates
 from millspark.llm.near_duplicates import drop_near_duplicates
-from millspark.llm.packing import cut_pieces, pack_pieces, with_checksums
+from millspark.llm.packing import cut_pieces, pack_pieces
 from millspark.llm.toxicity import ToxicityModel, drop_toxic, toxicity_labels
 from millspark.llm.workspace import store
 from millspark.sources.files import WorkFolder, scratch_root
@@ -40,8 +41,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return pack_pieces(with_checksums(cut_pieces(docs)))
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    Each piece keeps its token `ids`, beside their checksum, for `assemble_sequences` to join.
+    """
+    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,8 +1,10 @@
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from millspark.llm.packing import assemble_sequences, cut_pieces
 from tests.llm.corpora import bag, corpus, edited, odd_rows, prose
 
 ITEM = prose(5000, 30)
@@ -52,5 +54,16 @@ def test_each_stage_removes_its_own_cases_from_what_is_left(spark, source, tmp_p
     assert bag(whole_run.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_the_last_stage_keeps_the_tokens_that_sequences_are_made_of(spark, source):
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    packed = corpus_pipeline.pack(spark, docs, source)
+    columns = "doc_id", "piece", "ids"
+    assert bag(packed, *columns) == bag(cut_pieces(docs), *columns)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    for piece in packed.collect():
+        assert sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] == piece.ids
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [], [])).count() == 0
