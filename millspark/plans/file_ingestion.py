@@ -39,7 +39,7 @@ from millspark.sources.files import WorkFolder, scratch_folder, target_or_scratc
 from millspark.sources.lake import FILE_LAYOUT, SignalLake, read_error
 from millspark.sources.plant import Plant
 from millspark.sources.pruning import within_bounds_of
-from millspark.sources.tables import StoredTable
+from millspark.sources.tables import COMPACT, StoredTable
 
 # Two magic numbers and the footer's length: no Parquet file is smaller.
 _SMALLEST_PARQUET_FILE = 12
@@ -159,7 +159,7 @@ class SignalIngestion:
         self._record(files, days)
         with scratch_folder(self.spark) as scratch:
             readings = lake.read_files(paths)
-            parts = scratch.keep(file_parts(readings))
+            parts = scratch.keep(file_parts(readings), **COMPACT)
             outcomes = _outcomes(files, readings, parts, scratch)
             failed = outcomes.where(not_null("error_message"))
             sound_parts = parts.join(failed, "source_file", "left_anti")

@@ -20,10 +20,13 @@ from millspark.signals.readings import BUCKET, EVENT_MINUTE, EVENT_TIME, SERIES
 from millspark.sources.files import WorkFolder
 from millspark.sources.journal import Journal
 from millspark.sources.lake import FILE_LAYOUT
-from millspark.sources.pruning import TouchedMinutes, minute_number
+from millspark.sources.partitions import task_count
+from millspark.sources.pruning import TouchedMinutes, lightly_touched, minute_number
 from millspark.sources.schemas import LONG, NUMBER, TEXT, schema_of
 from millspark.sources.tables import StoredTable
 
+_PARTS_PER_TASK = 400_000
+
 _PART_KEY = ["source_file", *BUCKET]
 _PARTS = StructType(
     [
@@ -52,20 +55,20 @@ def combine_parts(parts: DataFrame) -> DataFrame:
     """The statistics of each bucket that has readings, from every file's part of its last load."""
     decisive = ["load", "record_count"]
     ranked = [*decisive, *(name for name in parts.columns if name not in _PART_KEY + decisive)]
-    buckets = (
-        greatest_per_key(parts.repartition(*BUCKET), _PART_KEY, ranked)
-        .groupBy(*BUCKET)
-        .agg(
-            F.max("max_value").alias("max_value"),
-            F.min("min_value").alias("min_value"),
-            F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("avg_value"),
-            F.sum("record_count").cast("int").alias("record_count"),
-            F.min("first_event_timestamp").alias("first_event_timestamp"),
-            F.max("last_event_timestamp").alias("last_event_timestamp"),
-            F.max("latest_batch_id").alias("latest_batch_id"),
-            F.max("updated_at").alias("updated_at"),
-            F.sum("value_count").alias("value_count"),
-        )
+    return _add_up(greatest_per_key(parts.repartition(*BUCKET), _PART_KEY, ranked))
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    buckets = parts.groupBy(*BUCKET).agg(
+        F.max("max_value").alias("max_value"),
+        F.min("min_value").alias("min_value"),
+        F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("avg_value"),
+        F.sum("record_count").cast("int").alias("record_count"),
+        F.min("first_event_timestamp").alias("first_event_timestamp"),
+        F.max("last_event_timestamp").alias("last_event_timestamp"),
+        F.max("latest_batch_id").alias("latest_batch_id"),
+        F.max("updated_at").alias("updated_at"),
+        F.sum("value_count").alias("value_count"),
     )
     return buckets.where(F.col("record_count") > 0)
 
@@ -96,16 +99,19 @@ class MinuteParts:
             withdrawn = scratch.keep(self._stored_parts_of(reloaded).select(*_PART_KEY).distinct())
             withdrawn = withdrawn.withColumn("record_count", F.lit(0))
             parts = parts.unionByName(withdrawn, allowMissingColumns=True)
-        folders = self.layout.folders(parts)
+        folders = self.layout.counts(parts)
         if not folders:
             return
+        self.parts.recover()
+        self.minutes.recover()
+        known = {folder: count for folder, count in folders.items() if self._is_known(folder)}
         number = self.loads.append(sorted(folders))
         with self.loads.unread_by("minutes"):
             places = parts.select("source_file", self.layout.folder_of().alias("folder"))
             self.folders_of_files.append(places.distinct())
             stamps = {"load": F.lit(number), "minute_no": minute_number(EVENT_MINUTE)}
             self.parts.append(parts.withColumns({**stamps, "updated_at": instant(now)}))
-            self._recombine(folders, parts.select(*BUCKET))
+            self._recombine(folders, known, number, TouchedMinutes.of(parts, EVENT_MINUTE))
 
     def recover(self) -> None:
         """Make the folders of a load that was cut short anew from their parts."""
@@ -119,10 +125,32 @@ class MinuteParts:
         stored = self.parts.read({place.folder for place in places.collect()})
         return stored.join(files, "source_file", "left_semi")
 
-    def _recombine(self, folders: Collection[str], touched: DataFrame) -> None:
-        minutes = TouchedMinutes.of(touched, EVENT_MINUTE).overlap("minute_no", "minute_no")
-        parts = self.parts.read(folders).where(minutes).join(touched, BUCKET, "left_semi")
-        stored = self.minutes.recover().read(folders)
-        self.minutes.rebuild(
-            stored.join(touched, BUCKET, "left_anti").unionByName(combine_parts(parts)), folders
-        )
+    def _is_known(self, folder: str) -> bool:
+        return self.parts.folder.exists(folder) or self.minutes.folder.exists(folder)
+
+    def _recombine(
+        self, folders: dict[str, int], known: dict[str, int], load: int, minutes: TouchedMinutes
+    ) -> None:
+        """Store the buckets of a load, given its part counts in all `folders` and the older."""
+        # In a new folder no part supersedes another, and no stored bucket has to be kept.
+        new = set(folders) - set(known)
+        tasks = task_count(self.parts.spark, sum(map(folders.get, new)), _PARTS_PER_TASK)
+        rows = _add_up(self.parts.read(new).repartitionByRange(tasks, EVENT_MINUTE, *SERIES))
+        light = lightly_touched(known, self.minutes.row_counts(known)) if known else set()
+        for group, is_light in ((light, True), (set(known) - light, False)):
+            if group:
+                rows = rows.unionByName(self._updated(group, load, minutes, is_light))
+        self.minutes.rebuild(rows, folders, gathered=True)
+
+    def _updated(
+        self, folders: Collection[str], load: int, minutes: TouchedMinutes, is_light: bool
+    ) -> DataFrame:
+        """The folders' buckets, gathered. After a light load, the kept ones pass no shuffle."""
+        parts = self.parts.read(folders).where(minutes.overlap("minute_no", "minute_no"))
+        touched = parts.where(F.col("load") == load).select(*BUCKET)
+        touched = F.broadcast(touched) if is_light else touched.hint("shuffle_hash")
+        kept = self.minutes.read(folders).join(touched, BUCKET, "left_anti")
+        recombined = combine_parts(parts.join(touched, BUCKET, "left_semi"))
+        if is_light:
+            return kept.unionByName(self.minutes.gather(recombined))
+        return self.minutes.gather(kept.unionByName(recombined))

@@ -14,6 +14,7 @@ from millspark.plans.minute_parts import MinuteParts
 from millspark.signals.minutes import map_signals
 from millspark.signals.readings import BUCKET, SERIES
 from millspark.sources.files import scratch_folder
+from millspark.sources.pruning import MOST_BROADCAST_ROWS, lightly_touched
 from millspark.sources.schemas import TEXT, TIME, schema_of
 from millspark.sources.tables import StoredTable, no_rows
 
@@ -33,7 +34,7 @@ class SignalFact:
         self.spark = spark
         self.clock = clock
         ingested = MinuteParts(spark, target)
-        self.minutes, self.loads = ingested.minutes, ingested.loads
+        self.minutes, self.parts, self.loads = ingested.minutes, ingested.parts, ingested.loads
         columns = _mapped(no_rows(spark, self.minutes.schema), no_rows(spark, _MAPPING)).schema
         schema = StructType([*columns, *schema_of(updated_at=TIME)])
         self.table = StoredTable(spark, f"{target}/marts/fact_signal", schema, ingested.layout)
@@ -46,29 +47,72 @@ class SignalFact:
         A row that comes out as it was keeps its `updated_at`. Nothing counts as done before the
         key test has passed, so after a failure or a stop the next call repeats the work.
         """
+        first_load = self.loads.read_by("fact")
         with scratch_folder(self.spark) as scratch, self.loads.unread_by("fact") as loads:
             settled = catalog.withColumn("settled", F.lit(True))
             mapping = scratch.keep(settled.select(_MAPPING.names))
             known = self.mapping.recover().read()
             remapped = scratch.keep(differing_rows(known, mapping).select(*SERIES))
             folders, is_remapping = set().union(*loads), not remapped.isEmpty()
+            patchable = set(filter(self.table.folder.exists, folders))
             if is_remapping:
                 require_key(mapping, "signal_catalog", SERIES)
             if is_remapping and self.table.exists():
                 self.mapping.replace(known.unionByName(remapped, allowMissingColumns=True))
                 affected = self.minutes.read().join(remapped, SERIES, "left_semi")
-                folders |= self.table.layout.folders(affected)
+                remapped_folders = self.table.layout.folders(affected)
+                folders, patchable = folders | remapped_folders, patchable - remapped_folders
             if folders:
-                self._rewrite(folders, mapping)
+                self._rewrite(folders, patchable, first_load, mapping)
             if is_remapping:
                 self.mapping.replace(mapping)
 
-    def _rewrite(self, folders: Collection[str], mapping: DataFrame) -> None:
-        fresh = _mapped(self.minutes.read(folders), mapping)
+    def _rewrite(
+        self, folders: set[str], patchable: set[str], first_load: int, mapping: DataFrame
+    ) -> None:
+        """In `patchable` folders, only buckets loaded from `first_load` on can be out of date."""
+        light = set()
+        if patchable:
+            changed = self.table.layout.counts(self._touched(patchable, first_load))
+            light = lightly_touched(changed, self.table.row_counts(patchable))
+        rows = self._derived(folders - light, mapping)
+        if light:
+            rows = rows.unionByName(self._patched(light, first_load, mapping))
+        self.table.rebuild(rows, folders, gathered=True)
+        if light:
+            # A patch builds on the stored rows, some of which an earlier stop may have lost.
+            held, due = self.table.row_counts(light), self.minutes.row_counts(light)
+            if damaged := {folder for folder in light if held.get(folder) != due.get(folder)}:
+                self.table.rebuild(self._derived(damaged, mapping), damaged, gathered=True)
+        require_key(self.table.read(folders), "fact_signal", BUCKET)
+
+    def _touched(self, folders: Collection[str], first_load: int) -> DataFrame:
+        return self.parts.read(folders).where(F.col("load") >= first_load).select(*BUCKET)
+
+    def _derived(self, folders: set[str], mapping: DataFrame) -> DataFrame:
+        """All rows of the folders, gathered. New folders have no stored rows to compare with."""
+        known = set(filter(self.table.folder.exists, folders))
+        new = self.minutes.read(folders - known)
+        is_small = mapping.count() <= MOST_BROADCAST_ROWS
+        mapping = F.broadcast(mapping) if is_small else mapping
+        rows = _mapped(new, mapping).withColumn("updated_at", instant(self.clock()))
+        rows = rows if is_small else self.table.gather(rows)
+        if not known:
+            return rows
+        fresh = _mapped(self.minutes.read(known), mapping)
+        return rows.unionByName(self._stamped(fresh, self.table.read(known)))
+
+    def _patched(self, folders: Collection[str], first_load: int, mapping: DataFrame) -> DataFrame:
+        """All rows of the folders, gathered. Those of untouched buckets pass no shuffle."""
+        touched, stored = F.broadcast(self._touched(folders, first_load)), self.table.read(folders)
+        fresh = _mapped(self.minutes.read(folders).join(touched, BUCKET, "left_semi"), mapping)
+        stamped = self._stamped(fresh, stored.join(touched, BUCKET, "left_semi"))
+        return stored.join(touched, BUCKET, "left_anti").unionByName(stamped)
+
+    def _stamped(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         content = F.struct(*(name for name in fresh.columns if name not in BUCKET))
-        stored = self.table.read(folders).select(*BUCKET, content.alias("stored"), "updated_at")
+        stored = stored.select(*BUCKET, content.alias("stored"), "updated_at")
         same = F.col("stored") == content
         updated_at = F.when(same, F.col("updated_at")).otherwise(instant(self.clock()))
         rows = fresh.join(stored, BUCKET, "left").withColumn("updated_at", updated_at)
-        self.table.rebuild(rows, folders)
-        require_key(self.table.read(folders), "fact_signal", BUCKET)
+        return self.table.gather(rows)

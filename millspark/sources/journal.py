@@ -33,15 +33,22 @@ class Journal:
     def last(self, default: Any = None) -> Any:
         return self._entry(size - 1) if (size := len(self)) else default
 
+    def read_by(self, reader: str) -> int:
+        """How many entries `reader` has acted on."""
+        return self._progress(reader).last(default=0)
+
     @contextmanager
     def unread_by(self, reader: str) -> Iterator[list]:
         """The entries that `reader` has yet to act on. They are read once the block has ended."""
-        progress = Journal(self._folder.spark, f"{self._folder.path}/read_by_{reader}")
+        progress = self._progress(reader)
         start, end = progress.last(default=0), len(self)
         yield [self._entry(number) for number in range(start, end)]
         if end > start:
             progress.append(end)
 
+    def _progress(self, reader: str) -> "Journal":
+        return Journal(self._folder.spark, f"{self._folder.path}/read_by_{reader}")
+
     def _entry(self, number: int) -> Any:
         return json.loads(self._folder.read_marker(str(number)))
 

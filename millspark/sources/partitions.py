@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millspark.functions.columns import as_column
@@ -43,6 +43,11 @@ class Layout(ABC):
         partitions = rows.select(*values).distinct()
         return {row[0] for row in partitions.select(self.stored_folder()).collect()}
 
+    def counts(self, rows: DataFrame) -> dict[str, int]:
+        """How many of `rows` belong in each of their `folders`."""
+        counts = rows.withColumns(self.values()).groupBy(*self.names).count()
+        return dict(counts.select(self.stored_folder(), "count").collect())
+
 
 @dataclass(frozen=True)
 class TimeLayout(Layout):
@@ -95,6 +100,15 @@ class HashLayout(Layout):
         return {**(self.within.values() if self.within else {}), "bucket": bucket}
 
 
+def task_count(spark: SparkSession, n_rows: int, most_rows: int = 1_000_000) -> int:
+    """Enough tasks to give each about `most_rows` at most, and to use all cores if worthwhile.
+
+    Spark sizes tasks by compressed bytes, which readings and buckets outgrow tenfold in memory.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, 20 * n_rows // most_rows)
+    return max(1, cores, -(-n_rows // most_rows))
+
+
 def day_folders(folders: Collection[str]) -> set[str]:
     return {folder.partition("/")[0] for folder in folders}
 

@@ -1,7 +1,9 @@
 """Filters, worked out from a small change, that let the scan of a large table skip most of it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ from millspark.functions.timestamps import HOUR, MINUTE, period_number, period_s
 
 _MOST_RANGES = 32
 
+# Up to this many narrow rows are sent to every executor, to spare a large table a shuffle.
+MOST_BROADCAST_ROWS = 1_000_000
+# A smaller partition is cheap to shuffle, which keeps it in one file.
+_LARGE_PARTITION_ROWS = 5_000
+
 
 def minute_number(time: ColumnOrName) -> Column:
     """Store this beside a time to prune by it: Spark skips no row groups on `timestamp_ntz`."""
@@ -49,6 +56,17 @@ class TouchedMinutes:
         )
 
 
+def lightly_touched(changed: Mapping[str, int], held: Mapping[str, int]) -> set[str]:
+    """The large partitions that keep most rows, as far as their changed keys fit one broadcast.
+
+    Both arguments count rows by folder.
+    """
+    light = [f for f, n in changed.items() if held.get(f, 0) >= max(_LARGE_PARTITION_ROWS, 2 * n)]
+    light.sort(key=changed.get)
+    totals = accumulate(map(changed.get, light))
+    return {f for f, total in zip(light, totals, strict=True) if total <= MOST_BROADCAST_ROWS}
+
+
 def within_bounds_of(keys: DataFrame, column: str) -> Column:
     """True for every value that `keys` has in `column`. It prunes where keys rise with time."""
     key = F.col(column)

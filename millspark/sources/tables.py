@@ -25,6 +25,9 @@ _FILLED = "_FILLED"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
+# Times and measured values shrink more under the fastest Zstandard level than under Snappy.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # Spark starts a job just to list more paths than this.
 _MOST_PATHS = 32
 # Appended files are merged once a partition has this many, of less than this size on average.
@@ -39,7 +42,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class ParquetTable:
-    """A folder of Parquet files with a declared schema, optionally partitioned."""
+    """A folder of Parquet files with a declared schema, optionally partitioned.
+
+    A write shuffles its rows by partition, unless they are `gathered`: each partition's rows lie in
+    a few tasks already. Only the number of files depends on that being true.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None
@@ -76,6 +83,16 @@ class ParquetTable:
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         return self.scan(folders).drop(*(field.name for field in self.partition_fields))
 
+    def row_counts(self, folders: Collection[str]) -> dict[str, int]:
+        """The sizes of those of the given partitions that hold rows. No column is decoded."""
+        counts = self.scan(folders).groupBy(*self.layout.names).count()
+        return dict(counts.select(self.layout.stored_folder(), "count").collect())
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` by partition, to write them along with rows that are gathered already."""
+        placed = self._declared_columns(rows).withColumns(self.layout.values())
+        return self._distribute(placed, self.layout.names).drop(*self.layout.names)
+
     def create(self, rows: DataFrame) -> None:
         """Write the table, which must not exist yet."""
         self._writer(rows).save(self.path)
@@ -109,12 +126,14 @@ class ParquetTable:
         casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
         return rows.selectExpr(*casts)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
         rows = self._declared_columns(rows)
         if not self.layout:
             return rows.write.format("parquet")
-        rows = self._distribute(rows.withColumns(self.layout.values()), self.layout.names)
-        return rows.write.format("parquet").partitionBy(*self.layout.names)
+        rows = rows.withColumns(self.layout.values())
+        if not gathered:
+            rows = self._distribute(rows, self.layout.names)
+        return rows.write.format("parquet").options(**COMPACT).partitionBy(*self.layout.names)
 
     def _distribute(self, rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
         """Rebalancing gives a quiet hour one file and spreads a busy one over many tasks."""
@@ -163,18 +182,23 @@ class StoredTable(ParquetTable):
             staging.keep(self._declared_columns(rows), "rows")
             self._commit(staging, whole=True)
 
-    def rebuild(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+    def rebuild(
+        self, rows: DataFrame, folders: Collection[str] | None = None, gathered: bool = False
+    ) -> None:
         """Make `rows` the content of the given partitions, or of all, writing them only once.
 
         A failure to compute them leaves the table as it was. But nothing is staged, so after a stop
         the caller must be able to derive these partitions again without reading them.
         """
-        if not self.layout or not self.recover().exists():
+        if not self.layout:
             self.replace(rows)
             return
+        if not self.recover().exists():
+            self._first_load(rows, gathered)
+            return
         folders = self.stored_folders() if folders is None else folders
         earlier = {folder: self.data_files(folder) for folder in folders}
-        self._overwrite(rows, whole=False)
+        self._overwrite(rows, whole=False, gathered=gathered)
         self._vacate([f for f, files in earlier.items() if files and self.folder.exists(files[0])])
 
     def append(self, rows: DataFrame, replacing: Column | None = None) -> None:
@@ -255,12 +279,12 @@ class StoredTable(ParquetTable):
     def _folders(self, rows: DataFrame) -> set[str] | None:
         return self.layout.folders(rows) if self.layout else None
 
-    def _first_load(self, rows: DataFrame) -> None:
+    def _first_load(self, rows: DataFrame, gathered: bool = False) -> None:
         """Nothing can be lost yet, so the rows are written once, directly."""
         if not self._changes.exists() and self.folder.names():
             raise FileExistsError(f"{self.path} holds files that are not a table of this library")
         self._changes.create()
-        self._overwrite(rows, whole=True)
+        self._overwrite(rows, whole=True, gathered=gathered)
         self._changes.write_marker(_FILLED)
 
     @contextmanager
@@ -304,9 +328,10 @@ class StoredTable(ParquetTable):
             empty = no_rows(self.spark, self.schema)
             empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _overwrite(self, rows: DataFrame, whole: bool) -> None:
+    def _overwrite(self, rows: DataFrame, whole: bool, gathered: bool = False) -> None:
         mode = "static" if whole else "dynamic"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(self.path)
+        writer = self._writer(rows, gathered).mode("overwrite")
+        writer.option("partitionOverwriteMode", mode).save(self.path)
 
 
 class LoadLog:

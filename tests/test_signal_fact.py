@@ -1,5 +1,7 @@
 """The signal fact follows ingestion and the catalog."""
 
+import re
+
 import pytest
 
 from millspark.operators.checks import DataTestError
@@ -11,6 +13,9 @@ from millspark.streaming.sql import INGESTED_SIGNAL_FACT
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopping_before_writing
 from tests.rows import at, bag, reading, write_file
+from tests.written_plans import recording_writes, written_plans
+
+MANY_PUMPS = [f"pump {n}" for n in range(6_000)]
 
 
 class Flow:
@@ -69,3 +74,30 @@ def test_a_catalog_change_that_is_undone_after_a_stop_leaves_no_trace(flow):
     with stopping_before_writing("fact_signal_mapping", nth=2):
         flow.run(("pump", "kPa"))
     assert flow.run(("pump", "bar"))["pump"].unit == "bar"
+
+
+def test_a_late_reading_in_a_busy_hour_shuffles_none_of_the_other_buckets(spark, tmp_path):
+    flow = Flow(spark.newSession(), tmp_path)
+    flow.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    flow.upload("first", "fan", *MANY_PUMPS)
+    before = flow.run(("fan", "bar"))
+    flow.upload("late", "fan", "valve")
+    with recording_writes():
+        plans = written_plans(flow.spark)
+        after = flow.run(("fan", "bar"))
+    above_kept_rows = [plan.partition("LeftAnti")[0] for plan in plans if "LeftAnti" in plan]
+    of_buckets = [plan for plan in above_kept_rows if re.search(r"Join \[device_id.*$", plan)]
+    assert len(of_buckets) == 2 and not any("Exchange" in plan for plan in of_buckets)
+    assert all(after[name] == before[name] for name in MANY_PUMPS)
+    assert (after["fan"].record_count, after["fan"].unit) == (2, "bar")
+    assert after["fan"].updated_at > before["fan"].updated_at and not after["valve"].is_mapped
+
+
+def test_a_busy_hour_drops_withdrawn_buckets_and_regains_lost_rows(spark, flow):
+    flow.upload("first", *MANY_PUMPS)
+    flow.upload("wrong", "fan")
+    flow.run()
+    fact = SignalFact(spark, flow.target).table
+    fact.replace(fact.read().where("device_id <> 'pump 7'"))
+    flow.upload("wrong", "valve")
+    assert set(flow.run()) == {"valve", *MANY_PUMPS}
