@@ -201,14 +201,16 @@ class StoredTable(ParquetTable):
         self._overwrite(rows, whole=False, gathered=gathered)
         self._vacate([f for f, files in earlier.items() if files and self.folder.exists(files[0])])
 
-    def append(self, rows: DataFrame, replacing: Column | None = None) -> None:
+    def append(
+        self, rows: DataFrame, replacing: Column | None = None, gathered: bool = False
+    ) -> None:
         """Add all of `rows` or none, in new files; partitions of many small files are merged.
 
         Stored rows of the same partitions for which `replacing` is true are given up.
         """
         with self._staging() as staging:
             added = ParquetTable(self.spark, f"{staging.path}/added", self.schema, self.layout)
-            self._writer(rows).save(added.path)
+            self._writer(rows, gathered).save(added.path)
             folders = added.stored_folders()
             stored = self.read(folders if self.layout else None)
             if replacing is None or stored.where(replacing).isEmpty():
@@ -347,10 +349,10 @@ class LoadLog:
         self.table, self._columns = StoredTable(spark, path, stored, layout), schema.names
         self._time = layout.column if layout else None
 
-    def append(self, rows: DataFrame, load: int) -> None:
+    def append(self, rows: DataFrame, load: int, gathered: bool = False) -> None:
         minute = minute_number(self._time) if self._time else F.lit(None)
         numbered = rows.withColumns({"load": F.lit(load), "minute_no": minute})
-        self.table.append(numbered, replacing=F.col("load") == load)
+        self.table.append(numbered, replacing=F.col("load") == load, gathered=gathered)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self._columns)

@@ -6,21 +6,23 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millspark.functions.timestamps import HOUR, with_period
 from millspark.operators.checks import DataTestError
-from millspark.operators.joins import not_matching, null_safe_join
 from millspark.plans.file_ingestion import SignalIngestion
 from millspark.plans.minute_tables import read_statistics
 from millspark.plans.signal_fact import SignalFact
 from millspark.signals.readings import EVENT_TIME, SERIES, is_complete
 from millspark.sources import schemas
-from millspark.sources.files import scratch_folder
+from millspark.sources.files import WorkFolder, scratch_folder
 from millspark.sources.lake import LAKE_LAYOUT, SignalLake
+from millspark.sources.partitions import TimeLayout, task_count
 from millspark.sources.plant import Plant, SchemaError, read_source
-from millspark.sources.tables import LoadLog
+from millspark.sources.pruning import MOST_BROADCAST_ROWS
+from millspark.sources.tables import LoadLog, no_rows
 from millspark.streaming.runtime import (
     UNTIL_CAUGHT_UP,
     Pace,
@@ -34,7 +36,7 @@ from millspark.streaming.runtime import (
 
 log = logging.getLogger(__name__)
 
-_READING = [*SERIES, EVENT_TIME, "value"]
+_INSTANT = [EVENT_TIME, *SERIES]
 
 
 def _follow_lake(
@@ -114,11 +116,29 @@ def incomplete_readings(spark: SparkSession, target: str) -> LoadLog:
     return LoadLog(spark, f"{target}/quarantine/incomplete_readings", schemas.SIGNALS)
 
 
-def _first_copies(readings: DataFrame) -> DataFrame:
-    # The value is taken from a copy because, as a grouping key, -0.0 would come out as 0.0.
-    copies = readings.groupBy(*SERIES, EVENT_TIME, F.col("value").alias("compared"))
-    first = copies.agg(F.min("value").alias("value"), F.min("batch_id").alias("batch_id"))
-    return first.drop("compared")
+def _nearby(cleaned: LoadLog, readings: DataFrame, scratch: WorkFolder) -> DataFrame:
+    """The cleaned readings that share a device and minute with one of `readings`, or more."""
+    keys = ["device_id", "hour_start"]
+    hours = with_period(readings, "hour_start", EVENT_TIME, HOUR).groupBy(*keys)
+    spans = scratch.keep(hours.agg(F.array(F.min(EVENT_TIME), F.max(EVENT_TIME)).alias("ends")))
+    nearby = cleaned.around(spans.select(F.explode("ends").alias(EVENT_TIME)))
+    folder = TimeLayout("hour_start", hourly=True).folder_of()
+    senders = spans.where(folder.isin(sorted(cleaned.table.stored_folders()))).select(*keys)
+    if senders.count() > MOST_BROADCAST_ROWS:
+        return nearby
+    nearby = with_period(nearby, "hour_start", EVENT_TIME, HOUR)
+    return nearby.join(F.broadcast(senders), keys, "left_semi")
+
+
+def _unseen(readings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The first copy of each reading that `earlier` lacks, in one shuffle by ranges of time."""
+    seen = earlier.select(*readings.columns, F.lit(True).alias("seen"))
+    both = readings.withColumn("seen", F.lit(False)).unionByName(seen)
+    order = F.desc("seen"), F.asc_nulls_last("batch_id")
+    copies = Window.partitionBy(*_INSTANT, "value").orderBy(*order)
+    ranged = both.repartitionByRange(task_count(both.sparkSession, both.count()), *_INSTANT)
+    numbered = ranged.withColumn("copy", F.row_number().over(copies))
+    return numbered.where((F.col("copy") == 1) & ~F.col("seen")).select(*readings.columns)
 
 
 def start_reading_deduplication(
@@ -133,15 +153,11 @@ def start_reading_deduplication(
 
     def apply(readings: DataFrame, number: int) -> None:
         quarantine.append(readings.where(~is_complete()), number)
+        earlier = no_rows(spark, schemas.SIGNALS)
         with scratch_folder(spark) as scratch:
-            unseen = _first_copies(readings.where(is_complete()))
-            if cleaned.table.exists():
-                unseen = scratch.keep(unseen)
-                earlier = cleaned.around(unseen).where(F.col("load") != number)
-                # Filtering the hours by the far smaller micro-batch first spares them a shuffle.
-                originals = null_safe_join(earlier, unseen.select(*_READING), _READING, "left_semi")
-                unseen = not_matching(unseen, originals, _READING)
-            cleaned.append(unseen, number)
+            if cleaned.table.recover().exists():
+                earlier = _nearby(cleaned, readings, scratch).where(F.col("load") != number)
+            cleaned.append(_unseen(readings.where(is_complete()), earlier), number, gathered=True)
 
     stream = file_stream(spark, signals, schemas.SIGNALS, pace)
     return start_stream(stream, apply, f"{target}/checkpoints/cleaned_signals", pace)

@@ -14,6 +14,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopping_before_writing
 from tests.rows import EPOCH, at, bag, frame, reading, write_file, write_plant
 from tests.small_mill import coil, tracked
+from tests.written_plans import recording_writes, written_plans
 
 
 class Inbox:
@@ -72,6 +73,24 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, inbox, target):
     assert bag(signal_intake.incomplete_readings(spark, target).read()) == {incomplete: 2}
 
 
+def test_copies_are_found_in_one_shuffle_whatever_their_value(spark, inbox, target):
+    session, values = spark.newSession(), (None, float("nan"), -0.0, 1.0)
+    inbox.land(*(reading(at("10:00"), value) for value in values))
+    signal_intake.start_reading_deduplication(session, inbox.path, target).awaitTermination()
+    resent = [reading(at("10:00"), value, batch=2) for value in (*values, 0.0, 2.0, 2.0)]
+    others = [reading(at("10:00") + timedelta(seconds=n), 1, device="fan") for n in range(60_000)]
+    inbox.land(*resent, *others, *others)
+    with recording_writes():
+        plans = written_plans(session)
+        signal_intake.start_reading_deduplication(session, inbox.path, target).awaitTermination()
+    shuffles = [line for plan in plans for line in plan.splitlines() if "- Exchange" in line]
+    assert sum("hour_start" not in shuffle for shuffle in shuffles) == 1
+    cleaned = signal_intake.cleaned_lake(spark, target).read()
+    kept = cleaned.where("device_id = 'pump'").selectExpr("string(value)", "batch_id")
+    assert bag(kept) == bag([(None, 1), ("NaN", 1), ("-0.0", 1), ("1.0", 1), ("2.0", 2)])
+    assert cleaned.where("device_id = 'fan'").count() == len(others)
+
+
 def test_a_replayed_micro_batch_is_not_added_to_windows_twice(spark, inbox, target):
     for row in (reading(at("10:05"), 1), reading(at("10:04:59"), 3)):
         inbox.land(row)
