@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millspark.functions.cleaning import finite, is_finite
 from millspark.functions.columns import not_null
 from millspark.functions.timestamps import MINUTE, ceil_time, instant, with_period
-from millspark.operators.joins import lookup
+from millspark.operators.joins import hash_lookup, lookup
 from millspark.operators.keyed import greatest_per_key
 
 EVENT_TIME = "event_timestamp"
@@ -54,7 +54,7 @@ def series_points(signals: DataFrame, period: str) -> DataFrame:
 def with_arrival(rows: DataFrame, lake_files: DataFrame, how: str = "inner") -> DataFrame:
     """Add `arrived_at`: when the first file of each row's `batch_id` reached the lake."""
     arrivals = lake_files.groupBy("batch_id").agg(F.min("file_modified_at").alias("arrived_at"))
-    return lookup(rows, arrivals, ["batch_id"], how)
+    return hash_lookup(rows, arrivals, ["batch_id"], how)
 
 
 def of_batches(signals: DataFrame, batches: DataFrame) -> DataFrame:

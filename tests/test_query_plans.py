@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from millspark.audits.ingestion import device_clock_faults
 from millspark.operators.joins import lookup
 from millspark.plans.file_ingestion import run_ingest_pending_files
 from millspark.plans.minute_tables import run_refresh_minutes_by_batch
@@ -132,3 +133,22 @@ def test_incremental_jobs_push_the_range_of_their_change_into_the_scan(
     plans = plans_of(job, spark, tiny_plant)
     for column in columns:
         assert re.search(rf"PushedFilters: \[[^\]]*GreaterThanOrEqual\({column},", plans)
+
+
+def uploads(session, batches):
+    """Two readings and a file for each batch. The readings are dated an hour after the files."""
+    signals = session.range(2 * batches).selectExpr(
+        "'pump' device_id",
+        "'pressure' signal_id",
+        "timestamp_ntz '2024-01-01 11:00:00' event_timestamp",
+        "id div 2 batch_id",
+    )
+    arrival = "timestamp_ntz '2024-01-01 10:00:00' file_modified_at"
+    return signals, session.range(batches).selectExpr("id batch_id", arrival)
+
+
+@pytest.mark.parametrize("batches", [10, 150_000])
+def test_readings_meet_their_arrival_without_being_sorted(without_broadcasts, batches):
+    faults = device_clock_faults(*uploads(without_broadcasts, batches))
+    assert "Sort" not in final_plan(faults)
+    assert [(row.fault, row.reading_count) for row in faults.collect()] == [("ahead", 2 * batches)]
