@@ -17,7 +17,6 @@ from millspark.sources.lake import (
     FILE_LAYOUT,
     LAKE_LAYOUT,
     SignalLake,
-    file_columns,
     folder_of_file,
     folders_of_files,
     read_signals,
@@ -55,11 +54,22 @@ class _CompactedLake(StoredTable):
         return rows.repartition(*partition_columns, F.pmod(spread, F.coalesce(files, F.lit(1))))
 
 
+def _keyed_files(files: DataFrame) -> DataFrame:
+    """Add `file_key`, a 64-bit hash that stands for a file's description while rows are counted."""
+    return files.select(*_UPLOAD, F.xxhash64(*_UPLOAD).alias("file_key"))
+
+
+def _keyed_rows(scan: DataFrame) -> DataFrame:
+    """Add the `file_key` of each row's file. A zoned time hashes as its plant time does."""
+    described = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    return scan.withColumn("file_key", F.xxhash64(*described))
+
+
 def _files(table: ParquetTable) -> DataFrame:
-    """Each file that has rows, with its partition and its `row_count`, read from the footers."""
-    described = table.scan().withColumns(file_columns())
-    files = described.groupBy("dt", "hour", *_UPLOAD).agg(F.count("*").alias("row_count"))
-    return files.withColumn("folder", folder_of_file())
+    """Each file that has rows, with its `folder` and its `row_count`, read from the footers."""
+    counts = _keyed_rows(table.scan()).groupBy("file_key").agg(F.count("*").alias("row_count"))
+    files = _keyed_files(SignalLake(table.spark, table.path).list_files()).join(counts, "file_key")
+    return files.drop("file_key").withColumn("folder", folder_of_file())
 
 
 def _count_by_hour(readings: DataFrame, *keys: str) -> DataFrame:
@@ -103,12 +113,12 @@ class LakeCompaction:
         self.ledger.recover()
         self.compacted.recover()
         with scratch_folder(self.spark) as scratch:
-            new = scratch.keep(
-                self.uploads.list_files().join(self._taken_in(), _UPLOAD, "left_anti")
-            )
-            found = self.uploads.scan(folders_of_files(new)).withColumns(file_columns())
-            readings = found.join(new, _UPLOAD, "left_semi")
-            parts = scratch.keep(_count_by_hour(readings, *_UPLOAD))
+            pending = self.uploads.list_files().join(self._taken_in(), _UPLOAD, "left_anti")
+            new = scratch.keep(_keyed_files(pending))
+            found = _keyed_rows(self.uploads.scan(folders_of_files(new)))
+            readings = found.join(new, "file_key", "left_semi")
+            counts = _count_by_hour(readings, "file_key")
+            parts = scratch.keep(new.join(counts, "file_key").drop("file_key"))
             hours = scratch.keep(self._plan_hours(parts, file_bytes))
             self.compacted.file_counts = {hour.folder: hour.files for hour in hours.collect()}
             if not self.compacted.file_counts:
@@ -157,7 +167,7 @@ class LakeCompaction:
         held = matching(_files(self.compacted), parts, ["folder"])
         files = F.least(F.ceil(F.sum("file_size") / file_bytes), F.count("*"))
         return (
-            gained.unionByName(held.drop("dt", "hour"))
+            gained.unionByName(held)
             .groupBy("folder")
             .agg(F.sum("row_count").alias("expected_rows"), files.alias("files"))
         )

@@ -1,6 +1,7 @@
 """Reading, loading and compacting a lake of real files."""
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ from millspark.streaming.runtime import Pace
 from millspark.streaming.signal_intake import start_signal_ingestion
 from tests.faults import stopping_at, stopping_before_writing
 from tests.rows import at, bag, frame, reading, write_file, write_plant
+from tests.written_plans import recording_writes, written_plans
 
 UPLOADS = {
     "hour=10/good": [reading(at("10:00:01"), 1, batch=1), reading(None, 1, batch=1)],
@@ -312,3 +314,15 @@ def test_a_large_hour_is_compacted_into_several_files(spark, lake, target):
     compaction.compact(file_bytes=sum(sizes) // 4 + 1)
     assert 1 < compaction.report().first().files_after <= 4
     assert bag(compaction.compacted.read()) == bag(readings)
+
+
+def test_compaction_neither_groups_nor_matches_readings_by_their_path(spark, lake, target):
+    readings = [reading(at("10:00"), value) for value in range(3)]
+    for number, row in enumerate(readings):
+        upload(lake, f"hour=10/{number}", [row])
+    compaction = LakeCompaction(spark.newSession(), lake, target)
+    with recording_writes():
+        plans = written_plans(compaction.spark)
+        compaction.compact()
+    assert not re.search(r"\[source_file.*(partial_count|LeftSemi)", "\n".join(plans))
+    assert bag(compaction.compacted.read()) == bag(readings)
