@@ -1,7 +1,7 @@
 """One-minute buckets of readings, and what is derived from them.
 
-Every aggregate here combines partially before the shuffle, so a flooding device costs one row per
-bucket and task.
+Except for corrections, every aggregate here combines partially before the shuffle, so a flooding
+device costs one row per bucket and task.
 """
 
 from collections.abc import Collection
@@ -21,10 +21,10 @@ from millspark.signals.readings import (
     SERIES,
     finite_readings,
     in_minutes,
-    is_complete,
     of_batches,
 )
 from millspark.sources.files import materialize
+from millspark.sources.partitions import task_count
 from millspark.sources.plant import Plant
 from millspark.sources.pruning import within_bounds_of
 
@@ -108,9 +108,11 @@ def corrected_minutes(signals: DataFrame, updated_at: datetime) -> DataFrame:
     The reading of the latest batch wins, even if it withdraws the value. Returns the survivors'
     `minute_statistics` with `count_before`, `min_before` and `max_before` of all readings.
     """
+    # Few instants repeat, so combining first would save nothing; one shuffle serves both steps.
     instants = (
-        signals.where(is_complete())
-        .groupBy(*SERIES, EVENT_TIME)
+        in_minutes(signals)
+        .repartition(task_count(signals.sparkSession, signals.count()), *BUCKET)
+        .groupBy(EVENT_TIME, *BUCKET)
         .agg(
             F.max(F.struct("batch_id", "value")).alias("survivor"),
             F.count("*").alias("copies"),
@@ -119,15 +121,11 @@ def corrected_minutes(signals: DataFrame, updated_at: datetime) -> DataFrame:
         )
         .select("*", "survivor.*")
     )
-    buckets = (
-        in_minutes(instants)
-        .groupBy(*BUCKET)
-        .agg(
-            *_statistics(updated_at),
-            F.sum("copies").alias("count_before"),
-            F.min("lowest").alias("min_before"),
-            F.max("highest").alias("max_before"),
-        )
+    buckets = instants.groupBy(*BUCKET).agg(
+        *_statistics(updated_at),
+        F.sum("copies").alias("count_before"),
+        F.min("lowest").alias("min_before"),
+        F.max("highest").alias("max_before"),
     )
     return buckets.where(F.col("count_before") > F.col("record_count"))
 

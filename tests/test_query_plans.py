@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from millspark import defaults
 from millspark.audits.ingestion import device_clock_faults
 from millspark.operators.joins import lookup
 from millspark.plans.file_ingestion import run_ingest_pending_files
@@ -17,7 +18,12 @@ from millspark.signals.anomalies import (
     run_stuck_sensors,
 )
 from millspark.signals.coil_conditions import run_coil_signal_features
-from millspark.signals.minutes import affected_buckets, affected_keys, minute_extremes
+from millspark.signals.minutes import (
+    affected_buckets,
+    affected_keys,
+    corrected_minutes,
+    minute_extremes,
+)
 from millspark.signals.resampling import run_signal_shift_summary
 from millspark.sources.files import materialize
 from millspark.sources.plant import Plant
@@ -152,3 +158,8 @@ def test_readings_meet_their_arrival_without_being_sorted(without_broadcasts, ba
     faults = device_clock_faults(*uploads(without_broadcasts, batches))
     assert "Sort" not in final_plan(faults)
     assert [(row.fault, row.reading_count) for row in faults.collect()] == [("ahead", 2 * batches)]
+
+
+def test_corrections_shuffle_the_readings_once(spark, sample_plant):
+    corrected = corrected_minutes(Plant(spark, sample_plant).signals, defaults.RUN_TIME)
+    assert final_plan(corrected).count("- Exchange") == 1
