@@ -13,6 +13,8 @@ from millspark.functions.columns import as_column
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 UNDATED = f"dt={_NULL_FOLDER}"
 
+_HOURS = " ".join(f"{hour:02}" for hour in range(24))
+
 
 class Layout(ABC):
     @property
@@ -27,7 +29,7 @@ class Layout(ABC):
 
     @abstractmethod
     def values(self) -> dict[str, Column]:
-        """The partition columns, as the text that names their folders."""
+        """The partition columns, whose values, cast to text, name the folders."""
 
     def folder_of(self) -> Column:
         """The relative path of the folder in which a row belongs."""
@@ -70,7 +72,9 @@ class TimeLayout(Layout):
 
     def values(self) -> dict[str, Column]:
         time = self.time_of(self.column)
-        values = {"dt": time.cast("date").cast("string"), "hour": F.lpad(F.hour(time), 2, "0")}
+        # Nothing is formatted row by row: the writer spells out a date once for each folder.
+        hours = F.split(F.lit(_HOURS), " ")
+        values = {"dt": time.cast("date"), "hour": F.get(hours, F.hour(time))}
         return {name: values[name] for name in self.names}
 
     def bucketed(self, key: str, buckets: int) -> Layout:
@@ -115,7 +119,7 @@ def day_folders(folders: Collection[str]) -> set[str]:
 
 def _folder(values: dict[str, Column]) -> Column:
     steps = (
-        F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(_NULL_FOLDER)))
+        F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
         for name, value in values.items()
     )
     return F.concat_ws("/", *steps)

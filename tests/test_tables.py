@@ -36,6 +36,14 @@ def test_a_table_that_was_never_written_is_empty(spark, target):
     assert StoredTable(spark, target, SCHEMA, BY_HOUR).read().collect() == []
 
 
+def test_folders_are_named_without_formatting_each_row(spark, table):
+    rows = table.read()
+    assert dict(rows.withColumns(BY_HOUR.values()).dtypes)["dt"] == "date"
+    undated = "dt=__HIVE_DEFAULT_PARTITION__/hour=__HIVE_DEFAULT_PARTITION__"
+    expected = {"dt=2024-01-01/hour=09", "dt=2024-01-01/hour=10", undated}
+    assert BY_HOUR.folders(rows) == table.stored_folders() == expected
+
+
 def test_upsert_keeps_other_rows_and_leaves_other_partitions_alone(spark, table):
     untouched = data_files(f"{table.path}/dt=2024-01-01/hour=10")
     updates = [("a", at("09:10"), None), ("e", at("11:00"), 5)]
