@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millspark.functions.columns import not_null
-from millspark.functions.timestamps import MINUTE, floor_time, instant
+from millspark.functions.timestamps import MINUTE, instant, with_period
 from millspark.operators.keyed import greatest_per_key
 from millspark.plans.minute_tables import MINUTE_STATISTICS, statistics_table
 from millspark.signals.readings import BUCKET, EVENT_MINUTE, EVENT_TIME, SERIES
@@ -38,8 +38,11 @@ _PARTS = StructType(
 
 def file_parts(readings: DataFrame) -> DataFrame:
     """The totals per `source_file` and bucket. Incomplete readings are in parts with a null key."""
-    minute = floor_time(EVENT_TIME, MINUTE).alias(EVENT_MINUTE)
-    return readings.groupBy("source_file", *SERIES, minute).agg(
+    # A tumbling window drops rows without a time, so those pass through it with a stand-in.
+    timed = readings.withColumn("time", F.coalesce(EVENT_TIME, instant(datetime(1970, 1, 1))))
+    minute = F.when(F.col(EVENT_TIME).isNotNull(), F.col("minute")).alias(EVENT_MINUTE)
+    floored = with_period(timed, "minute", "time", MINUTE)
+    return floored.groupBy("source_file", *SERIES, minute).agg(
         F.max("value").alias("max_value"),
         F.min("value").alias("min_value"),
         F.sum("value").alias("value_sum"),
@@ -99,7 +102,8 @@ class MinuteParts:
             withdrawn = scratch.keep(self._stored_parts_of(reloaded).select(*_PART_KEY).distinct())
             withdrawn = withdrawn.withColumn("record_count", F.lit(0))
             parts = parts.unionByName(withdrawn, allowMissingColumns=True)
-        folders = self.layout.counts(parts)
+        places = scratch.keep(self._places(parts))
+        folders = dict(places.groupBy("folder").sum("part_count").collect())
         if not folders:
             return
         self.parts.recover()
@@ -107,11 +111,11 @@ class MinuteParts:
         known = {folder: count for folder, count in folders.items() if self._is_known(folder)}
         number = self.loads.append(sorted(folders))
         with self.loads.unread_by("minutes"):
-            places = parts.select("source_file", self.layout.folder_of().alias("folder"))
-            self.folders_of_files.append(places.distinct())
+            self.folders_of_files.append(places)
             stamps = {"load": F.lit(number), "minute_no": minute_number(EVENT_MINUTE)}
             self.parts.append(parts.withColumns({**stamps, "updated_at": instant(now)}))
-            self._recombine(folders, known, number, TouchedMinutes.of(parts, EVENT_MINUTE))
+            ends = places.select(F.explode("ends").alias(EVENT_MINUTE))
+            self._recombine(folders, known, number, TouchedMinutes.of(ends, EVENT_MINUTE))
 
     def recover(self) -> None:
         """Make the folders of a load that was cut short anew from their parts."""
@@ -119,6 +123,15 @@ class MinuteParts:
             if folders := set().union(*unfinished):
                 self.minutes.rebuild(combine_parts(self.parts.recover().read(folders)), folders)
 
+    def _places(self, parts: DataFrame) -> DataFrame:
+        """Per file and `folder`, the `part_count`, and the first and last minute as `ends`."""
+        placed = parts.withColumns(self.layout.values())
+        places = placed.groupBy("source_file", *self.layout.names).agg(
+            F.count("*").alias("part_count"),
+            F.array(F.min(EVENT_MINUTE), F.max(EVENT_MINUTE)).alias("ends"),
+        )
+        return places.withColumn("folder", self.layout.stored_folder()).drop(*self.layout.names)
+
     def _stored_parts_of(self, files: DataFrame) -> DataFrame:
         places = self.folders_of_files.recover().read(FILE_LAYOUT.folders(files))
         places = places.join(files, "source_file", "left_semi").select("folder").distinct()

@@ -2,6 +2,7 @@
 
 import os
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from millspark.sources.schemas import SIGNALS
 from millspark.streaming.runtime import Pace
 from millspark.streaming.signal_intake import start_signal_ingestion
 from tests.faults import stopping_at, stopping_before_writing
-from tests.rows import at, bag, frame, reading, write_file, write_plant
+from tests.rows import EPOCH, at, bag, frame, reading, write_file, write_plant
 from tests.written_plans import recording_writes, written_plans
 
 UPLOADS = {
@@ -326,3 +327,21 @@ def test_compaction_neither_groups_nor_matches_readings_by_their_path(spark, lak
         compaction.compact()
     assert not re.search(r"\[source_file.*(partial_count|LeftSemi)", "\n".join(plans))
     assert bag(compaction.compacted.read()) == bag(readings)
+
+
+def plan_of_the_parts(spark, lake, target, readings):
+    """Load a file, check the outcome, and return the plan that added up its readings."""
+    upload(lake, "hour=10/only", readings)
+    ingestion = SignalIngestion(spark.newSession(), target)
+    with recording_writes():
+        plans = written_plans(ingestion.spark)
+        ingestion.load_lake(SignalLake(ingestion.spark, lake))
+    assert_minutes_hold(ingestion, readings)
+    assert outcomes(ingestion, "row_count") == {"only": (len(readings),)}
+    return next(plan for plan in plans if "partial_sum(value#" in plan)
+
+
+def test_readings_find_their_minute_without_interval_arithmetic(spark, lake, target):
+    times = (None, EPOCH, EPOCH - timedelta(microseconds=1), at("10:00:59"))
+    readings = [reading(time, 1) for time in times]
+    assert "INTERVAL" not in plan_of_the_parts(spark, lake, target, readings)
