@@ -158,15 +158,20 @@ class SignalIngestion:
         files = begin_files(files, self.clock())
         self._record(files, days)
         with scratch_folder(self.spark) as scratch:
-            readings = lake.read_files(paths)
+            readings = _with_file_key(lake.read_files(paths))
             parts = scratch.keep(file_parts(readings), **COMPACT)
-            outcomes = _outcomes(files, readings, parts, scratch)
-            failed = outcomes.where(not_null("error_message"))
-            sound_parts = parts.join(failed, "source_file", "left_anti")
+            outcomes = _outcomes(_with_file_key(files), readings, parts, scratch)
+            sound = outcomes.where(F.isnull("error_message")).select("file_key", "source_file")
+            sound_parts = parts.join(F.broadcast(sound), "file_key").drop("file_key")
             self.parts.load(sound_parts, reloaded, self.clock(), scratch)
             self._record(finish_files(outcomes, self.clock()), days)
 
 
+def _with_file_key(rows: DataFrame) -> DataFrame:
+    """Within one load a 64-bit hash stands for the path, which is far longer than a reading."""
+    return rows.withColumn("file_key", F.xxhash64("source_file"))
+
+
 def _outcomes(
     files: DataFrame, readings: DataFrame, parts: DataFrame, scratch: WorkFolder
 ) -> DataFrame:
@@ -175,14 +180,14 @@ def _outcomes(
     A file is sound if it yields rows, and as many as its footer announces.
     """
     # A bare count is answered from the footers, so this decodes no file again.
-    announced = readings.groupBy("source_file").count()
-    decoded = parts.groupBy("source_file").agg(
+    announced = readings.groupBy("file_key").count()
+    decoded = parts.groupBy("file_key").agg(
         F.sum("record_count").alias("row_count"), F.max("latest_batch_id").alias("batch_id")
     )
     counted = scratch.keep(
         files.drop("row_count", "batch_id")
-        .join(decoded, "source_file", "left")
-        .join(announced, "source_file", "left")
+        .join(decoded, "file_key", "left")
+        .join(announced, "file_key", "left")
     )
     is_sound = is_true(F.col("row_count") == F.col("count"))
     suspects = counted.where(~is_sound)

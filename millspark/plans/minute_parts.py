@@ -37,12 +37,12 @@ _PARTS = StructType(
 
 
 def file_parts(readings: DataFrame) -> DataFrame:
-    """The totals per `source_file` and bucket. Incomplete readings are in parts with a null key."""
+    """The totals per `file_key` and bucket. Incomplete readings are in parts with a null key."""
     # A tumbling window drops rows without a time, so those pass through it with a stand-in.
     timed = readings.withColumn("time", F.coalesce(EVENT_TIME, instant(datetime(1970, 1, 1))))
     minute = F.when(F.col(EVENT_TIME).isNotNull(), F.col("minute")).alias(EVENT_MINUTE)
     floored = with_period(timed, "minute", "time", MINUTE)
-    return floored.groupBy("source_file", *SERIES, minute).agg(
+    return floored.groupBy("file_key", *SERIES, minute).agg(
         F.max("value").alias("max_value"),
         F.min("value").alias("min_value"),
         F.sum("value").alias("value_sum"),

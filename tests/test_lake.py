@@ -345,3 +345,8 @@ def test_readings_find_their_minute_without_interval_arithmetic(spark, lake, tar
     times = (None, EPOCH, EPOCH - timedelta(microseconds=1), at("10:00:59"))
     readings = [reading(time, 1) for time in times]
     assert "INTERVAL" not in plan_of_the_parts(spark, lake, target, readings)
+
+
+def test_readings_are_not_grouped_by_their_path(spark, lake, target):
+    plan = plan_of_the_parts(spark, lake, target, UPLOADS["hour=10/good"])
+    assert "keys=[source_file" not in plan
