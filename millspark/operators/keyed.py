@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millspark.operators.joins import not_matching
@@ -25,6 +25,14 @@ def upsert(
     return not_matching(target, mentioned_keys(keys, updates, delete), keys).unionByName(updates)
 
 
+def upsert_in_ranges(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`upsert` in one shuffle, which leaves each task with one range of the `keys`."""
+    both = target.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)))
+    newest = F.max("_new").over(Window.partitionBy(*keys))
+    ranged = both.repartitionByRange(*keys).withColumn("_newest", newest)
+    return ranged.where(F.col("_new") == F.col("_newest")).select(*target.columns)
+
+
 def mentioned_keys(keys: Sequence[str], updates: DataFrame, delete: DataFrame | None) -> DataFrame:
     mentioned = updates.select(*keys)
     return mentioned if delete is None else mentioned.unionByName(delete.select(*keys))

@@ -207,7 +207,7 @@ def run_repair_minutes(
     plant, now = Plant(spark, source), utc_now()
     table = statistics_table(spark, target_or_scratch(spark, target))
     if not table.exists():
-        arrived = with_arrival(in_minutes(plant.signals), plant.lake_files)
+        arrived = in_minutes(with_arrival(plant.signals, plant.lake_files))
         in_time = arrived.where(age_when_first_seen() <= minutes * MINUTE)
         table.replace(minute_statistics(in_time, now))
     return repair_minutes(table, plant.signals, now)

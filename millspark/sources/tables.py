@@ -15,11 +15,11 @@ from pyspark.sql.types import StructField, StructType
 
 from millspark.functions.timestamps import HOUR
 from millspark.operators.joins import matching
-from millspark.operators.keyed import mentioned_keys, upsert
+from millspark.operators.keyed import mentioned_keys, upsert, upsert_in_ranges
 from millspark.sources.files import Folder, WorkFolder
 from millspark.sources.partitions import Layout, TimeLayout, day_folders
 from millspark.sources.pruning import TouchedMinutes, minute_number
-from millspark.sources.schemas import LONG, TEXT, schema_of
+from millspark.sources.schemas import LONG, TEXT, TIME, schema_of
 
 _FILLED = "_FILLED"
 _STAGED = "_STAGED"
@@ -271,9 +271,20 @@ class StoredTable(ParquetTable):
                 vacated = self._folders(delete) - folders
 
             before = self.read(folders | vacated if self.layout else None)
+            if delete is None and self._is_timed(keys):
+                by_time = sorted(keys, key=lambda key: key != self.layout.column)
+                staging.keep(upsert_in_ranges(before, rows, by_time), "rows")
+                self._commit(staging, whole=False, gathered=True)
+                return
             staging.keep(upsert(before, rows, keys, delete), "rows")
             self._commit(staging, whole=self.layout is None, vacated=vacated)
 
+    def _is_timed(self, keys: Sequence[str]) -> bool:
+        """Whether the partitions are periods of one of the keys."""
+        if not isinstance(self.layout, TimeLayout) or self.layout.column not in keys:
+            return False
+        return self.schema[self.layout.column].dataType == TIME
+
     def _is_crowded(self, folder: str) -> bool:
         n_files, n_bytes = self.folder.usage(folder)
         return n_files > _MOST_SMALL_FILES and n_bytes < n_files * _SMALL_FILE_BYTES
@@ -301,21 +312,31 @@ class StoredTable(ParquetTable):
                 staging.remove()
 
     def _commit(
-        self, staging: WorkFolder, whole: bool, vacated: Collection[str] = (), added: bool = False
+        self,
+        staging: WorkFolder,
+        whole: bool,
+        vacated: Collection[str] = (),
+        added: bool = False,
+        gathered: bool = False,
     ) -> None:
-        scope = {"whole": whole, "vacated": sorted(vacated), "added": added}
+        scope = {"whole": whole, "vacated": sorted(vacated), "added": added, "gathered": gathered}
         staging.write_marker(_STAGED, json.dumps(scope))
         self._publish(staging.path, **scope)
         staging.remove_marker(_STAGED)
 
     def _publish(
-        self, staging: str, whole: bool, vacated: Collection[str], added: bool = False
+        self,
+        staging: str,
+        whole: bool,
+        vacated: Collection[str],
+        added: bool = False,
+        gathered: bool = False,
     ) -> None:
         if added:
             self._move_in(ParquetTable(self.spark, f"{staging}/added", self.schema, self.layout))
             return
         rows = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
-        self._overwrite(rows, whole)
+        self._overwrite(rows, whole, gathered)
         if vacated:
             self._vacate(set(vacated) - self.layout.folders(rows))
 

@@ -15,6 +15,7 @@ from millspark.sources.schemas import INT, TEXT, TIME, schema_of
 from millspark.sources.tables import LoadLog, StoredTable
 from tests.faults import stopping_at, stopping_before_writing
 from tests.rows import at, bag, frame, write_file
+from tests.written_plans import recording_writes, written_plans
 
 SCHEMA = schema_of(key=TEXT, time=TIME, size=INT)
 BY_HOUR = TimeLayout("time", hourly=True)
@@ -53,6 +54,18 @@ def test_upsert_keeps_other_rows_and_leaves_other_partitions_alone(spark, table)
     assert not data_files(f"{table.path}.changes")
 
 
+def test_an_upsert_by_time_shuffles_the_stored_rows_once(spark, table):
+    session, updates = spark.newSession(), [("a", at("09:10"), 7), ("d", None, 8), ("d", None, 9)]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table.append(frame(spark, SCHEMA, ROWS[:2]))
+    with recording_writes():
+        plans = written_plans(session)
+        reopened = StoredTable(session, table.path, SCHEMA, BY_HOUR)
+        reopened.upsert(frame(session, SCHEMA, updates), ["key", "time"])
+    assert "".join(plans).count("- Exchange") == 1
+    assert bag(table.read()) == bag([*updates, ROWS[1], ROWS[1], ROWS[2]])
+
+
 def test_rows_move_between_partitions_and_can_leave_them_empty(spark, table):
     moved = [("c", at("09:30"), 3), ("d", at("12:00", day=2), 4)]
     table.upsert(frame(spark, SCHEMA, moved), ["key"], delete=frame(spark, "key string", [("a",)]))
