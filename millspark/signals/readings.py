@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millspark.functions.cleaning import finite, is_finite
 from millspark.functions.columns import not_null
 from millspark.functions.timestamps import MINUTE, ceil_time, instant, with_period
-from millspark.operators.joins import hash_lookup, lookup
+from millspark.operators.joins import hash_lookup
 from millspark.operators.keyed import greatest_per_key
 
 EVENT_TIME = "event_timestamp"
@@ -59,7 +59,7 @@ def with_arrival(rows: DataFrame, lake_files: DataFrame, how: str = "inner") ->
 
 def of_batches(signals: DataFrame, batches: DataFrame) -> DataFrame:
     """The readings whose `batch_id` occurs in `batches`."""
-    return lookup(signals, batches.select("batch_id").distinct(), ["batch_id"], "left_semi")
+    return hash_lookup(signals, batches.select("batch_id").distinct(), ["batch_id"], "left_semi")
 
 
 def arrived_by(signals: DataFrame, lake_files: DataFrame, moment: datetime) -> DataFrame:

@@ -24,12 +24,14 @@ from millspark.signals.minutes import (
     corrected_minutes,
     minute_extremes,
 )
+from millspark.signals.readings import arrived_by
 from millspark.signals.resampling import run_signal_shift_summary
 from millspark.sources.files import materialize
 from millspark.sources.plant import Plant
 from millspark.streaming import live_coils, live_sensors, signal_intake
 from millspark.warehouse.models import CoilModels
 from millspark.warehouse.records import latest_records
+from tests.rows import at
 from tests.written_plans import recording_writes, written_plans
 
 
@@ -163,3 +165,10 @@ def test_readings_meet_their_arrival_without_being_sorted(without_broadcasts, ba
 def test_corrections_shuffle_the_readings_once(spark, sample_plant):
     corrected = corrected_minutes(Plant(spark, sample_plant).signals, defaults.RUN_TIME)
     assert final_plan(corrected).count("- Exchange") == 1
+
+
+@pytest.mark.parametrize("batches", [10, 150_000])
+def test_arrived_readings_are_picked_without_being_sorted(without_broadcasts, batches):
+    counted = arrived_by(*uploads(without_broadcasts, batches), at("10:00")).groupBy().count()
+    assert "Sort" not in final_plan(counted)
+    assert counted.first()[0] == 2 * batches
