@@ -156,7 +156,8 @@ def start_reading_deduplication(
         earlier = no_rows(spark, schemas.SIGNALS)
         with scratch_folder(spark) as scratch:
             if cleaned.table.recover().exists():
-                earlier = _nearby(cleaned, readings, scratch).where(F.col("load") != number)
+                nearby = _nearby(cleaned, readings, scratch).where(F.col("load") != number)
+                earlier = scratch.keep(nearby.select(*readings.columns))
             cleaned.append(_unseen(readings.where(is_complete()), earlier), number, gathered=True)
 
     stream = file_stream(spark, signals, schemas.SIGNALS, pace)
